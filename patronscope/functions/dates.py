@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 # M/d/yyyy H:mm with nothing around it. The calendar has no year 0.
@@ -38,3 +39,9 @@ def week_start(time: str) -> str:
 def month_label(time: str) -> str:
     """The month as yyyy-MM."""
     return f"left(cast(cast({time} AS date) AS string), 7)"
+
+
+def date_at(days: Sequence[date], index: str) -> str:
+    """The date at a position of a fixed list."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return f"array({listed})[{index}]"

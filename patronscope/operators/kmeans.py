@@ -111,7 +111,7 @@ def fit_starts(
 
     Clusters are numbered by ascending centre, last axis first, so equal clusterings get equal numbers.
     """
-    seeds = starting_centres(points, axes, cluster_counts, starts, seed).collect()
+    seeds = starting_centres(points, axes, cluster_counts, starts, seed).collect() if cluster_counts else []
     return [_by_value(fit) for fit in converge(points, _listed_starts(seeds, axes))]
 
 

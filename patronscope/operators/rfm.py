@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from patronscope.functions.dates import time_literal, whole_days
 from patronscope.functions.geometry import FEATURES
-from patronscope.functions.numbers import is_finite, money
+from patronscope.functions.numbers import MONEY_TOTAL, is_finite, money
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import materialize, materialize_and_measure
 
 FEATURE_COLUMNS = ("customer_id", *FEATURES)
+TOTALS_SCHEMA = f"customer_id string, last_purchase timestamp_ntz, frequency bigint, amount {MONEY_TOTAL}"
 
 # Without a given reference time, recency is measured from one day after anyone's latest purchase.
 DEFAULT_REFERENCE = "max(last_purchase) + INTERVAL 24 HOURS"

@@ -6,6 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.runtime import small_frame
+from patronscope.sources.files import exists
+
+PROFILE_DRIFT_TYPE = (
+    "array<struct<cluster_no: int, recency_pct_change: double, frequency_pct_change: double, "
+    "monetary_pct_change: double>>"
+)
+
 SCHEMAS = {
     "transactions_raw": (
         "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
@@ -29,8 +37,7 @@ SCHEMAS = {
     "check_results": (
         "check_id bigint, environment string, run_period string, ari double, centroid_shift_mean double, "
         "centroid_shift_max double, silhouette_previous double, silhouette_current double, "
-        "profile_drift array<struct<cluster_no: int, recency_pct_change: double, frequency_pct_change: double, "
-        "monetary_pct_change: double>>"
+        f"profile_drift {PROFILE_DRIFT_TYPE}"
     ),
     "report_files": "report_id bigint, environment string, file_name string, body string",
     "threshold_settings": "environment string, threshold_name string, threshold_value double",
@@ -45,9 +52,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def load_table(spark: SparkSession, data_dir: str, name: str, *, optional: bool = False) -> DataFrame:
+    """Read an input table with its declared schema. An ``optional`` table that is missing reads as empty."""
+    path = table_path(data_dir, name)
+    return read_if_present(spark, path, SCHEMAS[name]) if optional else spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a stored table; one that was never written is empty."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else small_frame(spark, [], schema)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
