@@ -12,7 +12,7 @@ INVOICE_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d{2}\z"
 def invoice_time(text: str) -> str:
     """Parse an invoice date; null unless it has the exact shape and is a real calendar time.
 
-    Rearranging the text to ISO order and casting is faster than a format pattern and never raises.
+    The text is rearranged to ISO order and cast, because Spark's lenient pattern parser goes through a time zone.
     """
     year = f"left(substring_index({text}, '/', -1), 4)"
     month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
@@ -21,11 +21,6 @@ def invoice_time(text: str) -> str:
     return f"if({text} RLIKE r'{INVOICE_DATE_SHAPE}', {parsed}, NULL)"
 
 
-def time_literal(moment: date) -> str:
-    """A ``datetime``, or midnight of a ``date``, as a timestamp without a zone."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
-
-
 def whole_days(start: str, end: str) -> str:
     """Elapsed 24-hour days, rounded toward minus infinity. This is not a difference of calendar dates."""
     return f"cast(floor(cast(({end}) - ({start}) AS decimal(18, 6)) / 86400) AS bigint)"

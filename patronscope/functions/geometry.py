@@ -5,7 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 FEATURES = ("recency", "frequency", "monetary")
-AXES = tuple(f"z_{feature}" for feature in FEATURES)
+AXES = ("z_recency", "z_frequency", "z_monetary")
+
+# Squared distances below this are the rounding noise of averaging identical points.
+NOISE = 1e-24
+
+
+def axes_of(features: Sequence[str]) -> tuple[str, ...]:
+    """The names of the features' scaled columns."""
+    return tuple(f"z_{feature}" for feature in features)
 
 
 def elements(array: str, size: int) -> list[str]:
@@ -34,6 +42,11 @@ def label_of_least(values: Sequence[str], labels: Sequence[object]) -> str:
     return f"CASE {least_of(values)} {branches} END"
 
 
+def total_variance(axes: Sequence[str]) -> str:
+    """Aggregate: the mean squared distance of points to their own mean."""
+    return " + ".join(f"var_pop({axis})" for axis in axes)
+
+
 def grid_index(coordinate: str, cells_per_unit: float) -> str:
     """The cell of a grid that is even around 0 and widens geometrically beyond 1.
 

@@ -8,11 +8,6 @@ MONEY_TOTAL = "decimal(38, 4)"
 BASELINE_GUARD = "0.000000001"
 
 
-def double_literal(value: float) -> str:
-    """A Python float as a double, bit for bit."""
-    return f"double('{float(value)!r}')"
-
-
 def is_finite(number: str) -> str:
     """False for NaN and infinities, null for null. Written as a range so that Parquet scans can use it."""
     return f"({number} > double('-inf') AND {number} < double('inf'))"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from patronscope.functions.numbers import double_literal
+from patronscope.functions.literals import double_literal
 
-ALERTING = ("WARNING", "CRITICAL")
+WORST_FIRST = ("CRITICAL", "WARNING", "STABLE")
 
 
 @dataclass(frozen=True)
@@ -49,5 +49,5 @@ def check_status(check: str, value: str, warning: str, critical: str) -> str:
 def worst_status(statuses: Sequence[str]) -> str:
     """The most severe of the non-null statuses, or UNKNOWN if there is none."""
     listed = ", ".join(statuses)
-    branches = " ".join(f"WHEN '{status}' IN ({listed}) THEN '{status}'" for status in ("CRITICAL", "WARNING", "STABLE"))
+    branches = " ".join(f"WHEN '{status}' IN ({listed}) THEN '{status}'" for status in WORST_FIRST)
     return f"CASE {branches} ELSE 'UNKNOWN' END"

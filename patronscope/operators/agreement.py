@@ -52,9 +52,9 @@ def label_agreement(contingency: DataFrame, by: Sequence[str], **extra: str) ->
     return pairs.selectExpr(*by, "compared", f"{ari} AS ari", "purity", *extra)
 
 
-def compare_labels(customers: DataFrame, first: str, second: str, by: Sequence[str], **extra: str) -> DataFrame:
+def compare_labels(labelled: DataFrame, first: str, second: str, by: Sequence[str], /, **extra: str) -> DataFrame:
     """The :func:`label_agreement` of two label columns. ``extra`` aggregates run over the contingency table."""
-    cells = aggregate(customers, [*by, f"{first} AS first_label", f"{second} AS second_label"], customers="count(*)")
+    cells = aggregate(labelled, [*by, f"{first} AS first_label", f"{second} AS second_label"], customers="count(*)")
     return label_agreement(cells.repartition(*by), by, **extra)
 
 

@@ -1,4 +1,4 @@
-"""Alerts for the signals of a report that are in warning or critical state."""
+"""A report's signals one by one, with advice, and alerts for those in warning or critical state."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from patronscope.functions.geometry import as_array
-from patronscope.functions.status import ALERTING
+
+IS_ALERT = "status IN ('WARNING', 'CRITICAL')"
 
 # Each signal with the report's columns for its value and its status.
 SIGNALS = {
@@ -18,37 +19,52 @@ SIGNALS = {
 }
 
 ADVICE = {
-    ("ari", "WARNING"): "Customers are changing segments. Look at the feature distributions and the silhouette by k.",
-    ("ari", "CRITICAL"): "The segments no longer match the reference. Choose k anew from the elbow curve and retrain.",
-    ("centroid_shift", "WARNING"): "The centres are moving. See whether the next run confirms it before retraining.",
-    ("centroid_shift", "CRITICAL"): "The saved centres no longer describe the customers. Retrain on current data.",
-    ("silhouette", "WARNING"): "The segments overlap more than in the last run. Compare the silhouettes of other k.",
-    ("silhouette", "CRITICAL"): "The segments have lost much of their separation. Check the elbow curve and retrain.",
-    ("profile_drift", "WARNING"): "The typical customer of this segment has changed. Check that its campaigns still fit.",
-    ("profile_drift", "CRITICAL"): "This segment now holds other customers. Retrain before running its campaigns.",
+    "ari": {
+        "STABLE": "Customers are staying in their segments.",
+        "WARNING": "Customers are changing segments. Look at the feature distributions and the silhouette by k.",
+        "CRITICAL": "The segments no longer match the saved ones. Choose k anew from the elbow curve and retrain.",
+    },
+    "centroid_shift": {
+        "STABLE": "The saved centres still describe the customers.",
+        "WARNING": "The centres are moving. See whether the next run confirms it before retraining.",
+        "CRITICAL": "The saved centres no longer describe the customers. Retrain on current data.",
+    },
+    "silhouette": {
+        "STABLE": "The segments are as well separated as in the last run.",
+        "WARNING": "The segments overlap more than in the last run. Compare the silhouettes of other k.",
+        "CRITICAL": "The segments have lost much of their separation. Check the elbow curve and retrain.",
+    },
+    "profile_drift": {
+        "STABLE": "The typical customer of this segment is unchanged.",
+        "WARNING": "The typical customer of this segment has changed. Check that its campaigns still fit.",
+        "CRITICAL": "This segment now holds other customers. Retrain before running its campaigns.",
+    },
 }
 
 
-def alerting_checks() -> str:
-    """Over a report: the array of (signal, value, status) of those of its four checks that call for an alert."""
-    return _alerting(as_array([_signal(f"'{name}'", *columns) for name, columns in SIGNALS.items()]))
-
-
-def degradation_alerts(reports: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row with advice per report and alerting signal. Profile drift alerts per cluster, as ``cluster_K``."""
+def scorecard(reports: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per report and ``signal`` with value, status and advice. Profile drift is ``cluster_K`` per cluster."""
     checks = [_signal(f"'{name}'", *columns) for name, columns in SIGNALS.items() if name != "profile_drift"]
     cluster = _signal("concat('cluster_', f.cluster)", "f.max_drift", "f.status")
     signals = f"concat({as_array(checks)}, coalesce(transform(flags, f -> {cluster}), array()))"
     check = "if(startswith(signal, 'cluster_'), 'profile_drift', signal)"
-    advice = " ".join(f"WHEN '{name} {status}' THEN '{text}'" for (name, status), text in ADVICE.items())
-    return reports.selectExpr(
-        *keep, f"inline({_alerting(signals)})", "coalesce(overall_status, 'UNKNOWN') AS overall_status"
-    ).selectExpr("*", f"CASE concat({check}, ' ', status) {advice} END AS advice")
+    advice = " ".join(
+        f"WHEN '{name} {status}' THEN '{text}'" for name, texts in ADVICE.items() for status, text in texts.items()
+    )
+    listed = reports.selectExpr(*keep, f"inline({signals})", "coalesce(overall_status, 'UNKNOWN') AS overall_status")
+    return listed.selectExpr("*", f"CASE concat({check}, ' ', status) {advice} END AS advice")
 
 
-def _signal(name: str, value: str, status: str) -> str:
-    return f"named_struct('signal', {name}, 'value', {value}, 'status', {status})"
+def degradation_alerts(reports: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The rows of the :func:`scorecard` that call for an alert."""
+    return scorecard(reports, keep).where(IS_ALERT)
+
 
+def alerting_checks() -> str:
+    """Over a report: the array of (signal, value, status) of those of its four checks that call for an alert."""
+    signals = as_array([_signal(f"'{name}'", *columns) for name, columns in SIGNALS.items()])
+    return f"filter({signals}, s -> s.{IS_ALERT})"
 
-def _alerting(signals: str) -> str:
-    return f"filter({signals}, s -> s.status IN {ALERTING})"
+
+def _signal(name: str, value: str, status: str) -> str:
+    return f"named_struct('signal', {name}, 'value', {value}, 'status', {status})"

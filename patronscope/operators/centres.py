@@ -8,9 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from patronscope.functions.geometry import AXES, FEATURES, as_array, elements, label_of_least, least_of, squared_distance
-from patronscope.functions.numbers import double_literal
+from patronscope.functions.geometry import AXES, as_array, elements, label_of_least, least_of, squared_distance
+from patronscope.functions.literals import double_literal
 from patronscope.operators.groups import aggregate, join_groups, with_group_values
+from patronscope.operators.scaling import SCALED_BY_OWN_ROW
+from patronscope.runtime import materialize_and_measure
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,6 +38,12 @@ class Centres:
     def __len__(self) -> int:
         return len(self.numbers)
 
+    def shifts_from(self, earlier: Centres) -> np.ndarray:
+        """The distance of each centre from the equally numbered earlier one."""
+        if self.numbers != earlier.numbers:
+            raise ValueError(f"Clusters {self.numbers} cannot be paired with clusters {earlier.numbers}.")
+        return np.sqrt(np.square(self.coordinates - earlier.coordinates).sum(axis=1))
+
     def assign(self, points: DataFrame, label: str = "cluster_kmeans", distance: str | None = None) -> DataFrame:
         """Add the number of the nearest centre, ties to the lowest, and if asked the distance to it."""
         literals = [[double_literal(value) for value in centre] for centre in self.coordinates]
@@ -82,17 +90,17 @@ def inertia_under_saved_models(customers: DataFrame, centroids: DataFrame, scale
     All models are tried in one pass over the customers. There is one model per run date, so their list grows
     with the calendar and not with the data.
     """
-    models = centre_lists(centroids, ["run_period"]).join(scalers, "run_period")
-    most = models.selectExpr("coalesce(max(size(numbers)), 1)").first()[0]
-    scaled = [f"({feature} - {feature}_mean) / {feature}_scale AS z_{feature}" for feature in FEATURES]
+    models, measured = materialize_and_measure(
+        centre_lists(centroids, ["run_period"]).join(scalers, "run_period"), most="coalesce(max(size(numbers)), 1)"
+    )
     points = (
         customers.withColumn("models", models.selectExpr("collect_list(struct(*))").scalar())
-        .selectExpr(*FEATURES, "inline(models)")
-        .selectExpr("run_period", "numbers", "centres", *scaled)
+        .selectExpr(*customers.columns, "inline(models)")
+        .selectExpr("run_period", "numbers", "centres", *SCALED_BY_OWN_ROW)
     )
     keys = ["run_period", "cluster_no"]
     members = aggregate(
-        with_nearest_listed(points, most),
+        with_nearest_listed(points, measured["most"]),
         ["run_period", "numbers[nearest] AS cluster_no"],
         customers="count(*)",
         inertia="sum(squared_distance)",

@@ -1,7 +1,13 @@
-"""From raw invoice lines to purchases."""
+"""From raw invoice lines to purchases.
+
+A purchase is a line with a customer, a quantity above 0 and a readable date. Repeated lines all stay, as do lines
+with a zero, negative or missing price.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +15,40 @@ from patronscope.functions.dates import invoice_time
 from patronscope.functions.numbers import integer_text, is_finite, money
 from patronscope.operators.groups import aggregate
 
-HAS_CUSTOMER = is_finite("customer_id")
-
 # Only the sign marks a return. The invoice number's prefix and the price play no part.
-IS_SALE = "quantity > 0"
-
-# What becomes of a line: the first reason to remove it, or else 'purchase'.
-OUTCOME = f"""
-    CASE WHEN {HAS_CUSTOMER} IS NOT TRUE THEN 'no_customer'
-         WHEN ({IS_SALE}) IS NOT TRUE THEN 'not_positive'
-         WHEN invoice_ts IS NULL THEN 'bad_date'
-         ELSE 'purchase' END"""
+IS_CUSTOMER_SALE = f"{is_finite('customer_id')} AND quantity > 0"
 
+# The exact value of a line; null without a finite price.
 AMOUNT = f"quantity * {money('unit_price')}"
 
-CLEANING_COUNTS = {
-    "rows_in": "count(*)",
-    "no_customer": "count_if(outcome = 'no_customer')",
-    "not_positive": "count_if(outcome = 'not_positive')",
-    "bad_date": "count_if(outcome = 'bad_date')",
-    "rows_out": "count_if(outcome = 'purchase')",
-    "no_price": f"count_if(outcome = 'purchase' AND {is_finite('unit_price')} IS NOT TRUE)",
-    "no_invoice": "count_if(outcome = 'purchase' AND invoice_no IS NULL)",
+# Nearly every line is worth a modest whole number of ticks (ten-thousandths), and integers are much faster than
+# decimals. The other lines keep the decimal arithmetic, so both ways give the same amounts.
+_FITS_TICKS = "rint(unit_price * 1e4) / 1e4 = unit_price AND abs(quantity * unit_price) < 1e6"
+_TICKS = "quantity * bigint(rint(unit_price * 1e4))"
+
+_FLAGS = (
+    f"{is_finite('customer_id')} IS TRUE AS has_customer",
+    "(quantity > 0) IS TRUE AS is_sale",
+    f"{is_finite('unit_price')} IS TRUE AS has_price",
+    "invoice_no IS NOT NULL AS has_invoice",
+)
+
+# What becomes of a line: the first reason to remove it, or else 'purchase'.
+_OUTCOME = """
+    CASE WHEN NOT has_customer THEN 'no_customer'
+         WHEN NOT is_sale THEN 'not_positive'
+         WHEN invoice_ts IS NULL THEN 'bad_date'
+         ELSE 'purchase' END AS outcome"""
+
+# The figures of the cleaning report, each with the lines that it counts.
+COUNTED_LINES = {
+    "rows_in": "true",
+    "no_customer": "outcome = 'no_customer'",
+    "not_positive": "outcome = 'not_positive'",
+    "bad_date": "outcome = 'bad_date'",
+    "rows_out": "outcome = 'purchase'",
+    "no_price": "outcome = 'purchase' AND NOT has_price",
+    "no_invoice": "outcome = 'purchase' AND NOT has_invoice",
 }
 
 PURCHASE_COLUMNS = (
@@ -56,17 +74,26 @@ def with_invoice_time(lines: DataFrame) -> DataFrame:
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:
-    """Add ``invoice_ts`` and the ``outcome`` of cleaning to every raw line."""
-    return with_invoice_time(lines).selectExpr("*", f"{OUTCOME} AS outcome")
+    """Add ``invoice_ts``, the ``outcome`` of cleaning and the flags behind it to every raw line."""
+    return with_invoice_time(lines.selectExpr("*", *_FLAGS)).selectExpr("*", _OUTCOME)
+
 
+def purchase_lines(lines: DataFrame) -> DataFrame:
+    """One row per purchase: ``customer_id`` as text, ``invoice_no``, ``invoice_ts`` and the exact ``amount``."""
+    return _dated_purchases(lines.where(IS_CUSTOMER_SALE), AMOUNT)
 
-def purchases(lines: DataFrame) -> DataFrame:
-    """Sales to known customers at a readable time, with ``customer_id`` as text and the exact ``amount``.
 
-    Repeated lines all stay, as do lines with a zero, negative or missing price. Other columns pass through.
+def purchases(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`purchase_lines` with the columns ``keep``, where an invoice's lines of the same minute are one row.
+
+    They are merged before their date is parsed, which spares most of the parsing.
     """
-    dated = with_invoice_time(lines.where(f"{HAS_CUSTOMER} AND {IS_SALE}")).where("invoice_ts IS NOT NULL")
-    return dated.withColumns({"customer_id": F.expr(integer_text("customer_id")), "amount": F.expr(AMOUNT)})
+    merged = aggregate(
+        lines.where(IS_CUSTOMER_SALE),
+        [*keep, "customer_id", "invoice_no", "invoice_date", f"if({_FITS_TICKS}, 1e-4, unit_price) AS unit"],
+        units=f"sum(if({_FITS_TICKS}, {_TICKS}, quantity))",
+    )
+    return _dated_purchases(merged, f"units * if(unit = 1e-4, 0.0001, {money('unit')})", keep)
 
 
 def cleaned_lines(judged: DataFrame) -> DataFrame:
@@ -74,25 +101,33 @@ def cleaned_lines(judged: DataFrame) -> DataFrame:
 
     Both kinds share one layout, so a single pass can write them as two partitions by ``outcome``.
     """
-    return judged.where("outcome IN ('purchase', 'bad_date')").withColumns(
-        {
-            "customer_id": F.expr(integer_text("customer_id")),
-            "total_price": F.expr(f"cast({AMOUNT} AS double)"),
-            "invoice_date": F.expr("if(outcome = 'bad_date', invoice_date, NULL)"),
-        }
-    )
+    cleaned = {
+        "customer_id": F.expr(integer_text("customer_id")),
+        "total_price": F.expr(f"if({_FITS_TICKS}, {_TICKS} / 1e4, cast({AMOUNT} AS double))"),
+        "invoice_date": F.expr("if(outcome = 'bad_date', invoice_date, NULL)"),
+    }
+    return judged.where(IS_CUSTOMER_SALE).withColumns(cleaned).select(*PURCHASE_COLUMNS, "invoice_date", "outcome")
 
 
 def stored_purchases(cleaned: DataFrame) -> DataFrame:
     """The purchases among :func:`cleaned_lines`."""
-    return cleaned.where("outcome = 'purchase'").selectExpr(*PURCHASE_COLUMNS)
+    return cleaned.where("outcome = 'purchase'").select(*PURCHASE_COLUMNS)
 
 
 def unreadable_dates(lines: DataFrame) -> DataFrame:
     """The raw lines that would be purchases if their date could be read."""
-    return lines.where(f"{HAS_CUSTOMER} AND {IS_SALE} AND {invoice_time('invoice_date')} IS NULL")
+    return lines.where(f"{IS_CUSTOMER_SALE} AND {invoice_time('invoice_date')} IS NULL")
 
 
 def cleaning_counts(lines: DataFrame) -> DataFrame:
     """One row that counts the lines before and after cleaning, and the removed ones by reason."""
-    return aggregate(with_outcome(lines), [], **CLEANING_COUNTS)
+    kinds = aggregate(lines, ["invoice_date", *_FLAGS], lines="count(*)")
+    counts = {name: f"coalesce(sum(lines) FILTER (WHERE {test}), 0)" for name, test in COUNTED_LINES.items()}
+    return aggregate(with_invoice_time(kinds).selectExpr("*", _OUTCOME), [], **counts)
+
+
+def _dated_purchases(sales: DataFrame, amount: str, keep: Sequence[str] = ()) -> DataFrame:
+    dated = with_invoice_time(sales).where("invoice_ts IS NOT NULL")
+    return dated.selectExpr(
+        *keep, f"{integer_text('customer_id')} AS customer_id", "invoice_no", "invoice_ts", f"{amount} AS amount"
+    )

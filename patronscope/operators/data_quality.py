@@ -17,21 +17,21 @@ ROW_COUNTS = {
     "missing_customer_ids": f"count_if({KNOWN_CUSTOMER} IS NULL)",
     "negative_quantities": "count_if(quantity < 0)",
 }
+_SUMMED_COUNTS = {name: f"coalesce(sum({name}), 0)" for name in ROW_COUNTS}
 
 # A theta sketch of 2^14 entries is exact up to that many values and has a standard error of 0.8% beyond.
 SKETCH_LOG_SIZE = 14
 
 
 def data_summary(lines: DataFrame) -> DataFrame:
-    """One row: lines, guests' lines, returns, distinct customers and the span of the readable dates."""
-    return aggregate(
-        with_invoice_time(lines),
-        [],
-        **ROW_COUNTS,
-        unique_customers=f"count(DISTINCT {KNOWN_CUSTOMER})",
-        date_min="min(invoice_ts)",
-        date_max="max(invoice_ts)",
-    )
+    """One row: lines, guests' lines, returns, distinct customers and the span of the readable dates.
+
+    Lines are counted per date text first, so that each text is parsed once.
+    """
+    dates = with_invoice_time(aggregate(lines, ["invoice_date"], **ROW_COUNTS))
+    totals = aggregate(dates, [], **_SUMMED_COUNTS, date_min="min(invoice_ts)", date_max="max(invoice_ts)")
+    customers = lines.selectExpr(f"count(DISTINCT {KNOWN_CUSTOMER})").scalar()
+    return totals.select(*ROW_COUNTS, customers.alias("unique_customers"), "date_min", "date_max")
 
 
 def monthly_sketches(lines: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 
 def sketch_summary(sketches: DataFrame) -> DataFrame:
     """The figures of each period and of 'all', merged from any number of :func:`monthly_sketches` tables."""
-    merged = {name: f"coalesce(sum({name}), 0)" for name in ROW_COUNTS} | {
+    merged = _SUMMED_COUNTS | {
         f"unique_{sketch}": f"theta_sketch_estimate(theta_union_agg({sketch}, {SKETCH_LOG_SIZE}))"
         for sketch in ("customers", "invoices")
     }

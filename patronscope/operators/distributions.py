@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Row
 
 from patronscope.functions.geometry import FEATURES
+from patronscope.functions.literals import double_literal
 from patronscope.functions.numbers import money, relative_change, rounded_mean, rounded_ratio
 from patronscope.operators.groups import aggregate
 from patronscope.operators.profiles import FEATURE_MEANS
-from patronscope.operators.ranking import interpolated_quantile
-from patronscope.operators.scoring import feature_quantiles, feature_values
+from patronscope.operators.ranking import quantiles
+from patronscope.operators.scoring import Quintiles, feature_values
 
-DECILES = {"p20": 2, "median": 5, "p80": 8}
+DRIFT_QUANTILES = {"p20": Fraction(1, 5), "median": Fraction(1, 2), "p80": Fraction(4, 5)}
 
 
-def diagnostics(scored: DataFrame) -> DataFrame:
+def diagnostics(customers: DataFrame, quintiles: Quintiles) -> DataFrame:
     """One row: the number of customers, each feature's exact mean and median, and the mean score, to 2 decimals."""
-    middle_sum = f"{money('lower.value')} + {money('if(remainder = 0, lower.value, upper.value)')}"
-    middles = feature_quantiles(scored, 2).where("edge = 1")
-    medians = aggregate(
-        middles.selectExpr("feature", f"{rounded_ratio(middle_sum, '2', 2)} AS median"),
-        [],
-        medians="map_from_entries(collect_list(struct(feature, median)))",
-    )
-    means = aggregate(scored, [], customers="count(*)", **FEATURE_MEANS, score_mean=rounded_mean("rfm_score"))
-    statistics = [sql for name in FEATURES for sql in (f"{name}_mean", f"medians['{name}'] AS {name}_median")]
-    return means.withColumn("medians", medians.scalar()).selectExpr("customers", *statistics, "score_mean")
+    statistics = {"customers": "count(*)"}
+    for feature in FEATURES:
+        statistics[f"{feature}_mean"] = FEATURE_MEANS[f"{feature}_mean"]
+        statistics[f"{feature}_median"] = _rounded_median(quintiles.medians.get(feature))
+    return aggregate(quintiles.score(customers), [], **statistics, score_mean=rounded_mean("rfm_score"))
 
 
 def segment_summary(scored: DataFrame) -> DataFrame:
@@ -35,7 +33,7 @@ def segment_summary(scored: DataFrame) -> DataFrame:
         ["rfm_segment", "rfm_score"],
         customers="count(*)",
         **FEATURE_MEANS,
-        monetary_total=f"cast(sum({money('monetary')}) AS double)",
+        monetary_total=f"double(sum({money('monetary')}))",
     )
     everyone = scored.selectExpr("count(*)").scalar()
     return segments.withColumn("customer_share", segments.customers / everyone)
@@ -44,22 +42,14 @@ def segment_summary(scored: DataFrame) -> DataFrame:
 def distribution_drift(snapshots: DataFrame) -> DataFrame:
     """Per run and feature: mean, deviation, exact quantiles, and the relative change since the run before."""
     keys = ["run_period", "feature"]
-    moments = aggregate(
-        feature_values(snapshots, ["run_period"]),
-        keys,
-        customers="count(*)",
-        mean="avg(value)",
-        deviation="stddev_pop(value)",
-    )
-    quantile = interpolated_quantile("value", 10)
-    quantiles = aggregate(
-        feature_quantiles(snapshots, 10, ["run_period"]),
-        keys,
-        **{name: f"max({quantile}) FILTER (WHERE edge = {edge})" for name, edge in DECILES.items()},
+    values = feature_values(snapshots, ["run_period"])
+    moments = aggregate(values, keys, customers="count(*)", mean="avg(value)", deviation="stddev_pop(value)")
+    spread = quantiles(values, keys, "customer_id", list(DRIFT_QUANTILES.values())).selectExpr(
+        *keys, *[f"quantiles[{index}].value AS {name}" for index, name in enumerate(DRIFT_QUANTILES)]
     )
     earlier = "OVER (PARTITION BY feature ORDER BY run_period)"
     changes = [f"{relative_change(f'lag({name}) {earlier}', name)} AS {name}_change" for name in ("mean", "median")]
-    return moments.join(quantiles, keys).selectExpr("*", *changes)
+    return moments.join(spread, keys).selectExpr("*", *changes)
 
 
 def score_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -73,6 +63,13 @@ def score_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
         f"stack(3, {moves}) AS (dimension, from_score, to_score)",
         "coalesce(amount, 0) - coalesce(before.amount, 0) AS gain",
     )
-    return aggregate(
-        paired, ["dimension", "from_score", "to_score"], customers="count(*)", monetary_gain="cast(sum(gain) AS double)"
-    )
+    keys = ["dimension", "from_score", "to_score"]
+    return aggregate(paired, keys, customers="count(*)", monetary_gain="double(sum(gain))")
+
+
+def _rounded_median(median: Row | None) -> str:
+    """The mean of the two middle values, taken in decimals so that a half cent rounds to the even cent."""
+    if median is None:
+        return double_literal(None)
+    lower, upper = (money(double_literal(middle.value)) for middle in (median.lower, median.upper))
+    return rounded_ratio(f"{lower} + {upper}", "2", 2)

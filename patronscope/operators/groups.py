@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from patronscope.runtime import broadcast_if_small
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+def aggregate(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by columns or aliased expressions and compute the named SQL aggregates."""
     return rows.groupBy(*map(F.expr, by)).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
 
 
+def group_extent(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
+    """The number of groups and the number of rows in the largest."""
+    return tuple(aggregate(rows, by, size="count(*)").selectExpr("count(*)", "coalesce(max(size), 0)").first())
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a group like any other."""
     renamed = {column: f"_right_{column}" for column in by}

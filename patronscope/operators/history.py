@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from patronscope.functions.numbers import double_literal, without_nan
+from patronscope.functions.literals import double_literal
+from patronscope.functions.numbers import without_nan
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.ranking import with_position
 from patronscope.operators.reports import SILHOUETTE_DROP
@@ -53,4 +54,4 @@ def trend(history: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Da
 def _in_append_order(history: DataFrame) -> DataFrame:
     values = [f"{without_nan(name)} AS {name}" for name in ("ari", "silhouette_current")]
     entries = history.selectExpr("entry_id", "environment", "run_period", *values)
-    return with_position(entries, ["environment"], ["entry_id"])
+    return with_position(entries, ["environment"], ["entry_id", "run_period"])

@@ -1,8 +1,11 @@
-"""k-means with restarts, where one Spark aggregation advances every start of every model by a round.
+"""k-means with restarts, where one Spark aggregation advances every start of every model by an iteration.
 
 Spark ML fits one start at a time, takes no starting centres and cannot fit per group. An elbow curve would need
-ninety fits in a row. Here each point meets all unfinished starts in the same pass; the per-cluster sums combine
-before the shuffle, and only those sums leave the executors.
+ninety fits in a row. Here the starts compete on a grid summary (see :mod:`patronscope.operators.seeding`), and
+each point then meets all unfinished starts in the same pass. The per-cluster sums combine before the shuffle,
+and only those sums leave the executors.
+
+``points`` hold the scaled features, are read once per iteration and should be cached or stored.
 """
 
 from __future__ import annotations
@@ -10,33 +13,32 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, islice
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from patronscope.functions.geometry import AXES, as_array
+from patronscope.functions.geometry import as_array
 from patronscope.operators.agreement import compare_labels
 from patronscope.operators.centres import Centres, with_nearest_listed
 from patronscope.operators.groups import aggregate, join_groups
-from patronscope.operators.seeding import starting_centres
+from patronscope.operators.seeding import DEFAULT_SEEDING, Seeding, starting_centres
 from patronscope.runtime import materialize, small_frame
 
 CLUSTERS = 4
-STARTS = 10
-SEED = 42
 ELBOW_RANGE = range(2, 11)
-MAX_ROUNDS = 300
+MAX_ITERATIONS = 300
 
-# A start has converged once the squared moves of its centres sum to at most this.
-TOLERANCE = 1e-4
+# A fit has converged once the squared moves of its centres sum to at most this.
+TOLERANCE = 1e-5
+WARM_START_TOLERANCE = 1e-4
 
 # Below this many points the tolerance shrinks, because there a small move can still relabel a notable share.
 FULL_TOLERANCE_SIZE = 5_000
 
-# Groups whose starts are broadcast together. Further groups are fitted in further passes.
-GROUPS_PER_PASS = 5_000
+# Groups whose centres are broadcast together. Further groups are fitted in further batches.
+GROUPS_PER_BATCH = 20_000
 
 
 class TooFewPointsError(ValueError):
@@ -52,14 +54,14 @@ class Start:
     group: tuple = ()
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, kw_only=True)
 class Fit(Start):
     """Centres with the size, mean and summed squared distances of the points nearest to each."""
 
-    sizes: np.ndarray | None = None
-    means: np.ndarray | None = None
-    inertias: np.ndarray | None = None
-    rounds: int = 0
+    sizes: np.ndarray
+    means: np.ndarray
+    inertias: np.ndarray
+    iterations: int = 0
 
     @property
     def inertia(self) -> float:
@@ -73,28 +75,31 @@ class Fit(Start):
 
     @property
     def pending_move(self) -> float:
-        """The sum of the squared moves that the next round would make."""
+        """The sum of the squared moves that the next iteration would make."""
         return float(np.square(self.means - self.centres.coordinates).sum())
 
-    def moved(self, coordinates: np.ndarray | None = None) -> Start:
-        """The start of the next round: at the clusters' means unless ``coordinates`` are given."""
-        target = self.means if coordinates is None else coordinates
-        return Start(replace(self.centres, coordinates=target), self.start_no, self.group)
+    def moved_to(self, coordinates: np.ndarray) -> Start:
+        """The same start with its centres elsewhere."""
+        return Start(replace(self.centres, coordinates=coordinates), self.start_no, self.group)
 
-    def reordered(self, order: Sequence[int]) -> Fit:
-        """The same clustering, where the cluster at index ``order[i]`` takes the i-th number."""
-        order = list(order)
+    def numbered_by_value(self) -> Fit:
+        """The same clustering numbered by ascending centre, last axis first, so equal fits get equal numbers."""
+        order = np.lexsort(self.centres.coordinates.round(9).T)
         centres = replace(self.centres, coordinates=self.centres.coordinates[order])
         return replace(
             self, centres=centres, sizes=self.sizes[order], means=self.means[order], inertias=self.inertias[order]
         )
 
 
-def fit_kmeans(
-    points: DataFrame, clusters: int = CLUSTERS, starts: int = STARTS, seed: int = SEED, axes: Sequence[str] = AXES
-) -> Fit:
-    """The best of several starts. ``points`` is read once per round and should be a stored table."""
-    return best_fit(fit_starts(points, [clusters], starts, seed, axes))
+def fit_kmeans(points: DataFrame, clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING) -> Fit:
+    """The best of several starts, converged on all points."""
+    return best_fit(_converge_seeds(points, starting_centres(points, [clusters], seeding).collect(), seeding))
+
+
+def fit_every_start(points: DataFrame, clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING) -> list[Fit]:
+    """Each of the starts converged on all points, good or bad, in the order of their numbers."""
+    seeds = starting_centres(points, [clusters], seeding).collect()
+    return sorted(_converge_seeds(points, seeds, seeding, finalists=seeding.starts), key=lambda fit: fit.start_no)
 
 
 def best_fit(fits: Sequence[Fit]) -> Fit:
@@ -104,48 +109,38 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
     return min(fits, key=lambda fit: fit.inertia)
 
 
-def fit_starts(
-    points: DataFrame, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = SEED, axes: Sequence[str] = AXES
-) -> list[Fit]:
-    """Every start's converged fit for each cluster count that the distinct points allow.
-
-    Clusters are numbered by ascending centre, last axis first, so equal clusterings get equal numbers.
-    """
-    seeds = starting_centres(points, axes, cluster_counts, starts, seed).collect() if cluster_counts else []
-    return [_by_value(fit) for fit in converge(points, _listed_starts(seeds, axes))]
-
-
 def elbow_fits(
-    points: DataFrame, cluster_counts: Sequence[int] = ELBOW_RANGE, starts: int = STARTS, seed: int = SEED
+    points: DataFrame, cluster_counts: Sequence[int] = ELBOW_RANGE, seeding: Seeding = DEFAULT_SEEDING
 ) -> list[Fit]:
     """The best fit for each cluster count that the distinct points allow. Inertia never rises with the count."""
+    seeds = sorted(starting_centres(points, cluster_counts, seeding).collect(), key=lambda seed: seed.k)
     curve: list[Fit] = []
-    for k, fits in groupby(fit_starts(points, cluster_counts, starts, seed), key=lambda fit: len(fit.centres)):
-        fit = best_fit(list(fits))
+    for fit in _converge_seeds(points, seeds, seeding):
         if curve and fit.inertia > curve[-1].inertia:
             # Every start was unlucky. Growing the smaller model can only improve on that model.
             grown = np.resize(curve[-1].centres.coordinates, fit.centres.coordinates.shape)
-            fit = _by_value(best_fit(converge(points, [Start(Centres.numbered(grown[:k]))])))
-        curve.append(fit)
+            curve.append(best_fit(converge(points, [fit.moved_to(grown)])).numbered_by_value())
+        else:
+            curve.append(fit)
     return curve
 
 
 def fit_per_group(
-    points: DataFrame, by: Sequence[str], clusters: int = CLUSTERS, starts: int = STARTS, seed: int = SEED
+    points: DataFrame, by: Sequence[str], clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING
 ) -> DataFrame:
     """The best centres of each group that has enough distinct points: ``by``, ``cluster_no`` and the axes.
 
     A group's points stay spread over all partitions, so one dominant group is no slower than many equal ones.
     """
     spark = points.sparkSession
-    schema = f"{points.select(*by).schema.toDDL()}, cluster_no int, {', '.join(f'{axis} double' for axis in AXES)}"
-    seeds = materialize(starting_centres(points, AXES, [clusters], starts, seed, by)).toLocalIterator()
+    schema = points.selectExpr(*by, "0 AS cluster_no", *seeding.axes).schema.toDDL()
+    seeds = starting_centres(points, [clusters], seeding, by).selectExpr(*by, "slice(starts, 1, 1) AS starts")
+    pending = seeds.toLocalIterator()
     centres = small_frame(spark, [], schema)
-    while batch := list(islice(seeds, GROUPS_PER_PASS)):
-        fits = converge(points, _listed_starts(batch, AXES, by), by)
-        winners = [_by_value(best_fit(list(group))) for _, group in groupby(fits, key=lambda fit: fit.group)]
-        rows = [(*fit.group, no, *centre) for fit in winners for no, centre in enumerate(fit.centres.coordinates)]
-        centres = centres.unionByName(materialize(small_frame(spark, rows, schema)))
+    while batch := list(islice(pending, GROUPS_PER_BATCH)):
+        fits = _converge_seeds(points, batch, seeding, by)
+        rows = [(*fit.group, no, *centre) for fit in fits for no, centre in enumerate(fit.centres.coordinates)]
+        centres = centres.union(materialize(small_frame(spark, rows, schema)))
     return centres
 
 
@@ -156,53 +151,47 @@ def converge(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ())
     impossible because its points are fewer than its clusters.
     """
     running, finished = dict(enumerate(starts)), {}
-    round_no = 0
+    iteration = 0
     while running:
-        round_no += 1
+        iteration += 1
         fits = dict(zip(running, measure(points, list(running.values()), by)))
         starved = {index: fit for index, fit in fits.items() if not fit.sizes.all()}
         running = _refill(points, starved, by) if starved else {}
         for index in fits.keys() - starved.keys():
             fit = fits[index]
             tolerance = TOLERANCE * min(1.0, fit.customers / FULL_TOLERANCE_SIZE) ** 2
-            if fit.pending_move <= tolerance or round_no >= MAX_ROUNDS:
-                finished[index] = replace(fit, rounds=round_no)
+            if fit.pending_move <= tolerance or iteration >= MAX_ITERATIONS:
+                finished[index] = replace(fit, iterations=iteration)
             else:
-                running[index] = fit.moved()
+                running[index] = fit.moved_to(fit.means)
     return [finished[index] for index in sorted(finished)]
 
 
 def warm_start(points: DataFrame, centres: Centres) -> Fit:
     """Refit from saved centres so that their numbers keep their meaning. A centre without points stays put."""
     (fit,) = measure(points, [Start(centres)])
-    for round_no in range(1, MAX_ROUNDS + 1):
+    for iteration in range(1, MAX_ITERATIONS + 1):
         move = fit.pending_move
-        fit = replace(measure(points, [fit.moved()])[0], rounds=round_no)
-        if move <= TOLERANCE:
+        fit = replace(measure(points, [fit.moved_to(fit.means)])[0], iterations=iteration)
+        if move <= WARM_START_TOLERANCE:
             break
     return fit
 
 
 def measure(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ()) -> list[Fit]:
     """One pass over the points: the size, mean and inertia of every cluster of every start."""
-    # Starts often end alike; equal ones are measured once.
-    keys = [(start.group, start.centres.coordinates.tobytes()) for start in starts]
-    distinct = dict(zip(keys, starts))
-    axes = starts[0].centres.axes
-    rows = aggregate(
-        nearest_per_start(points, list(distinct.values()), by),
+    clusters = aggregate(
+        nearest_per_start(points, starts, by),
         ["fit_no", "nearest"],
-        totals=as_array(["count(*)", "sum(squared_distance)", *[f"avg({axis})" for axis in axes]]),
-    ).collect()
-
-    totals = [np.pad(start.centres.coordinates, [(0, 0), (2, 0)]) for start in distinct.values()]
-    for row in rows:
-        totals[row.fit_no][row.nearest] = row.totals
-    by_key = dict(zip(distinct, totals))
-    return [
-        Fit(start.centres, start.start_no, start.group, table[:, 0].astype(np.int64), table[:, 2:], table[:, 1])
-        for start, table in zip(starts, map(by_key.get, keys))
-    ]
+        size="count(*)",
+        mean=as_array([f"avg({axis})" for axis in starts[0].centres.axes]),
+        inertia="sum(squared_distance)",
+    )
+    fits = [_without_members(start) for start in starts]
+    for row in clusters.collect():
+        fit = fits[row.fit_no]
+        fit.sizes[row.nearest], fit.means[row.nearest], fit.inertias[row.nearest] = row.size, row.mean, row.inertia
+    return fits
 
 
 def nearest_per_start(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ()) -> DataFrame:
@@ -212,10 +201,10 @@ def nearest_per_start(points: DataFrame, starts: Sequence[Start], by: Sequence[s
         schema = f"{points.select(*by).schema.toDDL()}, fit_no int, centres array<array<double>>"
         paired = join_groups(points, F.broadcast(small_frame(points.sparkSession, listed, schema)), by)
     else:
-        # As one constant, the centres stay out of the generated code, which is then compiled once for all rounds.
+        # As one constant, the centres stay out of the generated code, which is then compiled once for all passes.
         document = json.dumps([{"fit_no": fit_no, "centres": centres} for fit_no, centres in listed])
-        constant = F.from_json(F.lit(document), "array<struct<fit_no: int, centres: array<array<double>>>>")
-        paired = points.select("*", F.inline(constant))
+        layout = "array<struct<fit_no: int, centres: array<array<double>>>>"
+        paired = points.selectExpr("*", f"inline(from_json('{document}', '{layout}'))")
     return with_nearest_listed(paired, max(len(start.centres) for start in starts), starts[0].centres.axes)
 
 
@@ -223,7 +212,7 @@ def restart_agreement(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """Per start: its centres and inertia, whether it is the best, and its adjusted Rand index against the best."""
     best = best_fit(fits)
     labels = nearest_per_start(best.centres.assign(points), fits)
-    agreement = compare_labels(labels, "cluster_kmeans", "nearest", ["fit_no"]).selectExpr("fit_no", "ari")
+    agreement = compare_labels(labels, "cluster_kmeans", "nearest", ["fit_no"]).select("fit_no", "ari")
     starts = small_frame(
         points.sparkSession,
         [
@@ -235,16 +224,22 @@ def restart_agreement(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     return starts.join(agreement, "fit_no").select("start_no", "customers", "centres", "inertia", "ari", "best")
 
 
-def _listed_starts(seeds: Sequence, axes: Sequence[str], by: Sequence[str] = ()) -> list[Start]:
-    return [
-        Start(Centres.numbered(sorted(centres), axes), start_no, tuple(row[column] for column in by))
-        for row in sorted(seeds, key=lambda row: row.k)
-        for start_no, centres in enumerate(row.starts)
+def _converge_seeds(
+    points: DataFrame, seeds: Sequence[Row], seeding: Seeding, by: Sequence[str] = (), finalists: int = 1
+) -> list[Fit]:
+    """Converge the first ``finalists`` starts of each row of :func:`starting_centres`."""
+    starts = [
+        Start(Centres.numbered(start.centres, seeding.axes), start.start_no, tuple(seed[column] for column in by))
+        for seed in seeds
+        for start in seed.starts[:finalists]
     ]
+    return [fit.numbered_by_value() for fit in converge(points, starts, by)]
 
 
-def _by_value(fit: Fit) -> Fit:
-    return fit.reordered(np.lexsort(fit.centres.coordinates.round(9).T))
+def _without_members(start: Start) -> Fit:
+    count, means = len(start.centres), start.centres.coordinates.copy()
+    sizes, inertias = np.zeros(count, dtype=np.int64), np.zeros(count)
+    return Fit(start.centres, start.start_no, start.group, sizes=sizes, means=means, inertias=inertias)
 
 
 def _refill(points: DataFrame, starved: dict[int, Fit], by: Sequence[str]) -> dict[int, Start]:
@@ -267,5 +262,5 @@ def _refill(points: DataFrame, starved: dict[int, Fit], by: Sequence[str]) -> di
             coordinates = fit.means.copy()
             for empty, donated in zip(np.flatnonzero(fit.sizes == 0), donors[fit_no]):
                 coordinates[empty] = donated
-            refilled[index] = fit.moved(coordinates)
+            refilled[index] = fit.moved_to(coordinates)
     return refilled

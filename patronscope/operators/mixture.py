@@ -1,8 +1,8 @@
 """Gaussian mixtures with full covariances, fitted by expectation-maximisation.
 
 Spark ML's mixture can neither start from given components nor keep a variance from collapsing, and both are
-needed here: most customers have exactly one or two invoices. Each round is one pass in which tasks add up
-probability-weighted moments and Spark sums them.
+needed here: most customers have exactly one or two invoices. Each iteration is one pass without a shuffle, in
+which every task adds up the probability-weighted moments of its points and returns only those sums.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from patronscope.functions.geometry import AXES, as_array, label_of_least, least_of
-from patronscope.functions.numbers import double_literal
+from patronscope.functions.literals import double_literal
 from patronscope.operators.centres import Centres
 from patronscope.operators.groups import aggregate
 
-MAX_ROUNDS = 100
+MAX_ITERATIONS = 100
 
 # The fit stops once the mean log density changes by less than this.
 TOLERANCE = 1e-3
@@ -88,11 +88,11 @@ class Mixture:
 
 @dataclass(frozen=True)
 class MixtureFit:
-    """A fitted mixture, the mean log density measured in its last round, and the number of rounds."""
+    """A fitted mixture, the mean log density measured in its last iteration, and the number of iterations."""
 
     mixture: Mixture
     mean_log_density: float | None
-    rounds: int
+    iterations: int
 
 
 def fit_mixture(points: DataFrame, centres: Centres) -> MixtureFit:
@@ -112,23 +112,22 @@ def fit_mixture(points: DataFrame, centres: Centres) -> MixtureFit:
 
 
 def refit_mixture(points: DataFrame, mixture: Mixture) -> MixtureFit:
-    """Iterate from ``mixture``, keeping its numbers. ``points`` is read once per round and should be stored."""
+    """Iterate from ``mixture``, keeping its numbers. ``points`` is read in every iteration and should be cached."""
     points = points.select(*mixture.axes)
     fit = MixtureFit(mixture, None, 0)
-    while fit.rounds < MAX_ROUNDS:
-        totals = _weighted_moments(points, fit.mixture)
-        if totals is None:
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        moments, log_density = _weighted_moments(points, fit.mixture)
+        count, previous = moments[:, 0, 0].sum(), fit.mean_log_density
+        if count == 0:
             break
-        moments, log_density = totals
-        previous = fit.mean_log_density
-        fit = MixtureFit(_reestimate(fit.mixture, moments), float(log_density / moments[:, 0, 0].sum()), fit.rounds + 1)
+        fit = MixtureFit(_reestimate(fit.mixture, moments), float(log_density / count), iteration)
         if previous is not None and abs(fit.mean_log_density - previous) < TOLERANCE:
             break
     return fit
 
 
-def _weighted_moments(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray, float] | None:
-    """Per component the sum of p * v v' with v = (1, x - mean), and the summed log density; None without points.
+def _weighted_moments(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray, float]:
+    """Per component the sum of p * v v' with v = (1, x - mean), and the summed log density.
 
     Measuring from the current mean keeps the small variances of tight components free of cancellation.
     """
@@ -147,12 +146,11 @@ def _weighted_moments(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray,
             vectors = np.concatenate([np.ones_like(offsets[:, :1]), offsets], axis=1)
             moments += (vectors * (relative / total)[:, None]) @ vectors.transpose(0, 2, 1)
             log_density += (best + np.log(total)).sum()
-        values = np.append(moments, log_density)
-        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+        yield pa.record_batch({"moments": [moments.ravel()], "log_density": [log_density]})
 
-    partial_sums = points.mapInArrow(add_up, "slot bigint, value double")
-    totals = np.array([total for _, total in sorted(aggregate(partial_sums, ["slot"], total="sum(value)").collect())])
-    return (totals[:-1].reshape(shape), totals[-1]) if totals.any() else None
+    parts = points.mapInArrow(add_up, "moments array<double>, log_density double").collect()
+    total = sum((np.reshape(part.moments, shape) for part in parts), np.zeros(shape))
+    return total, sum(part.log_density for part in parts)
 
 
 def _reestimate(mixture: Mixture, moments: np.ndarray) -> Mixture:

@@ -1,22 +1,69 @@
 """Exact positions and quantiles within groups of any size.
 
-A window would sort a whole group in one task, and an exact ``percentile`` would gather a group's values in one
-buffer. Here the rows are range-partitioned instead, which cuts a large group into many sorted slices. Only the
-slices' sizes are added up per group; a row's position is its slice's offset plus its place in the slice.
+A window sorts a whole group in one task, and an exact ``percentile`` gathers a group's values in one buffer. So
+a window is used only on groups that were counted and found small. Larger ones are range-partitioned into many
+sorted slices, and for quantiles only the few rows around each wanted position are sorted at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from patronscope.operators.groups import aggregate, with_group_values
+from patronscope.functions.geometry import as_array
+from patronscope.operators.groups import aggregate, group_extent, join_groups, with_group_values
 from patronscope.runtime import broadcast_if_small, materialize
 
+# The most rows that one window partition is allowed to sort.
+WINDOW_ROW_LIMIT = 250_000
 
-def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with a ``row_id`` that counts up inside each ``slice``, and one summary row per group and slice."""
+# Bands keep the order of the values and are about 0.4% of a value wide. All doubles fit in 364,000 of them.
+_BAND = "floor(sign(value) * log1p(abs(value)) * 256)"
+
+
+def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], largest: int | None = None) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 0 in ascending ``order``, and the ``group_size``.
+
+    ``largest`` is the size of the largest group, if the caller knows it. End ``order`` with a unique column so
+    that a frequent value can span several slices.
+    """
+    if largest is None:
+        _, largest = group_extent(rows, by)
+    return (_positions_by_window if largest <= WINDOW_ROW_LIMIT else _positions_by_slices)(rows, by, order)
+
+
+def quantiles(values: DataFrame, by: Sequence[str], tie_break: str, shares: Sequence[Fraction]) -> DataFrame:
+    """Per group: its ``group_size`` and an array of ``quantiles`` of the column ``value``, one for each share.
+
+    The quantile for share p lies at position p(n-1) of the values sorted with ``tie_break``. Each is a struct of
+    its linearly interpolated ``value`` and the rows ``lower`` and ``upper`` that enclose it.
+    """
+    order = ["value", tie_break]
+    if values.count() <= WINDOW_ROW_LIMIT:
+        placed = _positions_by_window(values, by, order)
+    else:
+        placed = _positions_near_shares(values, by, order, shares)
+    neighbours = aggregate(
+        placed.where(_encloses_any(shares, "position", "position")),
+        [*by, "group_size"],
+        at_position=f"map_from_entries(collect_list(struct(position, struct({', '.join(order)}))))",
+    )
+    return neighbours.selectExpr(*by, "group_size", f"{as_array([_quantile(share) for share in shares])} AS quantiles")
+
+
+def _positions_by_window(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    group = f"PARTITION BY {', '.join(by)}"
+    return rows.selectExpr(
+        "*",
+        f"row_number() OVER ({group} ORDER BY {', '.join(order)}) - 1L AS position",
+        f"count(*) OVER ({group}) AS group_size",
+    )
+
+
+def _positions_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A row's position is the number of its group's rows in earlier slices plus its place in its own slice."""
     keys = [*by, *order]
     # Range bounds come from sampling, so the numbering is stored before anything relies on it.
     numbered = materialize(
@@ -24,48 +71,48 @@ def _sorted_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
         .sortWithinPartitions(*keys)
         .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS row_id")
     )
-    group = f"PARTITION BY {', '.join(by)}"
-    slices = aggregate(numbered, [*by, "slice"], first_row_id="min(row_id)", slice_size="count(*)").selectExpr(
-        "*",
-        f"sum(slice_size) OVER ({group} ORDER BY slice) - slice_size AS slice_offset",
-        f"sum(slice_size) OVER ({group}) AS group_size",
+    slices = _stretches(numbered, by, "slice", first_row_id="min(row_id)")
+    return with_group_values(numbered, slices, [*by, "slice"]).selectExpr(
+        *rows.columns, "rows_before + row_id - first_row_id AS position", "group_size"
     )
-    return numbered, slices
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, counted from 0 in ascending ``order``, and the ``group_size``."""
-    numbered, slices = _sorted_slices(rows, by, order)
-    return with_group_values(numbered, slices, [*by, "slice"]).selectExpr(
-        *rows.columns, "slice_offset + row_id - first_row_id AS position", "group_size"
+def _positions_near_shares(
+    values: DataFrame, by: Sequence[str], order: Sequence[str], shares: Sequence[Fraction]
+) -> DataFrame:
+    """Count the values into narrow bands, and find positions only inside the bands that hold a quantile."""
+    banded = values.selectExpr("*", f"{_BAND} AS band")
+    wanted = _stretches(banded, by, "band").where(_encloses_any(shares, "rows_before", "rows_before + size - 1"))
+    bands = broadcast_if_small(wanted.selectExpr(*by, "band", "struct(size, rows_before, group_size) AS extent"))
+    largest = bands.selectExpr("coalesce(max(extent.size), 0)").first()[0]
+    placed = with_position(join_groups(banded, bands, [*by, "band"]), [*by, "band"], order, largest)
+    return placed.selectExpr(*values.columns, "extent.rows_before + position AS position", "extent.group_size")
+
+
+def _stretches(rows: DataFrame, by: Sequence[str], stretch: str, **extra: str) -> DataFrame:
+    """Per group and numbered stretch of its sorted rows: the ``size``, the ``rows_before`` and the ``group_size``."""
+    group = f"PARTITION BY {', '.join(by)}"
+    return aggregate(rows, [*by, stretch], size="count(*)", **extra).selectExpr(
+        "*",
+        f"sum(size) OVER ({group} ORDER BY {stretch}) - size AS rows_before",
+        f"sum(size) OVER ({group}) AS group_size",
     )
 
 
-def quantile_bounds(rows: DataFrame, by: Sequence[str], order: Sequence[str], parts: int) -> DataFrame:
-    """The rows that enclose the quantiles which cut each group into ``parts`` equal parts.
+def _enclosing_positions(share: Fraction) -> tuple[str, str]:
+    """The position of a quantile rounded down and rounded up, in integer arithmetic."""
+    scaled = f"{share.numerator} * (group_size - 1)"
+    return f"({scaled} DIV {share.denominator})", f"(({scaled} + {share.denominator - 1}) DIV {share.denominator})"
 
-    One row per group and ``edge``, from 0 (the minimum) to ``parts`` (the maximum). Edge j lies at position
-    j(n-1)/parts: ``remainder``/``parts`` of the way from the row ``lower`` to the row ``upper``, both structs of
-    the ``order`` columns. End ``order`` with a unique column so that a frequent value can span slices.
-    """
-    numbered, slices = _sorted_slices(rows, by, order)
-    wanted = (
-        slices.selectExpr("*", f"explode(sequence(0, {parts})) AS edge")
-        .selectExpr("*", "explode(array(0, 1)) AS step")
-        .selectExpr("*", f"least(edge * (group_size - 1) DIV {parts} + step, group_size - 1) - slice_offset AS place")
-        .where("place >= 0 AND place < slice_size")
-        .selectExpr("first_row_id + place AS row_id", "edge", "step", "group_size")
-    )
-    key = f"struct({', '.join(order)})"
-    return aggregate(
-        numbered.join(broadcast_if_small(wanted), "row_id"),
-        [*by, "edge"],
-        lower=f"max({key}) FILTER (WHERE step = 0)",
-        upper=f"max({key}) FILTER (WHERE step = 1)",
-        remainder=f"pmod(edge * (max(group_size) - 1), {parts})",
-    )
+
+def _encloses_any(shares: Sequence[Fraction], first: str, last: str) -> str:
+    """Whether some quantile needs a row at the positions from ``first`` to ``last``."""
+    bounds = map(_enclosing_positions, shares)
+    return " OR ".join(f"({first} <= {upper} AND {last} >= {lower})" for lower, upper in bounds)
 
 
-def interpolated_quantile(field: str, parts: int) -> str:
-    """Over :func:`quantile_bounds`: the linearly interpolated quantile of a numeric order column."""
-    return f"(lower.{field} + (upper.{field} - lower.{field}) * remainder / {parts})"
+def _quantile(share: Fraction) -> str:
+    lower, upper = (f"at_position[{position}]" for position in _enclosing_positions(share))
+    remainder = f"({share.numerator} * (group_size - 1) % {share.denominator})"
+    value = f"{lower}.value + ({upper}.value - {lower}.value) * {remainder} / {share.denominator}"
+    return f"named_struct('value', {value}, 'lower', {lower}, 'upper', {upper})"

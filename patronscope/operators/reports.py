@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.numbers import double_literal, without_nan
+from patronscope.functions.literals import double_literal
+from patronscope.functions.numbers import without_nan
 from patronscope.functions.status import DEFAULT_THRESHOLDS, THRESHOLD_NAMES, Thresholds, check_status, worst_status
 from patronscope.operators.groups import aggregate, latest_per_key
 from patronscope.operators.profiles import CHANGE_COLUMNS
@@ -48,19 +49,21 @@ def latest_checks(checks: DataFrame) -> DataFrame:
     return latest_per_key(checks, REPORT_KEY, "check_id")
 
 
-def judge_checks(checks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Turn rows of measurements and ``profile_drift`` into reports, with each cluster's drift and status as ``flags``.
+def judge_checks(
+    checks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, *, fill_previous: bool = True
+) -> DataFrame:
+    """Turn measurements and ``profile_drift`` into reports, with each cluster's drift and status as ``flags``.
 
-    NaN counts as missing, and a missing previous silhouette as no change.
+    NaN counts as missing. With ``fill_previous``, a missing previous silhouette counts as no change, as befits a
+    first run; without, it leaves that check unjudged.
     """
     flag = f"""named_struct(
         'cluster', cast(d.cluster_no AS string),
         'max_drift', {_CLUSTER_DRIFT},
         'status', {thresholds.status("profile_drift", _CLUSTER_DRIFT)})"""
-    values = {name: without_nan(name) for name in MEASUREMENTS} | {
-        "silhouette_previous": f"coalesce({without_nan('silhouette_previous')}, {without_nan('silhouette_current')})",
-        "flags": f"transform(profile_drift, d -> {flag})",
-    }
+    values = {name: without_nan(name) for name in MEASUREMENTS} | {"flags": f"transform(profile_drift, d -> {flag})"}
+    if fill_previous:
+        values["silhouette_previous"] = f"coalesce({values['silhouette_previous']}, {values['silhouette_current']})"
     measured = checks.withColumns({name: F.expr(sql) for name, sql in values.items()})
     return with_statuses(measured.selectExpr("*", "array_max(flags.max_drift) AS max_drift"), thresholds.status)
 

@@ -1,6 +1,6 @@
 """Recency, frequency and monetary value per customer.
 
-Lines are summed per invoice first and per customer second. Both steps combine before they shuffle, and the
+Purchases are summed per invoice first and per customer second. Both steps combine before they shuffle, and the
 first spreads a very large customer over its invoices, so no task ever holds one customer's lines.
 """
 
@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.dates import time_literal, whole_days
+from patronscope.functions.dates import whole_days
 from patronscope.functions.geometry import FEATURES
+from patronscope.functions.literals import time_literal
 from patronscope.functions.numbers import MONEY_TOTAL, is_finite, money
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import materialize, materialize_and_measure
@@ -122,7 +123,7 @@ def features_as_of(purchases: DataFrame, cutoffs: Sequence[date | None]) -> Data
         f"sum(amount) {timeline} AS amount",
         f"sequence(run_no, lead(run_no, 1, {len(cutoffs)}) {timeline} - 1) AS unchanged_in",
     )
-    totals = running.selectExpr("explode(unchanged_in) AS run_no", "customer_id", "last_purchase", "frequency", "amount")
+    totals = running.selectExpr("*", "explode(unchanged_in) AS run_no").drop("unchanged_in")
     return with_features(totals, by=["run_no"])
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from patronscope.functions.geometry import as_array
 from patronscope.operators.centres import Centres
-from patronscope.operators.kmeans import SEED, STARTS
 from patronscope.operators.profiles import FEATURE_MEANS
 from patronscope.operators.reports import MEASUREMENTS
+from patronscope.operators.seeding import DEFAULT_SEEDING
 from patronscope.runtime import small_frame
 
 RECORD_SCHEMA = "kind string, name string, text_value string, number_value double"
@@ -31,8 +31,8 @@ def training_record(
         ("tag", "stage", "training", None),
         ("tag", "model_type", "KMeans+GMM", None),
         ("param", "n_clusters", str(len(centres)), None),
-        ("param", "kmeans_random_state", str(SEED), None),
-        ("param", "kmeans_n_init", str(STARTS), None),
+        ("param", "kmeans_random_state", str(DEFAULT_SEEDING.seed), None),
+        ("param", "kmeans_n_init", str(DEFAULT_SEEDING.starts), None),
         ("param", "kmeans_centroids_shape", str(centres.coordinates.shape), None),
         *[("metric", f"{model}_silhouette", None, value) for model, value in silhouettes.items()],
     ]
@@ -65,13 +65,19 @@ def stability_record(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return entries.where("text_value IS NOT NULL OR number_value IS NOT NULL")
 
 
+def with_artifacts(record: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Add a row of the kind 'artifact' for each named table or folder that the run wrote."""
+    rows = [("artifact", name, path, None) for name, path in paths.items()]
+    return record.unionByName(small_frame(record.sparkSession, rows, RECORD_SCHEMA))
+
+
 def _entries(rows: DataFrame, entries: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"inline({as_array(entries)})")
 
 
 def _text(kind: str, name: str, value: str) -> str:
-    return f"named_struct('kind', '{kind}', 'name', {name}, 'text_value', string({value}), 'number_value', double(NULL))"
+    return f"struct('{kind}' AS kind, {name} AS name, string({value}) AS text_value, double(NULL) AS number_value)"
 
 
 def _metric(name: str, value: str) -> str:
-    return f"named_struct('kind', 'metric', 'name', {name}, 'text_value', string(NULL), 'number_value', double({value}))"
+    return f"struct('metric' AS kind, {name} AS name, string(NULL) AS text_value, double({value}) AS number_value)"

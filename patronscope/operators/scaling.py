@@ -10,10 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from patronscope.functions.geometry import FEATURES
-from patronscope.functions.numbers import double_literal
+from patronscope.functions.geometry import FEATURES, axes_of
+from patronscope.functions.literals import double_literal
 from patronscope.operators.groups import aggregate, with_group_values
 
+# The scaled features of a row that carries the columns of its :func:`scaler_table`.
+SCALED_BY_OWN_ROW = tuple(f"({name} - {name}_mean) / {name}_scale AS z_{name}" for name in FEATURES)
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -37,7 +40,7 @@ class Scaler:
     @property
     def axes(self) -> tuple[str, ...]:
         """The names of the scaled columns."""
-        return tuple(f"z_{feature}" for feature in self.features)
+        return axes_of(self.features)
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Add a ``z_`` column for each feature."""
@@ -63,5 +66,4 @@ def scale_within(customers: DataFrame, by: Sequence[str], scalers: DataFrame | N
     """Add the ``z_`` columns, scaling each group by its own row of ``scalers``, which are fitted if not given."""
     if scalers is None:
         scalers = scaler_table(customers, by)
-    scaled = [f"({feature} - {feature}_mean) / {feature}_scale AS z_{feature}" for feature in FEATURES]
-    return with_group_values(customers, scalers, by).selectExpr(*customers.columns, *scaled)
+    return with_group_values(customers, scalers, by).selectExpr(*customers.columns, *SCALED_BY_OWN_ROW)

@@ -8,24 +8,28 @@ Frequency has too many ties for that and is binned by rank instead, ties broken
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from patronscope.functions.geometry import FEATURES
-from patronscope.functions.numbers import double_literal
+from patronscope.functions.geometry import FEATURES, as_array
+from patronscope.functions.literals import double_literal, text_literal
 from patronscope.operators.groups import aggregate, with_group_values
-from patronscope.operators.ranking import interpolated_quantile, quantile_bounds
-from patronscope.runtime import materialize
+from patronscope.operators.ranking import quantiles
+from patronscope.runtime import small_frame
 
 BINS = 5
-INNER_EDGES = range(1, BINS)
+EDGE_SHARES = tuple(Fraction(edge, BINS) for edge in range(BINS + 1))
+INNER_SHARES = EDGE_SHARES[1:-1]
 BINNED_BY_VALUE = ("recency", "monetary")
 SCORE_COLUMNS = ("r_score", "f_score", "m_score", "rfm_segment", "rfm_score")
 
+_FREQUENCY_RANK = "struct(double(frequency) AS value, customer_id)"
+
 # Frequency with the id's digits as its fraction: a number that sorts like (frequency, id as text).
-_FREQUENCY_ORDER = (
+_FREQUENCY_NUMBER = (
     "try_cast(concat(frequency, if(startswith(customer_id, '-'), '.0', '.1'), ltrim('-', customer_id)) AS double)"
 )
 
@@ -34,46 +38,76 @@ class RepeatedEdgesError(ValueError):
     """So many customers share a value that a feature has no five distinct bins."""
 
 
-def feature_values(customers: DataFrame, by: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:
-    """One row per customer and ``feature`` with its ``value``, so that one sort serves all features."""
-    pairs = ", ".join(f"'{feature}', cast({feature} AS double)" for feature in features)
-    return customers.selectExpr(*by, f"stack({len(features)}, {pairs}) AS (feature, value)", "customer_id")
-
-
-def feature_quantiles(
-    customers: DataFrame, parts: int, by: Sequence[str] = (), features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """The :func:`quantile_bounds` of each feature."""
-    return quantile_bounds(feature_values(customers, by, features), [*by, "feature"], ["value", "customer_id"], parts)
+@dataclass(frozen=True)
+class Quintiles:
+    """Each feature's six bin ``edges``, from minimum to maximum, and its median, which the same pass finds.
 
-
-def score_customers(customers: DataFrame, by: Sequence[str] = (), *, strict: bool = False) -> DataFrame:
-    """Add the three scores, their code ``rfm_segment`` and their sum ``rfm_score``, within each group.
-
-    With ``strict``, repeated edges of recency or monetary value raise :class:`RepeatedEdgesError`; otherwise each
-    of the equal edges counts. ``customers`` is read several times and should be a stored table.
+    Both hold the structs of :func:`patronscope.operators.ranking.quantiles` and are empty without customers.
     """
+
+    edges: Mapping[str, Sequence[Row]]
+    medians: Mapping[str, Row]
+
+    @classmethod
+    def fit(cls, customers: DataFrame, *, strict: bool = False) -> Quintiles:
+        """Measure a stored customer table.
+
+        With ``strict``, repeated edges of recency or monetary value raise :class:`RepeatedEdgesError`. Otherwise
+        each of the equal edges counts, which leaves bins empty.
+        """
+        rows = quantiles(feature_values(customers), ["feature"], "customer_id", [*EDGE_SHARES, Fraction(1, 2)]).collect()
+        found = {row.feature: row.quantiles for row in rows}
+        edges = {feature: found.get(feature, [])[:-1] for feature in FEATURES}
+        for feature in BINNED_BY_VALUE:
+            values = [edge.value for edge in edges[feature]]
+            if strict and len(set(values)) < len(values):
+                raise RepeatedEdgesError(f"The quintile edges of {feature} repeat: {values}")
+        return cls(edges, {feature: listed[-1] for feature, listed in found.items()})
+
+    def score(self, customers: DataFrame) -> DataFrame:
+        """Add the three scores, their code ``rfm_segment`` and their sum ``rfm_score``."""
+        return _with_scores(customers, customers.columns, *map(self._bin, FEATURES))
+
+    def bin_table(self, customers: DataFrame) -> DataFrame:
+        """The score, value range and size of each recency and monetary bin, and whether its two edges are equal."""
+        counts = [[f"count_if({self._bin(name)} = {index + 1})" for index in range(BINS)] for name in BINNED_BY_VALUE]
+        rows = []
+        for feature, sizes in zip(BINNED_BY_VALUE, customers.selectExpr(*map(as_array, counts)).first()):
+            edges = [edge.value for edge in self.edges[feature]]
+            for number, (lower, upper, size) in enumerate(zip(edges, edges[1:], sizes), start=1):
+                score = BINS + 1 - number if feature == "recency" else number
+                rows.append((feature, number, score, lower, upper, size))
+        schema = "feature string, bin int, score int, lower_edge double, upper_edge double, customers bigint"
+        return small_frame(customers.sparkSession, rows, schema).selectExpr("*", "lower_edge = upper_edge AS repeated")
+
+    def _bin(self, feature: str) -> str:
+        cuts = [edge.lower for edge in self.edges[feature][1:-1]]
+        if feature in BINNED_BY_VALUE:
+            return _bin(feature, [double_literal(cut.value) for cut in cuts])
+        rank = "struct({} AS value, {} AS customer_id)".format
+        return _bin(_FREQUENCY_RANK, [rank(double_literal(cut.value), text_literal(cut.customer_id)) for cut in cuts])
+
+
+def score_customers(customers: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Score a stored customer table by its own :class:`Quintiles`."""
+    return Quintiles.fit(customers, strict=strict).score(customers)
+
+
+def score_within(customers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Score a stored customer table, each group by its own quintiles. Equal edges each count."""
     cuts = aggregate(
-        feature_quantiles(customers, BINS, by),
+        quantiles(feature_values(customers, by), [*by, "feature"], "customer_id", INNER_SHARES),
         by,
-        **{f"{name}_cuts": f"sort_array(collect_list(lower) FILTER (WHERE feature = '{name}'))" for name in FEATURES},
-        **{
-            f"{name}_edges": f"collect_list({interpolated_quantile('value', BINS)}) FILTER (WHERE feature = '{name}')"
-            for name in BINNED_BY_VALUE
-        },
+        **{f"{name}_cuts": f"any_value(quantiles.lower) FILTER (WHERE feature = '{name}')" for name in FEATURES},
+    )
+    edges = range(len(INNER_SHARES))
+    return _with_scores(
+        with_group_values(customers, cuts, by),
+        customers.columns,
+        _bin("recency", [f"recency_cuts[{edge}].value" for edge in edges]),
+        _bin(_FREQUENCY_RANK, [f"frequency_cuts[{edge}]" for edge in edges]),
+        _bin("monetary", [f"monetary_cuts[{edge}].value" for edge in edges]),
     )
-    if strict:
-        cuts = materialize(cuts)
-        _require_distinct_edges(cuts)
-    bins = [
-        _bin("recency", [f"recency_cuts[{edge}].value" for edge in INNER_EDGES]),
-        _bin(
-            "struct(cast(frequency AS double) AS value, customer_id)",
-            [f"frequency_cuts[{edge}]" for edge in INNER_EDGES],
-        ),
-        _bin("monetary", [f"monetary_cuts[{edge}].value" for edge in INNER_EDGES]),
-    ]
-    return _with_scores(with_group_values(customers, cuts, by), customers.columns, *bins)
 
 
 def score_customers_approximately(customers: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -82,62 +116,34 @@ def score_customers_approximately(customers: DataFrame, rank_error: float = 0.00
     The edges come from mergeable quantile sketches. Sketches take numbers, and a double cannot tell very long ids
     apart, so the frequency edges are verified by counting; if one is too far off, the exact scores are returned.
     """
-    keys = ("recency", _FREQUENCY_ORDER, "monetary")
-    shares = ", ".join(double_literal(edge / BINS) for edge in INNER_EDGES)
-    sketches = [f"percentile_approx({key}, array({shares}), {round(10 / rank_error)})" for key in keys]
-    size, sortable, *cuts = customers.selectExpr("count(*)", f"count({_FREQUENCY_ORDER})", *sketches).first()
+    keys = ("recency", _FREQUENCY_NUMBER, "monetary")
+    shares = as_array([double_literal(share) for share in INNER_SHARES])
+    sketches = [f"percentile_approx({key}, {shares}, {round(10 / rank_error)})" for key in keys]
+    size, sortable, *cuts = customers.selectExpr("count(*)", f"count({_FREQUENCY_NUMBER})", *sketches).first()
     if size == 0 or sortable < size:
         return score_customers(customers)
 
     bins = [_bin(key, [double_literal(cut) for cut in key_cuts]) for key, key_cuts in zip(keys, cuts)]
     scored = _with_scores(customers, customers.columns, *bins)
-    positions = scored.selectExpr(*[f"count_if(f_score <= {edge}) - 1" for edge in INNER_EDGES]).first()
-    worst = max(abs(position - edge * (size - 1) / BINS) for edge, position in zip(INNER_EDGES, positions))
+    positions = scored.selectExpr(*[f"count_if(f_score <= {edge}) - 1" for edge in range(1, BINS)]).first()
+    worst = max(abs(position - share * (size - 1)) for share, position in zip(INNER_SHARES, positions))
     return scored if worst <= rank_error * size + 1 else score_customers(customers)
 
 
-def score_edges(customers: DataFrame) -> DataFrame:
-    """The value range, score and size of each recency and monetary bin, and whether its two edges are equal."""
-    edges = materialize(
-        aggregate(
-            feature_quantiles(customers, BINS, features=BINNED_BY_VALUE),
-            ["feature"],
-            cuts="sort_array(collect_list(lower.value))",
-            edges=f"sort_array(collect_list({interpolated_quantile('value', BINS)}))",
-        )
-    )
-    # One row per feature, so the broadcast is bounded.
-    values = feature_values(customers, features=BINNED_BY_VALUE).join(F.broadcast(edges), "feature")
-    value_bin = _bin("value", [f"cuts[{edge}]" for edge in INNER_EDGES])
-    sizes = aggregate(values, ["feature", f"{value_bin} AS bin"], customers="count(*)")
-    bins = edges.selectExpr("*", f"explode(sequence(1, {BINS})) AS bin")
-    return bins.join(sizes, ["feature", "bin"], "left").selectExpr(
-        "feature",
-        "bin",
-        f"if(feature = 'recency', {BINS + 1} - bin, bin) AS score",
-        "edges[bin - 1] AS lower_edge",
-        "edges[bin] AS upper_edge",
-        "coalesce(customers, 0) AS customers",
-        "edges[bin - 1] = edges[bin] AS repeated",
-    )
+def feature_values(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per customer and ``feature`` with its ``value``, so that one pass serves all features."""
+    pairs = ", ".join(f"'{feature}', double({feature})" for feature in FEATURES)
+    return customers.selectExpr(*by, f"stack({len(FEATURES)}, {pairs}) AS (feature, value)", "customer_id")
 
 
 def _bin(key: str, cuts: Sequence[str]) -> str:
-    return "(1 + " + " + ".join(f"cast({key} > {cut} AS int)" for cut in cuts) + ")"
+    return "(" + " + ".join(["1", *[f"int({key} > {cut})" for cut in cuts]]) + ")"
 
 
 def _with_scores(rows: DataFrame, keep: Sequence[str], r_bin: str, f_bin: str, m_bin: str) -> DataFrame:
     scores = rows.selectExpr(*keep, f"{BINS + 1} - {r_bin} AS r_score", f"{f_bin} AS f_score", f"{m_bin} AS m_score")
     return scores.selectExpr(
         "*",
-        "cast(100 * r_score + 10 * f_score + m_score AS string) AS rfm_segment",
+        "string(100 * r_score + 10 * f_score + m_score) AS rfm_segment",
         "r_score + f_score + m_score AS rfm_score",
     )
-
-
-def _require_distinct_edges(cuts: DataFrame) -> None:
-    pairs = ", ".join(f"'{name}', sort_array({name}_edges)" for name in BINNED_BY_VALUE)
-    edges = cuts.selectExpr(f"stack({len(BINNED_BY_VALUE)}, {pairs}) AS (feature, edges)")
-    repeated = edges.where("size(array_distinct(edges)) < size(edges)").first()
-    if repeated is not None:
-        raise RepeatedEdgesError(f"The quintile edges of {repeated.feature} repeat: {repeated.edges}")

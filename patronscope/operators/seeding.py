@@ -1,70 +1,107 @@
 """Starting centres for k-means, chosen on a grid summary of all points.
 
-k-means++ needs one pass over the points for every centre of every start. Instead the points are counted into
-grid cells once, and each start is drawn and settled on the weighted cells. The rounds over the real points then
+k-means++ needs one pass over the points for every centre of every start. Instead Spark counts the points into
+grid cells once, and each start is drawn and settled on the weighted cells. The passes over the real points then
 begin close to their end. The number of cells depends on the grid, not on the number of customers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from patronscope.functions.geometry import as_array, grid_index
-from patronscope.operators.groups import aggregate
+from patronscope.functions.geometry import AXES, NOISE, as_array, grid_index, total_variance
+from patronscope.operators.groups import aggregate, with_group_values
+from patronscope.operators.matrices import squared_gaps
+from patronscope.runtime import materialize_and_measure
 
-CELLS_PER_DEVIATION = 16
-SETTLING_ROUNDS = 300
+# Cells per standard deviation. A finer grid is tried only where the one before proves too coarse.
+RESOLUTIONS = tuple(16 * 8**step for step in range(12))
 
+# A grid is too coarse if the spread hidden inside its cells exceeds this share of the best start's inertia.
+HIDDEN_SHARE = 0.05
 
-def grid_cells(points: DataFrame, axes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and occupied grid ``cell`` of scaled points: their number as ``weight``, and their mean."""
+MAX_SETTLING_STEPS = 300
+
+
+@dataclass(frozen=True)
+class Seeding:
+    """How many independent starts are drawn, from which random seed, and along which scaled columns."""
+
+    starts: int = 10
+    seed: int = 42
+    axes: tuple[str, ...] = AXES
+
+
+DEFAULT_SEEDING = Seeding()
+
+
+def grid_cells(points: DataFrame, axes: Sequence[str], resolution: int, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and occupied grid ``cell``: the number of its points as ``weight``, their mean and ``variance``."""
     indexes = [f"_cell_{axis}" for axis in axes]
-    keys = [f"{grid_index(axis, CELLS_PER_DEVIATION)} AS {index}" for axis, index in zip(axes, indexes)]
-    cells = aggregate(points, [*by, *keys], weight="count(*)", **{axis: f"avg({axis})" for axis in axes})
-    return cells.selectExpr(*by, f"concat_ws(' ', {', '.join(indexes)}) AS cell", "weight", *axes)
+    keys = [f"{grid_index(axis, resolution)} AS {index}" for axis, index in zip(axes, indexes)]
+    means = {axis: f"avg({axis})" for axis in axes}
+    cells = aggregate(points, [*by, *keys], weight="count(*)", variance=total_variance(axes), **means)
+    return cells.selectExpr(*by, f"concat_ws(' ', {', '.join(indexes)}) AS cell", "weight", "variance", *axes)
 
 
 def starting_centres(
-    points: DataFrame, axes: Sequence[str], cluster_counts: Sequence[int], starts: int, seed: int, by: Sequence[str] = ()
+    points: DataFrame,
+    cluster_counts: Sequence[int],
+    seeding: Seeding = DEFAULT_SEEDING,
+    by: Sequence[str] = (),
+    resolutions: Sequence[int] = RESOLUTIONS,
 ) -> DataFrame:
-    """Per group and cluster count ``k``: ``starts``, an array with the k centres of each independent start."""
-
-    def draw(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """Per group and cluster count ``k``: its ``starts``, each with ``start_no`` and ``centres``, best first.
+
+    A group with fewer than k distinct points has no row for that k.
+    """
+    cells = grid_cells(points, seeding.axes, resolutions[0], by)
+    drawn, measured = materialize_and_measure(
+        _draw_starts(cells, cluster_counts, seeding, by), unresolved="collect_set(if(too_coarse, k, NULL))"
+    )
+    resolved = drawn.where("NOT too_coarse AND size(starts) > 0").drop("too_coarse")
+    if not measured["unresolved"] or len(resolutions) == 1:
+        return resolved
+    if by:
+        points = with_group_values(points, drawn.where("too_coarse").select(*by).distinct(), by)
+    return resolved.union(starting_centres(points, sorted(measured["unresolved"]), seeding, by, resolutions[1:]))
+
+
+def _draw_starts(cells: DataFrame, cluster_counts: Sequence[int], seeding: Seeding, by: Sequence[str]) -> DataFrame:
+    axes, seed, start_numbers = list(seeding.axes), seeding.seed, range(seeding.starts)
+
+    def draw(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         # Sorting makes the draw independent of the order in which the shuffle delivers the cells.
-        cells = cells.sort_values("cell")
-        means, weights, k = cells[list(axes)].to_numpy(), cells["weight"].to_numpy(dtype=float), int(key[-1])
-        generators = (np.random.default_rng([seed, k, start_no]) for start_no in range(starts))
-        drawn = [_settle(means, weights, _spread(means, weights, k, rng)).tolist() for rng in generators]
-        return pd.DataFrame([[*key, drawn]])
-
-    counts = as_array([str(k) for k in cluster_counts])
-    cells = grid_cells(points, axes, by).selectExpr("*", f"explode({counts}) AS k")
-    schema = cells.selectExpr(*by, "k", "cast(NULL AS array<array<array<double>>>) AS starts").schema
+        group = group.sort_values("cell")
+        means, weights, k = group[axes].to_numpy(), group["weight"].to_numpy(dtype=float), int(key[-1])
+        generators = [np.random.default_rng([seed, k, no]) for no in start_numbers] if len(means) >= k else []
+        settled = [_settle(means, weights, _spread(means, weights, k, rng)) for rng in generators]
+        inertias = [squared_gaps(centres, means).min(axis=0) @ weights for centres in settled]
+        hidden = group["variance"].to_numpy() @ weights
+        too_coarse = hidden > HIDDEN_SHARE * min(inertias, default=0.0) + NOISE * weights.sum()
+        starts = [{"start_no": no, "centres": settled[no].tolist()} for no in np.argsort(inertias, kind="stable")]
+        return pd.DataFrame([[*key, too_coarse, starts]])
+
+    counted = cells.selectExpr("*", f"explode({as_array([str(k) for k in cluster_counts])}) AS k")
+    keys = counted.select(*by, "k").schema.toDDL()
+    schema = f"{keys}, too_coarse boolean, starts array<struct<start_no: int, centres: array<array<double>>>>"
     if len(cluster_counts) > 1:
         # Few bytes but much arithmetic: a fixed count keeps adaptive execution from merging the tasks.
-        cells = cells.repartition(2 * len(cluster_counts), *by, "k")
-    return cells.groupBy(*by, "k").applyInPandas(draw, schema)
-
-
-def squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The matrix of squared distances, from differences so that equal points are exactly 0 apart."""
-    gaps = np.zeros((len(points), len(others)), dtype=points.dtype)
-    for axis in range(points.shape[1]):
-        difference = np.subtract.outer(points[:, axis], others[:, axis])
-        gaps += np.square(difference, out=difference)
-    return gaps
+        counted = counted.repartition(2 * len(cluster_counts), *by, "k")
+    return counted.groupBy(*by, "k").applyInPandas(draw, schema)
 
 
 def _spread(means: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). With fewer than k cells, centres repeat."""
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted cells."""
     chosen = [rng.choice(len(means), p=weights / weights.sum())]
     gaps = squared_gaps(means[chosen], means)[0]
     while len(chosen) < k:
-        pull = weights * gaps if gaps.any() else weights
+        pull = weights * gaps
         candidates = rng.choice(len(means), size=2 + int(np.log(k)), p=pull / pull.sum())
         outcomes = np.minimum(gaps, squared_gaps(means[candidates], means))
         winner = np.argmin(outcomes @ weights)
@@ -76,7 +113,7 @@ def _spread(means: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Gener
 def _settle(means: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move each centre to the weighted mean of its cells until no cell changes sides."""
     labels = None
-    for _ in range(SETTLING_ROUNDS):
+    for _ in range(MAX_SETTLING_STEPS):
         previous, labels = labels, squared_gaps(centres, means).argmin(axis=0)
         if np.array_equal(previous, labels):
             break

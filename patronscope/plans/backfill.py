@@ -62,7 +62,8 @@ def backfill_history(
         .join(separation.toDF("run_period", "silhouette_current"), "run_period")
         .join(separation.toDF("reference_period", "silhouette_previous"), "reference_period")
     )
-    reports = materialize(judge_checks(checks.withColumn("environment", F.lit(environment)), thresholds))
+    checks = checks.withColumn("environment", F.lit(environment))
+    reports = materialize(judge_checks(checks, thresholds, fill_previous=False))
     concurrently(
         spark,
         lambda: write_reports(reports, f"{output}/reports"),

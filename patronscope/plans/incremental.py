@@ -42,7 +42,7 @@ class FeatureState:
         batch = self._next_batch()
         news = self.delivered.news(deliveries, batch)
         records = good_records(parse_deliveries(deliveries.join(news, "file_id", "left_semi")), "file_id")
-        added = self.delivered.stage(invoice_totals(purchases(records), ["file_id"]), batch)
+        added = self.delivered.stage(invoice_totals(purchases(records, ["file_id"]), ["file_id"]), batch)
         taken_back = self.delivered.rows_of(news.selectExpr("replaces.*"))
         touched = broadcast_if_small(added.select("customer_id").union(taken_back.select("customer_id")).distinct())
 
@@ -97,12 +97,13 @@ class CurrentSegments:
 
     def merge(self, snapshot: DataFrame) -> None:
         """Upsert one run's labelled customers."""
-        rows = self.table.read().union(snapshot.selectExpr("customer_id", "array(run_period)", *self.VALUES))
-        merged = aggregate(
-            rows,
-            ["customer_id"],
-            periods="array_sort(array_distinct(flatten(collect_list(periods))))",
-            latest=f"max_by(struct({', '.join(self.VALUES)}), array_max(periods))",
+        values = f"struct({', '.join(self.VALUES)})"
+        stored = self.table.read().selectExpr("customer_id", "periods", f"{values} AS stored")
+        arrived = snapshot.selectExpr("customer_id", "run_period", f"{values} AS arrived")
+        merged = stored.join(arrived, "customer_id", "full").selectExpr(
+            "customer_id",
+            "if(run_period IS NULL, periods, array_union(coalesce(periods, array()), array(run_period))) AS periods",
+            "if(periods IS NULL OR run_period >= array_max(periods), arrived, stored) AS latest",
         )
         self.table.replace(merged.selectExpr("customer_id", "periods", "latest.*"))
 
@@ -121,4 +122,5 @@ class CurrentSegments:
             "bigint(size(periods)) AS runs",
             *self.VALUES,
         )
-        return customers.withColumn("active", customers.last_period == customers.selectExpr("max(last_period)").scalar())
+        latest_period = customers.selectExpr("max(last_period)").scalar()
+        return customers.withColumn("active", customers.last_period == latest_period)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from patronscope.operators.cleaning import CLEANING_COUNTS, cleaned_lines, stored_purchases, with_outcome
+from patronscope.operators.cleaning import COUNTED_LINES, cleaned_lines, stored_purchases, with_outcome
 from patronscope.operators.data_quality import data_summary
 from patronscope.runtime import small_frame
 from patronscope.sources.csv_files import good_records
@@ -24,14 +24,17 @@ def store_raw_lines(parsed: DataFrame, output: str) -> DataFrame:
 
 
 def store_purchases(lines: DataFrame, output: str) -> DataFrame:
-    """Store purchases and unreadable dates by outcome under ``cleaned`` with ``cleaning_counts``; return the purchases."""
+    """Store purchases and unreadable dates by outcome under ``cleaned``, and return the purchases.
+
+    The same pass counts the lines before and after; the counts are logged and stored as ``cleaning_counts``.
+    """
     observation = Observation()
-    counters = [F.expr(f"{sql} AS {name}") for name, sql in CLEANING_COUNTS.items()]
+    counters = [F.expr(f"count_if({test}) AS {name}") for name, test in COUNTED_LINES.items()]
     cleaned = cleaned_lines(with_outcome(lines).observe(observation, *counters))
     stored = save_table(cleaned, f"{output}/cleaned", ["outcome"])
 
-    counts = [observation.get.get(name, 0) for name in CLEANING_COUNTS]
-    log.info("Cleaning: %s", dict(zip(CLEANING_COUNTS, counts)))
-    schema = ", ".join(f"{name} bigint" for name in CLEANING_COUNTS)
-    save_table(small_frame(lines.sparkSession, [counts], schema), f"{output}/cleaning_counts")
+    counts = observation.get
+    log.info("Cleaning: %s", counts)
+    schema = ", ".join(f"{name} bigint" for name in counts)
+    save_table(small_frame(lines.sparkSession, [counts.values()], schema), f"{output}/cleaning_counts")
     return stored_purchases(stored)

@@ -13,14 +13,13 @@ from patronscope.functions.geometry import AXES
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.agreement import MIN_OVERLAP, agreement_with_reference
 from patronscope.operators.alerts import degradation_alerts
-from patronscope.operators.centroid_shift import shift_by_number
 from patronscope.operators.cleaning import purchases
 from patronscope.operators.history import trend
 from patronscope.operators.kmeans import CLUSTERS
 from patronscope.operators.profiles import CHANGE_COLUMNS, DRIFT_COLUMNS, cluster_profiles, profile_drift
 from patronscope.operators.reports import MEASUREMENTS, REPORT_COLUMNS, REPORT_KEY, judge_checks
 from patronscope.operators.rfm import customer_features, purchases_between
-from patronscope.operators.run_records import stability_record
+from patronscope.operators.run_records import stability_record, with_artifacts
 from patronscope.operators.scoring import score_customers
 from patronscope.operators.silhouette import model_silhouettes
 from patronscope.plans.progress import Progress
@@ -28,7 +27,7 @@ from patronscope.plans.segmenting import fit_model, numbered_like
 from patronscope.runtime import concurrently, materialize, small_frame
 from patronscope.sources.csv_files import good_records
 from patronscope.sources.history_store import HistoryStore
-from patronscope.sources.models import centres_frame
+from patronscope.sources.models import Model, centres_frame
 from patronscope.sources.references import ReferenceStore, Segmentation
 from patronscope.sources.report_files import write_reports
 from patronscope.sources.run_log import log_run
@@ -41,7 +40,7 @@ DEFAULT_ENVIRONMENT = "main"
 
 
 class ReferenceMismatchError(ValueError):
-    """The reference has other clusters than the run, so the two cannot be paired."""
+    """The reference lacks what the run needs to be compared with it."""
 
 
 @dataclass
@@ -49,8 +48,12 @@ class StabilityJob:
     """Run the four stability checks for ``run_date``, then report, extend the history, record and alert.
 
     The job compares with ``reference`` if given, else with the one published under ``output``. If there is none,
-    it publishes its own clustering. It never changes an existing reference. ``window_start`` limits the run to
-    recent purchases, and ``earlier_history`` seeds the history of a new output folder.
+    it publishes its own clustering. It never changes an existing reference. Each ``environment`` needs an output
+    folder of its own.
+
+    ``window_start`` limits the run to recent purchases. ``frozen_scale`` clusters in the reference's saved units
+    instead of scaling anew, so that a change which affects all customers alike shows as a shift of the centres.
+    ``earlier_history`` seeds the history of a new output folder.
     """
 
     spark: SparkSession
@@ -61,6 +64,7 @@ class StabilityJob:
     environment: str = DEFAULT_ENVIRONMENT
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     window_start: date | None = None
+    frozen_scale: bool = False
     reference: Segmentation | None = None
     earlier_history: DataFrame | None = None
 
@@ -74,14 +78,11 @@ class StabilityJob:
 
     def run(self) -> DataFrame:
         """Do the steps that are left and return one row per current cluster, each repeating the report."""
-        settings = ("sources", "clusters", "environment", "thresholds", "window_start")
+        settings = ("sources", "clusters", "environment", "thresholds", "window_start", "frozen_scale")
         progress = Progress(self.spark, self.folder, {name: getattr(self, name) for name in settings})
         self.reference = self.reference or self.references.current()
-        if self.reference and self.reference.model.centres.numbers != tuple(range(self.clusters)):
-            found = self.reference.model
-            raise ReferenceMismatchError(
-                f"The reference of {found.period} has clusters {found.centres.numbers}; this run has {self.clusters}."
-            )
+        if self.reference:
+            self._require_comparable(self.reference.model)
 
         progress.steps(self.cluster, self.start_history)
         self.current = Segmentation.load(self.spark, f"{self.folder}/current")
@@ -97,10 +98,11 @@ class StabilityJob:
         """Store the current customers, scored and labelled, with their model."""
         bought = purchases_between(purchases(good_records(read_sources(self.spark, self.sources))), self.window_start)
         customers = customer_features(bought)
+        scaler = self.reference.model.scaler if self.frozen_scale and self.reference else None
         model, scored = concurrently(
             self.spark,
-            lambda: fit_model(customers, self.period, self.clusters),
-            lambda: materialize(score_customers(customers)),
+            lambda: fit_model(customers, self.period, self.clusters, scaler=scaler),
+            lambda: score_customers(customers),
         )
         if self.reference:
             model = replace(model, centres=numbered_like(model.centres, self.reference.model.centres))
@@ -129,10 +131,8 @@ class StabilityJob:
 
     def check_centres(self) -> dict:
         """How far have the centres moved?"""
-        sides = {"reference": self.reference, "current": self.current}
-        old, new = (centres_frame(self.spark, side.model.centres, name) for name, side in sides.items())
-        pair = small_frame(self.spark, [tuple(sides)], "reference_period string, run_period string")
-        return shift_by_number(old.union(new), pair).select("centroid_shift_mean", "centroid_shift_max").first().asDict()
+        shifts = self.current.model.centres.shifts_from(self.reference.model.centres)
+        return {"centroid_shift_mean": shifts.mean().round(4), "centroid_shift_max": shifts.max().round(4)}
 
     def check_silhouette(self) -> dict:
         """Are the clusters as well separated as in the last run?"""
@@ -147,8 +147,8 @@ class StabilityJob:
             return {"profile_drift": []}
         old, new = cluster_profiles(self.reference.customers), cluster_profiles(self.current.customers)
         drift = profile_drift(old, new, thresholds=self.thresholds).select("cluster_no", *DRIFT_COLUMNS)
-        stored = save_table(drift, f"{self.folder}/profile_drift")
-        return {"profile_drift": [row.asDict() for row in sorted(stored.select("cluster_no", *CHANGE_COLUMNS).collect())]}
+        changes = save_table(drift, f"{self.folder}/profile_drift").select("cluster_no", *CHANGE_COLUMNS)
+        return {"profile_drift": [row.asDict() for row in sorted(changes.collect())]}
 
     def write_report(self) -> None:
         """Write the run date's JSON report."""
@@ -163,13 +163,23 @@ class StabilityJob:
 
     def write_record(self) -> None:
         """Add the report to the run log."""
-        log_run(stability_record(self.report), f"{self.output}/run_log", "stability_monitoring", self.period)
+        artifacts = {"reports": f"{self.output}/reports", "tables": self.folder}
+        record = with_artifacts(stability_record(self.report), artifacts)
+        log_run(record, f"{self.output}/run_log", "stability_monitoring", self.period)
 
     def raise_alerts(self) -> None:
         """Store and log an alert with advice for each signal that is not stable."""
         for alert in save_table(degradation_alerts(self.report, REPORT_KEY), f"{self.folder}/alerts").collect():
             log.warning("%s: %s is %s at %s. %s", self.period, alert.signal, alert.status, alert.value, alert.advice)
 
+    def _require_comparable(self, saved: Model) -> None:
+        if saved.centres.numbers != tuple(range(self.clusters)):
+            raise ReferenceMismatchError(
+                f"The reference of {saved.period} has clusters {saved.centres.numbers}; this run has {self.clusters}."
+            )
+        if self.frozen_scale and saved.scaler is None:
+            raise ReferenceMismatchError(f"The reference of {saved.period} has no saved scaler to freeze.")
+
     def _own(self, history: DataFrame) -> DataFrame:
         return history.where(history.environment == self.environment)
 

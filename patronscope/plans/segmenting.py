@@ -2,44 +2,72 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.functions.geometry import AXES
+from patronscope.functions.geometry import AXES, FEATURES, NOISE
 from patronscope.operators.centres import Centres
 from patronscope.operators.centroid_shift import closest_pairing
 from patronscope.operators.cleaning import purchases
-from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, Fit, elbow_fits, fit_kmeans, nearest_per_start
-from patronscope.operators.mixture import fit_mixture
+from patronscope.operators.kmeans import CLUSTERS, Fit, elbow_fits, fit_kmeans, nearest_per_start
+from patronscope.operators.matrices import squared_gaps
+from patronscope.operators.mixture import MixtureFit, fit_mixture
 from patronscope.operators.profiles import cluster_profiles
 from patronscope.operators.rfm import customer_features
 from patronscope.operators.scaling import Scaler
-from patronscope.operators.seeding import squared_gaps
-from patronscope.operators.silhouette import estimate_silhouette
-from patronscope.runtime import materialize, small_frame
+from patronscope.operators.silhouette import estimate_silhouette, model_silhouettes
+from patronscope.runtime import cached, concurrently, small_frame
 from patronscope.sources.csv_files import good_records
 from patronscope.sources.models import Model, centres_frame
+from patronscope.sources.references import Segmentation
+from patronscope.sources.tables import save_table
 from patronscope.sources.transactions import Source
 
-CLUSTER_SCHEMA = f"cluster_no int, {', '.join(f'{axis} double' for axis in AXES)}, customers bigint, inertia double"
+log = logging.getLogger(__name__)
 
+_AXIS_FIELDS = ", ".join(f"{axis} double" for axis in AXES)
+CLUSTER_SCHEMA = f"cluster_no int, {_AXIS_FIELDS}, customers bigint, inertia double"
+COMPONENT_SCHEMA = (
+    f"cluster_no int, weight double, {_AXIS_FIELDS}, {', '.join(f'var_{name} double' for name in FEATURES)}, "
+    "mean_log_density double, rounds int"
+)
 
-def scaled_points(customers: DataFrame, scaler: Scaler | None = None) -> tuple[Scaler, DataFrame]:
-    """The scaler, fitted unless given, and the bare scaled points, stored for the many passes of a fit."""
-    scaler = scaler or Scaler.fit(customers)
-    return scaler, materialize(scaler.transform(customers).selectExpr(*scaler.axes))
+
+def scaled_points(customers: DataFrame, scaler: Scaler) -> AbstractContextManager[DataFrame]:
+    """The bare scaled points, cached for the passes of a fit."""
+    return cached(scaler.transform(customers).select(*scaler.axes))
 
 
 def fit_model(
-    customers: DataFrame, period: str | None = None, clusters: int = CLUSTERS, *, with_mixture: bool = False
+    customers: DataFrame,
+    period: str | None = None,
+    clusters: int = CLUSTERS,
+    *,
+    scaler: Scaler | None = None,
+    with_mixture: bool = False,
 ) -> Model:
-    """Fit the scaler, k-means and, if asked, a Gaussian mixture that starts from the k-means clusters."""
-    scaler, points = scaled_points(customers)
-    centres = fit_kmeans(points, clusters).centres
-    return Model(period, scaler, centres, fit_mixture(points, centres).mixture if with_mixture else None)
+    """Fit the scaler unless given, k-means and, if asked, a Gaussian mixture that starts from its clusters."""
+    scaler = scaler or Scaler.fit(customers)
+    with scaled_points(customers, scaler) as points:
+        centres = fit_kmeans(points, clusters).centres
+        return Model(period, scaler, centres, fit_mixture(points, centres).mixture if with_mixture else None)
+
+
+def save_with_silhouettes(model: Model, customers: DataFrame, folder: str) -> tuple[Segmentation, dict]:
+    """Label the customers and save model, labels, profiles and each clustering's mean silhouette."""
+    spark, labelled = customers.sparkSession, model.label(customers)
+    saved, silhouettes = concurrently(
+        spark, lambda: Segmentation(model, labelled).save(folder), lambda: model_silhouettes(labelled)
+    )
+    log.info("Mean silhouettes: %s", silhouettes)
+    save_table(small_frame(spark, silhouettes.items(), "model string, silhouette double"), f"{folder}/silhouettes")
+    return saved, silhouettes
 
 
 def numbered_like(centres: Centres, reference: Centres) -> Centres:
@@ -51,37 +79,50 @@ def numbered_like(centres: Centres, reference: Centres) -> Centres:
     return replace(reference, coordinates=centres.coordinates[partners])
 
 
-def cluster_table(spark: SparkSession, fit: Fit) -> DataFrame:
-    """One row per cluster with its centre, size and inertia."""
-    clusters = zip(fit.centres.numbers, fit.centres.coordinates, fit.sizes, fit.inertias)
-    return small_frame(spark, [(no, *centre, size, inertia) for no, centre, size, inertia in clusters], CLUSTER_SCHEMA)
-
+def cluster_table(spark: SparkSession, fit: Fit, **extra: Sequence[float]) -> DataFrame:
+    """One row per cluster with its centre, size and inertia, and a column for each ``extra`` list of values."""
+    columns = [fit.centres.numbers, *fit.centres.coordinates.T, fit.sizes, fit.inertias, *extra.values()]
+    return small_frame(spark, zip(*columns), CLUSTER_SCHEMA + "".join(f", {name} double" for name in extra))
 
-def silhouette_curve(points: DataFrame, customers: DataFrame) -> DataFrame:
-    """The silhouette of the best k-means fit for each cluster count below the number of distinct points.
 
-    ``points`` are the stored bare points of the scaled ``customers``.
-    """
-    # The sketch is exact for the small counts that matter here.
-    distinct = points.selectExpr(f"theta_sketch_estimate(theta_sketch_agg(xxhash64({', '.join(AXES)})))").first()[0]
-    fits = elbow_fits(points, [k for k in ELBOW_RANGE if k < distinct])
-    silhouettes = {}
-    if fits:
-        labelled = nearest_per_start(customers, fits).withColumnRenamed("nearest", "cluster_no")
-        silhouettes = dict(estimate_silhouette(labelled, ["fit_no"]).select("fit_no", "silhouette").collect())
-    best = max(sorted(silhouettes), key=silhouettes.get, default=None)
+def component_table(spark: SparkSession, fit: MixtureFit) -> DataFrame:
+    """One row per component with its weight, mean and variances, each repeating how the fit ended."""
+    components = zip(fit.mixture.numbers, fit.mixture.weights, fit.mixture.means, fit.mixture.covariances)
     rows = [
-        (len(fit.centres), fit.customers, fit.centres.coordinates.tolist(), fit.sizes.min(), silhouettes[no], no == best)
-        for no, fit in enumerate(fits)
+        (number, weight, *mean, *covariance.diagonal(), fit.mean_log_density, fit.iterations)
+        for number, weight, mean, covariance in components
     ]
-    schema = "k int, customers bigint, centres array<array<double>>, smallest_cluster bigint, silhouette double, best boolean"
-    return small_frame(points.sparkSession, rows, schema)
+    return small_frame(spark, rows, COMPONENT_SCHEMA)
 
 
-def elbow_table(spark: SparkSession, fits: list[Fit]) -> DataFrame:
-    """One row per cluster count with its inertia and centres."""
+def elbow_table(customers: DataFrame, scaler: Scaler) -> DataFrame:
+    """One row per cluster count with the inertia and the centres of its best k-means fit."""
+    with scaled_points(customers, scaler) as points:
+        fits = elbow_fits(points)
     rows = [(len(fit.centres), fit.customers, fit.inertia, fit.centres.coordinates.tolist()) for fit in fits]
-    return small_frame(spark, rows, "k int, customers bigint, inertia double, centres array<array<double>>")
+    schema = "k int, customers bigint, inertia double, centres array<array<double>>"
+    return small_frame(customers.sparkSession, rows, schema).coalesce(1)
+
+
+def silhouette_curve(customers: DataFrame) -> DataFrame:
+    """The silhouette of the best k-means fit for each cluster count below the number of distinct points."""
+    with scaled_points(customers, Scaler.fit(customers)) as points:
+        # A fit without inertia has a cluster for every distinct point.
+        fits = [fit for fit in elbow_fits(points) if fit.inertia > NOISE * fit.customers]
+        scores = {}
+        if fits:
+            labelled = nearest_per_start(points, fits).withColumnRenamed("nearest", "cluster_no")
+            scores = dict(estimate_silhouette(labelled, ["fit_no"]).select("fit_no", "silhouette").collect())
+    best = max(sorted(scores), key=scores.get, default=None)
+    rows = [
+        (len(fit.centres), fit.customers, fit.centres.coordinates.tolist(), fit.sizes.min(), scores[no], no == best)
+        for no, fit in enumerate(fits)
+    ]
+    schema = (
+        "k int, customers bigint, centres array<array<double>>, smallest_cluster bigint, silhouette double, "
+        "best boolean"
+    )
+    return small_frame(customers.sparkSession, rows, schema)
 
 
 def profile_source(
@@ -89,8 +130,9 @@ def profile_source(
 ) -> DataFrame:
     """Cluster a source's customers and return each cluster's centre, size and mean features. Nothing is saved."""
     customers = customer_features(purchases(good_records(source.read(spark))), reference_time)
-    scaler, points = scaled_points(customers)
-    fit = fit_kmeans(points, clusters)
+    scaler = Scaler.fit(customers)
+    with scaled_points(customers, scaler) as points:
+        fit = fit_kmeans(points, clusters)
     profiles = cluster_profiles(Model(None, scaler, fit.centres).label(customers))
     centres = centres_frame(spark, fit.centres, None).select("cluster_no", *AXES)
     return centres.join(profiles, "cluster_no").selectExpr("*", f"{fit.customers}L AS total_customers")

@@ -13,16 +13,18 @@ from patronscope.functions.geometry import AXES
 from patronscope.operators.cleaning import purchases, unreadable_dates
 from patronscope.operators.data_quality import data_summary
 from patronscope.operators.distributions import diagnostics
-from patronscope.operators.kmeans import CLUSTERS, elbow_fits
+from patronscope.operators.kmeans import CLUSTERS
 from patronscope.operators.profiles import LABEL_COLUMNS, cluster_profiles
 from patronscope.operators.projection import with_principal_components
 from patronscope.operators.rfm import customer_features
-from patronscope.operators.run_records import training_record
-from patronscope.operators.scoring import score_customers
+from patronscope.operators.run_records import training_record, with_artifacts
+from patronscope.operators.scaling import Scaler
+from patronscope.operators.scoring import Quintiles
 from patronscope.operators.silhouette import model_silhouettes
 from patronscope.operators.tsne import with_tsne
 from patronscope.plans.progress import Progress
-from patronscope.plans.segmenting import elbow_table, fit_model, scaled_points
+from patronscope.plans.segmenting import elbow_table, fit_model, save_with_silhouettes
+from patronscope.runtime import concurrently, materialize
 from patronscope.sources.csv_files import RECORD_SCHEMA, good_records
 from patronscope.sources.exports import read_exports, write_exports
 from patronscope.sources.references import ReferenceStore, Segmentation
@@ -49,6 +51,7 @@ class TrainingJob:
         self.period = self.run_date.isoformat()
         self.folder = f"{self.output}/training/{self.period}"
         self.references = ReferenceStore(self.spark, f"{self.output}/reference")
+        self.version: str | None = None
         self.published: Segmentation | None = None
 
     def run(self) -> DataFrame:
@@ -56,8 +59,8 @@ class TrainingJob:
         progress = Progress(self.spark, self.folder, {"sources": self.sources, "clusters": self.clusters})
         progress.step(self.store_lines)
         progress.steps(self.score, self.summarise_lines, self.quarantine_dates)
-        version, *_ = progress.steps(self.train, self.write_elbow_curve, self.write_diagnostics)
-        self.published = self.references.load(version)
+        self.version, _ = progress.steps(self.train, self.write_elbow_curve)
+        self.published = self.references.load(self.version)
         progress.steps(self.write_projections, self.write_record, self.export)
         progress.finish()
 
@@ -77,17 +80,16 @@ class TrainingJob:
         self._save(unreadable_dates(self._lines()), "unreadable_dates")
 
     def score(self) -> None:
-        """Store each customer's features and scores. Repeated bin edges fail the run."""
-        self._save(score_customers(customer_features(purchases(self._lines())), strict=True), "scored")
-
-    def write_diagnostics(self) -> None:
-        """Store the descriptive statistics of the scored customers."""
-        self._save(diagnostics(self._read("scored")), "diagnostics")
+        """Store each customer's features and scores, and their statistics. Repeated bin edges fail the run."""
+        customers = customer_features(purchases(self._lines()))
+        quintiles = Quintiles.fit(customers, strict=True)
+        self._save(quintiles.score(customers), "scored")
+        self._save(diagnostics(customers, quintiles), "diagnostics")
 
     def write_elbow_curve(self) -> None:
         """Store the inertia by cluster count. It informs a person and never changes the count."""
-        _, points = scaled_points(self._read("scored"))
-        self._save(elbow_table(self.spark, elbow_fits(points)), "elbow_curve")
+        scored = self._read("scored")
+        self._save(elbow_table(scored, Scaler.fit(scored)), "elbow_curve")
 
     def train(self) -> str:
         """Fit both models and publish them with the labelled customers; return the new version's name."""
@@ -111,7 +113,9 @@ class TrainingJob:
             self.published.model.centres,
             model_silhouettes(customers),
         )
-        log_run(record, f"{self.output}/run_log", "training", self.period)
+        artifacts = {name: f"{self.folder}/{name}" for name in ("elbow_curve", "projection")}
+        artifacts["model"] = f"{self.references.path}/{self.version}"
+        log_run(with_artifacts(record, artifacts), f"{self.output}/run_log", "training", self.period)
 
     def export(self) -> None:
         """Write the run date's CSV export."""
@@ -126,3 +130,23 @@ class TrainingJob:
 
     def _save(self, rows: DataFrame, name: str) -> None:
         save_table(rows, f"{self.folder}/{name}")
+
+
+def trial_run(lines: DataFrame, run_date: date, output: str, clusters: int = CLUSTERS) -> DataFrame:
+    """Train both models on raw lines, save them under ``trials`` and log and return the run's record.
+
+    The reference for monitoring stays as it is, so settings can be tried and compared in the run log.
+    """
+    spark, period = lines.sparkSession, run_date.isoformat()
+    customers, summary = concurrently(
+        spark, lambda: customer_features(purchases(lines)), lambda: materialize(data_summary(lines))
+    )
+    model, quintiles = concurrently(
+        spark,
+        lambda: fit_model(customers, period, clusters, with_mixture=True),
+        lambda: Quintiles.fit(customers, strict=True),
+    )
+    saved, silhouettes = save_with_silhouettes(model, customers, f"{output}/trials/{period}")
+    statistics, profiles = diagnostics(customers, quintiles), cluster_profiles(saved.customers)
+    record = training_record(period, summary, statistics, profiles, model.centres, silhouettes)
+    return log_run(record, f"{output}/run_log", "trial", period)

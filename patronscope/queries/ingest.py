@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.operators import cleaning, data_quality
 from patronscope.plans.loading import store_purchases, store_raw_lines
 from patronscope.runtime import output_folder
-from patronscope.sources.csv_files import audit_deliveries, land_deliveries, read_landed_folder
+from patronscope.sources import csv_files
 from patronscope.sources.tables import load_table, save_table
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put the delivered files in a folder, read them as CSV, and store records, quarantine and summary."""
     landing = output_folder(spark, None, "landing")
-    landed = land_deliveries(load_table(spark, data_dir, "transaction_files"), landing)
-    return store_raw_lines(read_landed_folder(landed, landing), output_folder(spark, output, "raw"))
+    landed = csv_files.land_deliveries(load_table(spark, data_dir, "transaction_files"), landing)
+    return store_raw_lines(csv_files.read_landed_folder(landed, landing), output_folder(spark, output, "raw"))
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivered file, and how many of its records are good or bad."""
-    return audit_deliveries(load_table(spark, data_dir, "transaction_files"))
+    return csv_files.audit_deliveries(load_table(spark, data_dir, "transaction_files"))
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad records and rejected files that no later delivery has put right: what to ask the senders to correct."""
+    deliveries = csv_files.latest_deliveries(load_table(spark, data_dir, "transaction_files"))
+    return csv_files.quarantined(csv_files.parse_deliveries(deliveries))
 
 
 def raw_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +37,8 @@ def raw_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_summary_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly and overall quality figures, derived from stored monthly sketches."""
     sketches = data_quality.monthly_sketches(load_table(spark, data_dir, "transactions_raw"))
-    return data_quality.sketch_summary(save_table(sketches, f"{output_folder(spark, output, 'quality')}/monthly_sketches"))
+    stored = save_table(sketches, f"{output_folder(spark, output, 'quality')}/monthly_sketches")
+    return data_quality.sketch_summary(stored)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators.archive import latest_run
 from patronscope.operators.cleaning import purchases
 from patronscope.operators.rfm import customer_features
 from patronscope.operators.scaling import Scaler
+from patronscope.runtime import concurrently
 from patronscope.sources.models import Model, latest_model
 from patronscope.sources.tables import load_table, table_path
 from patronscope.sources.transactions import Source
@@ -18,22 +21,40 @@ def raw_source(data_dir: str) -> Source:
     return Source("parquet", table_path(data_dir, "transactions_raw"))
 
 
-def all_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_source(data_dir: str) -> Source:
+    """The delivered CSV files as a source for the jobs."""
+    return Source("deliveries", table_path(data_dir, "transaction_files"))
+
+
+def all_purchases(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The purchases among the loaded invoice lines."""
-    return purchases(load_table(spark, data_dir, "transactions_raw"))
+    return purchases(load_table(spark, data_dir, "transactions_raw"), keep)
+
 
+def all_customers(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """The features of every customer with a purchase, overall or within each group of ``by``."""
+    return customer_features(all_purchases(spark, data_dir, by), by=by)
 
-def all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of every customer with a purchase."""
-    return customer_features(all_purchases(spark, data_dir))
+
+def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled customers of all archived runs."""
+    return load_table(spark, data_dir, "segment_snapshots")
 
 
 def latest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled customers of the latest archived run, scaled within that run."""
-    customers = latest_run(load_table(spark, data_dir, "segment_snapshots"))
+    customers = latest_run(snapshots(spark, data_dir))
     return Scaler.fit(customers).transform(customers)
 
 
 def saved_model(spark: SparkSession, data_dir: str, *parts: str) -> Model | None:
     """The latest archived model that has all the named parts: 'scalers', 'centroids' or 'mixtures'."""
     return latest_model(**{part: load_table(spark, data_dir, f"saved_{part}") for part in parts})
+
+
+def saved_model_and_customers(spark: SparkSession, data_dir: str, *parts: str) -> tuple[Model | None, DataFrame]:
+    """:func:`saved_model` and :func:`all_customers`, fetched side by side."""
+    model, customers = concurrently(
+        spark, lambda: saved_model(spark, data_dir, *parts), lambda: all_customers(spark, data_dir)
+    )
+    return model, customers

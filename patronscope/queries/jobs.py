@@ -6,25 +6,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.operators.data_quality import data_summary
-from patronscope.operators.distributions import diagnostics
 from patronscope.operators.groups import with_group_values
-from patronscope.operators.profiles import cluster_profiles
+from patronscope.operators.kmeans import CLUSTERS
 from patronscope.operators.rfm import FEATURE_COLUMNS, customer_features, purchases_between
-from patronscope.operators.run_records import training_record
-from patronscope.operators.scoring import SCORE_COLUMNS, score_customers
-from patronscope.operators.silhouette import model_silhouettes
+from patronscope.operators.scoring import SCORE_COLUMNS
 from patronscope.plans.monitoring import StabilityJob
 from patronscope.plans.retraining import retrain_if_degraded
 from patronscope.plans.segmenting import fit_model, profile_source
-from patronscope.plans.training import TrainingJob
-from patronscope.queries.inputs import all_customers, all_purchases, raw_source
-from patronscope.runtime import concurrently, materialize, output_folder
-from patronscope.sources.csv_files import land_deliveries
+from patronscope.plans.training import TrainingJob, trial_run
+from patronscope.queries.inputs import all_customers, all_purchases, delivery_source, raw_source
+from patronscope.runtime import concurrently, output_folder
 from patronscope.sources.references import ReferenceStore, Segmentation, archived_reference
-from patronscope.sources.run_log import log_run
-from patronscope.sources.tables import load_table, table_path
-from patronscope.sources.transactions import Source
+from patronscope.sources.tables import load_table
 
 TRAINING_CUT = date(2024, 12, 1)
 JANUARY_RUN = date(2025, 1, 1)
@@ -32,75 +25,86 @@ WEEKLY_RUN = date(2025, 1, 6)
 MARCH_RUN = date(2025, 3, 1)
 
 
-def monthly_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The monthly job over the loaded lines and the delivered files; returns its export."""
-    sources = [raw_source(data_dir), Source("deliveries", table_path(data_dir, "transaction_files"))]
-    export = TrainingJob(spark, sources, MARCH_RUN, output_folder(spark, output, "training")).run()
+def monthly_training_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = MARCH_RUN, clusters: int = CLUSTERS
+) -> DataFrame:
+    """The monthly job: score and cluster everyone who bought, publish the models and export the segments.
+
+    It reads the loaded lines together with the delivered files and returns the customers as exported.
+    """
+    sources = [raw_source(data_dir), delivery_source(data_dir)]
+    export = TrainingJob(spark, sources, run_date, output_folder(spark, output, "training"), clusters).run()
     return export.select(*FEATURE_COLUMNS, *SCORE_COLUMNS, "cluster_kmeans", "cluster_gmm")
 
 
-def weekly_stability_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The weekly job against the archive's reference and history; returns its clusters with the report."""
+def weekly_stability_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = WEEKLY_RUN, clusters: int = CLUSTERS
+) -> DataFrame:
+    """The weekly job: cluster afresh and check whether the archive's latest segments still hold.
+
+    Returns one row per current cluster, each repeating the report.
+    """
     archive = (load_table(spark, data_dir, name) for name in ("segment_snapshots", "saved_centroids"))
     job = StabilityJob(
         spark,
         [raw_source(data_dir)],
-        WEEKLY_RUN,
+        run_date,
         output_folder(spark, output, "stability"),
+        clusters,
         reference=archived_reference(*archive),
         earlier_history=load_table(spark, data_dir, "stability_history", optional=True),
     )
     return job.run().drop("reference_available")
 
 
-def stability_first_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stability_first_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = WEEKLY_RUN, clusters: int = CLUSTERS
+) -> DataFrame:
     """The weekly job on a new installation, where it fits its own reference and starts the history."""
-    return StabilityJob(spark, [raw_source(data_dir)], WEEKLY_RUN, output_folder(spark, output, "stability")).run()
+    folder = output_folder(spark, output, "stability")
+    return StabilityJob(spark, [raw_source(data_dir)], run_date, folder, clusters).run()
+
 
+def train_then_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = WEEKLY_RUN, cut: date = TRAINING_CUT
+) -> DataFrame:
+    """Publish a reference trained on the purchases before a date, then let the weekly job check all against it.
 
-def train_then_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a reference trained on older purchases, then let the weekly job check all purchases against it."""
+    Returns each customer's label on both sides, with the findings repeated.
+    """
     folder = output_folder(spark, output, "stability")
-    earlier = customer_features(purchases_between(all_purchases(spark, data_dir), end=TRAINING_CUT))
-    model = fit_model(earlier, TRAINING_CUT.isoformat())
+    earlier = customer_features(purchases_between(all_purchases(spark, data_dir), end=cut))
+    model = fit_model(earlier, cut.isoformat())
     ReferenceStore(spark, f"{folder}/reference").publish(Segmentation(model, model.label(earlier)))
 
-    job = StabilityJob(spark, [raw_source(data_dir)], WEEKLY_RUN, folder)
+    job = StabilityJob(spark, [raw_source(data_dir)], run_date, folder)
     job.run()
     labels = job.reference.customers.selectExpr("customer_id", "cluster_kmeans AS reference_cluster")
     customers = job.current.customers.join(labels, "customer_id", "left").selectExpr(
         *FEATURE_COLUMNS, "reference_cluster", "cluster_kmeans AS current_cluster"
     )
-    return with_group_values(customers, job.report.select("ari", "centroid_shift_mean", "max_drift", "overall_status"), [])
+    findings = job.report.select("ari", "centroid_shift_mean", "max_drift", "overall_status")
+    return with_group_values(customers, findings, [])
 
 
-def retrain_on_degradation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_on_degradation(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = WEEKLY_RUN, clusters: int = CLUSTERS
+) -> DataFrame:
     """Promote a fresh model if it disagrees critically with the archive's reference; else keep the saved one."""
-    archive = (load_table(spark, data_dir, name) for name in ("segment_snapshots", "saved_centroids", "saved_scalers"))
+    archive = [load_table(spark, data_dir, name) for name in ("segment_snapshots", "saved_centroids", "saved_scalers")]
     saved, customers = concurrently(spark, lambda: archived_reference(*archive), lambda: all_customers(spark, data_dir))
-    return retrain_if_degraded(customers, WEEKLY_RUN, output_folder(spark, output, "retraining"), saved=saved)
+    return retrain_if_degraded(customers, run_date, output_folder(spark, output, "retraining"), clusters, saved=saved)
 
 
-def segment_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the delivered files in a folder and go from there straight to cluster profiles."""
-    landing = output_folder(spark, None, "landing")
-    land_deliveries(load_table(spark, data_dir, "transaction_files"), landing)
-    return profile_source(spark, Source("csv", landing), MARCH_RUN)
+def segment_csv_files(
+    spark: SparkSession, data_dir: str, reference_time: date = MARCH_RUN, clusters: int = CLUSTERS
+) -> DataFrame:
+    """A quick look at the delivered CSV files alone: their customers' clusters, with nothing stored."""
+    return profile_source(spark, delivery_source(data_dir), reference_time, clusters)
 
 
-def training_run_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train both models as a trial that leaves the reference alone; save them and log the run's record."""
-    folder, period = output_folder(spark, output, "trial"), JANUARY_RUN.isoformat()
-    customers = all_customers(spark, data_dir)
-    model, summary, statistics = concurrently(
-        spark,
-        lambda: fit_model(customers, period, with_mixture=True),
-        lambda: materialize(data_summary(load_table(spark, data_dir, "transactions_raw"))),
-        lambda: materialize(diagnostics(score_customers(customers, strict=True))),
-    )
-    labelled = model.label(customers)
-    saved, silhouettes = concurrently(
-        spark, lambda: Segmentation(model, labelled).save(f"{folder}/trials/{period}"), lambda: model_silhouettes(labelled)
-    )
-    record = training_record(period, summary, statistics, cluster_profiles(saved.customers), model.centres, silhouettes)
-    return log_run(record, f"{folder}/run_log", "training", period)
+def training_run_record(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = JANUARY_RUN
+) -> DataFrame:
+    """Train and save both models, and log the run's tags, parameters and metrics for comparison with later runs."""
+    return trial_run(load_table(spark, data_dir, "transactions_raw"), run_date, output_folder(spark, output, "trial"))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.functions.dates import date_at
 from patronscope.functions.geometry import FEATURES
 from patronscope.operators import distributions, rfm
-from patronscope.operators.scoring import score_customers, score_customers_approximately, score_edges
+from patronscope.operators.cleaning import purchase_lines
+from patronscope.operators.scoring import Quintiles, score_customers, score_customers_approximately, score_within
 from patronscope.plans.incremental import FeatureState
-from patronscope.queries.inputs import all_customers, all_purchases
-from patronscope.runtime import output_folder
+from patronscope.queries.inputs import all_customers, all_purchases, snapshots
+from patronscope.runtime import concurrently, output_folder
 from patronscope.sources.tables import load_table, replace_partitions, save_table
 
 REFERENCE_TIME = datetime(2024, 10, 1, 12)
@@ -22,13 +23,13 @@ MONTHLY_RUNS = tuple(date(2024 + month // 12, month % 12 + 1, 1) for month in ra
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value of every customer."""
+    """Every customer's days since the last purchase, number of invoices and total spend: the basis of all segments."""
     return all_customers(spark, data_dir)
 
 
 def rfm_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with an estimated invoice count, from per-customer state of bounded size."""
-    totals = rfm.estimated_customer_totals(all_purchases(spark, data_dir))
+    totals = rfm.estimated_customer_totals(purchase_lines(load_table(spark, data_dir, "transactions_raw")))
     return rfm.with_features(totals).select(*rfm.FEATURE_COLUMNS)
 
 
@@ -39,10 +40,18 @@ def rfm_at_reference_date(spark: SparkSession, data_dir: str, reference_time: da
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the scored customer table and its diagnostics. Fails if recency or monetary bin edges repeat."""
+    """Store each customer's quintile scores from 1 to 5, higher being better, and the table's diagnostics.
+
+    Fails if so many customers share a recency or a spend that bin edges repeat.
+    """
     folder = output_folder(spark, output, "scores")
-    scored = save_table(score_customers(all_customers(spark, data_dir), strict=True), f"{folder}/scored")
-    save_table(distributions.diagnostics(scored), f"{folder}/diagnostics")
+    customers = all_customers(spark, data_dir)
+    quintiles = Quintiles.fit(customers, strict=True)
+    scored, _ = concurrently(
+        spark,
+        lambda: save_table(quintiles.score(customers), f"{folder}/scored"),
+        lambda: save_table(distributions.diagnostics(customers, quintiles), f"{folder}/diagnostics"),
+    )
     return scored
 
 
@@ -53,12 +62,14 @@ def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_score_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value range and size of each score, showing repeated edges before they fail a run."""
-    return score_edges(all_customers(spark, data_dir))
+    customers = all_customers(spark, data_dir)
+    return Quintiles.fit(customers).bin_table(customers)
 
 
 def rfm_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means and medians of the scored customers, for the run log."""
-    return distributions.diagnostics(score_customers(all_customers(spark, data_dir), strict=True))
+    customers = all_customers(spark, data_dir)
+    return distributions.diagnostics(customers, Quintiles.fit(customers, strict=True))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +80,7 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_monitoring_window(
     spark: SparkSession, data_dir: str, output: str | None = None, window: tuple[date, date] = MONITORING_WINDOW
 ) -> DataFrame:
-    """Store scores computed on the purchases of a window alone."""
+    """Store scores computed on the purchases of a window alone, where old spend does not mask a recent change."""
     customers = rfm.customer_features(rfm.purchases_between(all_purchases(spark, data_dir), *window))
     return save_table(score_customers(customers), f"{output_folder(spark, output, 'window')}/window_scored")
 
@@ -81,18 +92,18 @@ def rfm_monthly_backfill(
     features = rfm.features_as_of(all_purchases(spark, data_dir), run_dates)
     dated = features.selectExpr(f"{date_at(run_dates, 'run_no')} AS run_date", *rfm.FEATURE_COLUMNS)
     path = f"{output_folder(spark, output, 'backfill')}/scored_by_run"
-    stored = replace_partitions(score_customers(dated, ["run_date"]), path, ["run_date"])
+    stored = replace_partitions(score_within(dated, ["run_date"]), path, ["run_date"])
     return stored.where(stored.run_date.isin(*run_dates))
 
 
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores against the other customers of the same country."""
-    return score_customers(rfm.customer_features(all_purchases(spark, data_dir), by=["country"]), ["country"])
+    """Scores against the other customers of the same country, so that small markets get top customers too."""
+    return score_within(all_customers(spark, data_dir, ["country"]), ["country"])
 
 
 def rfm_score_migration(spark: SparkSession, data_dir: str, since: date = MID_YEAR) -> DataFrame:
     """How customers' scores moved between a past date and now."""
-    scored = score_customers(rfm.features_as_of(all_purchases(spark, data_dir), [since, None]), ["run_no"])
+    scored = score_within(rfm.features_as_of(all_purchases(spark, data_dir), [since, None]), ["run_no"])
     return distributions.score_migration(scored.where("run_no = 0"), scored.where("run_no = 1"))
 
 
@@ -112,4 +123,4 @@ def rfm_incremental_merge(spark: SparkSession, data_dir: str, output: str | None
 
 def rfm_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the distribution of each feature changed from one archived run to the next."""
-    return distributions.distribution_drift(load_table(spark, data_dir, "segment_snapshots"))
+    return distributions.distribution_drift(snapshots(spark, data_dir))

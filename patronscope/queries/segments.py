@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from patronscope.functions.geometry import AXES, FEATURES
 from patronscope.operators import actions, profiles
 from patronscope.operators.archive import run_inventory
 from patronscope.operators.centres import inertia_under_saved_models
-from patronscope.operators.scoring import score_customers
+from patronscope.operators.scoring import score_within
 from patronscope.plans.backfill import backtest
 from patronscope.plans.incremental import CurrentSegments
-from patronscope.queries.inputs import all_customers, all_purchases, saved_model
-from patronscope.runtime import concurrently, output_folder, small_frame
+from patronscope.queries.inputs import all_customers, all_purchases, saved_model, saved_model_and_customers, snapshots
+from patronscope.runtime import output_folder, small_frame
 from patronscope.sources.exports import read_exports, write_audiences, write_exports
 from patronscope.sources.models import Model
 from patronscope.sources.tables import load_table, save_table
@@ -46,21 +47,21 @@ def saved_model_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     return inertia_under_saved_models(all_customers(spark, data_dir), centroids, scalers)
 
 
-def saved_model_backtest(spark: SparkSession, data_dir: str, run_dates: tuple[date, ...] = BACKTEST_MONDAYS) -> DataFrame:
+def saved_model_backtest(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = BACKTEST_MONDAYS) -> DataFrame:
     """Replay past weeks under the saved model, to see how much segments move when only the customers do."""
     return backtest(all_purchases(spark, data_dir), saved_model(spark, data_dir, "centroids", "scalers"), run_dates)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the size and mean features of each cluster of every archived run and model."""
-    labelled = profiles.by_model(load_table(spark, data_dir, "segment_snapshots"))
+    labelled = profiles.by_model(snapshots(spark, data_dir))
     described = profiles.cluster_profiles(labelled, "cluster_no", ["run_period", "model"])
     return save_table(described, f"{output_folder(spark, output, 'profiles')}/profiles")
 
 
 def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing actions that fit each k-means cluster of every archived run."""
-    return actions.cluster_actions(load_table(spark, data_dir, "segment_snapshots"))
+    return actions.cluster_actions(snapshots(spark, data_dir))
 
 
 def campaign_audiences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,14 +75,14 @@ def campaign_audiences(spark: SparkSession, data_dir: str, output: str | None =
 def export_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every archived run, write its dated CSV export, and return the exports as read back."""
     folder = f"{output_folder(spark, output, 'exports')}/exports"
-    write_exports(score_customers(load_table(spark, data_dir, "segment_snapshots"), ["run_period"]), folder)
+    write_exports(score_within(snapshots(spark, data_dir), ["run_period"]), folder)
     return read_exports(spark, folder)
 
 
 def current_segment_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the archived runs into one stored table of every customer's latest segment."""
     table = CurrentSegments(spark, f"{output_folder(spark, output, 'current')}/current_segments")
-    table.catch_up(load_table(spark, data_dir, "segment_snapshots"))
+    table.catch_up(snapshots(spark, data_dir))
     return table.read()
 
 
@@ -92,9 +93,7 @@ def resolve_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled_for_saved(spark: SparkSession, data_dir: str, part: str) -> tuple[Model | None, DataFrame | None]:
-    model, customers = concurrently(
-        spark, lambda: saved_model(spark, data_dir, part, "scalers"), lambda: all_customers(spark, data_dir)
-    )
+    model, customers = saved_model_and_customers(spark, data_dir, part, "scalers")
     if model is None:
         return None, None
     return model, model.scaler.transform(customers.withColumn("model_period", F.lit(model.period)))

@@ -8,6 +8,7 @@ from patronscope.operators import agreement, alerts, centroid_shift, history, pr
 from patronscope.operators.groups import consecutive_runs
 from patronscope.operators.run_records import stability_record
 from patronscope.plans.backfill import backfill_history
+from patronscope.queries.inputs import snapshots
 from patronscope.runtime import materialize, output_folder
 from patronscope.sources.history_store import HistoryStore
 from patronscope.sources.keyed_table import KeyedTable
@@ -18,19 +19,19 @@ from patronscope.sources.tables import load_table, save_table
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far k-means and the mixture agree on the same customers in each run."""
     compared = agreement.compare_labels(
-        _snapshots(spark, data_dir), "cluster_kmeans", "cluster_gmm", ["run_period"], customers="sum(customers)"
+        snapshots(spark, data_dir), "cluster_kmeans", "cluster_gmm", ["run_period"], customers="sum(customers)"
     )
     return compared.select("run_period", "customers", "compared", "ari", "purity")
 
 
 def ari_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label stability between consecutive runs, for both models."""
-    return agreement.agreement_between_runs(_snapshots(spark, data_dir))
+    return agreement.agreement_between_runs(snapshots(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between clusters from run to run, with arrivals and losses."""
-    return agreement.cluster_migration(_snapshots(spark, data_dir))
+    return agreement.cluster_migration(snapshots(spark, data_dir))
 
 
 def centroid_shift_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,8 @@ def centroid_shift_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_drift_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store how the mean features of equally numbered clusters changed between consecutive runs."""
-    snapshots = _snapshots(spark, data_dir)
-    described = materialize(profiles.cluster_profiles(profiles.by_model(snapshots), "cluster_no", ["run_period", "model"]))
+    labelled = profiles.by_model(snapshots(spark, data_dir))
+    described = materialize(profiles.cluster_profiles(labelled, "cluster_no", ["run_period", "model"]))
     drift = profiles.drift_between_runs(described, ["model", "cluster_no"])
     table = drift.select("run_period", "model", "cluster_no", "reference_period", *profiles.DRIFT_COLUMNS)
     return save_table(table, f"{output_folder(spark, output, 'drift')}/profile_drift")
@@ -56,7 +57,7 @@ def profile_drift_check(spark: SparkSession, data_dir: str, output: str | None =
 
 def profile_drift_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile drift between clusters of equal rank by value, so that mere renumbering raises no alarm."""
-    ranked = profiles.with_value_rank(profiles.cluster_profiles(_snapshots(spark, data_dir), by=["run_period"]))
+    ranked = profiles.with_value_rank(profiles.cluster_profiles(snapshots(spark, data_dir), by=["run_period"]))
     return profiles.drift_between_runs(materialize(ranked), ["clusters", "value_rank"]).select(
         "run_period", "value_rank", "reference_period", "cluster_no", "reference_cluster", *profiles.DRIFT_COLUMNS
     )
@@ -65,7 +66,7 @@ def profile_drift_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 def stability_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild reports and history from the archive: all four checks for each run against the one before."""
     centroids = load_table(spark, data_dir, "saved_centroids")
-    return backfill_history(_snapshots(spark, data_dir), centroids, output_folder(spark, output, "history")).select(
+    return backfill_history(snapshots(spark, data_dir), centroids, output_folder(spark, output, "history")).select(
         "run_period",
         "reference_period",
         "common_customers",
@@ -89,6 +90,11 @@ def stability_reports(spark: SparkSession, data_dir: str, output: str | None = N
     return judged.select(*reports.REPORT_KEY, *reports.REPORT_COLUMNS)
 
 
+def stability_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every signal of every weekly check, stable ones too, with its value, its status and what to do about it."""
+    return alerts.scorecard(_judged_checks(spark, data_dir), reports.REPORT_KEY)
+
+
 def tuned_threshold_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses under each environment's own thresholds, and where the verdict differs from the default one."""
     settings = load_table(spark, data_dir, "threshold_settings")
@@ -138,10 +144,6 @@ def degradation_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return _upserted(raised, f"{output_folder(spark, output, 'alerts')}/report_alerts", key)
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "segment_snapshots")
-
-
 def _judged_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.judge_checks(reports.latest_checks(load_table(spark, data_dir, "check_results")))
 

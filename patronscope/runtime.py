@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,14 +18,21 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROW_LIMIT = 100_000
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A table and its quarantine are two partitions of one write, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Deliveries are many small files. The default cost of 4 MB each would put only 32 of them in a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python call site of every column costs several round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "patronscope", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Cluster sizing is left to ``spark-submit``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Cluster sizing is left to ``spark-submit``, and no result depends on the defaults."""
+    return SparkSession.builder.appName("patronscope").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="patronscope-")
         context.setCheckpointDir(folder)
@@ -61,10 +69,19 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
     return stored, observation.get
 
 
-def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join side and mark it for broadcast only if its counted size allows that."""
     stored, measured = materialize_and_measure(rows, row_count="count(*)")
-    return F.broadcast(stored) if measured["row_count"] <= row_limit else stored
+    return F.broadcast(stored) if measured["row_count"] <= BROADCAST_ROW_LIMIT else stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory for the passes of a fit. A lost executor's share is read again from its source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -7,11 +7,13 @@ quarantine: 'bad_record' with the record's ``line``, and 'bad_header' or 'empty'
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import broadcast_if_small, materialize
-from patronscope.sources.files import require_path, write_files
+from patronscope.sources.files import require_path, total_bytes, write_files
 from patronscope.sources.tables import SCHEMAS
 
 ENCODING = "ISO-8859-1"
@@ -19,6 +21,12 @@ HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Custome
 RECORD_SCHEMA = SCHEMAS["transactions_raw"]
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
 
+WHOLE_FILE_BYTES = 32 << 20
+BYTES_PER_TASK = 128 << 20
+
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_LINE_COLUMNS = ("file_name", "outcome", "line")
+
 # Spark's CSV parser forgives stray quotes and reads "1e3" or "NaN" as numbers, so records must match this first.
 _TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r'(?:"(?:-?\d++)?"|(?:-?\d++)?)'
@@ -45,34 +53,16 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a CSV file or a folder of them. Files are read by line, so a large one is split over many tasks."""
-    text = spark.read.text(require_path(spark, path), lineSep="\n")
-    lines = text.selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata AS file",
-        "octet_length(value) + 1 AS bytes",
-        rf"regexp_replace(decode(cast(value AS binary), '{ENCODING}'), r'\r\z', '') AS line",
-    )
-    # The text reader drops a UTF-8 byte order mark silently; the missing bytes give it away.
-    files = aggregate(
-        lines.selectExpr("*", "struct(file.file_block_start, monotonically_increasing_id()) AS place"),
-        ["file_path", "url_decode(replace(file.file_name, '+', '%2B')) AS file_name"],
-        line="min_by(line, place) FILTER (WHERE line <> '')",
-        headers=f"count_if(line = '{HEADER}')",
-        marked="sum(bytes) < max(file.file_size)",
-    )
-    verdict = f"CASE WHEN marked OR line <> '{HEADER}' THEN 'bad_header' WHEN line IS NULL THEN 'empty' ELSE 'loaded' END"
-    files = materialize(files.selectExpr("*", f"{verdict} AS outcome"))
-
-    accepted = files.where("outcome = 'loaded'")
-    bodies = lines.where(f"line NOT IN ('', '{HEADER}')").select("file_path", "line")
-    records = with_group_values(bodies, accepted.select("file_path", "file_name", "outcome"), ["file_path"])
-    rejected = files.where("outcome <> 'loaded'")
-    repeated_headers = accepted.where("headers > 1").selectExpr("*", "explode(sequence(2, headers))")
-    records, rejected, repeated_headers = (
-        part.select("file_name", "outcome", "line") for part in (records, rejected, repeated_headers)
-    )
-    return _parse_lines(records.union(rejected).union(repeated_headers), "file_name")
+    """Parse a CSV file or a folder of them. A small file is read whole; a large one is split over many tasks."""
+    files = spark.read.format("binaryFile").load(require_path(spark, path))
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+    # Spark charges megabytes for opening a file and would give every few small files a task and an output file.
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes(spark, path) // BYTES_PER_TASK)
+    small = files.where(f"NOT {is_large}").selectExpr(f"{_FILE_NAME} AS file_name", "content").coalesce(tasks)
+    lines = _delivered_lines(small, _FILE_OUTCOME).select(*_LINE_COLUMNS)
+    if not files.where(is_large).isEmpty():
+        lines = lines.union(_large_file_lines(spark.read.text(path, lineSep="\n").where(is_large)))
+    return _parse_lines(lines, "file_name")
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -123,6 +113,40 @@ def _latest_ids(deliveries: DataFrame) -> DataFrame:
     return broadcast_if_small(latest.selectExpr("file_id", "true AS latest"))
 
 
+def _large_file_lines(text: DataFrame) -> DataFrame:
+    """:func:`_delivered_lines` for files that are read by line. A first pass finds out how each file begins."""
+    lines = text.selectExpr(
+        "_metadata.file_path AS file_path",
+        f"{_FILE_NAME} AS file_name",
+        "_metadata.file_size AS file_size",
+        "_metadata.file_block_start AS block_start",
+        "octet_length(value) + 1 AS bytes",
+        rf"regexp_replace(decode(cast(value AS binary), '{ENCODING}'), r'\r\z', '') AS line",
+    )
+    files = aggregate(
+        lines.selectExpr("*", "struct(block_start, monotonically_increasing_id()) AS place"),
+        ["file_path", "file_name"],
+        line="min_by(line, place) FILTER (WHERE line <> '')",
+        headers=f"count_if(line = '{HEADER}')",
+        # The text reader drops a UTF-8 byte order mark silently; the missing bytes give it away.
+        marked="sum(bytes) < max(file_size)",
+    )
+    outcome = f"""
+        CASE WHEN marked OR line <> '{HEADER}' THEN 'bad_header'
+             WHEN line IS NULL THEN 'empty'
+             ELSE 'loaded' END AS outcome"""
+    files = materialize(files.selectExpr("*", outcome))
+
+    accepted = files.where("outcome = 'loaded'")
+    bodies = lines.where(f"line NOT IN ('', '{HEADER}')")
+    parts = [
+        with_group_values(bodies, accepted.select("file_path", "outcome"), ["file_path"]),
+        accepted.where("headers > 1").selectExpr("*", "explode(sequence(2, headers)) AS repeated_header"),
+        files.where("outcome <> 'loaded'"),
+    ]
+    return reduce(DataFrame.union, [part.select(*_LINE_COLUMNS) for part in parts])
+
+
 def _delivered_lines(deliveries: DataFrame, outcome: str, keep_blank_files: bool = False) -> DataFrame:
     """A row for each record of a loaded file, and one row with the first line for a rejected file."""
     body = f"if(outcome = 'superseded', '', regexp_replace({_CONTENT}, r'{_OPENING}', ''))"
@@ -135,12 +159,11 @@ def _delivered_lines(deliveries: DataFrame, outcome: str, keep_blank_files: bool
 
 def _parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Split the lines of loaded files into typed fields, turning their ``outcome`` to 'bad_record' on failure."""
-    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'unreadable')"""
-    parse = f"from_csv(line, '{RECORD_SCHEMA}, unreadable string', {options})"
+    options = r"""map('escape', '"', 'lineSep', '\n', 'columnNameOfCorruptRecord', 'unreadable')"""
+    fields = f"from_csv(line, '{RECORD_SCHEMA}, unreadable string', {options})"
+    record = f"if(outcome = 'loaded' AND line RLIKE r'{_RECORD}', {fields}, NULL)"
     # A generator keeps the optimizer from repeating the parse for each field and filter.
-    parsed = lines.selectExpr(
-        *keep, "outcome", "line", f"explode(array(if(outcome = 'loaded' AND line RLIKE r'{_RECORD}', {parse}, NULL))) AS r"
-    )
+    parsed = lines.selectExpr(*keep, "outcome", "line", f"explode(array({record})) AS r")
     good = "r IS NOT NULL AND r.unreadable IS NULL"
     return parsed.selectExpr(
         *keep,

@@ -9,6 +9,8 @@ from patronscope.runtime import broadcast_if_small
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.sources.tables import read_if_present, save_table
 
+REGISTER_SCHEMA = "file_name string, file_id bigint, batch bigint"
+
 
 class DeliveryStore:
     """Rows are stored by batch and never rewritten; a register names the delivery that counts for each file.
@@ -19,7 +21,7 @@ class DeliveryStore:
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self.register = KeyedTable(spark, f"{path}/register", "file_name string, file_id bigint, batch bigint", ["file_name"])
+        self.register = KeyedTable(spark, f"{path}/register", REGISTER_SCHEMA, ["file_name"])
 
     def news(self, deliveries: DataFrame, batch: int) -> DataFrame:
         """The ids of the deliveries that are newer than any known, each with the id and batch that it ``replaces``."""

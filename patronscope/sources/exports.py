@@ -57,4 +57,5 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_audiences(audiences: DataFrame, folder: str) -> None:
     """Write one list per ``action`` in place of all earlier lists."""
-    audiences.write.options(partitionOverwriteMode="static", **CSV_OPTIONS).partitionBy("action").csv(folder, "overwrite")
+    writer = audiences.write.options(partitionOverwriteMode="static", **CSV_OPTIONS)
+    writer.partitionBy("action").csv(folder, mode="overwrite")

@@ -22,7 +22,7 @@ class HistoryStore:
         self.table = KeyedTable(spark, path, SCHEMAS["stability_history"], REPORT_KEY)
 
     def read(self) -> DataFrame:
-        """All entries; ``entry_id`` orders those of one environment."""
+        """All entries. ``entry_id`` gives their order; those recorded together share one and go by period."""
         return self.table.read()
 
     def adopt(self, entries: DataFrame) -> None:
@@ -33,9 +33,8 @@ class HistoryStore:
 
     def record(self, reports: DataFrame) -> None:
         """Append an entry for each report, in place of an earlier one for its environment and period."""
-        last_entry = self.read().selectExpr("coalesce(max(entry_id), 0)").scalar()
-        entry_id = "last_entry + row_number() OVER (PARTITION BY environment ORDER BY run_period) AS entry_id"
-        self.table.upsert(reports.withColumn("last_entry", last_entry).selectExpr(entry_id, *ENTRY_COLUMNS))
+        next_id = self.read().selectExpr("coalesce(max(entry_id), 0) + 1").scalar()
+        self.table.upsert(reports.select(next_id.alias("entry_id"), *ENTRY_COLUMNS))
 
     def merge(self, reports: DataFrame) -> DataFrame:
         """Record ``reports`` and return the whole history with each entry's ``origin``: kept, replaced or inserted."""
@@ -47,4 +46,4 @@ class HistoryStore:
     def previous_silhouette(self, environment: str, run_period: str) -> float | None:
         """The silhouette of the environment's last entry for another period."""
         others = self.read().where((F.col("environment") == environment) & (F.col("run_period") != run_period))
-        return others.selectExpr("max_by(silhouette_current, entry_id)").first()[0]
+        return others.selectExpr("max_by(silhouette_current, struct(entry_id, run_period))").first()[0]

@@ -52,6 +52,14 @@ class KeyedTable:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         self._write(rows, self.next_version(), "all")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no read or replay needs any more, for a retention job to remove."""
+        needed = self._live_folders(before=self.next_version() - 1)
+        return [f"{self.path}/{name}" for name in self._folders() if needed and _version(name) < _version(needed[-1])]
+
+    def _folders(self) -> list[str]:
+        return list_names(self.spark, self.path, r"\d+-(changes|all)")
+
     def _write(self, rows: DataFrame, version: int, extent: str) -> None:
         writer = rows.selectExpr(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:012d}-{extent}", mode="overwrite")
@@ -59,7 +67,7 @@ class KeyedTable:
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The committed folders from the newest back to the last one that holds all rows."""
         live = []
-        for name in reversed(list_names(self.spark, self.path, r"\d+-(changes|all)")):
+        for name in reversed(self._folders()):
             if (before is None or _version(name) < before) and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 live.append(name)
                 if name.endswith("all"):

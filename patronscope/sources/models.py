@@ -6,10 +6,13 @@ which reads the archive also reads what the jobs save.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from patronscope.functions.geometry import FEATURES, axes_of
 from patronscope.operators.centres import Centres
 from patronscope.operators.groups import aggregate
 from patronscope.operators.mixture import Mixture
@@ -49,23 +52,27 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
         tables["mixture"] = _mixture_frame(spark, model.mixture, model.period)
 
     def writer(name: str):
-        return lambda: tables[name].write.parquet(f"{folder}/{name}", mode="overwrite")
+        return lambda: tables[name].coalesce(1).write.parquet(f"{folder}/{name}", mode="overwrite")
 
     concurrently(spark, *map(writer, tables))
 
 
-def load_model(spark: SparkSession, folder: str) -> Model:
-    """Read a model of the three customer features that :func:`save_model` wrote."""
+def load_model(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> Model:
+    """Read a model of the given features that :func:`save_model` wrote."""
 
-    def reader(name: str, layout: str):
+    def reader(name: str, schema: str):
         path = f"{folder}/{name}"
-        return lambda: spark.read.schema(SCHEMAS[layout]).parquet(path).collect() if exists(spark, path) else []
+        return lambda: spark.read.schema(schema).parquet(path).collect() if exists(spark, path) else []
 
-    layouts = {"scaler": "saved_scalers", "centres": "saved_centroids", "mixture": "saved_mixtures"}
-    scaler, centres, mixture = concurrently(spark, *[reader(*item) for item in layouts.items()])
+    scaler, centres, mixture = concurrently(
+        spark,
+        reader("scaler", _scaler_schema(features)),
+        reader("centres", _centres_schema(axes_of(features))),
+        reader("mixture", SCHEMAS["saved_mixtures"]),
+    )
     if not (scaler or centres or mixture):
         raise FileNotFoundError(f"No model at {folder!r}")
-    return _model((scaler or centres or mixture)[0].run_period, scaler, centres, mixture)
+    return _model((scaler or centres or mixture)[0].run_period, scaler, centres, mixture, features)
 
 
 def latest_model(
@@ -76,30 +83,35 @@ def latest_model(
     among: DataFrame | None = None,
 ) -> Model | None:
     """The model of the greatest ``run_period`` found in all the given archive tables and in ``among``."""
-    given = {"scalers": scalers, "centroids": centroids, "mixtures": mixtures}
-    parts = [
-        aggregate(table, ["run_period"], **{name: "collect_list(struct(*))"})
-        for name, table in given.items()
-        if table is not None
-    ]
-    runs = parts[0] if among is None else parts[0].join(among.select("run_period").distinct(), "run_period")
-    for part in parts[1:]:
-        runs = runs.join(part, "run_period")
-    latest = runs.orderBy("run_period", ascending=False).first()
-    return None if latest is None else _model(latest.run_period, *map(latest.asDict().get, given))
+    parts = {"scalers": scalers, "centroids": centroids, "mixtures": mixtures}
+    tables = {name: table for name, table in parts.items() if table is not None}
+    if among is not None:
+        tables["among"] = among.select("run_period").distinct()
+    packed = [table.selectExpr("run_period", f"struct(*) AS {name}") for name, table in tables.items()]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), packed)
+    runs = aggregate(rows, ["run_period"], **{name: f"collect_list({name})" for name in tables})
+    complete = runs.where(" AND ".join(f"size({name}) > 0" for name in tables))
+    latest = complete.orderBy("run_period", ascending=False).first()
+    return None if latest is None else _model(latest.run_period, *map(latest.asDict().get, parts))
 
 
 def centres_frame(spark: SparkSession, centres: Centres, period: str | None) -> DataFrame:
     """One row per centre."""
     rows = [(period, number, *centre) for number, centre in zip(centres.numbers, centres.coordinates)]
-    axes = ", ".join(f"{axis} double" for axis in centres.axes)
-    return small_frame(spark, rows, f"run_period string, cluster_no int, {axes}")
+    return small_frame(spark, rows, _centres_schema(centres.axes))
+
+
+def _centres_schema(axes: Sequence[str]) -> str:
+    return "run_period string, cluster_no int, " + ", ".join(f"{axis} double" for axis in axes)
+
+
+def _scaler_schema(features: Sequence[str]) -> str:
+    return "run_period string, " + ", ".join(f"{feature}_mean double, {feature}_scale double" for feature in features)
 
 
 def _scaler_frame(spark: SparkSession, scaler: Scaler, period: str | None) -> DataFrame:
     values = [value for pair in zip(scaler.means, scaler.scales) for value in pair]
-    columns = ", ".join(f"{feature}_mean double, {feature}_scale double" for feature in scaler.features)
-    return small_frame(spark, [(period, *values)], f"run_period string, {columns}")
+    return small_frame(spark, [(period, *values)], _scaler_schema(scaler.features))
 
 
 def _mixture_frame(spark: SparkSession, mixture: Mixture, period: str | None) -> DataFrame:
@@ -108,10 +120,16 @@ def _mixture_frame(spark: SparkSession, mixture: Mixture, period: str | None) ->
     return small_frame(spark, rows, SCHEMAS["saved_mixtures"])
 
 
-def _model(period: str | None, scaler: list[Row] | None, centres: list[Row] | None, mixture: list[Row] | None) -> Model:
+def _model(
+    period: str | None,
+    scaler: Sequence[Row] | None,
+    centres: Sequence[Row] | None,
+    mixture: Sequence[Row] | None,
+    features: Sequence[str] = FEATURES,
+) -> Model:
     return Model(
         period,
-        Scaler.from_row(scaler[0]) if scaler else None,
-        Centres.from_rows(centres) if centres else None,
-        Mixture.from_rows(mixture) if mixture else None,
+        Scaler.from_row(scaler[0], features) if scaler else None,
+        Centres.from_rows(centres, axes_of(features)) if centres else None,
+        Mixture.from_rows(mixture, axes_of(features)) if mixture else None,
     )

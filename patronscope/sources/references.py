@@ -23,13 +23,12 @@ class Segmentation:
     def save(self, folder: str) -> Segmentation:
         """Write model, customers and k-means profiles, and return the segmentation backed by the stored customers."""
         spark = self.customers.sparkSession
-
-        def save_customers() -> DataFrame:
-            stored = save_table(self.customers, f"{folder}/customers")
-            save_table(cluster_profiles(stored), f"{folder}/profiles")
-            return stored
-
-        stored, _ = concurrently(spark, save_customers, lambda: save_model(spark, self.model, folder))
+        stored, *_ = concurrently(
+            spark,
+            lambda: save_table(self.customers, f"{folder}/customers"),
+            lambda: save_table(cluster_profiles(self.customers), f"{folder}/profiles"),
+            lambda: save_model(spark, self.model, folder),
+        )
         return Segmentation(self.model, stored)
 
     @classmethod
@@ -38,7 +37,9 @@ class Segmentation:
         return cls(load_model(spark, folder), spark.read.parquet(f"{folder}/customers"))
 
 
-def archived_reference(snapshots: DataFrame, centroids: DataFrame, scalers: DataFrame | None = None) -> Segmentation | None:
+def archived_reference(
+    snapshots: DataFrame, centroids: DataFrame, scalers: DataFrame | None = None
+) -> Segmentation | None:
     """The latest run that all the given archive tables have, passing over runs that stopped halfway."""
     model = latest_model(centroids=centroids, scalers=scalers, among=snapshots)
     return None if model is None else Segmentation(model, snapshots.where(snapshots.run_period == model.period))

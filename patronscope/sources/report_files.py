@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from patronscope.sources.files import write_files
@@ -22,6 +24,11 @@ REPORT_FIELDS = {
 }
 FLAGS_KEY = "cluster_profile_flags"
 
+# Asked for a string, Spark turns any JSON value into text. To tell "7" from 7, every string in a body, keys
+# included, gets a leading mark before parsing. Variants would keep the types but reject repeated keys.
+_MARK = "~"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -42,45 +49,50 @@ def write_reports(reports: DataFrame, folder: str) -> None:
 def parse_reports(files: DataFrame) -> DataFrame:
     """Replace the JSON ``body`` by ``readable``, the report's typed fields and its ``flags``, sorted by cluster.
 
-    A body is readable if it is exactly one complete object. A value of the wrong type reads as null; fields are
-    declared as variants to see that type, because Spark would turn any value into a declared string.
+    A body is readable if it is exactly one complete object. A value of the wrong type reads as null, and of
+    repeated keys the last counts.
     """
-    keep = [column for column in files.columns if column != "body"]
-    schema = ", ".join(f"{name}: variant" for name in (*REPORT_FIELDS, FLAGS_KEY))
-    # Spark stops reading after the first value. Listing the body before an end mark makes it read all of it.
-    listed = """concat('[', body, ',{"run_period":"', md5(body), '"}]')"""
-    complete = "size(items) = 2 AND get(items, 0) IS NOT NULL AND try_cast(get(items, 1).run_period AS string) = md5(body)"
-    reports = files.selectExpr("*", f"explode(array(from_json({listed}, 'array<struct<{schema}>>', {_STRICT}))) AS items")
-    reports = reports.selectExpr(
-        *keep,
-        f"({complete}) IS TRUE AS readable",
-        f"if({complete}, get(items, 0), NULL) AS report",
-        f"from_json(from_json(body, '{FLAGS_KEY} string').{FLAGS_KEY}, 'map<string, string>') AS flag_texts",
+    marked = f"""regexp_replace(body, r'{_JSON_STRING}', '"{_MARK}$1')"""
+    # Spark stops reading after the first value. Listing the body before a last item makes it read all of it.
+    listed = f"""concat('[', {marked}, ', {{"last": true}}]')"""
+    schema = f"array<struct<{_as_text([*REPORT_FIELDS, FLAGS_KEY])}, last boolean>>"
+    complete = "size(items) = 2 AND get(items, 0) IS NOT NULL AND get(items, 1).last"
+    return (
+        files.selectExpr("*", f"explode(array(from_json({listed}, '{schema}', {_STRICT}))) AS items")
+        .selectExpr("*", f"if({complete}, get(items, 0), NULL) AS report")
+        .selectExpr("*", f"{_object(f'report.`{_MARK}{FLAGS_KEY}`', 'map<string, string>')} AS section")
+        .selectExpr(
+            *[column for column in files.columns if column != "body"],
+            "report IS NOT NULL AS readable",
+            *[f"{_member('report', key, kind)} AS {key}" for key, kind in REPORT_FIELDS.items()],
+            f"if(report IS NULL, NULL, coalesce({_flags('section')}, array())) AS flags",
+        )
     )
-    fields = [f"{_typed(f'report.{name}', kind)} AS {name}" for name, kind in REPORT_FIELDS.items()]
-    return reports.selectExpr(*keep, "readable", *fields, f"if(readable, {_flags()}, NULL) AS flags")
 
 
-def _typed(variant: str, kind: str) -> str:
-    accepted = "^STRING" if kind == "string" else "^(BIGINT|DECIMAL|DOUBLE)"
-    return f"if(schema_of_variant({variant}) RLIKE '{accepted}', try_cast({variant} AS {kind}), NULL)"
+def _as_text(keys: Sequence[str]) -> str:
+    return ", ".join(f"`{_MARK}{key}` string" for key in keys)
 
 
-def _flags() -> str:
-    """Flags are parsed from their text, which unlike a variant may repeat keys; the last repeat counts.
+def _object(text: str, schema: str) -> str:
+    return f"from_json(if(startswith({text}, '{{'), {text}, NULL), '{schema}')"
 
-    The variant still tells an object from a string that merely spells one.
-    """
-    is_text = "schema_of_variant({}) <=> 'STRING'".format
-    section = f"report.{FLAGS_KEY}"
-    values = "reverse(map_values(flag_texts))"
-    text = f"get({values}, int(array_position(reverse(map_keys(flag_texts)), key)) - 1)"
-    spelled = is_text(f"try_cast({section} AS map<string, variant>)[key]")
-    parsed = f"""transform(
-        array_sort(array_distinct(map_keys(flag_texts))),
-        key -> named_struct('key', key, 'value', from_json(if({spelled}, NULL, {text}), 'max_drift variant, status variant')))"""
-    typed = f"""transform({parsed}, f -> named_struct(
-        'cluster', f.key,
-        'max_drift', {_typed("f.value.max_drift", "double")},
-        'status', {_typed("f.value.status", "string")}))"""
-    return f"if(flag_texts IS NULL OR {is_text(section)}, array(), {typed})"
+
+def _member(parsed: str, key: str, kind: str) -> str:
+    """A key's value if it has the wanted type. Neither a marked string nor any other non-number casts to a double."""
+    text = f"{parsed}.`{_MARK}{key}`"
+    if kind == "string":
+        return f"if(startswith({text}, '{_MARK}'), substr({text}, 2), NULL)"
+    return f"try_cast({text} AS {kind})"
+
+
+def _flags(section: str) -> str:
+    keys = f"map_keys({section})"
+    last_value = f"element_at(map_values({section}), -int(array_position(reverse({keys}), key)))"
+    flag = _object(last_value, _as_text(["max_drift", "status"]))
+    return f"""transform(
+        transform(array_sort(array_distinct({keys})), key -> named_struct('key', key, 'flag', {flag})),
+        entry -> named_struct(
+            'cluster', substr(entry.key, 2),
+            'max_drift', {_member("entry.flag", "max_drift", "double")},
+            'status', {_member("entry.flag", "status", "string")}))"""

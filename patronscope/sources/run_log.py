@@ -11,5 +11,5 @@ from patronscope.sources.tables import replace_partitions
 def log_run(record: DataFrame, path: str, stage: str, run_period: str) -> DataFrame:
     """Store a run's record in place of an earlier one of the same stage and period, and return it as stored."""
     keyed = record.withColumns({"stage": F.lit(stage), "run_period": F.lit(run_period)})
-    log = replace_partitions(keyed, path, ["stage", "run_period"])
+    log = replace_partitions(keyed.coalesce(1), path, ["stage", "run_period"])
     return log.where((log.stage == stage) & (log.run_period == run_period)).select(*record.columns)

@@ -65,16 +65,15 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of an earlier run's table and return the stored table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return _read_back(rows, path)
+    return _write(rows, path, partition_by, "static")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``rows`` has rows for and return the whole stored table."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return _read_back(rows, path)
+    return _write(rows, path, partition_by, "dynamic")
 
 
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> DataFrame:
+    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from patronscope.functions.geometry import FEATURES
 from patronscope.operators.centres import Centres
-from patronscope.operators.cleaning import purchases
+from patronscope.operators.cleaning import purchase_lines
 from patronscope.operators.kmeans import Start, converge, warm_start
 from patronscope.operators.rfm import TOTALS_SCHEMA, with_features
+from patronscope.operators.scaling import Scaler
 from patronscope.plans.segmenting import CLUSTER_SCHEMA, cluster_table, scaled_points
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.sources.models import Model
@@ -25,7 +26,7 @@ RESTART_GAIN = 1.05
 def changed_totals(lines: DataFrame) -> DataFrame:
     """A stream, in update mode, of the running totals of each customer that a batch has purchases for."""
     totals = running_totals(
-        purchases(lines), ["customer_id"], "invoice_no", last_purchase="max(invoice_ts)", amount="sum(amount)"
+        purchase_lines(lines), ["customer_id"], "invoice_no", last_purchase="max(invoice_ts)", amount="sum(amount)"
     )
     return totals.withColumnRenamed("distinct_values", "frequency")
 
@@ -95,12 +96,13 @@ class ReclusteringStream(StreamingJob):
 
     def _update(self, changed: DataFrame, batch: int) -> None:
         self.customers.upsert(changed, batch)
-        _, points = scaled_points(with_features(self.customers.read()))
+        customers = with_features(self.customers.read())
         saved = self.centres.read(before=batch).collect()
         starts = [Centres.from_rows(saved), self.first_centres] if saved else [self.first_centres]
 
-        # With fewer customers than clusters nothing converges, and the centres without members stay put.
-        fits = converge(points, [Start(centres) for centres in starts]) or [warm_start(points, starts[0])]
+        with scaled_points(customers, Scaler.fit(customers)) as points:
+            # With fewer customers than clusters nothing converges, and the centres without members stay put.
+            fits = converge(points, [Start(centres) for centres in starts]) or [warm_start(points, starts[0])]
         fit = fits[0] if fits[0].inertia <= RESTART_GAIN * fits[-1].inertia else fits[-1]
         clusters = cluster_table(self.spark, fit).selectExpr("*", f"{fit.customers}L AS total_customers")
-        self.centres.upsert(clusters, batch)
+        self.centres.upsert(clusters.coalesce(1), batch)

@@ -89,7 +89,9 @@ class WeeklySummaryStream(StreamingJob):
             purchases="count_if(outcome = 'purchase')",
             amount=f"sum(if(outcome = 'purchase', {AMOUNT}, NULL))",
         )
-        changed = totals.selectExpr("*", "distinct_values AS unique_customers", "coalesce(double(amount), 0D) AS monetary")
+        changed = totals.selectExpr(
+            "*", "distinct_values AS unique_customers", "coalesce(double(amount), 0D) AS monetary"
+        )
         return changed.writeStream.outputMode("update").foreachBatch(self.weeks.upsert)
 
     def read(self) -> DataFrame:
