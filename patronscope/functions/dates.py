@@ -23,7 +23,8 @@ def invoice_time(text: str) -> str:
 
 def whole_days(start: str, end: str) -> str:
     """Elapsed 24-hour days, rounded toward minus infinity. This is not a difference of calendar dates."""
-    return f"cast(floor(cast(({end}) - ({start}) AS decimal(18, 6)) / 86400) AS bigint)"
+    microseconds = f"((({end}) - ({start})) DIV INTERVAL 1 MICROSECOND)"
+    return f"floor({microseconds} / 86400e6)"
 
 
 def week_start(time: str) -> str:
@@ -31,9 +32,9 @@ def week_start(time: str) -> str:
     return f"date_sub(cast({time} AS date), weekday(cast({time} AS date)))"
 
 
-def month_label(time: str) -> str:
-    """The month as yyyy-MM."""
-    return f"left(cast(cast({time} AS date) AS string), 7)"
+def month_start(time: str) -> str:
+    """The first day of the month."""
+    return f"trunc(cast({time} AS date), 'month')"
 
 
 def date_at(days: Sequence[date], index: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from patronscope.functions.dates import month_label
+from patronscope.functions.dates import month_start
 from patronscope.functions.numbers import without_nan
 from patronscope.operators.cleaning import with_invoice_time
 from patronscope.operators.groups import aggregate
@@ -37,13 +37,15 @@ def data_summary(lines: DataFrame) -> DataFrame:
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per ``period`` (a month, or 'invalid' for unreadable dates): counts, and sketches of customers and invoices."""
     # Sketches skip empty text, so invoice numbers get a leading mark.
-    return aggregate(
+    months = aggregate(
         with_invoice_time(lines),
-        [f"coalesce({month_label('invoice_ts')}, 'invalid') AS period"],
+        [f"{month_start('invoice_ts')} AS month"],
         **ROW_COUNTS,
         customers=f"theta_sketch_agg({KNOWN_CUSTOMER}, {SKETCH_LOG_SIZE})",
         invoices=f"theta_sketch_agg(concat('#', invoice_no), {SKETCH_LOG_SIZE})",
     )
+    period = "coalesce(left(string(month), 7), 'invalid') AS period"
+    return months.selectExpr(period, *ROW_COUNTS, "customers", "invoices")
 
 
 def sketch_summary(sketches: DataFrame) -> DataFrame:

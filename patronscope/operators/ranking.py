@@ -66,11 +66,9 @@ def _positions_by_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str
     """A row's position is the number of its group's rows in earlier slices plus its place in its own slice."""
     keys = [*by, *order]
     # Range bounds come from sampling, so the numbering is stored before anything relies on it.
-    numbered = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr("*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS row_id")
-    )
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    numbering = ["spark_partition_id() AS slice", "monotonically_increasing_id() AS row_id"]
+    numbered = materialize(ordered.selectExpr("*", *numbering), columnar=True)
     slices = _stretches(numbered, by, "slice", first_row_id="min(row_id)")
     return with_group_values(numbered, slices, [*by, "slice"]).selectExpr(
         *rows.columns, "rows_before + row_id - first_row_id AS position", "group_size"

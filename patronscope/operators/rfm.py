@@ -69,25 +69,22 @@ def with_features(totals: DataFrame, reference_time: date | None = None, by: Seq
 
     The default reference time (one per group) is taken from the stored totals, so the lines are read once.
     """
+    valued = totals.selectExpr("*", "coalesce(double(amount), 0D) AS monetary")
     if reference_time is not None:
-        timed = totals.selectExpr("*", f"{time_literal(reference_time)} AS reference_time")
+        timed = valued.selectExpr("*", f"{time_literal(reference_time)} AS reference_time")
     elif by:
-        stored = materialize(totals)
+        stored = materialize(valued, columnar=True)
         timed = with_group_values(stored, aggregate(stored, by, reference_time=DEFAULT_REFERENCE), by)
     else:
-        stored, measured = materialize_and_measure(totals, reference_time=f"cast({DEFAULT_REFERENCE} AS string)")
-        timed = stored.withColumn("reference_time", F.lit(measured["reference_time"]).cast("timestamp_ntz"))
-    return timed.selectExpr(
-        *totals.columns,
-        f"{whole_days('last_purchase', 'reference_time')} AS recency",
-        "coalesce(cast(amount AS double), 0D) AS monetary",
-    )
+        stored, measured = materialize_and_measure(valued, columnar=True, time=f"string({DEFAULT_REFERENCE})")
+        timed = stored.withColumn("reference_time", F.lit(measured["time"]).cast("timestamp_ntz"))
+    return timed.selectExpr(*valued.columns, f"{whole_days('last_purchase', 'reference_time')} AS recency")
 
 
 def customer_features(purchases: DataFrame, reference_time: date | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One materialized row per group and customer with ``recency``, ``frequency`` and ``monetary``."""
-    features = with_features(customer_totals(purchases, by), reference_time, by).selectExpr(*by, *FEATURE_COLUMNS)
-    return features if reference_time is None else materialize(features)
+    features = with_features(customer_totals(purchases, by), reference_time, by).select(*by, *FEATURE_COLUMNS)
+    return features if reference_time is None else materialize(features, columnar=True)
 
 
 def purchases_between(purchases: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:

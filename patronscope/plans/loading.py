@@ -1,4 +1,4 @@
-"""Jobs that turn incoming lines into stored tables. Each reads its input once to write both table and quarantine."""
+"""Jobs that turn incoming data into stored tables. Each parses its input once for both table and quarantine."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from patronscope.operators.cleaning import COUNTED_LINES, cleaned_lines, stored_
 from patronscope.operators.data_quality import data_summary
 from patronscope.runtime import small_frame
 from patronscope.sources.csv_files import good_records
+from patronscope.sources.report_files import parse_reports
 from patronscope.sources.tables import save_table
 
 log = logging.getLogger(__name__)
@@ -38,3 +39,10 @@ def store_purchases(lines: DataFrame, output: str) -> DataFrame:
     schema = ", ".join(f"{name} bigint" for name in counts)
     save_table(small_frame(lines.sparkSession, [counts.values()], schema), f"{output}/cleaning_counts")
     return stored_purchases(stored)
+
+
+def store_reports(files: DataFrame, output: str) -> DataFrame:
+    """Store JSON reports as the typed table ``parsed_reports``, and broken files whole as ``unreadable_reports``."""
+    parsed = save_table(parse_reports(files.drop("file_name")), f"{output}/parsed_reports")
+    save_table(files.join(parsed.where("NOT readable"), "report_id", "left_semi"), f"{output}/unreadable_reports")
+    return parsed

@@ -13,26 +13,23 @@ from patronscope.functions.geometry import AXES
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.agreement import MIN_OVERLAP, agreement_with_reference
 from patronscope.operators.alerts import degradation_alerts
-from patronscope.operators.cleaning import purchases
 from patronscope.operators.history import trend
 from patronscope.operators.kmeans import CLUSTERS
 from patronscope.operators.profiles import CHANGE_COLUMNS, DRIFT_COLUMNS, cluster_profiles, profile_drift
 from patronscope.operators.reports import MEASUREMENTS, REPORT_COLUMNS, REPORT_KEY, judge_checks
-from patronscope.operators.rfm import customer_features, purchases_between
 from patronscope.operators.run_records import stability_record, with_artifacts
 from patronscope.operators.scoring import score_customers
 from patronscope.operators.silhouette import model_silhouettes
 from patronscope.plans.progress import Progress
-from patronscope.plans.segmenting import fit_model, numbered_like
+from patronscope.plans.segmenting import fit_model, numbered_like, source_customers
 from patronscope.runtime import concurrently, materialize, small_frame
-from patronscope.sources.csv_files import good_records
 from patronscope.sources.history_store import HistoryStore
 from patronscope.sources.models import Model, centres_frame
 from patronscope.sources.references import ReferenceStore, Segmentation
 from patronscope.sources.report_files import write_reports
 from patronscope.sources.run_log import log_run
 from patronscope.sources.tables import PROFILE_DRIFT_TYPE, save_table
-from patronscope.sources.transactions import Source, read_sources
+from patronscope.sources.transactions import Source
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +93,7 @@ class StabilityJob:
 
     def cluster(self) -> None:
         """Store the current customers, scored and labelled, with their model."""
-        bought = purchases_between(purchases(good_records(read_sources(self.spark, self.sources))), self.window_start)
-        customers = customer_features(bought)
+        customers = source_customers(self.spark, self.sources, since=self.window_start)
         scaler = self.reference.model.scaler if self.frozen_scale and self.reference else None
         model, scored = concurrently(
             self.spark,

@@ -19,7 +19,7 @@ from patronscope.operators.kmeans import CLUSTERS, Fit, elbow_fits, fit_kmeans,
 from patronscope.operators.matrices import squared_gaps
 from patronscope.operators.mixture import MixtureFit, fit_mixture
 from patronscope.operators.profiles import cluster_profiles
-from patronscope.operators.rfm import customer_features
+from patronscope.operators.rfm import customer_features, purchases_between
 from patronscope.operators.scaling import Scaler
 from patronscope.operators.silhouette import estimate_silhouette, model_silhouettes
 from patronscope.runtime import cached, concurrently, small_frame
@@ -27,7 +27,7 @@ from patronscope.sources.csv_files import good_records
 from patronscope.sources.models import Model, centres_frame
 from patronscope.sources.references import Segmentation
 from patronscope.sources.tables import save_table
-from patronscope.sources.transactions import Source
+from patronscope.sources.transactions import Source, read_sources
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,14 @@ COMPONENT_SCHEMA = (
 )
 
 
+def source_customers(
+    spark: SparkSession, sources: Sequence[Source], reference_time: date | None = None, since: date | None = None
+) -> DataFrame:
+    """The features of the sources' customers, from all their purchases or those ``since`` a date."""
+    bought = purchases(good_records(read_sources(spark, sources)))
+    return customer_features(purchases_between(bought, since), reference_time)
+
+
 def scaled_points(customers: DataFrame, scaler: Scaler) -> AbstractContextManager[DataFrame]:
     """The bare scaled points, cached for the passes of a fit."""
     return cached(scaler.transform(customers).select(*scaler.axes))
@@ -125,11 +133,11 @@ def silhouette_curve(customers: DataFrame) -> DataFrame:
     return small_frame(customers.sparkSession, rows, schema)
 
 
-def profile_source(
-    spark: SparkSession, source: Source, reference_time: date | None = None, clusters: int = CLUSTERS
+def profile_sources(
+    spark: SparkSession, sources: Sequence[Source], reference_time: date | None = None, clusters: int = CLUSTERS
 ) -> DataFrame:
-    """Cluster a source's customers and return each cluster's centre, size and mean features. Nothing is saved."""
-    customers = customer_features(purchases(good_records(source.read(spark))), reference_time)
+    """Cluster the sources' customers and return each cluster's centre, size and mean features. Nothing is saved."""
+    customers = source_customers(spark, sources, reference_time)
     scaler = Scaler.fit(customers)
     with scaled_points(customers, scaler) as points:
         fit = fit_kmeans(points, clusters)

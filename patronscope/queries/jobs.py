@@ -12,7 +12,7 @@ from patronscope.operators.rfm import FEATURE_COLUMNS, customer_features, purcha
 from patronscope.operators.scoring import SCORE_COLUMNS
 from patronscope.plans.monitoring import StabilityJob
 from patronscope.plans.retraining import retrain_if_degraded
-from patronscope.plans.segmenting import fit_model, profile_source
+from patronscope.plans.segmenting import fit_model, profile_sources
 from patronscope.plans.training import TrainingJob, trial_run
 from patronscope.queries.inputs import all_customers, all_purchases, delivery_source, raw_source
 from patronscope.runtime import concurrently, output_folder
@@ -100,7 +100,7 @@ def segment_csv_files(
     spark: SparkSession, data_dir: str, reference_time: date = MARCH_RUN, clusters: int = CLUSTERS
 ) -> DataFrame:
     """A quick look at the delivered CSV files alone: their customers' clusters, with nothing stored."""
-    return profile_source(spark, delivery_source(data_dir), reference_time, clusters)
+    return profile_sources(spark, [delivery_source(data_dir)], reference_time, clusters)
 
 
 def training_run_record(

@@ -8,6 +8,7 @@ from patronscope.operators import agreement, alerts, centroid_shift, history, pr
 from patronscope.operators.groups import consecutive_runs
 from patronscope.operators.run_records import stability_record
 from patronscope.plans.backfill import backfill_history
+from patronscope.plans.loading import store_reports
 from patronscope.queries.inputs import snapshots
 from patronscope.runtime import materialize, output_folder
 from patronscope.sources.history_store import HistoryStore
@@ -85,7 +86,7 @@ def stability_backfill(spark: SparkSession, data_dir: str, output: str | None =
 
 def stability_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge each environment's weekly measurements and write one JSON report per environment and period."""
-    judged = materialize(_judged_checks(spark, data_dir))
+    judged = materialize(_judged_checks(spark, data_dir), columnar=True)
     write_reports(judged, f"{output_folder(spark, output, 'reports')}/reports")
     return judged.select(*reports.REPORT_KEY, *reports.REPORT_COLUMNS)
 
@@ -121,11 +122,7 @@ def history_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 def load_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the archived JSON reports into a typed table, and quarantine the broken files."""
-    files = load_table(spark, data_dir, "report_files")
-    parsed = materialize(parse_reports(files))
-    broken = files.join(parsed.where("NOT readable"), "report_id", "left_semi")
-    save_table(broken, f"{output_folder(spark, output, 'reports')}/unreadable_reports")
-    return parsed.drop("file_name")
+    return store_reports(load_table(spark, data_dir, "report_files"), output_folder(spark, output, "reports"))
 
 
 def stability_run_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

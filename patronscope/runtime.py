@@ -32,7 +32,8 @@ SESSION_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Cluster sizing is left to ``spark-submit``, and no result depends on the defaults."""
-    return SparkSession.builder.appName("patronscope").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("patronscope")
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,17 +57,28 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that reuse and lost executors never repeat the work."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, *, columnar: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, so that reuse and lost executors never repeat the work.
 
-
-def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
+    A checkpoint is the quicker way for summaries. Rows that grow with the data should be ``columnar``: a Parquet
+    table, which later passes read much faster and only in the columns they need.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not columnar:
+        return rows.checkpoint()
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(
+    rows: DataFrame, *, columnar: bool = False, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize` ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]))
-    return stored, observation.get
+    observed = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
+    return materialize(observed, columnar=columnar), observation.get
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

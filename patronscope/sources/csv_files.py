@@ -7,13 +7,14 @@ quarantine: 'bad_record' with the record's ``line``, and 'bad_header' or 'empty'
 
 from __future__ import annotations
 
+import codecs
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import broadcast_if_small, materialize
-from patronscope.sources.files import require_path, total_bytes, write_files
+from patronscope.sources.files import require_path, write_files
 from patronscope.sources.tables import SCHEMAS
 
 ENCODING = "ISO-8859-1"
@@ -21,11 +22,15 @@ HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Custome
 RECORD_SCHEMA = SCHEMAS["transactions_raw"]
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
 
-WHOLE_FILE_BYTES = 32 << 20
-BYTES_PER_TASK = 128 << 20
+WHOLE_FILE_BYTES = 8 << 20
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _LINE_COLUMNS = ("file_name", "outcome", "line")
+_NUMBER_COLUMNS = ("quantity", "unit_price", "customer_id")
+_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
+
+# Spark's CSV parser loses NUL characters. They pass through it as a character that the encoding does not have.
+_NUL_STAND_IN = "\N{SYMBOL FOR NULL}"
 
 # Spark's CSV parser forgives stray quotes and reads "1e3" or "NaN" as numbers, so records must match this first.
 _TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -56,9 +61,8 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """Parse a CSV file or a folder of them. A small file is read whole; a large one is split over many tasks."""
     files = spark.read.format("binaryFile").load(require_path(spark, path))
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
-    # Spark charges megabytes for opening a file and would give every few small files a task and an output file.
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes(spark, path) // BYTES_PER_TASK)
-    small = files.where(f"NOT {is_large}").selectExpr(f"{_FILE_NAME} AS file_name", "content").coalesce(tasks)
+    # Spark gives every few small files a task of their own, which would also mean an output file of their own.
+    small = files.where(f"NOT {is_large}").selectExpr(f"{_FILE_NAME} AS file_name", "content").hint("rebalance")
     lines = _delivered_lines(small, _FILE_OUTCOME).select(*_LINE_COLUMNS)
     if not files.where(is_large).isEmpty():
         lines = lines.union(_large_file_lines(spark.read.text(path, lineSep="\n").where(is_large)))
@@ -123,19 +127,16 @@ def _large_file_lines(text: DataFrame) -> DataFrame:
         "octet_length(value) + 1 AS bytes",
         rf"regexp_replace(decode(cast(value AS binary), '{ENCODING}'), r'\r\z', '') AS line",
     )
+    # The text reader drops a UTF-8 byte order mark silently; the missing bytes give it away.
+    dropped = f"if(sum(bytes) < max(file_size), '{_BYTE_ORDER_MARK}', '')"
     files = aggregate(
         lines.selectExpr("*", "struct(block_start, monotonically_increasing_id()) AS place"),
         ["file_path", "file_name"],
-        line="min_by(line, place) FILTER (WHERE line <> '')",
+        line=f"concat({dropped}, min_by(line, place) FILTER (WHERE line <> ''))",
         headers=f"count_if(line = '{HEADER}')",
-        # The text reader drops a UTF-8 byte order mark silently; the missing bytes give it away.
-        marked="sum(bytes) < max(file_size)",
     )
-    outcome = f"""
-        CASE WHEN marked OR line <> '{HEADER}' THEN 'bad_header'
-             WHEN line IS NULL THEN 'empty'
-             ELSE 'loaded' END AS outcome"""
-    files = materialize(files.selectExpr("*", outcome))
+    outcome = f"CASE WHEN line = '{HEADER}' THEN 'loaded' WHEN line IS NULL THEN 'empty' ELSE 'bad_header' END"
+    files = materialize(files.selectExpr("*", f"{outcome} AS outcome"))
 
     accepted = files.where("outcome = 'loaded'")
     bodies = lines.where(f"line NOT IN ('', '{HEADER}')")
@@ -150,7 +151,7 @@ def _large_file_lines(text: DataFrame) -> DataFrame:
 def _delivered_lines(deliveries: DataFrame, outcome: str, keep_blank_files: bool = False) -> DataFrame:
     """A row for each record of a loaded file, and one row with the first line for a rejected file."""
     body = f"if(outcome = 'superseded', '', regexp_replace({_CONTENT}, r'{_OPENING}', ''))"
-    lines = rf"array_remove(split({body}, r'\r?\n'), '')"
+    lines = rf"array_remove(split(replace({body}, '\r\n', '\n'), '\n'), '')"
     exploded = deliveries.selectExpr("*", f"{outcome} AS outcome").selectExpr(
         "*", f"explode_outer(if(outcome = 'loaded', {lines}, slice({lines}, 1, 1))) AS line"
     )
@@ -160,14 +161,18 @@ def _delivered_lines(deliveries: DataFrame, outcome: str, keep_blank_files: bool
 def _parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Split the lines of loaded files into typed fields, turning their ``outcome`` to 'bad_record' on failure."""
     options = r"""map('escape', '"', 'lineSep', '\n', 'columnNameOfCorruptRecord', 'unreadable')"""
-    fields = f"from_csv(line, '{RECORD_SCHEMA}, unreadable string', {options})"
+    fields = f"from_csv(replace(line, chr(0), '{_NUL_STAND_IN}'), '{RECORD_SCHEMA}, unreadable string', {options})"
     record = f"if(outcome = 'loaded' AND line RLIKE r'{_RECORD}', {fields}, NULL)"
     # A generator keeps the optimizer from repeating the parse for each field and filter.
     parsed = lines.selectExpr(*keep, "outcome", "line", f"explode(array({record})) AS r")
     good = "r IS NOT NULL AND r.unreadable IS NULL"
     return parsed.selectExpr(
         *keep,
-        *[f"r.{column} AS {column}" for column in RECORD_COLUMNS],
+        *[f"{_field(column)} AS {column}" for column in RECORD_COLUMNS],
         f"if({good}, NULL, line) AS line",
         f"if({good} OR outcome <> 'loaded', outcome, 'bad_record') AS outcome",
     )
+
+
+def _field(column: str) -> str:
+    return f"r.{column}" if column in _NUMBER_COLUMNS else f"replace(r.{column}, '{_NUL_STAND_IN}', chr(0))"

@@ -32,12 +32,6 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(name for entry in entries if re.fullmatch(pattern, name := entry.getPath().getName()))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

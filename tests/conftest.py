@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -68,3 +68,17 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward":
         return request.getfixturevalue("awkward_dir")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting for the length of one test."""
+    earlier = {}
+
+    def change(key: str, value: str) -> None:
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

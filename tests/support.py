@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,6 +83,19 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def stopping_at(owner: object, name: str) -> Iterator[None]:
+    """Make a function fail as if the job were killed there, and expect the block to end that way."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="Stopped by the test"):
+
+        @functools.wraps(getattr(owner, name))
+        def stop(*_, **__):
+            raise RuntimeError("Stopped by the test")
+
+        patch.setattr(owner, name, stop)
+        yield
+
+
 def _as_tuples(value):
     if isinstance(value, dict):
         value = list(value.values())
