@@ -1,5 +1,5 @@
 """Builders of Spark SQL expressions. Each takes and returns expression text and runs no job.
 
-Text reaches the JVM in one call however long the formula is, whereas every ``Column`` operator is a round trip of
+Text reaches the JVM in one call however long the formula is, whereas every ``Column`` operator is a call of
 its own. That matters in the fits, which build a new plan for every pass.
 """

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from patronscope.functions.geometry import AXES, as_array, elements, label_of_least, least_of, squared_distance
 from patronscope.functions.literals import double_literal
-from patronscope.operators.groups import aggregate, join_groups, with_group_values
+from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.operators.scaling import SCALED_BY_OWN_ROW
 from patronscope.runtime import materialize_and_measure
 
+MODELS_PER_PASS = 1_000
+
 
 @dataclass(frozen=True, eq=False)
 class Centres:
@@ -87,26 +90,32 @@ def centre_lists(centres: DataFrame, by: Sequence[str]) -> DataFrame:
 def inertia_under_saved_models(customers: DataFrame, centroids: DataFrame, scalers: DataFrame) -> DataFrame:
     """Per saved run and centre: the customers nearest to it in that run's scale, and their squared distances.
 
-    All models are tried in one pass over the customers. There is one model per run date, so their list grows
-    with the calendar and not with the data.
+    One pass over the customers tries about ``MODELS_PER_PASS`` models, which bounds what is sent to every task.
     """
     models, measured = materialize_and_measure(
-        centre_lists(centroids, ["run_period"]).join(scalers, "run_period"), most="coalesce(max(size(numbers)), 1)"
+        centre_lists(centroids, ["run_period"]).join(scalers, "run_period"), runs="count(*)", most="max(size(numbers))"
     )
+    passes = 1 + measured["runs"] // MODELS_PER_PASS
+    shares = [models.where(f"pmod(hash(run_period), {passes}) = {number}") for number in range(passes)]
+    members = reduce(DataFrame.union, [_members(customers, share, measured["most"] or 1) for share in shares])
+    keys = ["run_period", "cluster_no"]
+    return (
+        models.selectExpr("run_period", "explode(numbers) AS cluster_no")
+        .join(members, keys, "left")
+        .selectExpr(*keys, "coalesce(customers, 0) AS customers", "coalesce(inertia, 0D) AS inertia")
+        .selectExpr("*", "sum(inertia) OVER (PARTITION BY run_period) AS total_inertia")
+    )
+
+
+def _members(customers: DataFrame, models: DataFrame, most_clusters: int) -> DataFrame:
     points = (
         customers.withColumn("models", models.selectExpr("collect_list(struct(*))").scalar())
         .selectExpr(*customers.columns, "inline(models)")
         .selectExpr("run_period", "numbers", "centres", *SCALED_BY_OWN_ROW)
     )
-    keys = ["run_period", "cluster_no"]
-    members = aggregate(
-        with_nearest_listed(points, measured["most"]),
+    return aggregate(
+        with_nearest_listed(points, most_clusters),
         ["run_period", "numbers[nearest] AS cluster_no"],
         customers="count(*)",
         inertia="sum(squared_distance)",
     )
-    return (
-        join_groups(centroids.join(scalers, "run_period", "left_semi"), members, keys, "left")
-        .selectExpr(*keys, "coalesce(customers, 0) AS customers", "coalesce(inertia, 0D) AS inertia")
-        .selectExpr("*", "sum(inertia) OVER (PARTITION BY run_period) AS total_inertia")
-    )

@@ -11,9 +11,7 @@ from patronscope.functions.geometry import AXES, FEATURES, as_array, elements, s
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.centres import centre_lists
 from patronscope.operators.groups import consecutive_runs
-
-# Total distances closer than this count as equal.
-TIE = 1e-10
+from patronscope.operators.pairing import closest_pairing
 
 _DISTANCE = f"sqrt{squared_distance(elements('new', len(AXES)), elements('old', len(AXES)))}"
 
@@ -26,11 +24,12 @@ def shift_by_number(centroids: DataFrame, pairs: DataFrame, thresholds: Threshol
     """
     models = centre_lists(centroids, ["run_period"])
     references = models.selectExpr("run_period AS reference_period", "struct(numbers, centres) AS reference")
-    distances = f"if(numbers = reference.numbers, zip_with(centres, reference.centres, (new, old) -> {_DISTANCE}), NULL)"
+    distances = f"zip_with(centres, reference.centres, (new, old) -> {_DISTANCE})"
+    status = thresholds.status("centroid_shift", "centroid_shift_mean")
     return (
         pairs.join(models, "run_period")
         .join(references, "reference_period")
-        .selectExpr("*", f"{distances} AS distances")
+        .selectExpr("*", f"if(numbers = reference.numbers, {distances}, NULL) AS distances")
         .selectExpr(
             "run_period",
             "reference_period",
@@ -38,7 +37,7 @@ def shift_by_number(centroids: DataFrame, pairs: DataFrame, thresholds: Threshol
             f"{_rounded_mean('distances')} AS centroid_shift_mean",
             "bround(array_max(distances), 4) AS centroid_shift_max",
         )
-        .selectExpr("*", f"coalesce({thresholds.status('centroid_shift', 'centroid_shift_mean')}, 'MISMATCH') AS status")
+        .selectExpr("*", f"coalesce({status}, 'MISMATCH') AS status")
     )
 
 
@@ -82,44 +81,5 @@ def matched_shift(centroids: DataFrame, scalers: DataFrame, thresholds: Threshol
     )
 
 
-def closest_pairing(distances: np.ndarray) -> list[int | None]:
-    """Each row's column in the largest one-to-one pairing of least total distance; None for a row left over.
-
-    Among equally good pairings, earlier rows get earlier columns.
-    """
-    rows, columns = distances.shape
-    size = max(rows, columns)
-    costs = np.pad(distances, [(0, size - rows), (0, size - columns)])
-    free, pairing = list(range(size)), []
-    for row in range(rows):
-        rest = costs[row + 1 :, free]
-        totals = costs[row, free] + [_least_total(np.delete(rest, index, axis=1)) for index in range(len(free))]
-        column = free.pop(int(np.argmax(totals <= totals.min() + TIE)))
-        pairing.append(column if column < columns else None)
-    return pairing
-
-
-def _least_total(costs: np.ndarray) -> float:
-    """The cost of the best assignment in a square matrix, by the Hungarian method with shortest paths."""
-    size = len(costs)
-    reduced, owner = costs.copy(), np.full(size, -1)
-    for row in range(size):
-        reach, via, seen = reduced[row].copy(), np.full(size, -1), np.zeros(size, dtype=bool)
-        while owner[column := int(np.where(seen, np.inf, reach).argmin())] >= 0:
-            seen[column] = True
-            detour = reach[column] + reduced[owner[column]]
-            shorter = ~seen & (detour < reach)
-            reach[shorter], via[shorter] = detour[shorter], column
-        slack = reach[column] - reach[seen]
-        reduced[row] -= reach[column]
-        reduced[owner[seen]] -= slack[:, None]
-        reduced[:, seen] += slack
-        while via[column] >= 0:
-            owner[column] = owner[via[column]]
-            column = via[column]
-        owner[column] = row
-    return float(costs[owner, np.arange(size)].sum())
-
-
 def _rounded_mean(array: str) -> str:
     return f"bround(aggregate({array}, 0D, (total, d) -> total + d) / size({array}), 4)"

@@ -41,7 +41,8 @@ def profile_drift(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The current profiles that have a partner, with each mean's relative change, the greatest, and its status."""
-    partners = reference.selectExpr(*on, "cluster_no AS reference_cluster", f"struct({', '.join(FEATURE_MEANS)}) AS old")
+    old_means = f"struct({', '.join(FEATURE_MEANS)}) AS old"
+    partners = reference.selectExpr(*on, "cluster_no AS reference_cluster", old_means)
     changes = [
         f"{rounded_relative_change(f'old.{mean}', mean)} AS {change}"
         for mean, change in zip(FEATURE_MEANS, CHANGE_COLUMNS)

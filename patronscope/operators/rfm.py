@@ -67,7 +67,7 @@ def estimated_customer_totals(purchases: DataFrame) -> DataFrame:
 def with_features(totals: DataFrame, reference_time: date | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Add ``recency`` and ``monetary`` to customer totals.
 
-    The default reference time (one per group) is taken from the stored totals, so the lines are read once.
+    The default reference time (one per group) comes from the totals, which are stored so that lines are read once.
     """
     valued = totals.selectExpr("*", "coalesce(double(amount), 0D) AS monetary")
     if reference_time is not None:
@@ -81,6 +81,11 @@ def with_features(totals: DataFrame, reference_time: date | None = None, by: Seq
     return timed.selectExpr(*valued.columns, f"{whole_days('last_purchase', 'reference_time')} AS recency")
 
 
+def stored_features(totals: DataFrame) -> DataFrame:
+    """:func:`with_features` at the default reference time for totals that are stored already, without a copy."""
+    return with_features(totals, totals.selectExpr(DEFAULT_REFERENCE).first()[0])
+
+
 def customer_features(purchases: DataFrame, reference_time: date | None = None, by: Sequence[str] = ()) -> DataFrame:
     """One materialized row per group and customer with ``recency``, ``frequency`` and ``monetary``."""
     features = with_features(customer_totals(purchases, by), reference_time, by).select(*by, *FEATURE_COLUMNS)

@@ -55,8 +55,8 @@ class Quintiles:
         With ``strict``, repeated edges of recency or monetary value raise :class:`RepeatedEdgesError`. Otherwise
         each of the equal edges counts, which leaves bins empty.
         """
-        rows = quantiles(feature_values(customers), ["feature"], "customer_id", [*EDGE_SHARES, Fraction(1, 2)]).collect()
-        found = {row.feature: row.quantiles for row in rows}
+        measured = quantiles(feature_values(customers), ["feature"], "customer_id", [*EDGE_SHARES, Fraction(1, 2)])
+        found = {row.feature: row.quantiles for row in measured.collect()}
         edges = {feature: found.get(feature, [])[:-1] for feature in FEATURES}
         for feature in BINNED_BY_VALUE:
             values = [edge.value for edge in edges[feature]]

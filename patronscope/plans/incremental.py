@@ -9,7 +9,7 @@ from patronscope.functions.numbers import MONEY_TOTAL
 from patronscope.operators.cleaning import purchases
 from patronscope.operators.groups import aggregate
 from patronscope.operators.profiles import LABEL_COLUMNS
-from patronscope.operators.rfm import TOTALS_SCHEMA, invoice_totals, totals_of_invoices, with_features
+from patronscope.operators.rfm import TOTALS_SCHEMA, invoice_totals, stored_features, totals_of_invoices
 from patronscope.runtime import broadcast_if_small
 from patronscope.sources.csv_files import good_records, parse_deliveries
 from patronscope.sources.delivery_store import DeliveryStore
@@ -72,7 +72,7 @@ class FeatureState:
     def features(self) -> DataFrame:
         """Every customer's features after the last finished batch, and the ``origin`` of its purchases."""
         totals = self.customers.read(before=self._next_batch()).where("origin IS NOT NULL")
-        return with_features(totals).select("customer_id", "last_purchase", *FEATURES, "origin")
+        return stored_features(totals).select("customer_id", "last_purchase", *FEATURES, "origin")
 
     def _next_batch(self) -> int:
         """Batch 0 is the opening state."""

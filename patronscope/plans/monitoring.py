@@ -161,7 +161,7 @@ class StabilityJob:
         """Add the report to the run log."""
         artifacts = {"reports": f"{self.output}/reports", "tables": self.folder}
         record = with_artifacts(stability_record(self.report), artifacts)
-        log_run(record, f"{self.output}/run_log", "stability_monitoring", self.period)
+        log_run(record, self.output, "stability_monitoring", self.period)
 
     def raise_alerts(self) -> None:
         """Store and log an alert with advice for each signal that is not stable."""

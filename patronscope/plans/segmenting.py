@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.functions.geometry import AXES, FEATURES, NOISE
 from patronscope.operators.centres import Centres
-from patronscope.operators.centroid_shift import closest_pairing
 from patronscope.operators.cleaning import purchases
 from patronscope.operators.kmeans import CLUSTERS, Fit, elbow_fits, fit_kmeans, nearest_per_start
 from patronscope.operators.matrices import squared_gaps
 from patronscope.operators.mixture import MixtureFit, fit_mixture
+from patronscope.operators.pairing import closest_pairing
 from patronscope.operators.profiles import cluster_profiles
 from patronscope.operators.rfm import customer_features, purchases_between
 from patronscope.operators.scaling import Scaler

@@ -115,7 +115,7 @@ class TrainingJob:
         )
         artifacts = {name: f"{self.folder}/{name}" for name in ("elbow_curve", "projection")}
         artifacts["model"] = f"{self.references.path}/{self.version}"
-        log_run(with_artifacts(record, artifacts), f"{self.output}/run_log", "training", self.period)
+        log_run(with_artifacts(record, artifacts), self.output, "training", self.period)
 
     def export(self) -> None:
         """Write the run date's CSV export."""
@@ -149,4 +149,4 @@ def trial_run(lines: DataFrame, run_date: date, output: str, clusters: int = CLU
     saved, silhouettes = save_with_silhouettes(model, customers, f"{output}/trials/{period}")
     statistics, profiles = diagnostics(customers, quintiles), cluster_profiles(saved.customers)
     record = training_record(period, summary, statistics, profiles, model.centres, silhouettes)
-    return log_run(record, f"{output}/run_log", "trial", period)
+    return log_run(record, output, "trial", period)

@@ -12,10 +12,9 @@ _DELIVERIES = rf"""
                    WHEN lines[1] <> '{_HEADER}' THEN 'bad_header'
                    ELSE 'loaded' END AS status
     FROM (SELECT file_id, file_name, octet_length(content) AS bytes,
-                 list_filter(
-                     regexp_split_to_array(('"' || replace(content::VARCHAR, '\x', '\u00') || '"')::JSON ->> '$', '\r?\n'),
-                     lambda line: line <> '') AS lines
-          FROM transaction_files)"""
+                 list_filter(regexp_split_to_array(text, '\r?\n'), lambda line: line <> '') AS lines
+          FROM (SELECT *, ('"' || replace(content::VARCHAR, '\x', '\u00') || '"')::JSON ->> '$' AS text
+                FROM transaction_files))"""
 
 _RECORDS = rf"""
     SELECT *, regexp_full_match(line || ',', '(?:{_FIELD}){{8}}')

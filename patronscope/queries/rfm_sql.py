@@ -45,7 +45,8 @@ DIAGNOSTICS = f"""
 
 SEGMENT_SUMMARY = f"""
     SELECT rfm_segment, rfm_score, count(*) AS customers, {FEATURE_MEANS},
-           sum({ticks("monetary")})::DOUBLE / 10000 AS monetary_total, count(*) / sum(count(*)) OVER () AS customer_share
+           sum({ticks("monetary")})::DOUBLE / 10000 AS monetary_total,
+           count(*) / sum(count(*)) OVER () AS customer_share
     FROM ({SCORES}) GROUP BY rfm_segment, rfm_score"""
 
 _LAST_QUARTER = f"FROM ({PURCHASES}) WHERE invoice_ts >= '2024-10-01' AND invoice_ts < '2025-01-01'"
@@ -56,7 +57,8 @@ _SEEN_BY_MONTHLY_RUNS = f"""
     FROM ({PURCHASES}) p
     JOIN generate_series(TIMESTAMP '2024-02-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) runs(run_time)
       ON invoice_ts < run_time"""
-MONTHLY_SCORES = scored(f"SELECT run_date, {_FEATURES} FROM ({features(_SEEN_BY_MONTHLY_RUNS, 'run_date')})", "run_date")
+_MONTHLY_FEATURES = features(_SEEN_BY_MONTHLY_RUNS, "run_date")
+MONTHLY_SCORES = scored(f"SELECT run_date, {_FEATURES} FROM ({_MONTHLY_FEATURES})", "run_date")
 
 SCORES_BY_COUNTRY = scored(f"SELECT country, {_FEATURES} FROM ({features(PURCHASES, 'country')})", "country")
 

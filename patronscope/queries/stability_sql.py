@@ -76,8 +76,8 @@ PROFILE_DRIFT = f"""
     SELECT p.run_period, later.model, later.cluster_no, reference_period, {_DRIFT}
     FROM ({_run_pairs("segment_snapshots")}) p
     JOIN profiles later ON later.run_period = p.run_period
-    JOIN profiles earlier
-      ON earlier.run_period = reference_period AND earlier.model = later.model AND earlier.cluster_no = later.cluster_no"""
+    JOIN profiles earlier ON earlier.run_period = reference_period
+    WHERE earlier.model = later.model AND earlier.cluster_no = later.cluster_no"""
 
 PROFILE_DRIFT_BY_VALUE_RANK = f"""
     WITH profiles AS (
@@ -148,7 +148,8 @@ TUNED_STATUSES = f"""
     JOIN (SELECT check_id, overall_status AS default_status FROM ({JUDGED_CHECKS})) USING (check_id)"""
 
 _ENTRIES = f"""
-    SELECT entry_id, environment, run_period, {number("ari")} AS ari, {number("silhouette_current")} AS silhouette_current,
+    SELECT entry_id, environment, run_period, {number("ari")} AS ari,
+           {number("silhouette_current")} AS silhouette_current,
            {number("centroid_shift_mean")} AS centroid_shift_mean, overall_status
     FROM stability_history"""
 

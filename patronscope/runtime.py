@@ -18,22 +18,37 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROW_LIMIT = 100_000
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These only affect speed, and a value given to spark-submit wins.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A table and its quarantine are two partitions of one write, which then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Deliveries are many small files. The default cost of 4 MB each would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording the Python call site of every column costs several round trips to the JVM.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams remember every invoice, which is more than the default store can keep on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Cluster sizing is left to ``spark-submit``, and no result depends on the defaults."""
+    """Start a session that suits the jobs. Cluster sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("patronscope")
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in TUNING.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,4 +1,4 @@
-"""The log that holds every job's run record."""
+"""The log that holds every job's run record, by experiment and run date."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from patronscope.sources.tables import replace_partitions
 
 
-def log_run(record: DataFrame, path: str, stage: str, run_period: str) -> DataFrame:
-    """Store a run's record in place of an earlier one of the same stage and period, and return it as stored."""
-    keyed = record.withColumns({"stage": F.lit(stage), "run_period": F.lit(run_period)})
-    log = replace_partitions(keyed.coalesce(1), path, ["stage", "run_period"])
-    return log.where((log.stage == stage) & (log.run_period == run_period)).select(*record.columns)
+def log_run(record: DataFrame, output: str, experiment: str, run_period: str) -> DataFrame:
+    """Store a run's record in ``run_log``, in place of an earlier one for the same run, and return it as stored."""
+    keyed = record.withColumns({"experiment": F.lit(experiment), "run_period": F.lit(run_period)})
+    log = replace_partitions(keyed.coalesce(1), f"{output}/run_log", ["experiment", "run_period"])
+    return log.where((log.experiment == experiment) & (log.run_period == run_period)).select(*record.columns)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.runtime import small_frame
-from patronscope.sources.files import exists
+from patronscope.sources.files import exists, require_path
 
 PROFILE_DRIFT_TYPE = (
     "array<struct<cluster_no: int, recency_pct_change: double, frequency_pct_change: double, "
@@ -55,7 +55,9 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str, *, optional: bool = False) -> DataFrame:
     """Read an input table with its declared schema. An ``optional`` table that is missing reads as empty."""
     path = table_path(data_dir, name)
-    return read_if_present(spark, path, SCHEMAS[name]) if optional else spark.read.schema(SCHEMAS[name]).parquet(path)
+    if optional:
+        return read_if_present(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(require_path(spark, path))
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from patronscope.functions.geometry import FEATURES
 from patronscope.operators.centres import Centres
 from patronscope.operators.cleaning import purchase_lines
-from patronscope.operators.kmeans import Start, converge, warm_start
-from patronscope.operators.rfm import TOTALS_SCHEMA, with_features
+from patronscope.operators.kmeans import Fit, Start, converge, warm_start
+from patronscope.operators.rfm import TOTALS_SCHEMA, stored_features, with_features
 from patronscope.operators.scaling import Scaler
 from patronscope.plans.segmenting import CLUSTER_SCHEMA, cluster_table, scaled_points
+from patronscope.runtime import cached
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.sources.models import Model
 from patronscope.streaming.base import StreamingJob, running_totals
@@ -44,7 +45,7 @@ class FeatureStream(StreamingJob):
         return changed_totals(stream).writeStream.outputMode("update").foreachBatch(self.customers.upsert)
 
     def read(self) -> DataFrame:
-        return with_features(self.customers.read()).select("customer_id", "last_purchase", *FEATURES)
+        return stored_features(self.customers.read()).select("customer_id", "last_purchase", *FEATURES)
 
 
 class AssignmentStream(StreamingJob):
@@ -75,7 +76,7 @@ class ReclusteringStream(StreamingJob):
     """Keeps k-means centres converged on all customers, under their original numbers.
 
     A purchase moves a known point and shifts everyone's recency and scale, so adding the batch to running means
-    would be wrong. Each batch instead resumes from the saved centres, which takes few rounds. The first centres
+    would be wrong. Each batch instead resumes from the saved centres, which takes few passes. The first centres
     are iterated in the same passes, in case the few customers of early batches led to a poor optimum.
     """
 
@@ -96,13 +97,15 @@ class ReclusteringStream(StreamingJob):
 
     def _update(self, changed: DataFrame, batch: int) -> None:
         self.customers.upsert(changed, batch)
-        customers = with_features(self.customers.read())
         saved = self.centres.read(before=batch).collect()
-        starts = [Centres.from_rows(saved), self.first_centres] if saved else [self.first_centres]
+        with cached(self.customers.read()) as totals:
+            fit = self._refit(stored_features(totals), Centres.from_rows(saved) if saved else None)
+        clusters = cluster_table(self.spark, fit).selectExpr("*", f"{fit.customers}L AS total_customers")
+        self.centres.upsert(clusters.coalesce(1), batch)
 
+    def _refit(self, customers: DataFrame, tracked: Centres | None) -> Fit:
+        starts = [self.first_centres] if tracked is None else [tracked, self.first_centres]
         with scaled_points(customers, Scaler.fit(customers)) as points:
             # With fewer customers than clusters nothing converges, and the centres without members stay put.
             fits = converge(points, [Start(centres) for centres in starts]) or [warm_start(points, starts[0])]
-        fit = fits[0] if fits[0].inertia <= RESTART_GAIN * fits[-1].inertia else fits[-1]
-        clusters = cluster_table(self.spark, fit).selectExpr("*", f"{fit.customers}L AS total_customers")
-        self.centres.upsert(clusters.coalesce(1), batch)
+        return fits[0] if fits[0].inertia <= RESTART_GAIN * fits[-1].inertia else fits[-1]

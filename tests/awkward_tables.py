@@ -13,6 +13,7 @@ from math import inf, nan
 from patronscope.sources.csv_files import HEADER
 
 HOUSE_ACCOUNT = 77.0
+COVARIANCE = [0.2, 0.01, -0.02, 0.01, 0.05, 0.03, -0.02, 0.03, 0.1]
 
 READABLE_DATES = ["3/10/2024 2:30", "11/3/2024 1:30", "02/29/2024 00:00", "12/31/2024 23:59", "10/1/2024 0:00"]
 UNREADABLE_DATES = [
@@ -70,7 +71,7 @@ ODD_REPORTS = [
     "[]",
     '[{"ari": 0.5}]',
     '"text"',
-    ' \n{ }\t',
+    " \n{ }\t",
     '{"ari": 0.5, "ari_status": "CRIT',
     '{"ari": 0.5} trailing',
     '{"ari": 0.5}{"ari": 0.6}',
@@ -85,10 +86,10 @@ ODD_REPORTS = [
     '{"cluster_profile_flags": null}',
     '{"cluster_profile_flags": [{"0": {"status": "WARNING"}}]}',
     '{"cluster_profile_flags": "{\\"0\\": {\\"status\\": \\"WARNING\\"}}"}',
-    '{"cluster_profile_flags": {"2": null, "10": 4, "a": "{\\"status\\": \\"WARNING\\"}", "": [{"status": "WARNING"}]}}',
+    '{"cluster_profile_flags": {"2": null, "10": 4, "a": "WARNING", "": [{"status": "WARNING"}]}}',
     '{"cluster_profile_flags": {"1": {"max_drift": 1}, "1": {"status": "STABLE", "status": "CRITICAL"}}}',
     '{"cluster_profile_flags": {"1": {}, "1": {}, "2": "{\\"status\\": \\"WARNING\\"}"}}',
-    '{"cluster_profile_flags": {"0": {"max_drift": 1}}, "cluster_profile_flags": {"3": {"max_drift": "1", "status": 2}}}',
+    '{"cluster_profile_flags": {"0": {}}, "cluster_profile_flags": {"3": {"max_drift": "1", "status": 2}}}',
 ]
 
 
@@ -124,7 +125,8 @@ def _lines(rng: random.Random) -> list[tuple]:
             quantity = rng.choice([None, 0, -2]) if rng.random() < 0.1 else rng.randint(1, 12)
             price = round(rng.uniform(0.1, 30), 3)
             price = rng.choice([None, nan, inf, -inf, 0.0, -4.5, 1.00005, 0.123449]) if rng.random() < 0.15 else price
-            lines.append((invoice, "S1", rng.choice([None, ' "Théière", blue ']), quantity, when, price, customer, country))
+            description = rng.choice([None, ' "Théière", blue '])
+            lines.append((invoice, "S1", description, quantity, when, price, customer, country))
     lines += [("L1", None, None, 1, when, 2.0, 5.0, "Lonely") for when in READABLE_DATES + UNREADABLE_DATES]
     lines += [(None, None, None, 1, "5/5/2024 5:05", None, 6.0, "North")]
     lines += [("Big", None, None, 2_000_000_000, "5/5/2024 5:05", price, 8.0, "North") for price in (9e9, -9e9)]
@@ -134,7 +136,8 @@ def _lines(rng: random.Random) -> list[tuple]:
 def _deliveries(rng: random.Random) -> list[tuple]:
     def records(count: int) -> list[str]:
         return [
-            f"I{rng.randrange(380, 470)},S1,Cup,{rng.randint(-1, 9)},{rng.randint(1, 3)}/{rng.randint(1, 28)}/2025 9:30,"
+            f"I{rng.randrange(380, 470)},S1,Cup,{rng.randint(-1, 9)},"
+            f"{rng.randint(1, 3)}/{rng.randint(1, 28)}/2025 9:30,"
             f"{rng.randint(1, 900) / 100},{rng.choice([77, 77, 77, 2, 10, *range(500, 530)])},North"
             for _ in range(count)
         ]
@@ -202,11 +205,11 @@ def _archive(rng: random.Random) -> dict[str, list[tuple]]:
         for period in [*list(numbers)[1:], "2023-08-01"]
     ]
     mixtures = [
-        (period, no, rng.uniform(0.1, 0.5), [rng.gauss(0, 1) for _ in range(3)], [v * (1 + no) for v in _COVARIANCE])
+        (period, no, rng.uniform(0.1, 0.5), [rng.gauss(0, 1) for _ in range(3)], [v * (1 + no) for v in COVARIANCE])
         for period in ("2023-03-01", "2023-06-01", "2023-09-01")
         for no in (0, 2, 5)
     ]
-    mixtures.append(("2023-06-01", 6, 0.1, [-500.0, -500.0, -500.0], _COVARIANCE))
+    mixtures.append(("2023-06-01", 6, 0.1, [-500.0, -500.0, -500.0], COVARIANCE))
     return {
         "segment_snapshots": rng.sample(snapshots, len(snapshots)),
         "saved_centroids": rng.sample(centroids, len(centroids)),
@@ -215,9 +218,6 @@ def _archive(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
-_COVARIANCE = [0.2, 0.01, -0.02, 0.01, 0.05, 0.03, -0.02, 0.03, 0.1]
-
-
 def _monitoring(rng: random.Random) -> dict[str, list[tuple]]:
     environments = ["main"] * 4 + ["Main", "east/west", "", "späti", "quiet"]
     periods = [f"2024-10-{day:02d}" for day in range(1, 12)] + ["2024-10-03 manual"]
@@ -236,7 +236,8 @@ def _monitoring(rng: random.Random) -> dict[str, list[tuple]]:
         return value(0.3, 0.35, 0.4, 0.5, 0.55, 0.6, 0.61)
 
     def drift() -> list[tuple] | None:
-        changes = [(no, *[value(0.0, 0.01, 0.1499, -0.15, 0.2999) for _ in range(3)]) for no in range(rng.randint(0, 2))]
+        clusters = range(rng.randint(0, 2))
+        changes = [(no, *[value(0.0, 0.01, 0.1499, -0.15, 0.2999) for _ in range(3)]) for no in clusters]
         return rng.choice([None, changes, changes, changes + [(9, -0.3, 0.0, 1e9)]])
 
     def key() -> tuple[str, str]:
@@ -248,7 +249,8 @@ def _monitoring(rng: random.Random) -> dict[str, list[tuple]]:
         (601, "main", "2024-12-30", 0.9, 0.6123, 0.1, "STABLE"),
         (602, "main", "2025-01-06", 0.9, 0.1, 0.1, "STABLE"),
     ]
-    checks = [(no, *key(), ari(), shift(), shift(), silhouette(), silhouette(), drift()) for no in rng.sample(range(500), 120)]
+    check_ids = rng.sample(range(500), 120)
+    checks = [(no, *key(), ari(), shift(), shift(), silhouette(), silhouette(), drift()) for no in check_ids]
     checks.append((600, "blind", periods[0], None, nan, None, 0.5, None, [(0, None, nan, None)]))
     names = ["ari", "centroid_shift", "silhouette_drop", "profile_drift", "ARI", "colour"]
     settings = [

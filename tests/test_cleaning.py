@@ -77,8 +77,9 @@ def test_summary_orders_dates_by_time_not_by_text(spark):
 
 def test_sketched_summary_is_close_to_the_exact_one(spark, data_dir):
     figures = f"{ingest_sql.QUALITY_FIGURES}, count(DISTINCT invoice_no) FROM ({LINES})"
-    sql = f"SELECT coalesce(strftime(invoice_ts, '%Y-%m'), 'invalid'), {figures} GROUP BY 1 UNION SELECT 'all', {figures}"
-    for found, exact in zip(rows(ingest.data_summary_approx(spark, data_dir)), rows(run_sql(data_dir, sql)), strict=True):
+    period = "coalesce(strftime(invoice_ts, '%Y-%m'), 'invalid')"
+    expected = run_sql(data_dir, f"SELECT {period}, {figures} GROUP BY 1 UNION SELECT 'all', {figures}")
+    for found, exact in zip(rows(ingest.data_summary_approx(spark, data_dir)), rows(expected), strict=True):
         assert found[:4] == exact[:4]
         assert found[4:] == pytest.approx(exact[4:], rel=0.03)
 

@@ -141,7 +141,8 @@ def test_first_run_ignores_a_half_written_reference_and_later_runs_leave_its_own
 
 
 def test_only_a_frozen_scale_shows_that_everyone_spends_more(spark, sample_dir, tmp_path):
-    cheaper = all_customers(spark, sample_dir).selectExpr("customer_id", "recency", "frequency", "monetary / 8 AS monetary")
+    customers = all_customers(spark, sample_dir)
+    cheaper = customers.withColumn("monetary", customers.monetary / 8)
     model = fit_model(cheaper, "2024-12-01")
     ReferenceStore(spark, f"{tmp_path}/reference").publish(Segmentation(model, model.label(cheaper)))
 
@@ -232,7 +233,8 @@ def test_csv_files_go_straight_to_profiles(spark, data_dir):
 def test_training_record_describes_the_data_and_the_saved_models(spark, data_dir, tmp_path):
     record = jobs.training_run_record(spark, data_dir, str(tmp_path))
     customers = Segmentation.load(spark, f"{tmp_path}/trials/2025-01-01").customers.toPandas()
-    (summary,), (statistics,) = (run_sql(data_dir, q).to_pylist() for q in (ingest_sql.DATA_SUMMARY, rfm_sql.DIAGNOSTICS))
+    (summary,) = run_sql(data_dir, ingest_sql.DATA_SUMMARY).to_pylist()
+    (statistics,) = run_sql(data_dir, rfm_sql.DIAGNOSTICS).to_pylist()
 
     tags = {"run_period": "2025-01-01", "stage": "training", "model_type": "KMeans+GMM"}
     parameters = {"n_clusters": 4, "kmeans_random_state": 42, "kmeans_n_init": 10, "kmeans_centroids_shape": (4, 3)}

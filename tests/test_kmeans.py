@@ -9,7 +9,8 @@ from patronscope.operators import kmeans
 from patronscope.operators.centres import Centres
 from patronscope.operators.scaling import Scaler
 from patronscope.operators.seeding import Seeding
-from patronscope.queries import clustering, rfm_sql
+from patronscope.queries import clustering, rfm_sql, segments_sql
+from patronscope.queries.segments import saved_model_inertia
 from patronscope.runtime import small_frame
 from patronscope.sources.models import load_model
 from tests import brute_force
@@ -145,3 +146,8 @@ def test_warm_start_takes_the_same_steps_as_plain_lloyd(spark, data_dir):
         for no, centre, first, members in zip(saved.cluster_no, centres, start, clusters)
     ]
     assert_same_rows(clustering.kmeans_warm_start(spark, data_dir), expected)
+
+
+def test_saved_models_give_the_same_inertia_in_several_passes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("patronscope.operators.centres.MODELS_PER_PASS", 3)
+    assert_matches_sql(saved_model_inertia(spark, awkward_dir), awkward_dir, segments_sql.SAVED_MODEL_INERTIA)

@@ -16,7 +16,7 @@ from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds, worst_s
 from patronscope.operators.agreement import compare_labels, label_agreement
 from patronscope.operators.alerts import ADVICE
 from patronscope.operators.centres import Centres
-from patronscope.operators.centroid_shift import closest_pairing
+from patronscope.operators.pairing import closest_pairing
 from patronscope.queries import stability, stability_sql
 from patronscope.runtime import small_frame
 from patronscope.sources.history_store import HistoryStore
@@ -59,7 +59,8 @@ def test_rand_index_stays_right_for_hundreds_of_billions_of_customers(spark):
     chance = Fraction(a * b, comb(counts.sum(), 2))
     cells = [("all", first, second, count) for (first, second), count in np.ndenumerate(counts)]
     table = small_frame(spark, cells, "name string, first_label int, second_label int, customers bigint")
-    assert label_agreement(table, ["name"]).first().ari == float(round((both - chance) / (Fraction(a + b, 2) - chance), 4))
+    exact = (both - chance) / (Fraction(a + b, 2) - chance)
+    assert label_agreement(table, ["name"]).first().ari == float(round(exact, 4))
 
 
 @pytest.mark.parametrize(
@@ -107,9 +108,9 @@ def test_matched_shift_pairs_clusters_in_the_earlier_scale(spark, data_dir):
         pairs = best_pairs(distances)
         mean = round(np.mean([distances[pair] for pair in pairs.items()]), 4)
         status = ["STABLE", "WARNING", "CRITICAL"][np.digitize(mean, [0.5, 1.0])]
+        matches = {row: (old.cluster_no.iloc[column], distances[row, column].round(4)) for row, column in pairs.items()}
         for row, number in enumerate(new.cluster_no):
-            match = (old.cluster_no.iloc[pairs[row]], distances[row, pairs[row]].round(4)) if row in pairs else [None] * 2
-            expected.append((period, number, earlier_period, *match, mean, status))
+            expected.append((period, number, earlier_period, *matches.get(row, (None, None)), mean, status))
     assert_same_rows(stability.centroid_shift_matched(spark, data_dir), expected)
 
 
@@ -137,7 +138,8 @@ def test_backfill_joins_the_four_checks_and_a_rerun_adds_nothing(spark, data_dir
         pair = silhouettes.get(report.reference_period), silhouettes.get(report.run_period)
         assert (report.silhouette_previous, report.silhouette_current) == pytest.approx(pair, abs=0.005)
         assert (report.silhouette_status is None) == (None in pair)
-        assert report.overall_status == next((s for s in ("CRITICAL", "WARNING", "STABLE") if s in report[:-1]), "UNKNOWN")
+        present = [status for status in ("CRITICAL", "WARNING", "STABLE") if status in report[:-1]]
+        assert report.overall_status == [*present, "UNKNOWN"][0]
     assert len(list(tmp_path.glob("reports/*/*.json"))) == len(reports)
     assert HistoryStore(spark, f"{tmp_path}/history").read().count() == len(reports)
 

@@ -31,8 +31,9 @@ def test_upserts_replace_by_key_and_a_replay_doubles_nothing(spark, table):
 
 def test_a_failed_write_is_invisible(spark, table):
     table.upsert(small_frame(spark, [("a", 1)], PAIRS))
+    failing = spark.range(4).selectExpr("string(id) AS key", "if(id < 3, 0, raise_error('disk full')) AS value")
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(4).selectExpr("string(id) AS key", "if(id < 3, 0, raise_error('disk full')) AS value"))
+        table.replace(failing)
     assert rows(table.read()) == [("a", 1)]
     table.upsert(small_frame(spark, [("b", 2)], PAIRS))
     assert rows(table.read()) == [("a", 1), ("b", 2)]
@@ -50,14 +51,16 @@ def test_compaction_keeps_all_rows_and_frees_older_folders(spark, table, monkeyp
 def test_merging_the_same_reports_again_changes_no_entry(spark, awkward_dir, tmp_path):
     with stopping_at(HistoryStore, "record"):
         stability.history_upsert(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(stability.history_upsert(spark, awkward_dir, str(tmp_path)), awkward_dir, stability_sql.MERGED_HISTORY)
+    resumed = stability.history_upsert(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(resumed, awkward_dir, stability_sql.MERGED_HISTORY)
     again = stability.history_upsert(spark, awkward_dir, str(tmp_path)).drop("origin")
     assert_matches_sql(again, awkward_dir, f"SELECT * EXCLUDE (origin) FROM ({stability_sql.MERGED_HISTORY})")
 
 
 def test_an_absent_history_is_an_empty_one(spark, tmp_path):
     data_dir = write_tables(tmp_path, check_results=[(1, "main", "2024-10-07", 0.7, 0.1, 0.2, None, 0.4, None)])
-    assert rows(stability.history_upsert(spark, data_dir)) == [("main", "2024-10-07", 0.7, 0.4, 0.1, "WARNING", "inserted")]
+    history = stability.history_upsert(spark, data_dir)
+    assert rows(history) == [("main", "2024-10-07", 0.7, 0.4, 0.1, "WARNING", "inserted")]
 
 
 def test_current_segments_do_not_depend_on_order_or_repeats(spark, awkward_dir, tmp_path):
