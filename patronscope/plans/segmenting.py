@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.functions.geometry import AXES, FEATURES, NOISE
 from patronscope.operators.centres import Centres
 from patronscope.operators.cleaning import purchases
-from patronscope.operators.kmeans import CLUSTERS, Fit, elbow_fits, fit_kmeans, nearest_per_start
+from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, Fit, elbow_fits, fit_kmeans, nearest_per_start
 from patronscope.operators.matrices import squared_gaps
 from patronscope.operators.mixture import MixtureFit, fit_mixture
 from patronscope.operators.pairing import closest_pairing
@@ -103,20 +103,20 @@ def component_table(spark: SparkSession, fit: MixtureFit) -> DataFrame:
     return small_frame(spark, rows, COMPONENT_SCHEMA)
 
 
-def elbow_table(customers: DataFrame, scaler: Scaler) -> DataFrame:
+def elbow_table(customers: DataFrame, scaler: Scaler, cluster_counts: Sequence[int] = ELBOW_RANGE) -> DataFrame:
     """One row per cluster count with the inertia and the centres of its best k-means fit."""
     with scaled_points(customers, scaler) as points:
-        fits = elbow_fits(points)
+        fits = elbow_fits(points, cluster_counts)
     rows = [(len(fit.centres), fit.customers, fit.inertia, fit.centres.coordinates.tolist()) for fit in fits]
     schema = "k int, customers bigint, inertia double, centres array<array<double>>"
     return small_frame(customers.sparkSession, rows, schema).coalesce(1)
 
 
-def silhouette_curve(customers: DataFrame) -> DataFrame:
+def silhouette_curve(customers: DataFrame, cluster_counts: Sequence[int] = ELBOW_RANGE) -> DataFrame:
     """The silhouette of the best k-means fit for each cluster count below the number of distinct points."""
     with scaled_points(customers, Scaler.fit(customers)) as points:
         # A fit without inertia has a cluster for every distinct point.
-        fits = [fit for fit in elbow_fits(points) if fit.inertia > NOISE * fit.customers]
+        fits = [fit for fit in elbow_fits(points, cluster_counts) if fit.inertia > NOISE * fit.customers]
         scores = {}
         if fits:
             labelled = nearest_per_start(points, fits).withColumnRenamed("nearest", "cluster_no")

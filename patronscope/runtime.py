@@ -23,6 +23,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job repeats more than the default hundred generated classes, and compiling one again loses its warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # These only affect speed, and a value given to spark-submit wins.

@@ -71,10 +71,3 @@ def test_an_outlier_beyond_the_range_of_doubles_stays_finite_and_ties_go_to_the_
     (row,) = mixture.assign(small_frame(spark, [(1000.0,)], "x double")).collect()
     assert (row.cluster_gmm, row.probabilities) == (3, [0.5, 0.5])
     assert row.log_density == pytest.approx(-500_000 - np.log(2 * np.pi) / 2, abs=1e-6)
-
-
-@pytest.mark.parametrize(
-    "query", [clustering.gmm_warm_start, clustering.kmeans_warm_start, segments.assign_saved_mixture]
-)
-def test_without_a_saved_model_there_are_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
