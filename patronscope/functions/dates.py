@@ -14,13 +14,17 @@ def invoice_time(text: str) -> str:
 
     The text is rearranged to ISO order and cast, because Spark's lenient pattern parser goes through a time zone.
     """
-    year = f"left(substring_index({text}, '/', -1), 4)"
     month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
     clock = f"substring_index({text}, ' ', -1)"
-    parsed = f"try_cast(concat({year}, '-', {month_day}, ' ', {clock}) AS timestamp_ntz)"
+    parsed = f"try_cast(concat({_year(text)}, '-', {month_day}, ' ', {clock}) AS timestamp_ntz)"
     return f"if({text} RLIKE r'{INVOICE_DATE_SHAPE}', {parsed}, NULL)"
 
 
+def invoice_month(text: str) -> str:
+    """An invoice date's month as yyyyMM, at a fraction of the cost of parsing it. Meaningless for a bad date."""
+    return f"concat({_year(text)}, lpad(substring_index({text}, '/', 1), 2, '0'))"
+
+
 def whole_days(start: str, end: str) -> str:
     """Elapsed 24-hour days, rounded toward minus infinity. This is not a difference of calendar dates."""
     microseconds = f"((({end}) - ({start})) DIV INTERVAL 1 MICROSECOND)"
@@ -41,3 +45,7 @@ def date_at(days: Sequence[date], index: str) -> str:
     """The date at a position of a fixed list."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return f"array({listed})[{index}]"
+
+
+def _year(text: str) -> str:
+    return f"left(substring_index({text}, '/', -1), 4)"

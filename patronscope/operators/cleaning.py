@@ -7,11 +7,13 @@ with a zero, negative or missing price.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.dates import invoice_time
+from patronscope.functions.dates import invoice_month, invoice_time
+from patronscope.functions.literals import time_literal
 from patronscope.functions.numbers import integer_text, is_finite, money
 from patronscope.operators.groups import aggregate
 
@@ -96,6 +98,21 @@ def purchases(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _dated_purchases(merged, f"units * if(unit = 1e-4, 0.0001, {money('unit')})", keep)
 
 
+def purchases_between(lines: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The :func:`purchases` from ``start`` up to but not including ``end``; a missing bound is open.
+
+    Lines of other months are dropped by their text in the scan, so they are neither shuffled nor parsed.
+    """
+    in_months, in_window = ["true"], ["true"]
+    if start is not None:
+        in_months.append(f"{invoice_month('invoice_date')} >= '{start.year:04d}{start.month:02d}'")
+        in_window.append(f"invoice_ts >= {time_literal(start)}")
+    if end is not None:
+        in_months.append(f"{invoice_month('invoice_date')} <= '{end.year:04d}{end.month:02d}'")
+        in_window.append(f"invoice_ts < {time_literal(end)}")
+    return purchases(lines.where(" AND ".join(in_months))).where(" AND ".join(in_window))
+
+
 def cleaned_lines(judged: DataFrame) -> DataFrame:
     """The lines of :func:`with_outcome` worth storing: purchases, and those that only their date spoils.
 

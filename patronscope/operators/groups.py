@@ -21,7 +21,7 @@ def group_extent(rows: DataFrame, by: Sequence[str]) -> tuple[int, int]:
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null is a group like any other."""
+    """An inner, left or anti equi-join in which null is a group like any other."""
     renamed = {column: f"_right_{column}" for column in by}
     same_group = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(same_group), how).drop(*renamed.values())

@@ -92,15 +92,6 @@ def customer_features(purchases: DataFrame, reference_time: date | None = None,
     return features if reference_time is None else materialize(features, columnar=True)
 
 
-def purchases_between(purchases: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The purchases from ``start`` up to but not including ``end``; a missing bound is open."""
-    if start is not None:
-        purchases = purchases.where(f"invoice_ts >= {time_literal(start)}")
-    if end is not None:
-        purchases = purchases.where(f"invoice_ts < {time_literal(end)}")
-    return purchases
-
-
 def features_as_of(purchases: DataFrame, cutoffs: Sequence[date | None]) -> DataFrame:
     """The features that runs at several ascending cut-off times would have seen, from one pass over the purchases.
 

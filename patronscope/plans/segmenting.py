@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.functions.geometry import AXES, FEATURES, NOISE
 from patronscope.operators.centres import Centres
-from patronscope.operators.cleaning import purchases
+from patronscope.operators.cleaning import purchases_between
 from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, Fit, elbow_fits, fit_kmeans, nearest_per_start
 from patronscope.operators.matrices import squared_gaps
 from patronscope.operators.mixture import MixtureFit, fit_mixture
 from patronscope.operators.pairing import closest_pairing
 from patronscope.operators.profiles import cluster_profiles
-from patronscope.operators.rfm import customer_features, purchases_between
+from patronscope.operators.rfm import customer_features
 from patronscope.operators.scaling import Scaler
 from patronscope.operators.silhouette import estimate_silhouette, model_silhouettes
 from patronscope.runtime import cached, concurrently, small_frame
@@ -43,8 +43,7 @@ def source_customers(
     spark: SparkSession, sources: Sequence[Source], reference_time: date | None = None, since: date | None = None
 ) -> DataFrame:
     """The features of the sources' customers, from all their purchases or those ``since`` a date."""
-    bought = purchases(good_records(read_sources(spark, sources)))
-    return customer_features(purchases_between(bought, since), reference_time)
+    return customer_features(purchases_between(good_records(read_sources(spark, sources)), since), reference_time)
 
 
 def scaled_points(customers: DataFrame, scaler: Scaler) -> AbstractContextManager[DataFrame]:

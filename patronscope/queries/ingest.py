@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators import cleaning, data_quality
 from patronscope.plans.loading import store_purchases, store_raw_lines
+from patronscope.queries.inputs import raw_lines
 from patronscope.runtime import output_folder
 from patronscope.sources import csv_files
 from patronscope.sources.tables import load_table, save_table
@@ -31,21 +32,21 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures of the invoice lines before any cleaning."""
-    return data_quality.data_summary(load_table(spark, data_dir, "transactions_raw"))
+    return data_quality.data_summary(raw_lines(spark, data_dir))
 
 
 def data_summary_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly and overall quality figures, derived from stored monthly sketches."""
-    sketches = data_quality.monthly_sketches(load_table(spark, data_dir, "transactions_raw"))
+    sketches = data_quality.monthly_sketches(raw_lines(spark, data_dir))
     stored = save_table(sketches, f"{output_folder(spark, output, 'quality')}/monthly_sketches")
     return data_quality.sketch_summary(stored)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the typed purchases, setting aside lines whose date cannot be read."""
-    return store_purchases(load_table(spark, data_dir, "transactions_raw"), output_folder(spark, output, "purchases"))
+    return store_purchases(raw_lines(spark, data_dir), output_folder(spark, output, "purchases"))
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines cleaning removes, and why."""
-    return cleaning.cleaning_counts(load_table(spark, data_dir, "transactions_raw"))
+    return cleaning.cleaning_counts(raw_lines(spark, data_dir))

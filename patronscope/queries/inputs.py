@@ -26,9 +26,14 @@ def delivery_source(data_dir: str) -> Source:
     return Source("deliveries", table_path(data_dir, "transaction_files"))
 
 
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded invoice lines, uncleaned."""
+    return load_table(spark, data_dir, "transactions_raw")
+
+
 def all_purchases(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The purchases among the loaded invoice lines."""
-    return purchases(load_table(spark, data_dir, "transactions_raw"), keep)
+    return purchases(raw_lines(spark, data_dir), keep)
 
 
 def all_customers(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:

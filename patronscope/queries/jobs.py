@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.operators.cleaning import purchases_between
 from patronscope.operators.groups import with_group_values
 from patronscope.operators.kmeans import CLUSTERS
-from patronscope.operators.rfm import FEATURE_COLUMNS, customer_features, purchases_between
+from patronscope.operators.rfm import FEATURE_COLUMNS, customer_features
 from patronscope.operators.scoring import SCORE_COLUMNS
 from patronscope.plans.monitoring import StabilityJob
 from patronscope.plans.retraining import retrain_if_degraded
 from patronscope.plans.segmenting import fit_model, profile_sources
 from patronscope.plans.training import TrainingJob, trial_run
-from patronscope.queries.inputs import all_customers, all_purchases, delivery_source, raw_source
+from patronscope.queries.inputs import all_customers, delivery_source, raw_lines, raw_source
 from patronscope.runtime import concurrently, output_folder
 from patronscope.sources.references import ReferenceStore, Segmentation, archived_reference
 from patronscope.sources.tables import load_table
@@ -73,7 +74,7 @@ def train_then_monitor(
     Returns each customer's label on both sides, with the findings repeated.
     """
     folder = output_folder(spark, output, "stability")
-    earlier = customer_features(purchases_between(all_purchases(spark, data_dir), end=cut))
+    earlier = customer_features(purchases_between(raw_lines(spark, data_dir), end=cut))
     model = fit_model(earlier, cut.isoformat())
     ReferenceStore(spark, f"{folder}/reference").publish(Segmentation(model, model.label(earlier)))
 
@@ -107,4 +108,4 @@ def training_run_record(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = JANUARY_RUN
 ) -> DataFrame:
     """Train and save both models, and log the run's tags, parameters and metrics for comparison with later runs."""
-    return trial_run(load_table(spark, data_dir, "transactions_raw"), run_date, output_folder(spark, output, "trial"))
+    return trial_run(raw_lines(spark, data_dir), run_date, output_folder(spark, output, "trial"))

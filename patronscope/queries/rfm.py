@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.functions.dates import date_at
 from patronscope.functions.geometry import FEATURES
 from patronscope.operators import distributions, rfm
-from patronscope.operators.cleaning import purchase_lines
+from patronscope.operators.cleaning import purchase_lines, purchases_between
 from patronscope.operators.scoring import Quintiles, score_customers, score_customers_approximately, score_within
 from patronscope.plans.incremental import FeatureState
-from patronscope.queries.inputs import all_customers, all_purchases, snapshots
+from patronscope.queries.inputs import all_customers, all_purchases, raw_lines, snapshots
 from patronscope.runtime import concurrently, output_folder
 from patronscope.sources.tables import load_table, replace_partitions, save_table
 
@@ -29,7 +29,7 @@ def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features with an estimated invoice count, from per-customer state of bounded size."""
-    totals = rfm.estimated_customer_totals(purchase_lines(load_table(spark, data_dir, "transactions_raw")))
+    totals = rfm.estimated_customer_totals(purchase_lines(raw_lines(spark, data_dir)))
     return rfm.with_features(totals).select(*rfm.FEATURE_COLUMNS)
 
 
@@ -81,7 +81,7 @@ def rfm_monitoring_window(
     spark: SparkSession, data_dir: str, output: str | None = None, window: tuple[date, date] = MONITORING_WINDOW
 ) -> DataFrame:
     """Store scores computed on the purchases of a window alone, where old spend does not mask a recent change."""
-    customers = rfm.customer_features(rfm.purchases_between(all_purchases(spark, data_dir), *window))
+    customers = rfm.customer_features(purchases_between(raw_lines(spark, data_dir), *window))
     return save_table(score_customers(customers), f"{output_folder(spark, output, 'window')}/window_scored")
 
 
@@ -116,7 +116,7 @@ def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
     """Build stored customer state from the loaded lines once, then merge the file deliveries into it."""
     state = FeatureState(spark, f"{output_folder(spark, output, 'incremental')}/feature_state")
-    state.open(load_table(spark, data_dir, "transactions_raw"))
+    state.open(raw_lines(spark, data_dir))
     state.catch_up(load_table(spark, data_dir, "transaction_files"), batches)
     return state.features()
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronscope.operators.groups import latest_per_key
+from patronscope.operators.groups import join_groups, latest_per_key
 from patronscope.runtime import small_frame
 from patronscope.sources.files import exists, list_names
 
@@ -35,8 +35,13 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write numbered ``before``."""
         folders = self._live_folders(before)
-        rows = self._scan(folders)
-        return (latest_per_key(rows, self.key, "_version") if len(folders) > 1 else rows).drop("_version")
+        base = self._scan(folders[-1:]).drop("_version")
+        if len(folders) < 2:
+            return base
+        # While the changes' files are small, Spark broadcasts their keys and the base is never shuffled.
+        changes = self._scan(folders[:-1])
+        unchanged = join_groups(base, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.union(latest_per_key(changes, self.key, "_version").drop("_version"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once."""

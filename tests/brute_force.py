@@ -118,3 +118,26 @@ def component(points: np.ndarray, probabilities: np.ndarray) -> tuple:
     mean = np.average(points, axis=0, weights=probabilities)
     spread = (points - mean).T * probabilities @ (points - mean) / probabilities.sum()
     return probabilities.mean(), mean, spread + 1e-6 * np.eye(points.shape[1])
+
+
+def tsne(points: np.ndarray, perplexity: float = 30.0) -> np.ndarray:
+    """Plain t-SNE, in which every point moves against every other."""
+    size, squared = len(points), distances(points, points) ** 2
+    np.fill_diagonal(squared, np.inf)
+    squared -= squared.min(axis=1, keepdims=True)
+    low, high = np.full((size, 1), -30.0), np.full((size, 1), 30.0)
+    for _ in range(40):
+        middle = (low + high) / 2
+        chances = np.exp(-squared * np.exp(middle))
+        chances /= chances.sum(axis=1, keepdims=True)
+        too_wide = -(chances * np.log(chances + 1e-300)).sum(axis=1, keepdims=True) > np.log(perplexity)
+        low, high = np.where(too_wide, middle, low), np.where(too_wide, high, middle)
+
+    wanted = (chances + chances.T) / (2 * size)
+    places, velocity = np.random.default_rng(0).normal(0, 1e-4, (size, 2)), 0.0
+    for exaggeration in [12.0] * 250 + [1.0] * 750:
+        kernel = 1 / (1 + distances(places, places) ** 2) - np.eye(size)
+        forces = (exaggeration * wanted - kernel / kernel.sum()) * kernel
+        velocity = 0.8 * velocity + size / exaggeration * (forces @ places - forces.sum(axis=1)[:, None] * places)
+        places += velocity
+    return places

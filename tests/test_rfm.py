@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from patronscope.operators import rfm
-from patronscope.operators.cleaning import purchase_lines, purchases
+from patronscope.operators.cleaning import purchase_lines, purchases, purchases_between
 from patronscope.queries import rfm as rfm_queries
 from patronscope.queries import rfm_sql
 from tests.support import assert_matches_sql, frame, line, rows
@@ -40,6 +40,13 @@ def test_recency_counts_whole_wall_clock_days_and_rounds_down(spark):
     assert [row[1] for row in rows(customers)] == [1, 0, -1, -2]
 
 
+def test_a_window_includes_its_start_and_excludes_its_end(spark):
+    times = ["9/15/2023 11:59", "09/15/2023 12:00", "12/1/2023 0:00", "2/10/2024 7:59", "2/10/2024 8:00"]
+    lines = frame(spark, "transactions_raw", [line(no, when=when) for no, when in enumerate(times)])
+    inside = purchases_between(lines, datetime(2023, 9, 15, 12), datetime(2024, 2, 10, 8))
+    assert rows(inside.select("customer_id")) == [("1",), ("2",), ("3",)]
+
+
 def test_past_runs_see_only_earlier_lines_and_count_a_spanning_invoice_once(spark):
     lines = [line(1, "A", "1/31/2024 23:59"), line(1, "A", "2/1/2024 0:00"), line(2, "B", "4/5/2024 0:00")]
     features = rfm.features_as_of(bought(spark, *lines), [date(2024, 2, 1), date(2024, 3, 1), None])
