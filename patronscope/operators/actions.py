@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from patronscope.functions.geometry import FEATURES
@@ -19,33 +21,32 @@ ACTION_RULES = {
 NO_ACTION = "none"
 
 
-def cluster_actions(customers: DataFrame, run: str = "run_period") -> DataFrame:
-    """One row per run, k-means cluster and action that applies, or a single 'none'.
+def cluster_actions(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group, k-means cluster and action that applies, or a single 'none'.
 
-    A cluster is high in a feature if its exact mean is strictly above the mean of the whole run. The means are
+    A cluster is high in a feature if its exact mean is strictly above the mean of its whole group. The means are
     compared by cross-multiplying exact sums, so a tie is a tie.
     """
-    totals = aggregate(
-        customers,
-        [run, "cluster_kmeans AS cluster_no"],
-        customers="count(*)",
-        **{feature: f"cast(sum({exact}) AS decimal(24, 4))" for feature, exact in EXACT_FEATURES.items()},
+    sums = {feature: f"cast(sum({exact}) AS decimal(24, 4))" for feature, exact in EXACT_FEATURES.items()}
+    clusters = aggregate(customers, [*by, "cluster_kmeans AS cluster_no"], customers="count(*)", **sums)
+    groups = aggregate(
+        clusters,
+        by,
+        clusters=f"collect_list(struct(cluster_no, customers, {', '.join(FEATURES)}))",
+        **{f"all_{name}": f"sum({name})" for name in ("customers", *FEATURES)},
     )
-    whole_run = f"OVER (PARTITION BY {run})"
-    tests = {
-        f"high_{feature}": f"{feature} * sum(customers) {whole_run} > sum({feature}) {whole_run} * customers"
-        for feature in FEATURES
-    }
+    tests = {f"high_{feature}": f"{feature} * all_customers > all_{feature} * customers" for feature in FEATURES}
     applying = ", ".join(f"if({rule}, '{action}', NULL)" for action, rule in ACTION_RULES.items())
     return (
-        totals.selectExpr(run, "cluster_no", "customers", *[f"{test} AS {name}" for name, test in tests.items()])
+        groups.selectExpr("*", "inline(clusters)")
+        .selectExpr(*by, "cluster_no", "customers", *[f"{test} AS {name}" for name, test in tests.items()])
         .selectExpr("*", f"explode_outer(array_compact(array({applying}))) AS action")
-        .selectExpr(run, "cluster_no", f"coalesce(action, '{NO_ACTION}') AS action", "customers", *tests)
+        .selectExpr(*by, "cluster_no", f"coalesce(action, '{NO_ACTION}') AS action", "customers", *tests)
     )
 
 
-def audiences(customers: DataFrame, run: str = "run_period") -> DataFrame:
+def audiences(customers: DataFrame) -> DataFrame:
     """Every customer once for each ``action`` of its k-means cluster."""
-    actions = cluster_actions(customers, run).where(f"action <> '{NO_ACTION}'")
-    lookup = broadcast_if_small(actions.selectExpr(run, "cluster_no AS cluster_kmeans", "action"))
-    return customers.join(lookup, [run, "cluster_kmeans"])
+    actions = cluster_actions(customers).where(f"action <> '{NO_ACTION}'")
+    lookup = broadcast_if_small(actions.selectExpr("cluster_no AS cluster_kmeans", "action"))
+    return customers.join(lookup, "cluster_kmeans")

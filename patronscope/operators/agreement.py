@@ -25,19 +25,19 @@ def label_agreement(contingency: DataFrame, by: Sequence[str], **extra: str) ->
     a null label are not compared. The index (Hubert and Arabie, 1985) is 1 where the labellings cannot disagree
     and null without customers. Pairs are counted in decimals, since a bigint overflows at three billion customers.
     """
-    group = ", ".join(by)
+    same_first, same_second = (f"PARTITION BY {', '.join([*by, label])}" for label in ("first_label", "second_label"))
     cells = contingency.selectExpr(
         "*", "cast(if(first_label IS NULL OR second_label IS NULL, 0, customers) AS decimal(18, 0)) AS n"
     ).selectExpr(
         "*",
-        f"sum(n) OVER (PARTITION BY {group}, first_label) AS first_size",
-        f"row_number() OVER (PARTITION BY {group}, first_label ORDER BY n DESC) = 1 AS most_common",
-        f"sum(n) OVER (PARTITION BY {group}, second_label) AS second_size",
+        f"sum(n) OVER ({same_first}) AS first_size",
+        f"row_number() OVER ({same_first} ORDER BY n DESC) = 1 AS most_common",
+        f"sum(n) OVER ({same_second}) AS second_size",
     )
     pairs = aggregate(
         cells,
         by,
-        compared="cast(sum(n) AS bigint)",
+        compared="coalesce(bigint(sum(n)), 0)",
         purity="try_divide(cast(sum(n) FILTER (WHERE most_common) AS double), cast(sum(n) AS double))",
         together="cast(sum(n * (n - 1)) AS double)",
         first_only="cast(sum(n * (first_size - n)) AS double)",
@@ -55,15 +55,15 @@ def label_agreement(contingency: DataFrame, by: Sequence[str], **extra: str) ->
 def compare_labels(labelled: DataFrame, first: str, second: str, by: Sequence[str], /, **extra: str) -> DataFrame:
     """The :func:`label_agreement` of two label columns. ``extra`` aggregates run over the contingency table."""
     cells = aggregate(labelled, [*by, f"{first} AS first_label", f"{second} AS second_label"], customers="count(*)")
-    return label_agreement(cells.repartition(*by), by, **extra)
+    return label_agreement(cells.repartition(*by) if by else cells, by, **extra)
 
 
 def agreement_with_reference(reference: DataFrame, current: DataFrame) -> tuple[int, float | None]:
     """The number of customers that two k-means labellings have in common, and their adjusted Rand index."""
     earlier = reference.selectExpr("customer_id", "cluster_kmeans AS reference_cluster")
-    common = current.selectExpr("customer_id", "cluster_kmeans", "'kmeans' AS model").join(earlier, "customer_id")
-    rows = compare_labels(common, "reference_cluster", "cluster_kmeans", ["model"]).collect()
-    return (rows[0].compared, rows[0].ari) if rows else (0, None)
+    common = current.select("customer_id", "cluster_kmeans").join(earlier, "customer_id")
+    agreement = compare_labels(common, "reference_cluster", "cluster_kmeans", []).first()
+    return agreement.compared, agreement.ari
 
 
 def label_transitions(snapshots: DataFrame) -> DataFrame:

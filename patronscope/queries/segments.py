@@ -61,12 +61,12 @@ def cluster_profiles(spark: SparkSession, data_dir: str, output: str | None = No
 
 def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing actions that fit each k-means cluster of every archived run."""
-    return actions.cluster_actions(snapshots(spark, data_dir))
+    return actions.cluster_actions(snapshots(spark, data_dir), ["run_period"])
 
 
 def campaign_audiences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one CSV list of current customers per marketing action, using the saved model."""
-    members = actions.audiences(_labelled_by_saved_kmeans(spark, data_dir), "model_period")
+    members = actions.audiences(_labelled_by_saved_kmeans(spark, data_dir))
     lists = members.select("action", "customer_id", "cluster_kmeans", *FEATURES)
     write_audiences(lists, f"{output_folder(spark, output, 'campaigns')}/audiences")
     return lists

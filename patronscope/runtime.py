@@ -46,9 +46,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the jobs. Cluster sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("patronscope")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in TUNING.items():
-        if not given.contains(key):
+    context, tuning = spark.sparkContext, dict(TUNING)
+    if _is_local(spark):
+        tuning["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in tuning.items():
+        if not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark
 
@@ -62,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="patronscope-")
         context.setCheckpointDir(folder)
@@ -125,3 +127,7 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
