@@ -21,15 +21,18 @@ from patronscope.plans.training import TrainingJob
 from patronscope.queries.catalogue import all_queries
 from patronscope.runtime import build_session
 from patronscope.sources.models import load_model
-from patronscope.sources.transactions import SOURCE_KINDS, Source
+from patronscope.sources.transactions import SOURCE_KINDS, MissingColumnsError, Source
 from patronscope.streaming.alerts import AlertStream
 from patronscope.streaming.base import StreamingJob, table_stream
 from patronscope.streaming.customers import AssignmentStream, FeatureStream, ReclusteringStream
 from patronscope.streaming.ingest import CleaningStream, DeliveryStream, WeeklySummaryStream
 
+# Exit statuses. Wrong arguments give 2.
 BAD_INPUT = 1
 UNSTABLE = 3
 
+INPUT_ERRORS = (FileNotFoundError, MissingColumnsError, ReferenceMismatchError, RepeatedEdgesError, TooFewPointsError)
+
 PLAIN_STREAMS = {
     "deliveries": DeliveryStream,
     "cleaning": CleaningStream,
@@ -49,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(options) or 0
     except argparse.ArgumentError as error:
         parser.error(str(error))
-    except (FileNotFoundError, ReferenceMismatchError, RepeatedEdgesError, TooFewPointsError) as error:
+    except INPUT_ERRORS as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return BAD_INPUT
 
@@ -137,6 +140,12 @@ def _source(text: str) -> Source:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _cluster_count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 2:
+        raise argparse.ArgumentTypeError("Give a whole number of at least 2.")
+    return int(text)
+
+
 def _threshold(text: str) -> tuple[str, float]:
     name, _, value = text.partition("=")
     if name not in THRESHOLD_NAMES:
@@ -159,7 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = [train, monitor, retrain]
     source = f"invoice lines as KIND:PATH, where KIND is one of {', '.join(SOURCE_KINDS)}; may be repeated"
     option([*jobs, profile], "--source", source, type=_source, action="append", required=True)
-    option([*jobs, profile], "--clusters", "the number of segments (default %(default)s)", type=int, default=CLUSTERS)
+    clusters = "the number of segments (default %(default)s)"
+    option([*jobs, profile], "--clusters", clusters, type=_cluster_count, default=CLUSTERS)
     option(jobs, "--run-date", "the date that names this run's outputs", type=date.fromisoformat, required=True)
     option([*jobs, stream], "--output", "the folder for the tables and for the state of earlier runs", required=True)
     threshold = "NAME=VALUE, such as ari_warning=0.7; may be repeated"

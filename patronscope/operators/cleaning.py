@@ -20,13 +20,14 @@ from patronscope.operators.groups import aggregate
 # Only the sign marks a return. The invoice number's prefix and the price play no part.
 IS_CUSTOMER_SALE = f"{is_finite('customer_id')} AND quantity > 0"
 
-# The exact value of a line; null without a finite price.
-AMOUNT = f"quantity * {money('unit_price')}"
-
 # Nearly every line is worth a modest whole number of ticks (ten-thousandths), and integers are much faster than
 # decimals. The other lines keep the decimal arithmetic, so both ways give the same amounts.
 _FITS_TICKS = "rint(unit_price * 1e4) / 1e4 = unit_price AND abs(quantity * unit_price) < 1e6"
 _TICKS = "quantity * bigint(rint(unit_price * 1e4))"
+_DECIMAL_AMOUNT = f"quantity * {money('unit_price')}"
+
+# The exact value of a line; null without a finite price.
+AMOUNT = f"if({_FITS_TICKS}, {_TICKS} * 0.0001, {_DECIMAL_AMOUNT})"
 
 _FLAGS = (
     f"{is_finite('customer_id')} IS TRUE AS has_customer",
@@ -81,7 +82,10 @@ def with_outcome(lines: DataFrame) -> DataFrame:
 
 
 def purchase_lines(lines: DataFrame) -> DataFrame:
-    """One row per purchase: ``customer_id`` as text, ``invoice_no``, ``invoice_ts`` and the exact ``amount``."""
+    """One row per purchase: its customer, ``invoice_no``, ``invoice_ts`` and the exact ``amount``.
+
+    The customer comes as the text ``customer_id`` and as the number ``customer_no``, which is cheaper to group by.
+    """
     return _dated_purchases(lines.where(IS_CUSTOMER_SALE), AMOUNT)
 
 
@@ -120,7 +124,7 @@ def cleaned_lines(judged: DataFrame) -> DataFrame:
     """
     cleaned = {
         "customer_id": F.expr(integer_text("customer_id")),
-        "total_price": F.expr(f"if({_FITS_TICKS}, {_TICKS} / 1e4, cast({AMOUNT} AS double))"),
+        "total_price": F.expr(f"if({_FITS_TICKS}, {_TICKS} / 1e4, double({_DECIMAL_AMOUNT}))"),
         "invoice_date": F.expr("if(outcome = 'bad_date', invoice_date, NULL)"),
     }
     return judged.where(IS_CUSTOMER_SALE).withColumns(cleaned).select(*PURCHASE_COLUMNS, "invoice_date", "outcome")
@@ -145,6 +149,5 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
 
 def _dated_purchases(sales: DataFrame, amount: str, keep: Sequence[str] = ()) -> DataFrame:
     dated = with_invoice_time(sales).where("invoice_ts IS NOT NULL")
-    return dated.selectExpr(
-        *keep, f"{integer_text('customer_id')} AS customer_id", "invoice_no", "invoice_ts", f"{amount} AS amount"
-    )
+    customer = [f"{integer_text('customer_id')} AS customer_id", "customer_id - customer_id % 1 AS customer_no"]
+    return dated.selectExpr(*keep, *customer, "invoice_no", "invoice_ts", f"{amount} AS amount")

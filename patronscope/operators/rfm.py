@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from patronscope.functions.dates import whole_days
 from patronscope.functions.geometry import FEATURES
 from patronscope.functions.literals import time_literal
-from patronscope.functions.numbers import MONEY_TOTAL, is_finite, money
+from patronscope.functions.numbers import MONEY_TOTAL, integer_text, is_finite, money
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import materialize, materialize_and_measure
 
@@ -55,13 +56,19 @@ def estimated_customer_totals(purchases: DataFrame) -> DataFrame:
     """:func:`customer_totals` in one shuffle, with ``frequency`` from a sketch of bounded size."""
     # Sketches skip empty text, so invoice numbers get a leading mark.
     sketch = f"theta_sketch_agg(concat('#', invoice_no), {INVOICE_SKETCH_LOG_SIZE})"
-    return aggregate(
+    totals = aggregate(
         purchases,
-        ["customer_id"],
+        ["customer_no"],
         last_purchase="max(invoice_ts)",
         frequency=f"theta_sketch_estimate({sketch})",
         amount="sum(amount)",
     )
+    return keyed_by_id(totals)
+
+
+def keyed_by_id(totals: DataFrame) -> DataFrame:
+    """Totals per ``customer_no`` in the usual layout, with the ``customer_id`` as text."""
+    return totals.selectExpr(f"{integer_text('customer_no')} AS customer_id", "last_purchase", "frequency", "amount")
 
 
 def with_features(totals: DataFrame, reference_time: date | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -98,6 +105,8 @@ def features_as_of(purchases: DataFrame, cutoffs: Sequence[date | None]) -> Data
     ``run_no`` indexes ``cutoffs``; a final ``None`` stands for a run that sees everything. Each purchase is booked
     only to the first run that sees it and running totals carry it forward, so lines are never multiplied by runs.
     """
+    if any(earlier is None or (later is not None and later <= earlier) for earlier, later in pairwise(cutoffs)):
+        raise ValueError(f"The run dates must be ascending: {cutoffs}")
     bounds = ["true" if cutoff is None else f"invoice_ts < {time_literal(cutoff)}" for cutoff in cutoffs]
     first_run = " ".join(f"WHEN {bound} THEN {run_no}" for run_no, bound in enumerate(bounds))
     booked = purchases.where(bounds[-1]).selectExpr("*", f"CASE {first_run} END AS run_no")

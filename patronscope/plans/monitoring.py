@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -35,6 +36,17 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ENVIRONMENT = "main"
 
+# What a run has found out before it judges: who was compared with whom, and the results of the four checks.
+FINDING_TYPES = {
+    "environment": "string",
+    "run_period": "string",
+    "reference_period": "string",
+    "reference_available": "boolean",
+    "common_customers": "bigint",
+    **dict.fromkeys(MEASUREMENTS, "double"),
+    "profile_drift": PROFILE_DRIFT_TYPE,
+}
+
 
 class ReferenceMismatchError(ValueError):
     """The reference lacks what the run needs to be compared with it."""
@@ -75,18 +87,17 @@ class StabilityJob:
 
     def run(self) -> DataFrame:
         """Do the steps that are left and return one row per current cluster, each repeating the report."""
-        settings = ("sources", "clusters", "environment", "thresholds", "window_start", "frozen_scale")
-        progress = Progress(self.spark, self.folder, {name: getattr(self, name) for name in settings})
         self.reference = self.reference or self.references.current()
         if self.reference:
             self._require_comparable(self.reference.model)
 
+        progress = Progress(self.spark, self.folder, self._settings())
         progress.steps(self.cluster, self.start_history)
         self.current = Segmentation.load(self.spark, f"{self.folder}/current")
         available = progress.step(self.ensure_reference)
         self.reference = self.reference or self.current
         findings = progress.steps(self.check_labels, self.check_centres, self.check_silhouette, self.check_profiles)
-        self.report = self._judge({key: value for part in findings for key, value in part.items()}, available)
+        self.report = self._judge(findings, available)
         progress.steps(self.write_report, self.extend_history, self.write_record, self.raise_alerts)
         progress.finish()
         return self._clusters_with_report()
@@ -168,6 +179,14 @@ class StabilityJob:
         for alert in save_table(degradation_alerts(self.report, REPORT_KEY), f"{self.folder}/alerts").collect():
             log.warning("%s: %s is %s at %s. %s", self.period, alert.signal, alert.status, alert.value, alert.advice)
 
+    def _settings(self) -> dict:
+        """What must be unchanged for a stopped run to resume, including any reference that it did not publish."""
+        names = ("sources", "clusters", "environment", "thresholds", "window_start", "frozen_scale")
+        settings = {name: getattr(self, name) for name in names}
+        if self.reference and (saved := self.reference.model).period != self.period:
+            settings["reference"] = [saved.period, saved.centres.coordinates.tolist()]
+        return settings
+
     def _require_comparable(self, saved: Model) -> None:
         if saved.centres.numbers != tuple(range(self.clusters)):
             raise ReferenceMismatchError(
@@ -182,13 +201,16 @@ class StabilityJob:
     def _reference_has_labels(self) -> bool:
         return "cluster_kmeans" in self.reference.customers.columns
 
-    def _judge(self, findings: dict, reference_available: bool) -> DataFrame:
-        run = (self.environment, self.period, self.reference.model.period, reference_available)
-        measured = {"common_customers": "bigint", **dict.fromkeys(MEASUREMENTS, "double")}
-        measured["profile_drift"] = PROFILE_DRIFT_TYPE
-        schema = "environment string, run_period string, reference_period string, reference_available boolean, "
-        schema += ", ".join(f"{name} {kind}" for name, kind in measured.items())
-        checks = small_frame(self.spark, [(*run, *map(findings.get, measured))], schema)
+    def _judge(self, findings: Sequence[dict], reference_available: bool) -> DataFrame:
+        run = {
+            "environment": self.environment,
+            "run_period": self.period,
+            "reference_period": self.reference.model.period,
+            "reference_available": reference_available,
+        }
+        values = ChainMap(run, *findings)
+        schema = ", ".join(f"{name} {kind}" for name, kind in FINDING_TYPES.items())
+        checks = small_frame(self.spark, [[values[name] for name in FINDING_TYPES]], schema)
         return materialize(judge_checks(checks, self.thresholds))
 
     def _clusters_with_report(self) -> DataFrame:

@@ -22,6 +22,7 @@ HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Custome
 RECORD_SCHEMA = SCHEMAS["transactions_raw"]
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
 
+# Files up to this size are read in one piece and one pass.
 WHOLE_FILE_BYTES = 8 << 20
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"

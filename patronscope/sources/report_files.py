@@ -34,6 +34,7 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 def write_reports(reports: DataFrame, folder: str) -> None:
     """Write ``environment=<name>/stability_report_<period>.json`` for each report, replacing an earlier one."""
+    # The flags become an object keyed by cluster, which can hold neither a null key nor the same key twice.
     flags = """map_from_entries(transform(
         filter(flags, (f, index) -> array_position(flags.cluster, f.cluster) = index + 1),
         f -> struct(f.cluster, named_struct('max_drift', f.max_drift, 'status', f.status))))"""

@@ -15,6 +15,10 @@ from patronscope.sources.tables import SCHEMAS
 SOURCE_KINDS = ("csv", "parquet", "deliveries")
 
 
+class MissingColumnsError(ValueError):
+    """A source's table does not have the layout of its kind."""
+
+
 @dataclass(frozen=True)
 class Source:
     """A CSV file or folder ('csv'), a table of raw lines ('parquet') or a table of delivered files ('deliveries')."""
@@ -32,11 +36,18 @@ class Source:
         if self.kind == "csv":
             return read_csv_folder(spark, self.path)
         if self.kind == "deliveries":
-            deliveries = spark.read.schema(SCHEMAS["transaction_files"]).parquet(self.path)
+            deliveries = self._read_table(spark, SCHEMAS["transaction_files"])
             return parse_deliveries(latest_deliveries(deliveries)).drop("file_id")
-        lines = spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        lines = self._read_table(spark, RECORD_SCHEMA)
         return lines.selectExpr("string(NULL) AS file_name", "*", "string(NULL) AS line", "'loaded' AS outcome")
 
+    def _read_table(self, spark: SparkSession, schema: str) -> DataFrame:
+        """A declared schema reads a missing column as nulls, which would pass for a shop without purchases."""
+        table = spark.read.schema(schema).parquet(self.path)
+        if missing := set(table.columns) - {name.lower() for name in spark.read.parquet(self.path).columns}:
+            raise MissingColumnsError(f"{self.path} lacks the columns {', '.join(sorted(missing))}.")
+        return table
+
 
 def read_sources(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
     """The lines of all sources together; repeats stay."""

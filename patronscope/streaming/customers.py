@@ -12,7 +12,7 @@ from patronscope.functions.geometry import FEATURES
 from patronscope.operators.centres import Centres
 from patronscope.operators.cleaning import purchase_lines
 from patronscope.operators.kmeans import Fit, Start, converge, warm_start
-from patronscope.operators.rfm import TOTALS_SCHEMA, stored_features, with_features
+from patronscope.operators.rfm import TOTALS_SCHEMA, keyed_by_id, stored_features, with_features
 from patronscope.operators.scaling import Scaler
 from patronscope.plans.segmenting import CLUSTER_SCHEMA, cluster_table, scaled_points
 from patronscope.runtime import cached
@@ -27,9 +27,9 @@ RESTART_GAIN = 1.05
 def changed_totals(lines: DataFrame) -> DataFrame:
     """A stream, in update mode, of the running totals of each customer that a batch has purchases for."""
     totals = running_totals(
-        purchase_lines(lines), ["customer_id"], "invoice_no", last_purchase="max(invoice_ts)", amount="sum(amount)"
+        purchase_lines(lines), ["customer_no"], "invoice_no", last_purchase="max(invoice_ts)", amount="sum(amount)"
     )
-    return totals.withColumnRenamed("distinct_values", "frequency")
+    return keyed_by_id(totals.withColumnRenamed("distinct_values", "frequency"))
 
 
 class FeatureStream(StreamingJob):

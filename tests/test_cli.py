@@ -58,6 +58,7 @@ def test_a_missing_input_gives_a_message_and_not_a_traceback(spark, tmp_path, ca
     ("arguments", "message"),
     [
         (["profile", "--source=web:shop"], "Unknown source kind"),
+        (["train", "--clusters=1"], "at least 2"),
         (["monitor", "--threshold=colour=1"], "Unknown threshold"),
         (["stream", "labels", "--input=in", "--output=out"], "needs --model"),
     ],

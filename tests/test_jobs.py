@@ -163,6 +163,20 @@ def test_a_window_limits_the_customers_and_an_unlabelled_reference_skips_two_che
     assert clusters[["ari", "ari_status", "max_drift", "profile_status"]].isna().all(axis=None)
 
 
+def test_a_stopped_run_starts_over_if_a_new_reference_was_published_meanwhile(spark, sample_dir, tmp_path):
+    def publish(customers, period):
+        model = fit_model(customers, period)
+        ReferenceStore(spark, f"{tmp_path}/reference").publish(Segmentation(model, model.label(customers)))
+
+    customers = all_customers(spark, sample_dir)
+    publish(customers.where("recency > 30"), "2024-12-01")
+    with stopping_at(StabilityJob, "check_silhouette"):
+        StabilityJob(spark, [raw_source(sample_dir)], MONDAY, str(tmp_path)).run()
+    publish(customers, "2025-01-01")
+    report = StabilityJob(spark, [raw_source(sample_dir)], MONDAY, str(tmp_path)).run().first()
+    assert (report.reference_period, report.ari, report.centroid_shift_max) == ("2025-01-01", 1.0, 0.0)
+
+
 def test_a_reference_with_other_clusters_fails_the_run(spark, sample_dir):
     with pytest.raises(ReferenceMismatchError, match="this run has 3"):
         jobs.weekly_stability_run(spark, sample_dir, clusters=3)

@@ -58,6 +58,11 @@ def test_past_runs_see_only_earlier_lines_and_count_a_spanning_invoice_once(spar
     ]
 
 
+def test_past_runs_must_be_in_order(spark):
+    with pytest.raises(ValueError, match="ascending"):
+        rfm.features_as_of(bought(spark), [date(2024, 3, 1), date(2024, 2, 1)])
+
+
 def test_estimated_features_are_exact_for_ordinary_customers(spark, data_dir):
     assert_matches_sql(rfm_queries.rfm_features_approx(spark, data_dir), data_dir, rfm_sql.FEATURES)
 
