@@ -7,6 +7,8 @@ from collections.abc import Sequence
 FEATURES = ("recency", "frequency", "monetary")
 AXES = ("z_recency", "z_frequency", "z_monetary")
 
+NO_LABEL = -1
+
 # Squared distances below this are the rounding noise of averaging identical points.
 NOISE = 1e-24
 
@@ -37,9 +39,13 @@ def least_of(values: Sequence[str]) -> str:
 
 
 def label_of_least(values: Sequence[str], labels: Sequence[object]) -> str:
-    """The label that belongs to the least value; among equal values the first wins."""
+    """The label that belongs to the least value, the first among equals, or ``NO_LABEL`` if all values are null.
+
+    A label that cannot be null keeps the optimizer from copying the whole formula into null checks, which would
+    make the generated code too long to be compiled.
+    """
     branches = " ".join(f"WHEN {value} THEN {label}" for value, label in zip(values, labels, strict=True))
-    return f"CASE {least_of(values)} {branches} END"
+    return f"CASE {least_of(values)} {branches} ELSE {NO_LABEL} END"
 
 
 def total_variance(axes: Sequence[str]) -> str:

@@ -78,7 +78,8 @@ def with_nearest_listed(points: DataFrame, most: int, axes: Sequence[str] = AXES
 def assign_within(points: DataFrame, centres: DataFrame, by: Sequence[str], clusters: int) -> DataFrame:
     """Add ``cluster_kmeans`` from each group's own centres, numbered from 0; null where a group has none."""
     listed = with_group_values(points, centre_lists(centres, by), by, how="left")
-    return with_nearest_listed(listed, clusters).selectExpr(*points.columns, "nearest AS cluster_kmeans")
+    label = "if(centres IS NULL, NULL, nearest) AS cluster_kmeans"
+    return with_nearest_listed(listed, clusters).selectExpr(*points.columns, label)
 
 
 def centre_lists(centres: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -100,8 +101,8 @@ def inertia_under_saved_models(customers: DataFrame, centroids: DataFrame, scale
     members = reduce(DataFrame.union, [_members(customers, share, measured["most"] or 1) for share in shares])
     keys = ["run_period", "cluster_no"]
     return (
-        models.selectExpr("run_period", "explode(numbers) AS cluster_no")
-        .join(members, keys, "left")
+        models.selectExpr("run_period", "posexplode(numbers) AS (nearest, cluster_no)")
+        .join(members, ["run_period", "nearest"], "left")
         .selectExpr(*keys, "coalesce(customers, 0) AS customers", "coalesce(inertia, 0D) AS inertia")
         .selectExpr("*", "sum(inertia) OVER (PARTITION BY run_period) AS total_inertia")
     )
@@ -115,7 +116,7 @@ def _members(customers: DataFrame, models: DataFrame, most_clusters: int) -> Dat
     )
     return aggregate(
         with_nearest_listed(points, most_clusters),
-        ["run_period", "numbers[nearest] AS cluster_no"],
+        ["run_period", "nearest"],
         customers="count(*)",
         inertia="sum(squared_distance)",
     )
