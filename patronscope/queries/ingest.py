@@ -20,7 +20,10 @@ def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every delivered file, and how many of its records are good or bad."""
+    """What became of every delivered file, and how many of its records are good or bad.
+
+    A file is 'superseded' by a later delivery of its name, else 'empty', 'bad_header' or 'loaded'.
+    """
     return csv_files.audit_deliveries(load_table(spark, data_dir, "transaction_files"))
 
 
@@ -36,7 +39,10 @@ def raw_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_summary_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Monthly and overall quality figures, derived from stored monthly sketches."""
+    """Monthly and overall quality figures, derived from stored monthly sketches.
+
+    Sketches merge, so a later load can be added without counting a customer or an invoice twice.
+    """
     sketches = data_quality.monthly_sketches(raw_lines(spark, data_dir))
     stored = save_table(sketches, f"{output_folder(spark, output, 'quality')}/monthly_sketches")
     return data_quality.sketch_summary(stored)
@@ -48,5 +54,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines cleaning removes, and why."""
+    """How many lines cleaning removes, and why.
+
+    A line counts under its first reason: no customer, no positive quantity, or an unreadable date.
+    """
     return cleaning.cleaning_counts(raw_lines(spark, data_dir))

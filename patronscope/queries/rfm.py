@@ -102,7 +102,10 @@ def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_score_migration(spark: SparkSession, data_dir: str, since: date = MID_YEAR) -> DataFrame:
-    """How customers' scores moved between a past date and now."""
+    """How customers' scores moved between a past date and now.
+
+    Each side is scored by its own edges. Customers who had not bought by then come from score 0.
+    """
     scored = score_within(rfm.features_as_of(all_purchases(spark, data_dir), [since, None]), ["run_no"])
     return distributions.score_migration(scored.where("run_no = 0"), scored.where("run_no = 1"))
 
@@ -114,7 +117,10 @@ def rfm_from_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_incremental_merge(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
-    """Build stored customer state from the loaded lines once, then merge the file deliveries into it."""
+    """Build stored customer state from the loaded lines once, then merge the file deliveries into it.
+
+    ``origin`` tells whether a customer bought only before ('stored'), only since ('new') or both ('updated').
+    """
     state = FeatureState(spark, f"{output_folder(spark, output, 'incremental')}/feature_state")
     state.open(raw_lines(spark, data_dir))
     state.catch_up(load_table(spark, data_dir, "transaction_files"), batches)

@@ -42,7 +42,10 @@ def assign_saved_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each saved k-means model still fits today's customers."""
+    """How well each saved k-means model still fits today's customers.
+
+    Per run and centre: the customers nearest to it in that run's scale, and the sum of their squared distances.
+    """
     centroids, scalers = (load_table(spark, data_dir, name) for name in ("saved_centroids", "saved_scalers"))
     return inertia_under_saved_models(all_customers(spark, data_dir), centroids, scalers)
 
@@ -60,7 +63,10 @@ def cluster_profiles(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def segment_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marketing actions that fit each k-means cluster of every archived run."""
+    """The marketing actions that fit each k-means cluster of every archived run.
+
+    They follow from which of the cluster's means lie above its run's, never from the cluster's arbitrary number.
+    """
     return actions.cluster_actions(snapshots(spark, data_dir), ["run_period"])
 
 
@@ -87,7 +93,10 @@ def current_segment_upsert(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def resolve_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each archived run saved, and which one monitoring should compare with."""
+    """What each archived run saved, and which one monitoring should compare with.
+
+    That is the latest run with both labelled customers and centres, so one that stopped halfway is passed over.
+    """
     names = ("segment_snapshots", "saved_centroids", "saved_scalers", "saved_mixtures")
     return run_inventory(*(load_table(spark, data_dir, name) for name in names))
 

@@ -18,7 +18,10 @@ from patronscope.sources.tables import load_table, save_table
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far k-means and the mixture agree on the same customers in each run."""
+    """How far k-means and the mixture agree on the same customers in each run.
+
+    ``purity`` is the share of customers who carry the most common mixture label of their k-means cluster.
+    """
     compared = agreement.compare_labels(
         snapshots(spark, data_dir), "cluster_kmeans", "cluster_gmm", ["run_period"], customers="sum(customers)"
     )
@@ -26,17 +29,26 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ari_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label stability between consecutive runs, for both models."""
+    """Label stability between consecutive runs, for both models.
+
+    The adjusted Rand index is 1 if the common customers are grouped alike and near 0 if only by chance.
+    """
     return agreement.agreement_between_runs(snapshots(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers move between clusters from run to run, with arrivals and losses."""
+    """How customers move between clusters from run to run, with arrivals and losses.
+
+    ``share`` is the move's part of all customers who came from the same cluster.
+    """
     return agreement.cluster_migration(snapshots(spark, data_dir))
 
 
 def centroid_shift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far equally numbered centres moved between consecutive runs."""
+    """How far equally numbered centres moved between consecutive runs.
+
+    Runs with different cluster numbers cannot be compared and get the status MISMATCH.
+    """
     centroids = load_table(spark, data_dir, "saved_centroids")
     return centroid_shift.shift_by_number(centroids, consecutive_runs(centroids))
 
@@ -85,7 +97,10 @@ def stability_backfill(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stability_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge each environment's weekly measurements and write one JSON report per environment and period."""
+    """Judge each environment's weekly measurements and write one JSON report per environment and period.
+
+    Of several attempts at a period the last counts. The overall status is the worst known one, else UNKNOWN.
+    """
     judged = materialize(_judged_checks(spark, data_dir), columnar=True)
     write_reports(judged, f"{output_folder(spark, output, 'reports')}/reports")
     return judged.select(*reports.REPORT_KEY, *reports.REPORT_COLUMNS)
@@ -114,7 +129,10 @@ def stability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the history with one entry per environment and period, and merge the new reports into it."""
+    """Store the history with one entry per environment and period, and merge the new reports into it.
+
+    ``origin`` tells whether an entry was 'kept', 'replaced' by a report or 'inserted'.
+    """
     store = HistoryStore(spark, f"{output_folder(spark, output, 'history')}/history")
     store.adopt(load_table(spark, data_dir, "stability_history", optional=True))
     return store.merge(_judged_checks(spark, data_dir))
