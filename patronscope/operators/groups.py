@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.runtime import broadcast_if_small
+from patronscope.runtime import materialize_and_weigh
+
+# A join key with more rows than this is dealt out over one task for each so many rows.
+ROWS_PER_SALT = 50_000
 
 
 def aggregate(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
@@ -32,14 +35,35 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], how
 
     This stands in for a window over the group, which would send the whole group to one task. Without ``by``
     the one row arrives as a scalar subquery. Otherwise it is a join: broadcast if the groups are few enough,
-    else shuffled, where adaptive execution splits the hot groups.
+    else shuffled with the hot groups split.
     """
     if by:
-        return join_groups(rows, broadcast_if_small(values), by, how)
+        stored, small = materialize_and_weigh(values)
+        return join_groups(rows, F.broadcast(stored), by, how) if small else join_salted(rows, stored, by, how)
     packed = values.selectExpr("struct(*)").scalar()
     return rows.withColumn("_values", packed).selectExpr(*rows.columns, "_values.*")
 
 
+def join_salted(
+    rows: DataFrame, values: DataFrame, by: Sequence[str], how: str = "inner", rows_per_salt: int | None = None
+) -> DataFrame:
+    """:func:`join_groups` for ``rows`` in which some groups may be too large for one task.
+
+    The keys are counted first. A hot group's rows are dealt out by their hash, and its ``values`` are repeated
+    for each share.
+    """
+    salts = f"ceil(count(*) / {rows_per_salt or ROWS_PER_SALT})"
+    hot, small = materialize_and_weigh(aggregate(rows, by, _salts=salts).where("_salts > 1"))
+    if hot.isEmpty():
+        return join_groups(rows, values, by, how)
+    if not small:
+        return join_salted(rows, values, by, how, 16 * (rows_per_salt or ROWS_PER_SALT))
+    left, right = (join_groups(side, F.broadcast(hot), by, "left") for side in (rows, values))
+    left = left.selectExpr(*rows.columns, "if(_salts IS NULL, 0, pmod(xxhash64(*), _salts)) AS _salt")
+    right = right.selectExpr(*values.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
+    return join_groups(left, right, [*by, "_salt"], how).drop("_salt")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` of each key. Spark keeps one row per key before it shuffles."""
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order} DESC) AS _rank")

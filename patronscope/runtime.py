@@ -14,9 +14,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from patronscope.sources.files import OwnFolder
 
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_BYTE_LIMIT = 32 * 2**20
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,34 +79,59 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch(OwnFolder):
+    """Working tables in a new folder under the shared folder.
+
+    They are removed at the end of a ``with`` block, or else when the application exits.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, shared_folder(spark))
+
+    def table(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Write ``rows`` as Parquet and return the stored table."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.options(**options).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, *, columnar: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse and lost executors never repeat the work.
 
     A checkpoint is the quicker way for summaries. Rows that grow with the data should be ``columnar``: a Parquet
-    table, which later passes read much faster and only in the columns they need.
+    table, which later passes read much faster and only in the columns they need. It lasts as long as the application.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if not columnar:
-        return rows.checkpoint()
-    path = f"{folder}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if columnar:
+        return Scratch(rows.sparkSession).table(rows)
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and SQL aggregates over them that their first action evaluates in passing."""
+    observation = Observation()
+    return rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]), observation
 
 
 def materialize_and_measure(
     rows: DataFrame, *, columnar: bool = False, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize` ``rows`` and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-    return materialize(observed, columnar=columnar), observation.get
+    watched, observation = observed(rows, **aggregates)
+    return materialize(watched, columnar=columnar), observation.get
+
+
+def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """:func:`materialize` ``rows`` and tell whether their counted rows and bytes allow a broadcast."""
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    stored, size = materialize_and_measure(rows, row_count="count(*)", byte_count=f"coalesce(sum({row_bytes}), 0)")
+    return stored, size["row_count"] <= BROADCAST_ROW_LIMIT and size["byte_count"] <= BROADCAST_BYTE_LIMIT
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join side and mark it for broadcast only if its counted size allows that."""
-    stored, measured = materialize_and_measure(rows, row_count="count(*)")
-    return F.broadcast(stored) if measured["row_count"] <= BROADCAST_ROW_LIMIT else stored
+    stored, small = materialize_and_weigh(rows)
+    return F.broadcast(stored) if small else stored
 
 
 @contextmanager
@@ -129,5 +157,19 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about as many bytes as a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *[_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind]])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8L)"
+    if isinstance(kind, MapType):
+        keys = _bytes_of(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes_of(f'map_values({value})', ArrayType(kind.valueType))}"
+    return "8L"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

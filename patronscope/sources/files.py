@@ -6,11 +6,34 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Self
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+# How many small files a task writes at a time, to hide the latency of a remote store.
+CONCURRENT_WRITES = 8
+
+
+class OwnFolder:
+    """A folder with a fresh name that this run makes and removes again: the only thing the library deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -57,27 +80,43 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's binary ``content`` under its relative ``name``, from the executors.
+def task_address(spark: SparkSession, path: str) -> str:
+    """The full address of a path, by which a Python task opens it with ``FileSystem.from_uri``."""
+    file_system, location = _locate(spark, path)
+    return re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+
 
-    Spark's writers choose file names themselves. Here every file is drafted under a hidden name and then renamed,
-    so that a retried task or a rerun replaces it whole.
-    """
+@contextmanager
+def replacing(store: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Draft a file under a hidden name and then rename it, so that a retried task or a rerun replaces it whole."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft"
+    with store.open_output_stream(draft) as stream:
+        yield stream
+    store.move(draft, path)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's binary ``content`` under its relative ``name``, which Spark's own writers cannot do."""
     file_system, location = _locate(files.sparkSession, folder)
     file_system.mkdirs(location)
-    address = re.sub(r"^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+    address = task_address(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(address)
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                parent = posixpath.dirname(f"{root}/{name}")
-                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-                store.create_dir(parent)
-                with store.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                store.move(draft, f"{root}/{name}")
-            yield batch.select(["name"])
+        made = {root}
+
+        def write_one(path: str, content: pa.BinaryScalar) -> None:
+            with replacing(store, path) as stream:
+                stream.write(content.as_buffer())
+
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            for batch in batches:
+                paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
+                missing = set(map(posixpath.dirname, paths)) - made
+                list(pool.map(store.create_dir, missing))
+                made |= missing
+                list(pool.map(write_one, paths, batch["content"]))
+                yield batch.select(["name"])
 
     files.select("name", "content").mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
