@@ -3,15 +3,20 @@
 1. Documents with equal shingle sets become one node, so that copies never meet in a bucket.
 2. Each bucket elects a hub, and its members are compared with the hub only: a star instead of all pairs.
 3. A star misses two members that resemble each other but not the hub. So the hub retires, and the bucket holds
-   another round for as long as it has members of different components that could still be linked.
+   another round for as long as it has members of different components.
+4. Buckets that the first star leaves crowded hold look-alikes that are mostly not similar enough. Their members are
+   regrouped by their rarest shingles, which parts them without parting any two that are linked.
 
-The result is what comparing all pairs in every bucket would give, and no bucket is capped.
+So no link within a bucket is lost, no bucket is capped, and its pairs are never listed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronscope.llm.components import connected_components, relabelled
@@ -26,6 +31,9 @@ MAX_HUBS = 512
 # A hub with more spokes than this has its comparisons dealt out over several tasks.
 SPOKES_PER_TASK = 256
 
+# A node's place in a bucket. No link that has to be found there has an overlap above ``shared``.
+_MEMBER = ["bucket", "node", "component", "size", "shared"]
+
 
 def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, minhash: MinHash = MinHash()) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and name the groups.
@@ -46,9 +54,8 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, minhash
         classes = aggregate(sketches.where("size > 0"), ["digest"], original="min(doc_id)", last="max(doc_id)")
         copied = with_group_values(sketches, classes.where("original < last").drop("last"), ["digest"], "left")
         nodes = copied.selectExpr("*", "if(doc_id > original, original, doc_id) AS node")
-        members = nodes.where("node = doc_id").selectExpr(
-            "explode(buckets) AS bucket", "node", "node AS component", "size", "size AS shared"
-        )
+        placed = nodes.where("node = doc_id").selectExpr("explode(buckets) AS bucket", "node", "int(size) AS size")
+        members = scratch.table(_without_loners(placed)).selectExpr("*", "node AS component", "size AS shared")
         members = scratch.table(_in_mixed_buckets(members))
         involved = texts.join(broadcast_if_small(members.selectExpr("node AS doc_id").distinct()), "doc_id")
         sets = scratch.table(minhash.shingles(involved).withColumnRenamed("doc_id", "node"))
@@ -79,62 +86,85 @@ def _link_by_stars(members: DataFrame, sets: DataFrame, threshold: Fraction, scr
         stars = scratch.table(_stars(members, hubs, threshold))
         links = links.union(scratch.table(_confirmed_links(stars, sets, threshold)))
         components = connected_components(links)
-        spokes = relabelled(stars.where("NOT is_hub").drop("is_hub", "hubs"), "component", components)
-        members = scratch.table(_in_mixed_buckets(spokes))
-        if not members.isEmpty():
-            members = scratch.table(_in_mixed_buckets(_still_linkable(members, sets, threshold)))
+        members = scratch.table(_in_mixed_buckets(relabelled(stars.where("NOT is_hub"), "component", components)))
+        if hubs == 1 and not (crowded := members.where(f"crowd > {HUB_GROWTH}")).isEmpty():
+            regrouped = scratch.table(_by_rare_shingles(crowded, sets, threshold))
+            members = scratch.table(_in_mixed_buckets(regrouped)).unionByName(members.where(f"crowd <= {HUB_GROWTH}"))
         hubs = min(hubs * HUB_GROWTH, MAX_HUBS)
     return components
 
 
+def _without_loners(placed: DataFrame) -> DataFrame:
+    """Drop nearly all rows that are alone in their bucket, in one shuffle that spreads a large bucket over tasks."""
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # The rows at the ends of a batch may have company in the next, so they stay.
+            buckets = np.pad(batch["bucket"].to_numpy(), 1, mode="edge")
+            yield batch.filter((buckets[1:-1] == buckets[:-2]) | (buckets[1:-1] == buckets[2:]))
+
+    return placed.repartitionByRange("bucket", "node").sortWithinPartitions("bucket").mapInArrow(drop, placed.schema)
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, each with the ``smallest`` size in its bucket."""
-    buckets = aggregate(members, ["bucket"], mixed="min(component) < max(component)", smallest="min(size)")
-    return with_group_values(members, buckets.where("mixed").drop("mixed"), ["bucket"])
+    """The members of buckets that span several components, with the ``crowd`` there, its ``smallest`` size and the
+    component that has the ``majority``."""
+    parties = aggregate(members, ["bucket", "component"], crowd="count(*)", smallest="min(size)")
+    buckets = aggregate(
+        parties,
+        ["bucket"],
+        mixed="count(*) > 1",
+        crowd="sum(crowd)",
+        smallest="min(smallest)",
+        majority="max_by(component, struct(crowd, component)) FILTER (WHERE crowd > 1)",
+    )
+    return with_group_values(members.select(*_MEMBER), buckets.where("mixed").drop("mixed"), ["bucket"])
 
 
 def _stars(members: DataFrame, hub_count: int, threshold: Fraction) -> DataFrame:
     """Add whether a member ``is_hub``, and the ``hubs`` of its bucket that it has to be compared with.
 
-    The best hub has the fewest shingles of its own, and the fewest in all. Spark takes each task's best before it
-    shuffles, so the window never sees a whole bucket.
+    The best hub has the fewest shingles of its own, and the fewest in all. A majority elects hubs to take in the
+    outsiders, and the outsiders elect theirs, because the bucket is decided once they have all retired. Spark takes
+    each task's best before it shuffles, so the window never sees a whole bucket.
     """
-    ranked = members.selectExpr(
-        "*", "row_number() OVER (PARTITION BY bucket ORDER BY size - shared, size, node) AS place"
-    )
+    election = "PARTITION BY bucket, component <=> majority ORDER BY size - shared, size, node"
+    ranked = members.selectExpr("*", f"row_number() OVER ({election}) AS place")
     elected = aggregate(
         ranked.where(f"place <= {hub_count}"), ["bucket"], hubs="collect_list(struct(node, component, size, shared))"
     )
     may_link = _similar("least(shared, hub.shared)", "size + hub.size", threshold)
     return with_group_values(members, elected, ["bucket"]).selectExpr(
-        *members.drop("smallest").columns,
+        *_MEMBER,
         "array_contains(hubs.node, node) AS is_hub",
         f"filter(hubs, hub -> hub.component != component AND {may_link}).node AS hubs",
     )
 
 
 def _confirmed_links(stars: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare the full sets along every edge, once however many buckets propose it."""
+    """Compare the full sets along every edge, once however many buckets propose it. Spokes travel to their hub."""
     hubs = aggregate(stars.where("size(hubs) > 0"), ["node"], hubs="array_distinct(flatten(collect_set(hubs)))")
-    edges = materialize(hubs.selectExpr("node", "explode(hubs) AS other"), columnar=True)
-    hub_sets = sets.selectExpr("node AS other", "shingles AS hub_shingles")
-    both = join_salted(edges, hub_sets, ["other"], rows_per_salt=SPOKES_PER_TASK).join(sets, "node")
+    hubs = broadcast_if_small(hubs)
+    spokes = sets.join(hubs, "node").selectExpr("node", "explode(hubs) AS other", "shingles")
+    hub_sets = sets.join(broadcast_if_small(hubs.selectExpr("explode(hubs) AS node").distinct()), "node")
+    both = join_salted(spokes, hub_sets.toDF("other", "hub_shingles"), ["other"], rows_per_salt=SPOKES_PER_TASK)
     overlap = "size(array_intersect(shingles, hub_shingles))"
     return both.where(_similar(overlap, "size(shingles) + size(hub_shingles)", threshold)).select("node", "other")
 
 
-def _still_linkable(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop the members that provably have no link left to find.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """New buckets for some members, one for each shingle that could be the rarest that two linked ones have in common.
 
-    A member's overlap with any other component is at most the number of its shingles that are ``shared`` with some
-    other component. This empties the large buckets that a common line or passage makes of unrelated documents.
+    From that shingle on, in order of rarity, each of the two must still have enough shingles for the overlap, counting
+    only those that some other component has too. So a member enters few buckets, and often none.
     """
-    undecided = broadcast_if_small(members.select("node", "component").distinct())
-    postings = sets.join(undecided, "node").selectExpr("node", "component", "explode(shingles) AS shingle")
-    spread = aggregate(postings, ["shingle"], mixed="min(component) < max(component)").where("mixed").drop("mixed")
-    counts = aggregate(with_group_values(postings, spread, ["shingle"]), ["node"], shared="count(*)")
-    bounded = with_group_values(members.drop("shared"), counts, ["node"])
-    return bounded.where(_similar("shared", "size + smallest", threshold)).drop("smallest")
+    undecided = broadcast_if_small(aggregate(members, ["node", "component", "size"], smallest="min(smallest)"))
+    postings = sets.join(undecided, "node").selectExpr("node", "component", "explode(shingles) AS bucket")
+    counts = aggregate(postings, ["bucket"], mixed="min(component) < max(component)", holders="count(*)")
+    counted = with_group_values(postings.drop("component"), counts.where("mixed").drop("mixed"), ["bucket"])
+    from_here_on = "row_number() OVER (PARTITION BY node ORDER BY holders DESC, bucket) AS shared"
+    placed = counted.selectExpr("*", from_here_on).join(undecided, "node")
+    return placed.where(_similar("shared", "size + smallest", threshold)).select(*_MEMBER)
 
 
 def _similar(overlap: str, both_sizes: str, threshold: Fraction) -> str:
