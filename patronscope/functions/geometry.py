@@ -13,11 +13,27 @@ NO_LABEL = -1
 NOISE = 1e-24
 
 
+class UnknownFeatureError(ValueError):
+    """A list of features is empty or names one that customers do not have."""
+
+
 def axes_of(features: Sequence[str]) -> tuple[str, ...]:
     """The names of the features' scaled columns."""
     return tuple(f"z_{feature}" for feature in features)
 
 
+def axes_in(columns: Sequence[str]) -> tuple[str, ...]:
+    """The scaled features that a table has: all three, or those that its model was trained on."""
+    return tuple(axis for axis in AXES if axis in columns)
+
+
+def chosen_features(names: Sequence[str]) -> tuple[str, ...]:
+    """The named customer features, once each and in their usual order."""
+    if not names or set(names) - set(FEATURES):
+        raise UnknownFeatureError(f"Cannot train on {list(names)}; choose among {', '.join(FEATURES)}.")
+    return tuple(feature for feature in FEATURES if feature in names)
+
+
 def elements(array: str, size: int) -> list[str]:
     """The coordinates of a point that is held in an array."""
     return [f"{array}[{index}]" for index in range(size)]

@@ -1,9 +1,9 @@
 """k-means with restarts, where one Spark aggregation advances every start of every model by an iteration.
 
-Spark ML fits one start at a time, takes no starting centres and cannot fit per group. An elbow curve would need
-ninety fits in a row. Here the starts compete on a grid summary (see :mod:`patronscope.operators.seeding`), and
-each point then meets all unfinished starts in the same pass. The per-cluster sums combine before the shuffle,
-and only those sums leave the executors.
+Spark ML fits one start at a time and takes no starting centres, so an elbow curve would need ninety fits in a row.
+Here the starts are drawn on a grid summary (see :mod:`patronscope.operators.seeding`), and each point then meets
+all unfinished starts in the same pass. The per-cluster sums combine before the shuffle, and only those sums leave
+the executors. The winner is chosen by its inertia on all points.
 
 ``points`` hold the scaled features, are read once per iteration and should be cached or stored.
 """
@@ -11,34 +11,32 @@ and only those sums leave the executors.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from patronscope.functions.geometry import as_array
+from patronscope.functions.geometry import NOISE, as_array
 from patronscope.operators.agreement import compare_labels
 from patronscope.operators.centres import Centres, with_nearest_listed
-from patronscope.operators.groups import aggregate, join_groups
+from patronscope.operators.groups import aggregate
 from patronscope.operators.seeding import DEFAULT_SEEDING, Seeding, starting_centres
-from patronscope.runtime import materialize, small_frame
+from patronscope.runtime import small_frame
+
+log = logging.getLogger(__name__)
 
 CLUSTERS = 4
 ELBOW_RANGE = range(2, 11)
 MAX_ITERATIONS = 300
 
-# A fit has converged once the squared moves of its centres sum to at most this.
-TOLERANCE = 1e-5
-WARM_START_TOLERANCE = 1e-4
-
-# Below this many points the tolerance shrinks, because there a small move can still relabel a notable share.
-FULL_TOLERANCE_SIZE = 5_000
+# A fit has converged once the squared moves of its centres sum to at most this share of the inertia per point.
+TOLERANCE = 1e-4
 
-# Groups whose centres are broadcast together. Further groups are fitted in further batches.
-GROUPS_PER_BATCH = 20_000
+# A warm start stops once they sum to at most this.
+WARM_START_TOLERANCE = 1e-4
 
 
 class TooFewPointsError(ValueError):
@@ -47,11 +45,10 @@ class TooFewPointsError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Start:
-    """Centres from which to iterate, for the points of one ``group`` (all points if it is empty)."""
+    """Centres from which to iterate."""
 
     centres: Centres
     start_no: int = 0
-    group: tuple = ()
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -78,9 +75,14 @@ class Fit(Start):
         """The sum of the squared moves that the next iteration would make."""
         return float(np.square(self.means - self.centres.coordinates).sum())
 
+    @property
+    def converged(self) -> bool:
+        """Whether that move is negligible beside the spread of the clusters."""
+        return self.pending_move <= TOLERANCE * self.inertia / self.customers + NOISE
+
     def moved_to(self, coordinates: np.ndarray) -> Start:
         """The same start with its centres elsewhere."""
-        return Start(replace(self.centres, coordinates=coordinates), self.start_no, self.group)
+        return Start(replace(self.centres, coordinates=coordinates), self.start_no)
 
     def numbered_by_value(self) -> Fit:
         """The same clustering numbered by ascending centre, last axis first, so equal fits get equal numbers."""
@@ -92,14 +94,22 @@ class Fit(Start):
 
 
 def fit_kmeans(points: DataFrame, clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING) -> Fit:
-    """The best of several starts, converged on all points."""
-    return best_fit(_converge_seeds(points, starting_centres(points, [clusters], seeding).collect(), seeding))
-
-
-def fit_every_start(points: DataFrame, clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING) -> list[Fit]:
-    """Each of the starts converged on all points, good or bad, in the order of their numbers."""
-    seeds = starting_centres(points, [clusters], seeding).collect()
-    return sorted(_converge_seeds(points, seeds, seeding, finalists=seeding.starts), key=lambda fit: fit.start_no)
+    """The best of several starts, each converged on all points."""
+    return best_fit(fit_every_start(points, [clusters], seeding))
+
+
+def fit_every_start(points: DataFrame, cluster_counts: Sequence[int], seeding: Seeding = DEFAULT_SEEDING) -> list[Fit]:
+    """Each start converged on all points, by cluster count and number. Starts with equal centres share the work."""
+    seeds = starting_centres(points, cluster_counts, seeding).selectExpr("k", "inline(starts)").collect()
+    first_of: dict[str, Start] = {}
+    for _, start_no, centres in sorted(seeds):
+        first_of.setdefault(str(centres), Start(Centres.numbered(centres, seeding.axes), start_no))
+    fits = {(len(fit.centres), fit.start_no): fit for fit in converge(points, list(first_of.values()))}
+    return [
+        replace(fit.numbered_by_value(), start_no=start_no)
+        for k, start_no, centres in sorted(seeds)
+        if (fit := fits.get((k, first_of[str(centres)].start_no)))
+    ]
 
 
 def best_fit(fits: Sequence[Fit]) -> Fit:
@@ -113,57 +123,39 @@ def elbow_fits(
     points: DataFrame, cluster_counts: Sequence[int] = ELBOW_RANGE, seeding: Seeding = DEFAULT_SEEDING
 ) -> list[Fit]:
     """The best fit for each cluster count that the distinct points allow. Inertia never rises with the count."""
-    seeds = sorted(starting_centres(points, cluster_counts, seeding).collect(), key=lambda seed: seed.k)
     curve: list[Fit] = []
-    for fit in _converge_seeds(points, seeds, seeding):
+    for _, starts in groupby(fit_every_start(points, cluster_counts, seeding), lambda fit: len(fit.centres)):
+        fit = best_fit(list(starts))
         if curve and fit.inertia > curve[-1].inertia:
             # Every start was unlucky. Growing the smaller model can only improve on that model.
             grown = np.resize(curve[-1].centres.coordinates, fit.centres.coordinates.shape)
-            curve.append(best_fit(converge(points, [fit.moved_to(grown)])).numbered_by_value())
-        else:
-            curve.append(fit)
+            fit = best_fit(converge(points, [fit.moved_to(grown)])).numbered_by_value()
+        curve.append(fit)
     return curve
 
 
-def fit_per_group(
-    points: DataFrame, by: Sequence[str], clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING
-) -> DataFrame:
-    """The best centres of each group that has enough distinct points: ``by``, ``cluster_no`` and the axes.
-
-    A group's points stay spread over all partitions, so one dominant group is no slower than many equal ones.
-    """
-    spark = points.sparkSession
-    schema = points.selectExpr(*by, "0 AS cluster_no", *seeding.axes).schema.toDDL()
-    seeds = starting_centres(points, [clusters], seeding, by).selectExpr(*by, "slice(starts, 1, 1) AS starts")
-    pending = seeds.toLocalIterator()
-    centres = small_frame(spark, [], schema)
-    while batch := list(islice(pending, GROUPS_PER_BATCH)):
-        fits = _converge_seeds(points, batch, seeding, by)
-        rows = [(*fit.group, no, *centre) for fit in fits for no, centre in enumerate(fit.centres.coordinates)]
-        centres = centres.union(materialize(small_frame(spark, rows, schema)))
-    return centres
-
-
-def converge(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ()) -> list[Fit]:
+def converge(points: DataFrame, starts: Sequence[Start]) -> list[Fit]:
     """Iterate each start until every cluster has members and lies at their mean. Order and numbers are kept.
 
     A cluster without members restarts at a far point of another cluster. A start is left out if that is
-    impossible because its points are fewer than its clusters.
+    impossible because its points are fewer than its clusters. One that still moves after ``MAX_ITERATIONS`` is
+    returned as it is, with a warning.
     """
     running, finished = dict(enumerate(starts)), {}
     iteration = 0
     while running:
         iteration += 1
-        fits = dict(zip(running, measure(points, list(running.values()), by)))
+        fits = dict(zip(running, measure(points, list(running.values()))))
         starved = {index: fit for index, fit in fits.items() if not fit.sizes.all()}
-        running = _refill(points, starved, by) if starved else {}
+        running = _refill(points, starved) if starved else {}
         for index in fits.keys() - starved.keys():
             fit = fits[index]
-            tolerance = TOLERANCE * min(1.0, fit.customers / FULL_TOLERANCE_SIZE) ** 2
-            if fit.pending_move <= tolerance or iteration >= MAX_ITERATIONS:
+            if fit.converged or iteration >= MAX_ITERATIONS:
                 finished[index] = replace(fit, iterations=iteration)
             else:
                 running[index] = fit.moved_to(fit.means)
+    if unconverged := sum(not fit.converged for fit in finished.values()):
+        log.warning("%d k-means starts have not converged after %d iterations.", unconverged, MAX_ITERATIONS)
     return [finished[index] for index in sorted(finished)]
 
 
@@ -178,10 +170,10 @@ def warm_start(points: DataFrame, centres: Centres) -> Fit:
     return fit
 
 
-def measure(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ()) -> list[Fit]:
+def measure(points: DataFrame, starts: Sequence[Start]) -> list[Fit]:
     """One pass over the points: the size, mean and inertia of every cluster of every start."""
     clusters = aggregate(
-        nearest_per_start(points, starts, by),
+        nearest_per_start(points, starts),
         ["fit_no", "nearest"],
         size="count(*)",
         mean=as_array([f"avg({axis})" for axis in starts[0].centres.axes]),
@@ -194,17 +186,12 @@ def measure(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ())
     return fits
 
 
-def nearest_per_start(points: DataFrame, starts: Sequence[Start], by: Sequence[str] = ()) -> DataFrame:
-    """Each point once per start of its group: the start's index ``fit_no`` and the ``nearest`` centre's index."""
-    listed = [(*start.group, fit_no, start.centres.coordinates.tolist()) for fit_no, start in enumerate(starts)]
-    if by:
-        schema = f"{points.select(*by).schema.toDDL()}, fit_no int, centres array<array<double>>"
-        paired = join_groups(points, F.broadcast(small_frame(points.sparkSession, listed, schema)), by)
-    else:
-        # As one constant, the centres stay out of the generated code, which is then compiled once for all passes.
-        document = json.dumps([{"fit_no": fit_no, "centres": centres} for fit_no, centres in listed])
-        layout = "array<struct<fit_no: int, centres: array<array<double>>>>"
-        paired = points.selectExpr("*", f"inline(from_json('{document}', '{layout}'))")
+def nearest_per_start(points: DataFrame, starts: Sequence[Start]) -> DataFrame:
+    """Each point once per start: the start's index ``fit_no`` and the ``nearest`` centre's index."""
+    # As one constant, the centres stay out of the generated code, which is then compiled once for all passes.
+    listed = [{"fit_no": no, "centres": start.centres.coordinates.tolist()} for no, start in enumerate(starts)]
+    layout = "array<struct<fit_no: int, centres: array<array<double>>>>"
+    paired = points.selectExpr("*", f"inline(from_json('{json.dumps(listed)}', '{layout}'))")
     return with_nearest_listed(paired, max(len(start.centres) for start in starts), starts[0].centres.axes)
 
 
@@ -224,30 +211,18 @@ def restart_agreement(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     return starts.join(agreement, "fit_no").select("start_no", "customers", "centres", "inertia", "ari", "best")
 
 
-def _converge_seeds(
-    points: DataFrame, seeds: Sequence[Row], seeding: Seeding, by: Sequence[str] = (), finalists: int = 1
-) -> list[Fit]:
-    """Converge the first ``finalists`` starts of each row of :func:`starting_centres`."""
-    starts = [
-        Start(Centres.numbered(start.centres, seeding.axes), start.start_no, tuple(seed[column] for column in by))
-        for seed in seeds
-        for start in seed.starts[:finalists]
-    ]
-    return [fit.numbered_by_value() for fit in converge(points, starts, by)]
-
-
 def _without_members(start: Start) -> Fit:
     count, means = len(start.centres), start.centres.coordinates.copy()
     sizes, inertias = np.zeros(count, dtype=np.int64), np.zeros(count)
-    return Fit(start.centres, start.start_no, start.group, sizes=sizes, means=means, inertias=inertias)
+    return Fit(start.centres, start.start_no, sizes=sizes, means=means, inertias=inertias)
 
 
-def _refill(points: DataFrame, starved: dict[int, Fit], by: Sequence[str]) -> dict[int, Start]:
+def _refill(points: DataFrame, starved: dict[int, Fit]) -> dict[int, Start]:
     """Move empty clusters onto the farthest points of clusters that hold more than one distinct point."""
     fits = list(starved.values())
     point = as_array(fits[0].centres.axes)
     clusters = aggregate(
-        nearest_per_start(points, fits, by),
+        nearest_per_start(points, fits),
         ["fit_no", "nearest"],
         divisible=f"min({point}) <> max({point})",
         farthest=f"max(struct(squared_distance, {point} AS point))",

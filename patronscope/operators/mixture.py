@@ -1,8 +1,8 @@
 """Gaussian mixtures with full covariances, fitted by expectation-maximisation.
 
 Spark ML's mixture can neither start from given components nor keep a variance from collapsing, and both are
-needed here: most customers have exactly one or two invoices. Each iteration is one pass without a shuffle, in
-which every task adds up the probability-weighted moments of its points and returns only those sums.
+needed here: most customers have exactly one or two invoices. Each iteration is one pass, in which every task adds
+up the probability-weighted moments of its points and shuffles only those sums.
 """
 
 from __future__ import annotations
@@ -146,11 +146,14 @@ def _weighted_moments(points: DataFrame, mixture: Mixture) -> tuple[np.ndarray,
             vectors = np.concatenate([np.ones_like(offsets[:, :1]), offsets], axis=1)
             moments += (vectors * (relative / total)[:, None]) @ vectors.transpose(0, 2, 1)
             log_density += (best + np.log(total)).sum()
-        yield pa.record_batch({"moments": [moments.ravel()], "log_density": [log_density]})
-
-    parts = points.mapInArrow(add_up, "moments array<double>, log_density double").collect()
-    total = sum((np.reshape(part.moments, shape) for part in parts), np.zeros(shape))
-    return total, sum(part.log_density for part in parts)
+        sums = np.append(moments, log_density)
+        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+
+    parts = points.mapInArrow(add_up, "entry bigint, value double")
+    total = np.zeros(np.prod(shape) + 1)
+    for entry, value in aggregate(parts, ["entry"], value="sum(value)").collect():
+        total[entry] = value
+    return total[:-1].reshape(shape), total[-1]
 
 
 def _reestimate(mixture: Mixture, moments: np.ndarray) -> Mixture:

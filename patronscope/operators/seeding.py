@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patronscope.functions.geometry import AXES, NOISE, as_array, grid_index, total_variance
@@ -20,7 +20,11 @@ from patronscope.operators.matrices import squared_gaps
 from patronscope.runtime import materialize_and_measure
 
 # Cells per standard deviation. A finer grid is tried only where the one before proves too coarse.
-RESOLUTIONS = tuple(16 * 8**step for step in range(12))
+REFINEMENT = 8
+RESOLUTIONS = tuple(16 * REFINEMENT**step for step in range(12))
+
+# A task holds the cells of one start, so a grid is not refined if that could give more cells than this.
+MAX_CELLS = 1_000_000
 
 # A grid is too coarse if the spread hidden inside its cells exceeds this share of the best start's inertia.
 HIDDEN_SHARE = 0.05
@@ -56,7 +60,7 @@ def starting_centres(
     by: Sequence[str] = (),
     resolutions: Sequence[int] = RESOLUTIONS,
 ) -> DataFrame:
-    """Per group and cluster count ``k``: its ``starts``, each with ``start_no`` and ``centres``, best first.
+    """Per group and cluster count ``k``: its ``starts``, each with ``start_no`` and sorted ``centres``.
 
     A group with fewer than k distinct points has no row for that k.
     """
@@ -73,27 +77,40 @@ def starting_centres(
 
 
 def _draw_starts(cells: DataFrame, cluster_counts: Sequence[int], seeding: Seeding, by: Sequence[str]) -> DataFrame:
-    axes, seed, start_numbers = list(seeding.axes), seeding.seed, range(seeding.starts)
+    """Draw and settle each numbered start of a group in a task of its own."""
+    axes, seed, keys = list(seeding.axes), seeding.seed, [*by, "start_no"]
 
-    def draw(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def draw(group: pa.Table) -> pa.Table:
         # Sorting makes the draw independent of the order in which the shuffle delivers the cells.
-        group = group.sort_values("cell")
-        means, weights, k = group[axes].to_numpy(), group["weight"].to_numpy(dtype=float), int(key[-1])
-        generators = [np.random.default_rng([seed, k, no]) for no in start_numbers] if len(means) >= k else []
-        settled = [_settle(means, weights, _spread(means, weights, k, rng)) for rng in generators]
-        inertias = [squared_gaps(centres, means).min(axis=0) @ weights for centres in settled]
-        hidden = group["variance"].to_numpy() @ weights
-        too_coarse = hidden > HIDDEN_SHARE * min(inertias, default=0.0) + NOISE * weights.sum()
-        starts = [{"start_no": no, "centres": settled[no].tolist()} for no in np.argsort(inertias, kind="stable")]
-        return pd.DataFrame([[*key, too_coarse, starts]])
-
-    counted = cells.selectExpr("*", f"explode({as_array([str(k) for k in cluster_counts])}) AS k")
-    keys = counted.select(*by, "k").schema.toDDL()
-    schema = f"{keys}, too_coarse boolean, starts array<struct<start_no: int, centres: array<array<double>>>>"
-    if len(cluster_counts) > 1:
+        group = group.sort_by("cell")
+        means, weights = np.column_stack(group.select(axes).columns), group["weight"].to_numpy().astype(float)
+        hidden = group["variance"].to_numpy() @ weights - NOISE * weights.sum()
+        refinable = min(weights.sum(), len(means) * REFINEMENT ** len(axes)) <= MAX_CELLS
+        drawn, too_coarse = [], []
+        for k in cluster_counts:
+            if len(means) < k:
+                drawn.append(None)
+                too_coarse.append(hidden > 0)
+                continue
+            rng = np.random.default_rng([seed, k, group["start_no"][0].as_py()])
+            centres = _settle(means, weights, _spread(means, weights, k, rng))
+            drawn.append(sorted(centres.tolist()))
+            too_coarse.append(refinable and hidden > HIDDEN_SHARE * squared_gaps(centres, means).min(axis=0) @ weights)
+        found = {"k": pa.array(cluster_counts, pa.int32()), "too_coarse": too_coarse}
+        found["centres"] = pa.array(drawn, pa.list_(pa.list_(pa.float64())))
+        return pa.table({key: group[key].take([0] * len(cluster_counts)) for key in keys} | found)
+
+    copies = cells.selectExpr("*", f"explode(sequence(0, {seeding.starts - 1})) AS start_no")
+    if not by:
         # Few bytes but much arithmetic: a fixed count keeps adaptive execution from merging the tasks.
-        counted = counted.repartition(2 * len(cluster_counts), *by, "k")
-    return counted.groupBy(*by, "k").applyInPandas(draw, schema)
+        copies = copies.repartitionById(seeding.starts, "start_no")
+    schema = f"{copies.select(*keys).schema.toDDL()}, k int, too_coarse boolean, centres array<array<double>>"
+    return aggregate(
+        copies.groupBy(*keys).applyInArrow(draw, schema.replace(" NOT NULL", "")),
+        [*by, "k"],
+        too_coarse="any(too_coarse)",
+        starts="collect_list(struct(start_no, centres)) FILTER (WHERE centres IS NOT NULL)",
+    )
 
 
 def _spread(means: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -117,7 +134,7 @@ def _settle(means: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
         previous, labels = labels, squared_gaps(centres, means).argmin(axis=0)
         if np.array_equal(previous, labels):
             break
-        members = (labels == np.arange(len(centres))[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        centres = np.divide(members @ means, sizes, out=centres.copy(), where=sizes > 0)
+        sizes = np.bincount(labels, weights, len(centres))[:, None]
+        sums = np.column_stack([np.bincount(labels, weights * values, len(centres)) for values in means.T])
+        centres = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
     return centres

@@ -31,6 +31,11 @@ class Model:
     centres: Centres | None = None
     mixture: Mixture | None = None
 
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The customer features that the model sees."""
+        return tuple(axis.removeprefix("z_") for axis in (self.scaler or self.centres or self.mixture).axes)
+
     def label(self, customers: DataFrame) -> DataFrame:
         """Scale customers with the run's scaler and add the label of each of its clusterings."""
         labelled = self.scaler.transform(customers)
@@ -57,8 +62,8 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     concurrently(spark, *map(writer, tables))
 
 
-def load_model(spark: SparkSession, folder: str, features: Sequence[str] = FEATURES) -> Model:
-    """Read a model of the given features that :func:`save_model` wrote."""
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """Read a model that :func:`save_model` wrote. Its features are those for which it has values."""
 
     def reader(name: str, schema: str):
         path = f"{folder}/{name}"
@@ -66,12 +71,17 @@ def load_model(spark: SparkSession, folder: str, features: Sequence[str] = FEATU
 
     scaler, centres, mixture = concurrently(
         spark,
-        reader("scaler", _scaler_schema(features)),
-        reader("centres", _centres_schema(axes_of(features))),
+        reader("scaler", SCHEMAS["saved_scalers"]),
+        reader("centres", SCHEMAS["saved_centroids"]),
         reader("mixture", SCHEMAS["saved_mixtures"]),
     )
     if not (scaler or centres or mixture):
         raise FileNotFoundError(f"No model at {folder!r}")
+    features = [
+        feature
+        for feature in FEATURES
+        if None not in [*(row[f"{feature}_mean"] for row in scaler), *(row[f"z_{feature}"] for row in centres)]
+    ]
     return _model((scaler or centres or mixture)[0].run_period, scaler, centres, mixture, features)
 
 

@@ -1,5 +1,7 @@
 """Scaling and k-means."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,8 +36,8 @@ def test_scaling_divides_by_the_population_deviation_and_zeroes_a_constant(spark
 def test_scaler_of_chosen_features_is_saved(spark, sample_dir, tmp_path):
     scaled = clustering.scaled_features(spark, sample_dir, str(tmp_path), features=["monetary"])
     spend = brute_force.current_customers(sample_dir).monetary
-    scaler = load_model(spark, str(tmp_path), features=["monetary"]).scaler
-    assert scaled.columns == ["customer_id", "z_monetary"]
+    scaler = load_model(spark, str(tmp_path)).scaler
+    assert scaled.columns == ["customer_id", "z_monetary"] and scaler.features == ("monetary",)
     assert scaler.means + scaler.scales == pytest.approx((spend.mean(), spend.std(ddof=0)))
 
 
@@ -53,6 +55,21 @@ def test_segments_are_near_the_best_and_the_saved_model_repeats_them(spark, data
     assert reported == pytest.approx(brute_force.silhouettes(points, found.cluster_kmeans).mean(), abs=0.005)
 
 
+def test_many_customers_get_the_best_of_all_ten_starts(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = clustering.kmeans_segments(spark, data_dir).toPandas()
+    points, labels = found[list(AXES)].to_numpy(), found.cluster_kmeans.to_numpy()
+    best = clustering.kmeans_restart_agreement(spark, data_dir).where("best").first()
+    assert len(points) > 10_000 and (labels == brute_force.nearest(points, best.centres)).all()
+    brute_force.assert_good_kmeans(points, labels)
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    kmeans.converge(as_points(spark, [[0, 0, 0], [1, 0, 0]]), [kmeans.Start(Centres.numbered([[9, 0, 0]]))])
+    assert "have not converged" in caplog.text
+
+
 def test_fit_does_not_depend_on_row_order_or_partitioning(spark):
     points = np.random.default_rng(2).normal(size=(600, 3))
     first, second = (kmeans.fit_kmeans(as_points(spark, p).repartition(n)) for p, n in ((points, 1), (points[::-1], 5)))
@@ -104,6 +121,7 @@ def test_silhouette_by_k_marks_the_best_count(spark, data_dir):
     for row in curve:
         labels = brute_force.nearest(points, row.centres)
         assert (row.customers, row.smallest_cluster) == (len(points), np.bincount(labels, minlength=row.k).min())
+        assert brute_force.inertia(points, row.centres) <= 1.25 * brute_force.least_inertia(points, row.k)
         assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.005)
 
 
@@ -122,7 +140,7 @@ def test_restart_agreement_compares_each_converged_start_with_the_best(spark, da
 
 
 def test_each_country_gets_its_own_good_model(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(kmeans, "GROUPS_PER_BATCH", 4)
+    monkeypatch.setattr("patronscope.runtime.BROADCAST_ROW_LIMIT", 4)
     labelled = clustering.kmeans_by_country(spark, data_dir, str(tmp_path))
     features = f"SELECT country, customer_id, recency, frequency, monetary FROM ({rfm_sql.SCORES_BY_COUNTRY})"
     assert_matches_sql(labelled.drop("cluster_kmeans"), data_dir, features)
