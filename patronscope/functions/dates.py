@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
-# M/d/yyyy H:mm with nothing around it. The calendar has no year 0.
-INVOICE_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4} \d{1,2}:\d{2}\z"
+USUAL_FORMAT = "M/d/yyyy H:mm"
+DATE_FORMATS = (USUAL_FORMAT,)
 
+# The fields that a format may have, and the digits that each stands for. The calendar has no year 0.
+_FIELD_SHAPES = {"yyyy": r"(?!0000)\d{4}"} | dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d{2}")
+_FIELD_SHAPES |= dict.fromkeys("MdH", r"\d{1,2}")
+_FORMAT_PART = "|".join([*_FIELD_SHAPES, "[-/.:T ]"])
 
-def invoice_time(text: str) -> str:
-    """Parse an invoice date; null unless it has the exact shape and is a real calendar time.
 
+class DateFormatError(ValueError):
+    """A date format has an unknown letter, has a field twice, or lacks year, month or day."""
+
+
+def invoice_time(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
+    """Parse an invoice date by the first format whose exact shape it has and under which it is a real time.
+
+    A format consists of yyyy, M or MM, d or dd, optionally H or HH, mm and ss, and the separators ``-/.:T`` and blank.
     The text is rearranged to ISO order and cast, because Spark's lenient pattern parser goes through a time zone.
     """
-    month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
-    clock = f"substring_index({text}, ' ', -1)"
-    parsed = f"try_cast(concat({_year(text)}, '-', {month_day}, ' ', {clock}) AS timestamp_ntz)"
-    return f"if({text} RLIKE r'{INVOICE_DATE_SHAPE}', {parsed}, NULL)"
+    return f"coalesce({', '.join(_parsed(text, date_format) for date_format in formats)})"
 
 
 def invoice_month(text: str) -> str:
-    """An invoice date's month as yyyyMM, at a fraction of the cost of parsing it. Meaningless for a bad date."""
+    """The month, as yyyyMM, of a date in the usual format, at a fraction of the cost of parsing it."""
     return f"concat({_year(text)}, lpad(substring_index({text}, '/', 1), 2, '0'))"
 
 
@@ -47,5 +55,23 @@ def date_at(days: Sequence[date], index: str) -> str:
     return f"array({listed})[{index}]"
 
 
+def _parsed(text: str, date_format: str) -> str:
+    parts = re.findall(_FORMAT_PART, date_format)
+    letters = [part[0] for part in parts if part in _FIELD_SHAPES]
+    if "".join(parts) != date_format or len(set(letters)) < len(letters) or set("yMd") - set(letters):
+        raise DateFormatError(f"Cannot read dates in the format {date_format!r}.")
+    shape = "".join(f"({_FIELD_SHAPES[part]})" if part in _FIELD_SHAPES else f"[{part}]" for part in parts)
+    fields = [f"${letters.index(letter) + 1}" if letter in letters else "00" for letter in "yMdHms"]
+    rearranged = rf"regexp_replace({text}, r'\A{shape}\z', '{'-'.join(fields[:3])} {':'.join(fields[3:])}')"
+    in_iso_order = _usual_in_iso_order(text) if date_format == USUAL_FORMAT else rearranged
+    return rf"if({text} RLIKE r'\A{shape}\z', try_cast({in_iso_order} AS timestamp_ntz), NULL)"
+
+
+def _usual_in_iso_order(text: str) -> str:
+    """Cutting the text is faster than a second regular expression."""
+    month_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    return f"concat({_year(text)}, '-', {month_day}, ' ', substring_index({text}, ' ', -1))"
+
+
 def _year(text: str) -> str:
     return f"left(substring_index({text}, '/', -1), 4)"

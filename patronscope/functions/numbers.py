@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-MONEY_TOTAL = "decimal(38, 4)"
+# Money is an exact decimal ``amount``. Values too large for that are carried beside it, as the double ``excess``.
+MONEY_FIELDS = "amount decimal(38, 4), excess double"
+MONEY_SUMS = {"amount": "sum(amount)", "excess": "sum(excess)"}
+WHOLE_MONEY = "(coalesce(double(amount), 0D) + coalesce(excess, 0D))"
+
+# Values with at most this many digits before the point are exact.
+EXACT_DIGITS = 18
 
 # Added to the baseline of a relative change, so that a baseline of zero gives a huge change instead of an error.
 BASELINE_GUARD = "0.000000001"
@@ -18,9 +24,19 @@ def without_nan(number: str) -> str:
     return f"nanvl({number}, NULL)"
 
 
-def money(number: str, precision: int = 27) -> str:
-    """A double rounded half-up to 4 decimals, so that sums do not depend on row order; null unless finite."""
-    return f"if({is_finite(number)}, cast({number} AS decimal({precision}, 4)), NULL)"
+def money(number: str, digits: int = EXACT_DIGITS) -> str:
+    """A double rounded half-up to 4 decimals, so that sums do not depend on row order; null unless it fits."""
+    return f"if(abs({number}) < 1e{digits}, cast({number} AS decimal({digits + 4}, 4)), NULL)"
+
+
+def beyond_money(number: str) -> str:
+    """A finite double that is too large for :func:`money`; else null."""
+    return f"if(abs({number}) >= 1e{EXACT_DIGITS} AND {is_finite(number)}, {number}, NULL)"
+
+
+def rounded_money_mean(number: str) -> str:
+    """Aggregate: the :func:`rounded_mean` of money. A mean with a huge value in it has no cents to round."""
+    return f"if(count({beyond_money(number)}) = 0, {rounded_mean(money(number))}, avg({number}))"
 
 
 def integer_text(number: str) -> str:
@@ -52,5 +68,6 @@ def relative_change(old: str, new: str) -> str:
 
 def rounded_relative_change(old: str, new: str) -> str:
     """The exact relative change between two values of 2 decimals, rounded half-even to 4 decimals."""
-    old, new = (f"cast({value} AS decimal(22, 2))" for value in (old, new))
-    return rounded_ratio(f"{new} - {old}", f"abs({old}) + {BASELINE_GUARD}", 4)
+    exact_old, exact_new = (f"cast({value} AS decimal(22, 2))" for value in (old, new))
+    exact = rounded_ratio(f"{exact_new} - {exact_old}", f"abs({exact_old}) + {BASELINE_GUARD}", 4)
+    return f"if(greatest(abs({old}), abs({new})) < 1e{EXACT_DIGITS}, {exact}, bround({relative_change(old, new)}, 4))"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from patronscope.functions.geometry import FEATURES
+from patronscope.functions.numbers import EXACT_DIGITS
 from patronscope.operators.groups import aggregate
 from patronscope.operators.profiles import EXACT_FEATURES
 from patronscope.runtime import broadcast_if_small
@@ -25,17 +26,19 @@ def cluster_actions(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, k-means cluster and action that applies, or a single 'none'.
 
     A cluster is high in a feature if its exact mean is strictly above the mean of its whole group. The means are
-    compared by cross-multiplying exact sums, so a tie is a tie.
+    compared by cross-multiplying exact sums, so a tie is a tie. Spending too large for that is compared in doubles.
     """
-    sums = {feature: f"cast(sum({exact}) AS decimal(24, 4))" for feature, exact in EXACT_FEATURES.items()}
-    clusters = aggregate(customers, [*by, "cluster_kmeans AS cluster_no"], customers="count(*)", **sums)
+    sums = {feature: f"try_cast(sum({exact}) AS decimal(24, 4))" for feature, exact in EXACT_FEATURES.items()}
+    sums |= {"customers": "count(*)", "spend": "sum(monetary)", "turnover": "sum(abs(monetary))"}
     groups = aggregate(
-        clusters,
+        aggregate(customers, [*by, "cluster_kmeans AS cluster_no"], **sums),
         by,
-        clusters=f"collect_list(struct(cluster_no, customers, {', '.join(FEATURES)}))",
-        **{f"all_{name}": f"sum({name})" for name in ("customers", *FEATURES)},
+        clusters=f"collect_list(struct(cluster_no, {', '.join(sums)}))",
+        **{f"all_{name}": f"sum({name})" for name in sums},
     )
-    tests = {f"high_{feature}": f"{feature} * all_customers > all_{feature} * customers" for feature in FEATURES}
+    above = "{0} * all_customers > all_{0} * customers".format
+    tests = {f"high_{feature}": above(feature) for feature in FEATURES}
+    tests["high_monetary"] = f"if(all_turnover < 1e{EXACT_DIGITS}, {above('monetary')}, {above('spend')})"
     applying = ", ".join(f"if({rule}, '{action}', NULL)" for action, rule in ACTION_RULES.items())
     return (
         groups.selectExpr("*", "inline(clusters)")

@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.dates import invoice_month, invoice_time
+from patronscope.functions.dates import DATE_FORMATS, invoice_month, invoice_time
 from patronscope.functions.literals import time_literal
-from patronscope.functions.numbers import integer_text, is_finite, money
+from patronscope.functions.numbers import beyond_money, integer_text, is_finite, money
 from patronscope.operators.groups import aggregate
 
 # Only the sign marks a return. The invoice number's prefix and the price play no part.
@@ -26,8 +26,11 @@ _FITS_TICKS = "rint(unit_price * 1e4) / 1e4 = unit_price AND abs(quantity * unit
 _TICKS = "quantity * bigint(rint(unit_price * 1e4))"
 _DECIMAL_AMOUNT = f"quantity * {money('unit_price')}"
 
-# The exact value of a line; null without a finite price.
-AMOUNT = f"if({_FITS_TICKS}, {_TICKS} * 0.0001, {_DECIMAL_AMOUNT})"
+# The value of a line, in one of the two; both are null without a finite price.
+LINE_MONEY = {
+    "amount": f"if({_FITS_TICKS}, {_TICKS} * 0.0001, {_DECIMAL_AMOUNT})",
+    "excess": f"quantity * {beyond_money('unit_price')}",
+}
 
 _FLAGS = (
     f"{is_finite('customer_id')} IS TRUE AS has_customer",
@@ -67,13 +70,13 @@ PURCHASE_COLUMNS = (
 )
 
 
-def with_invoice_time(lines: DataFrame) -> DataFrame:
+def with_invoice_time(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Add ``invoice_ts``, null where the date cannot be read.
 
     Parsing is the dearest step of a scan. Emitting it from a generator keeps the optimizer from copying the
     parse into every later filter.
     """
-    return lines.selectExpr("*", f"explode(array({invoice_time('invoice_date')})) AS invoice_ts")
+    return lines.selectExpr("*", f"explode(array({invoice_time('invoice_date', date_formats)})) AS invoice_ts")
 
 
 def with_outcome(lines: DataFrame) -> DataFrame:
@@ -81,16 +84,16 @@ def with_outcome(lines: DataFrame) -> DataFrame:
     return with_invoice_time(lines.selectExpr("*", *_FLAGS)).selectExpr("*", _OUTCOME)
 
 
-def purchase_lines(lines: DataFrame) -> DataFrame:
-    """One row per purchase: its customer, ``invoice_no``, ``invoice_ts`` and the exact ``amount``.
+def purchase_lines(lines: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """One row per purchase: ``keep``, its customer, ``invoice_no``, ``invoice_ts``, ``amount`` and ``excess``.
 
     The customer comes as the text ``customer_id`` and as the number ``customer_no``, which is cheaper to group by.
     """
-    return _dated_purchases(lines.where(IS_CUSTOMER_SALE), AMOUNT)
+    return _dated_purchases(lines.where(IS_CUSTOMER_SALE), keep, date_formats, **LINE_MONEY)
 
 
-def purchases(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """:func:`purchase_lines` with the columns ``keep``, where an invoice's lines of the same minute are one row.
+def purchases(lines: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """:func:`purchase_lines` where an invoice's lines of the same minute are one row.
 
     They are merged before their date is parsed, which spares most of the parsing.
     """
@@ -99,13 +102,16 @@ def purchases(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         [*keep, "customer_id", "invoice_no", "invoice_date", f"if({_FITS_TICKS}, 1e-4, unit_price) AS unit"],
         units=f"sum(if({_FITS_TICKS}, {_TICKS}, quantity))",
     )
-    return _dated_purchases(merged, f"units * if(unit = 1e-4, 0.0001, {money('unit')})", keep)
+    amount, excess = f"units * if(unit = 1e-4, 0.0001, {money('unit')})", f"units * {beyond_money('unit')}"
+    return _dated_purchases(merged, keep, date_formats, amount, excess)
 
 
-def purchases_between(lines: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+def purchases_between(
+    lines: DataFrame, start: date | None = None, end: date | None = None, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """The :func:`purchases` from ``start`` up to but not including ``end``; a missing bound is open.
 
-    Lines of other months are dropped by their text in the scan, so they are neither shuffled nor parsed.
+    In the usual format, lines of other months are dropped by their text, so they are neither shuffled nor parsed.
     """
     in_months, in_window = ["true"], ["true"]
     if start is not None:
@@ -114,7 +120,9 @@ def purchases_between(lines: DataFrame, start: date | None = None, end: date | N
     if end is not None:
         in_months.append(f"{invoice_month('invoice_date')} <= '{end.year:04d}{end.month:02d}'")
         in_window.append(f"invoice_ts < {time_literal(end)}")
-    return purchases(lines.where(" AND ".join(in_months))).where(" AND ".join(in_window))
+    if tuple(date_formats) == DATE_FORMATS:
+        lines = lines.where(" AND ".join(in_months))
+    return purchases(lines, date_formats=date_formats).where(" AND ".join(in_window))
 
 
 def cleaned_lines(judged: DataFrame) -> DataFrame:
@@ -122,9 +130,10 @@ def cleaned_lines(judged: DataFrame) -> DataFrame:
 
     Both kinds share one layout, so a single pass can write them as two partitions by ``outcome``.
     """
+    large_total = f"coalesce(double({_DECIMAL_AMOUNT}), {LINE_MONEY['excess']})"
     cleaned = {
         "customer_id": F.expr(integer_text("customer_id")),
-        "total_price": F.expr(f"if({_FITS_TICKS}, {_TICKS} / 1e4, double({_DECIMAL_AMOUNT}))"),
+        "total_price": F.expr(f"if({_FITS_TICKS}, {_TICKS} / 1e4, {large_total})"),
         "invoice_date": F.expr("if(outcome = 'bad_date', invoice_date, NULL)"),
     }
     return judged.where(IS_CUSTOMER_SALE).withColumns(cleaned).select(*PURCHASE_COLUMNS, "invoice_date", "outcome")
@@ -135,11 +144,6 @@ def stored_purchases(cleaned: DataFrame) -> DataFrame:
     return cleaned.where("outcome = 'purchase'").select(*PURCHASE_COLUMNS)
 
 
-def unreadable_dates(lines: DataFrame) -> DataFrame:
-    """The raw lines that would be purchases if their date could be read."""
-    return lines.where(f"{IS_CUSTOMER_SALE} AND {invoice_time('invoice_date')} IS NULL")
-
-
 def cleaning_counts(lines: DataFrame) -> DataFrame:
     """One row that counts the lines before and after cleaning, and the removed ones by reason."""
     kinds = aggregate(lines, ["invoice_date", *_FLAGS], lines="count(*)")
@@ -147,7 +151,9 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
     return aggregate(with_invoice_time(kinds).selectExpr("*", _OUTCOME), [], **counts)
 
 
-def _dated_purchases(sales: DataFrame, amount: str, keep: Sequence[str] = ()) -> DataFrame:
-    dated = with_invoice_time(sales).where("invoice_ts IS NOT NULL")
+def _dated_purchases(
+    sales: DataFrame, keep: Sequence[str], date_formats: Sequence[str], amount: str, excess: str
+) -> DataFrame:
+    dated = with_invoice_time(sales, date_formats).where("invoice_ts IS NOT NULL")
     customer = [f"{integer_text('customer_id')} AS customer_id", "customer_id - customer_id % 1 AS customer_no"]
-    return dated.selectExpr(*keep, *customer, "invoice_no", "invoice_ts", f"{amount} AS amount")
+    return dated.selectExpr(*keep, *customer, "invoice_no", "invoice_ts", f"{amount} AS amount", f"{excess} AS excess")

@@ -17,6 +17,8 @@ ROW_COUNTS = {
     "missing_customer_ids": f"count_if({KNOWN_CUSTOMER} IS NULL)",
     "negative_quantities": "count_if(quantity < 0)",
 }
+SUMMARY_TYPES = dict.fromkeys([*ROW_COUNTS, "unique_customers"], "bigint")
+SUMMARY_TYPES |= dict.fromkeys(["date_min", "date_max"], "timestamp_ntz")
 _SUMMED_COUNTS = {name: f"coalesce(sum({name}), 0)" for name in ROW_COUNTS}
 
 # A theta sketch of 2^14 entries is exact up to that many values and has a standard error of 0.8% beyond.
@@ -34,6 +36,19 @@ def data_summary(lines: DataFrame) -> DataFrame:
     return totals.select(*ROW_COUNTS, customers.alias("unique_customers"), "date_min", "date_max")
 
 
+def line_figures(is_line: str) -> dict[str, str]:
+    """The aggregates of :func:`data_summary` that need no shuffle, over the dated rows for which ``is_line`` holds.
+
+    Times are given as text, so that they pass through no time zone.
+    """
+    return {
+        "total_rows": f"count_if({is_line})",
+        "missing_customer_ids": f"count_if({is_line} AND {KNOWN_CUSTOMER} IS NULL)",
+        "negative_quantities": f"count_if({is_line} AND quantity < 0)",
+        **{f"date_{end}": f"string({end}(if({is_line}, invoice_ts, NULL)))" for end in ("min", "max")},
+    }
+
+
 def monthly_sketches(lines: DataFrame) -> DataFrame:
     """Per ``period`` (a month, or 'invalid' for unreadable dates): counts, and sketches of customers and invoices."""
     # Sketches skip empty text, so invoice numbers get a leading mark.

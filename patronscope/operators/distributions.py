@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, Row
 
 from patronscope.functions.geometry import FEATURES
 from patronscope.functions.literals import double_literal
-from patronscope.functions.numbers import money, relative_change, rounded_mean, rounded_ratio
+from patronscope.functions.numbers import (
+    MONEY_SUMS,
+    WHOLE_MONEY,
+    beyond_money,
+    money,
+    relative_change,
+    rounded_mean,
+    rounded_ratio,
+)
 from patronscope.operators.groups import aggregate
 from patronscope.operators.profiles import FEATURE_MEANS
 from patronscope.operators.ranking import quantiles
@@ -33,7 +41,7 @@ def segment_summary(scored: DataFrame) -> DataFrame:
         ["rfm_segment", "rfm_score"],
         customers="count(*)",
         **FEATURE_MEANS,
-        monetary_total=f"double(sum({money('monetary')}))",
+        monetary_total=f"coalesce(double(sum({money('monetary')})), 0) + coalesce(sum({beyond_money('monetary')}), 0)",
     )
     everyone = scored.selectExpr("count(*)").scalar()
     return segments.withColumn("customer_share", segments.customers / everyone)
@@ -55,16 +63,17 @@ def distribution_drift(snapshots: DataFrame) -> DataFrame:
 def score_migration(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Count the moves between two scorings, per dimension, with the spend gained. New customers come from score 0.
 
-    Both sides need the scores and the exact ``amount`` of their customers.
+    Both sides need the scores and the ``amount`` and ``excess`` of their customers.
     """
-    before = earlier.selectExpr("customer_id", "struct(r_score, f_score, m_score, amount) AS before")
+    before = earlier.selectExpr("customer_id", "struct(r_score, f_score, m_score, amount, excess) AS before")
     moves = ", ".join(f"'{letter}', coalesce(before.{letter}_score, 0), {letter}_score" for letter in "rfm")
     paired = later.join(before, "customer_id", "left").selectExpr(
         f"stack(3, {moves}) AS (dimension, from_score, to_score)",
-        "coalesce(amount, 0) - coalesce(before.amount, 0) AS gain",
+        *[f"coalesce({part}, 0) - coalesce(before.{part}, 0) AS {part}" for part in MONEY_SUMS],
     )
     keys = ["dimension", "from_score", "to_score"]
-    return aggregate(paired, keys, customers="count(*)", monetary_gain="double(sum(gain))")
+    gains = aggregate(paired, keys, customers="count(*)", **MONEY_SUMS)
+    return gains.selectExpr(*keys, "customers", f"{WHOLE_MONEY} AS monetary_gain")
 
 
 def _rounded_median(median: Row | None) -> str:
@@ -72,4 +81,4 @@ def _rounded_median(median: Row | None) -> str:
     if median is None:
         return double_literal(None)
     lower, upper = (money(double_literal(middle.value)) for middle in (median.lower, median.upper))
-    return rounded_ratio(f"{lower} + {upper}", "2", 2)
+    return f"coalesce({rounded_ratio(f'{lower} + {upper}', '2', 2)}, {double_literal(median.value)})"

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from patronscope.functions.geometry import FEATURES
-from patronscope.functions.numbers import money, rounded_mean, rounded_relative_change
+from patronscope.functions.numbers import money, rounded_mean, rounded_money_mean, rounded_relative_change
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.groups import aggregate, consecutive_runs
 
 LABEL_COLUMNS = {"kmeans": "cluster_kmeans", "gmm": "cluster_gmm"}
 EXACT_FEATURES = {"recency": "recency", "frequency": "frequency", "monetary": money("monetary")}
-FEATURE_MEANS = {f"{feature}_mean": rounded_mean(exact) for feature, exact in EXACT_FEATURES.items()}
+FEATURE_MEANS = {
+    "recency_mean": rounded_mean("recency"),
+    "frequency_mean": rounded_mean("frequency"),
+    "monetary_mean": rounded_money_mean("monetary"),
+}
 CHANGE_COLUMNS = tuple(f"{feature}_pct_change" for feature in FEATURES)
 DRIFT_COLUMNS = (*CHANGE_COLUMNS, "max_drift", "status")
 

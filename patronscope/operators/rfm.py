@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from patronscope.functions.dates import whole_days
 from patronscope.functions.geometry import FEATURES
 from patronscope.functions.literals import time_literal
-from patronscope.functions.numbers import MONEY_TOTAL, integer_text, is_finite, money
+from patronscope.functions.numbers import MONEY_FIELDS, MONEY_SUMS, WHOLE_MONEY, integer_text, is_finite, money
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import materialize, materialize_and_measure
 
 FEATURE_COLUMNS = ("customer_id", *FEATURES)
-TOTALS_SCHEMA = f"customer_id string, last_purchase timestamp_ntz, frequency bigint, amount {MONEY_TOTAL}"
+TOTALS_SCHEMA = f"customer_id string, last_purchase timestamp_ntz, frequency bigint, {MONEY_FIELDS}"
 
 # Without a given reference time, recency is measured from one day after anyone's latest purchase.
 DEFAULT_REFERENCE = "max(last_purchase) + INTERVAL 24 HOURS"
@@ -30,13 +30,14 @@ DEFAULT_REFERENCE = "max(last_purchase) + INTERVAL 24 HOURS"
 INVOICE_SKETCH_LOG_SIZE = 12
 
 
-def invoice_totals(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def invoice_totals(purchases: DataFrame, /, by: Sequence[str] = (), **extra: str) -> DataFrame:
     """Purchases merged to one per customer and invoice. The result can stand wherever purchases can."""
-    return aggregate(purchases, [*by, "customer_id", "invoice_no"], invoice_ts="max(invoice_ts)", amount="sum(amount)")
+    invoice = [*by, "customer_id", "invoice_no"]
+    return aggregate(purchases, invoice, invoice_ts="max(invoice_ts)", **MONEY_SUMS, **extra)
 
 
 def customer_totals(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per customer: ``last_purchase``, ``frequency`` (distinct invoice numbers) and the exact ``amount``."""
+    """Per customer: ``last_purchase``, ``frequency`` (distinct invoice numbers) and the money spent."""
     return totals_of_invoices(invoice_totals(purchases, by), by)
 
 
@@ -47,7 +48,7 @@ def totals_of_invoices(invoices: DataFrame, by: Sequence[str] = (), **extra: str
         [*by, "customer_id"],
         last_purchase="max(invoice_ts)",
         frequency="count(invoice_no)",
-        amount="sum(amount)",
+        **MONEY_SUMS,
         **extra,
     )
 
@@ -61,14 +62,14 @@ def estimated_customer_totals(purchases: DataFrame) -> DataFrame:
         ["customer_no"],
         last_purchase="max(invoice_ts)",
         frequency=f"theta_sketch_estimate({sketch})",
-        amount="sum(amount)",
+        **MONEY_SUMS,
     )
     return keyed_by_id(totals)
 
 
 def keyed_by_id(totals: DataFrame) -> DataFrame:
-    """Totals per ``customer_no`` in the usual layout, with the ``customer_id`` as text."""
-    return totals.selectExpr(f"{integer_text('customer_no')} AS customer_id", "last_purchase", "frequency", "amount")
+    """Replace the number ``customer_no`` by the text ``customer_id``."""
+    return totals.selectExpr(f"{integer_text('customer_no')} AS customer_id", *totals.drop("customer_no").columns)
 
 
 def with_features(totals: DataFrame, reference_time: date | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +77,7 @@ def with_features(totals: DataFrame, reference_time: date | None = None, by: Seq
 
     The default reference time (one per group) comes from the totals, which are stored so that lines are read once.
     """
-    valued = totals.selectExpr("*", "coalesce(double(amount), 0D) AS monetary")
+    valued = totals.selectExpr("*", f"{WHOLE_MONEY} AS monetary")
     if reference_time is not None:
         timed = valued.selectExpr("*", f"{time_literal(reference_time)} AS reference_time")
     elif by:
@@ -122,7 +123,7 @@ def features_as_of(purchases: DataFrame, cutoffs: Sequence[date | None]) -> Data
         "customer_id",
         f"max(last_purchase) {timeline} AS last_purchase",
         f"sum(frequency) {timeline} AS frequency",
-        f"sum(amount) {timeline} AS amount",
+        *[f"{total} {timeline} AS {part}" for part, total in MONEY_SUMS.items()],
         f"sequence(run_no, lead(run_no, 1, {len(cutoffs)}) {timeline} - 1) AS unchanged_in",
     )
     totals = running.selectExpr("*", "explode(unchanged_in) AS run_no").drop("unchanged_in")
@@ -132,15 +133,18 @@ def features_as_of(purchases: DataFrame, cutoffs: Sequence[date | None]) -> Data
 def order_invoices(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """One invoice row per order with a purchase, for a shop that keeps orders, lines and products apart.
 
-    Lines are summed per order before they meet the orders, so that join is one to one. The product join is left
-    to adaptive execution, which broadcasts a catalogue that proves small and splits a best seller otherwise.
+    Lines are summed per order before they meet the orders, so that join is one to one. A catalogue that proves
+    small is broadcast; otherwise the best sellers are split over tasks.
     """
     sold = lines.where(f"{is_finite('l_quantity')} AND l_quantity > 0 AND l_returnflag IS DISTINCT FROM 'R'")
-    prices = products.selectExpr("p_partkey AS l_partkey", f"{money('p_retailprice', 19)} AS price")
+    priced = products.where(f"p_partkey IS NOT NULL AND {is_finite('p_retailprice')}")
+    prices = priced.selectExpr("p_partkey AS l_partkey", "p_retailprice", f"{money('p_retailprice', 15)} AS price")
+    exact = f"{money('l_quantity', 14)} * price"
     per_order = aggregate(
-        sold.join(prices, "l_partkey", "left"),
+        with_group_values(sold, prices, ["l_partkey"], "left"),
         ["l_orderkey AS invoice_no"],
-        amount=f"sum({money('l_quantity', 18)} * price)",
+        amount=f"sum({exact})",
+        excess=f"sum(if({exact} IS NULL, l_quantity * p_retailprice, NULL))",
     )
     placed = orders.where("o_custkey IS NOT NULL AND o_orderdate IS NOT NULL").selectExpr(
         "o_orderkey AS invoice_no", "cast(o_custkey AS string) AS customer_id", "o_orderdate AS invoice_ts"

@@ -18,7 +18,7 @@ from patronscope.functions.geometry import FEATURES, as_array
 from patronscope.functions.literals import double_literal, text_literal
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.operators.ranking import quantiles
-from patronscope.runtime import small_frame
+from patronscope.runtime import materialize, small_frame
 
 BINS = 5
 EDGE_SHARES = tuple(Fraction(edge, BINS) for edge in range(BINS + 1))
@@ -28,11 +28,6 @@ SCORE_COLUMNS = ("r_score", "f_score", "m_score", "rfm_segment", "rfm_score")
 
 _FREQUENCY_RANK = "struct(double(frequency) AS value, customer_id)"
 
-# Frequency with the id's digits as its fraction: a number that sorts like (frequency, id as text).
-_FREQUENCY_NUMBER = (
-    "try_cast(concat(frequency, if(startswith(customer_id, '-'), '.0', '.1'), ltrim('-', customer_id)) AS double)"
-)
-
 
 class RepeatedEdgesError(ValueError):
     """So many customers share a value that a feature has no five distinct bins."""
@@ -84,8 +79,7 @@ class Quintiles:
         cuts = [edge.lower for edge in self.edges[feature][1:-1]]
         if feature in BINNED_BY_VALUE:
             return _bin(feature, [double_literal(cut.value) for cut in cuts])
-        rank = "struct({} AS value, {} AS customer_id)".format
-        return _bin(_FREQUENCY_RANK, [rank(double_literal(cut.value), text_literal(cut.customer_id)) for cut in cuts])
+        return _frequency_bin(cuts)
 
 
 def score_customers(customers: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -111,23 +105,23 @@ def score_within(customers: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def score_customers_approximately(customers: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Score without sorting: each edge stands within ``rank_error`` * n + 1 positions of its exact place.
+    """Score without shuffling customers: each edge stands within ``rank_error`` * n + 1 positions of its exact place.
 
-    The edges come from mergeable quantile sketches. Sketches take numbers, and a double cannot tell very long ids
-    apart, so the frequency edges are verified by counting; if one is too far off, the exact scores are returned.
+    Recency and monetary edges come from mergeable sketches. Sketches take only numbers, so for frequency each of the
+    P partitions sorts its own rows and keeps every m-th, which moves no quantile by more than (P + 1) m positions.
     """
-    keys = ("recency", _FREQUENCY_NUMBER, "monetary")
     shares = as_array([double_literal(share) for share in INNER_SHARES])
-    sketches = [f"percentile_approx({key}, {shares}, {round(10 / rank_error)})" for key in keys]
-    size, sortable, *cuts = customers.selectExpr("count(*)", f"count({_FREQUENCY_NUMBER})", *sketches).first()
-    if size == 0 or sortable < size:
-        return score_customers(customers)
+    sketches = [f"percentile_approx({key}, {shares}, {round(10 / rank_error)})" for key in BINNED_BY_VALUE]
+    located = customers.selectExpr("*", "spark_partition_id() + 1 AS partitions")
+    size, partitions, *cuts = located.selectExpr("count(*)", "coalesce(max(partitions), 1)", *sketches).first()
+    r_bin, m_bin = (_bin(key, [*map(double_literal, own or [])]) for key, own in zip(BINNED_BY_VALUE, cuts))
 
-    bins = [_bin(key, [double_literal(cut) for cut in key_cuts]) for key, key_cuts in zip(keys, cuts)]
-    scored = _with_scores(customers, customers.columns, *bins)
-    positions = scored.selectExpr(*[f"count_if(f_score <= {edge}) - 1" for edge in range(1, BINS)]).first()
-    worst = max(abs(position - share * (size - 1)) for share, position in zip(INNER_SHARES, positions))
-    return scored if worst <= rank_error * size + 1 else score_customers(customers)
+    stride = max(int(rank_error * size / (partitions + 1)), 1)
+    ranks = customers.selectExpr("'frequency' AS feature", "double(frequency) AS value", "customer_id")
+    in_stride = f"monotonically_increasing_id() % {2**33} % {stride} = {stride // 2}"
+    summary = materialize(ranks.sortWithinPartitions("value", "customer_id").where(in_stride))
+    edges = quantiles(summary, ["feature"], "customer_id", INNER_SHARES).selectExpr("inline(quantiles.lower)")
+    return _with_scores(customers, customers.columns, r_bin, _frequency_bin(edges.collect()), m_bin)
 
 
 def feature_values(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -140,6 +134,11 @@ def _bin(key: str, cuts: Sequence[str]) -> str:
     return "(" + " + ".join(["1", *[f"int({key} > {cut})" for cut in cuts]]) + ")"
 
 
+def _frequency_bin(cuts: Sequence[Row]) -> str:
+    rank = "struct({} AS value, {} AS customer_id)".format
+    return _bin(_FREQUENCY_RANK, [rank(double_literal(cut.value), text_literal(cut.customer_id)) for cut in cuts])
+
+
 def _with_scores(rows: DataFrame, keep: Sequence[str], r_bin: str, f_bin: str, m_bin: str) -> DataFrame:
     scores = rows.selectExpr(*keep, f"{BINS + 1} - {r_bin} AS r_score", f"{f_bin} AS f_score", f"{m_bin} AS m_score")
     return scores.selectExpr(

@@ -96,11 +96,8 @@ def test_quintiles_of_one_table_can_score_another(spark):
     assert rows(quintiles.score(newcomers).select("customer_id", "rfm_score")) == [("best", 15), ("worst", 3)]
 
 
-@pytest.mark.parametrize("id_offset", [0, 10**30], ids=["short ids", "ids too long for a double"])
-def test_approximate_edges_keep_the_rank_error(spark, id_offset):
-    size = 30_000
-    customers = spark.createDataFrame(random_customers(size, id_offset))
-    scored = score_customers_approximately(customers).toPandas()
+def assert_keeps_the_rank_error(scored):
+    size = len(scored)
     scored["r_bin"] = 6 - scored.r_score
     scored["rank"] = scored.sort_values(["frequency", "customer_id"]).frequency.rank(method="first")
     for key, bin_ in (("recency", "r_bin"), ("rank", "f_score"), ("monetary", "m_score")):
@@ -112,9 +109,17 @@ def test_approximate_edges_keep_the_rank_error(spark, id_offset):
         assert scored.groupby(key)[bin_].nunique().max() == 1
 
 
-def test_approximate_scores_keep_the_exact_features(spark, data_dir):
+@pytest.mark.parametrize("id_offset", [0, 10**30], ids=["short ids", "ids too long for a double"])
+def test_approximate_edges_keep_the_rank_error_without_exact_scoring(spark, id_offset, monkeypatch):
+    monkeypatch.delattr(Quintiles, "fit")
+    customers = spark.createDataFrame(random_customers(30_000, id_offset))
+    assert_keeps_the_rank_error(score_customers_approximately(customers).toPandas())
+
+
+def test_approximate_scores_keep_the_exact_features_and_the_rank_error(spark, data_dir):
     scored = rfm.rfm_scores_approx(spark, data_dir)
     assert_matches_sql(scored.select("customer_id", "recency", "frequency", "monetary"), data_dir, rfm_sql.FEATURES)
+    assert_keeps_the_rank_error(scored.toPandas())
 
 
 def test_scored_table_is_stored_with_its_diagnostics(spark, sample_dir, awkward_dir, tmp_path):
