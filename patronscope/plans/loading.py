@@ -3,25 +3,70 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.operators.cleaning import COUNTED_LINES, cleaned_lines, stored_purchases, with_outcome
-from patronscope.operators.data_quality import data_summary
-from patronscope.runtime import small_frame
-from patronscope.sources.csv_files import good_records
+from patronscope.functions.dates import DATE_FORMATS
+from patronscope.functions.geometry import FEATURES
+from patronscope.operators import cleaning
+from patronscope.operators.data_quality import KNOWN_CUSTOMER, SUMMARY_TYPES, line_figures
+from patronscope.operators.rfm import invoice_totals, totals_of_invoices, with_features
+from patronscope.operators.scoring import score_customers
+from patronscope.runtime import concurrently, observed, small_frame
+from patronscope.sources.csv_exports import read_export_folder
+from patronscope.sources.csv_files import RECORD_COLUMNS
 from patronscope.sources.report_files import parse_reports
 from patronscope.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
 
-def store_raw_lines(parsed: DataFrame, output: str) -> DataFrame:
-    """Store parsed CSV lines by outcome under ``lines`` with a ``data_summary``, and return the good records."""
-    records = good_records(save_table(parsed, f"{output}/lines", ["outcome"]), "file_name")
-    save_table(data_summary(records), f"{output}/data_summary")
-    return records
+def store_raw_lines(parsed: DataFrame, output: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Store parsed lines by outcome under ``lines``, and return the good records with all their columns.
+
+    The storing pass also measures the ``data_summary``, but for its one distinct count, and puts the sales whose date
+    cannot be read in a partition of their own, from which they are copied to ``unreadable_dates``.
+    """
+    spark = parsed.sparkSession
+    dated, figures = observed(cleaning.with_invoice_time(parsed, date_formats), **line_figures("outcome = 'loaded'"))
+    date_check = f"if({cleaning.IS_CUSTOMER_SALE} AND invoice_ts IS NULL, 'failed', 'passed') AS date_check"
+    stored = save_table(dated.selectExpr("*", date_check).drop("invoice_ts"), f"{output}/lines", ["outcome", "date_check"])
+    records = stored.where("outcome = 'loaded'").drop("line", "origin", "outcome")
+
+    def summarise() -> None:
+        summary = figures.get | {"unique_customers": records.selectExpr(f"count(DISTINCT {KNOWN_CUSTOMER})").first()[0]}
+        columns = [F.lit(summary[name]).cast(kind).alias(name) for name, kind in SUMMARY_TYPES.items()]
+        save_table(spark.range(1, numPartitions=1).select(*columns), f"{output}/data_summary")
+
+    unreadable = records.where("date_check = 'failed'").drop("date_check")
+    concurrently(spark, summarise, lambda: save_table(unreadable, f"{output}/unreadable_dates"))
+    return records.drop("date_check")
+
+
+def score_exports(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    tallies: Mapping[str, tuple[str, str]] | None = None,
+) -> DataFrame:
+    """Load a folder of CSV exports of any column order into one raw table, and store its customers as ``scored``.
+
+    Each customer also gets its number of ``purchases`` and, for each name in ``tallies``, the number of those in which
+    a further column of the exports has a given value.
+    """
+    records = store_raw_lines(read_export_folder(spark, folder, keep_further_columns=True), output, date_formats)
+    counted = {"purchases": F.lit(True)} | {
+        name: records[column] == value if column in records.columns else F.lit(False)
+        for name, (column, value) in (tallies or {}).items()
+    }
+    lines = cleaning.purchase_lines(records.withColumns(counted).select(*RECORD_COLUMNS, *counted), counted, date_formats)
+    invoices = invoice_totals(lines, **{name: f"count_if({name})" for name in counted})
+    totals = totals_of_invoices(invoices, **{name: f"sum({name})" for name in counted})
+    customers = with_features(totals).select("customer_id", *counted, "last_purchase", *FEATURES)
+    return save_table(score_customers(customers, strict=True), f"{output}/scored")
 
 
 def store_purchases(lines: DataFrame, output: str) -> DataFrame:
@@ -29,16 +74,15 @@ def store_purchases(lines: DataFrame, output: str) -> DataFrame:
 
     The same pass counts the lines before and after; the counts are logged and stored as ``cleaning_counts``.
     """
-    observation = Observation()
-    counters = [F.expr(f"count_if({test}) AS {name}") for name, test in COUNTED_LINES.items()]
-    cleaned = cleaned_lines(with_outcome(lines).observe(observation, *counters))
-    stored = save_table(cleaned, f"{output}/cleaned", ["outcome"])
+    counters = {name: f"count_if({test})" for name, test in cleaning.COUNTED_LINES.items()}
+    judged, observation = observed(cleaning.with_outcome(lines), **counters)
+    stored = save_table(cleaning.cleaned_lines(judged), f"{output}/cleaned", ["outcome"])
 
     counts = observation.get
     log.info("Cleaning: %s", counts)
     schema = ", ".join(f"{name} bigint" for name in counts)
     save_table(small_frame(lines.sparkSession, [counts.values()], schema), f"{output}/cleaning_counts")
-    return stored_purchases(stored)
+    return cleaning.stored_purchases(stored)
 
 
 def store_reports(files: DataFrame, output: str) -> DataFrame:

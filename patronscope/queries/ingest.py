@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.operators import cleaning, data_quality
 from patronscope.plans.loading import store_purchases, store_raw_lines
 from patronscope.queries.inputs import raw_lines
-from patronscope.runtime import output_folder
+from patronscope.runtime import Scratch, output_folder
 from patronscope.sources import csv_files
-from patronscope.sources.tables import load_table, save_table
+from patronscope.sources.tables import load_table, save_table, table_path
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put the delivered files in a folder, read them as CSV, and store records, quarantine and summary."""
-    landing = output_folder(spark, None, "landing")
-    landed = csv_files.land_deliveries(load_table(spark, data_dir, "transaction_files"), landing)
-    return store_raw_lines(csv_files.read_landed_folder(landed, landing), output_folder(spark, output, "raw"))
+    table = "transaction_files"
+    deliveries = csv_files.with_origin(load_table(spark, data_dir, table), table_path(data_dir, table))
+    with Scratch(spark) as landing:
+        parsed = csv_files.read_csv_folder(spark, landing.path, csv_files.land_deliveries(deliveries, landing.path))
+        return store_raw_lines(parsed, output_folder(spark, output, "raw"))
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

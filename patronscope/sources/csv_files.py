@@ -2,50 +2,38 @@
 
 An export is ISO-8859-1 text with one record per line under a fixed header. Both readers return the same layout:
 the eight transaction columns and an ``outcome``, which is 'loaded' for a good record. The other outcomes are the
-quarantine: 'bad_record' with the record's ``line``, and 'bad_header' or 'empty' once for a rejected file.
+quarantine: 'bad_record' with the record's ``line``, and one row for each rejected file. Their ``origin`` says where
+the whole file can be found again.
 """
 
 from __future__ import annotations
 
-import codecs
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.operators.groups import aggregate, with_group_values
-from patronscope.runtime import broadcast_if_small, materialize
-from patronscope.sources.files import require_path, write_files
+from patronscope.functions.literals import text_literal
+from patronscope.operators.groups import aggregate
+from patronscope.runtime import broadcast_if_small
+from patronscope.sources.files import write_files
 from patronscope.sources.tables import SCHEMAS
+from patronscope.sources.text_lines import content_lines, folder_lines
 
-ENCODING = "ISO-8859-1"
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 RECORD_SCHEMA = SCHEMAS["transactions_raw"]
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
 
-# Files up to this size are read in one piece and one pass.
-WHOLE_FILE_BYTES = 8 << 20
-
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_LINE_COLUMNS = ("file_name", "outcome", "line")
 _NUMBER_COLUMNS = ("quantity", "unit_price", "customer_id")
-_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
 
 # Spark's CSV parser loses NUL characters. They pass through it as a character that the encoding does not have.
 _NUL_STAND_IN = "\N{SYMBOL FOR NULL}"
 
 # Spark's CSV parser forgives stray quotes and reads "1e3" or "NaN" as numbers, so records must match this first.
-_TEXT = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+TEXT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r'(?:"(?:-?\d++)?"|(?:-?\d++)?)'
 _DECIMAL = r'(?:"(?:-?\d++(?:\.\d++)?)?"|(?:-?\d++(?:\.\d++)?)?)'
-_RECORD = rf"\A{_TEXT},{_TEXT},{_TEXT},{_INTEGER},{_TEXT},{_DECIMAL},{_DECIMAL},{_TEXT}\z"
-
-_BLANK_LINES = r"\A(?:\r?\n)*+"
-_OPENING = rf"{_BLANK_LINES}{HEADER}(?:\r?\n|\z)"
-_CONTENT = f"decode(content, '{ENCODING}')"
-_FILE_OUTCOME = rf"""
-    CASE WHEN {_CONTENT} RLIKE r'{_OPENING}' THEN 'loaded'
-         WHEN {_CONTENT} RLIKE r'{_BLANK_LINES}\z' THEN 'empty'
-         ELSE 'bad_header' END"""
+_FIELDS = (TEXT_FIELD, TEXT_FIELD, TEXT_FIELD, _INTEGER, TEXT_FIELD, _DECIMAL, _DECIMAL, TEXT_FIELD)
+_RECORD = rf"\A{','.join(_FIELDS)}\z"
 
 
 def good_records(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -58,21 +46,19 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where("outcome <> 'loaded'").drop(*RECORD_COLUMNS)
 
 
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a CSV file or a folder of them. A small file is read whole; a large one is split over many tasks."""
-    files = spark.read.format("binaryFile").load(require_path(spark, path))
-    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
-    # Spark gives every few small files a task of their own, which would also mean an output file of their own.
-    small = files.where(f"NOT {is_large}").selectExpr(f"{_FILE_NAME} AS file_name", "content").hint("rebalance")
-    lines = _delivered_lines(small, _FILE_OUTCOME).select(*_LINE_COLUMNS)
-    if not files.where(is_large).isEmpty():
-        lines = lines.union(_large_file_lines(spark.read.text(path, lineSep="\n").where(is_large)))
-    return _parse_lines(lines, "file_name")
+def read_csv_folder(spark: SparkSession, path: str, aliases: DataFrame | None = None) -> DataFrame:
+    """Parse a CSV file or a folder of them; see :func:`patronscope.sources.text_lines.folder_lines`."""
+    return _parse_lines(folder_lines(spark, path, _is_header, aliases), "file_name")
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """Parse every row of a delivery table where it lies, without a shuffle. Also works on a stream."""
-    return _parse_lines(_delivered_lines(deliveries, _FILE_OUTCOME), "file_id", "file_name")
+    return _parse_lines(content_lines(deliveries, _is_header), "file_id", "file_name")
+
+
+def with_origin(deliveries: DataFrame, table: str) -> DataFrame:
+    """Add the ``origin`` of each delivery: the path of its ``table``, a hash sign and its id."""
+    return deliveries.selectExpr("*", f"concat({text_literal(table)}, '#', file_id) AS origin")
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -83,11 +69,12 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per delivery: its ``status``, size, and numbers of good and bad records."""
     marked = deliveries.join(_latest_ids(deliveries), "file_id", "left").selectExpr(
-        "*", f"if(latest, {_FILE_OUTCOME}, 'superseded') AS status", "bigint(length(content)) AS bytes"
+        "file_id", "file_name", "latest", "bigint(length(content)) AS bytes", "if(latest, content, X'') AS content"
     )
+    lines = content_lines(marked, _is_header, keep_blank_files=True)
     keys = ["file_id", "file_name", "status", "bytes"]
     return aggregate(
-        _parse_lines(_delivered_lines(marked, "status", keep_blank_files=True), *keys),
+        _parse_lines(lines.selectExpr("*", "if(latest, outcome, 'superseded') AS status"), *keys),
         keys,
         good_records="count_if(outcome = 'loaded')",
         bad_records="count_if(outcome = 'bad_record' AND line IS NOT NULL)",
@@ -95,22 +82,28 @@ def audit_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> DataFrame:
-    """Put the last delivery of each file name into an empty folder and return the list of what was put there.
+    """Put the last delivery of each file name into an empty folder, and return the aliases for reading it.
 
     Files are named by delivery id, since a sender's name need not be a safe path.
     """
     landed = latest_deliveries(deliveries).selectExpr("*", "concat(file_id, '.csv') AS name")
     write_files(landed, folder)
-    return landed.selectExpr("name", "file_name", "length(content) AS bytes")
+    return landed.select("name", "file_name", "origin")
+
+
+def with_verdict(lines: DataFrame, keep: Sequence[str], fields: Mapping[str, str], good: str) -> DataFrame:
+    """The readers' common layout. Only a line that is not ``good`` keeps its text and, if it has one, its origin."""
+    evidence = [f"if({good}, NULL, {name}) AS {name}" for name in ("line", "origin") if name in lines.columns]
+    return lines.selectExpr(
+        *keep,
+        *[f"if({good}, {sql}, NULL) AS `{name.replace('`', '``')}`" for name, sql in fields.items()],
+        *evidence,
+        f"if({good} OR outcome <> 'loaded', outcome, 'bad_record') AS outcome",
+    )
 
 
-def read_landed_folder(landed: DataFrame, folder: str) -> DataFrame:
-    """Parse the folder of :func:`land_deliveries`, under the names by which the files were delivered."""
-    parsed = read_csv_folder(landed.sparkSession, folder).withColumnRenamed("file_name", "name")
-    named = with_group_values(parsed, landed.select("name", "file_name"), ["name"]).drop("name")
-    # Spark does not list files without a byte, so they are taken from the list.
-    empty = landed.where("bytes = 0").selectExpr("file_name", "'empty' AS outcome")
-    return named.unionByName(empty, allowMissingColumns=True)
+def _is_header(line: str) -> str:
+    return f"if({line} = '{HEADER}', true, NULL)"
 
 
 def _latest_ids(deliveries: DataFrame) -> DataFrame:
@@ -118,61 +111,15 @@ def _latest_ids(deliveries: DataFrame) -> DataFrame:
     return broadcast_if_small(latest.selectExpr("file_id", "true AS latest"))
 
 
-def _large_file_lines(text: DataFrame) -> DataFrame:
-    """:func:`_delivered_lines` for files that are read by line. A first pass finds out how each file begins."""
-    lines = text.selectExpr(
-        "_metadata.file_path AS file_path",
-        f"{_FILE_NAME} AS file_name",
-        "_metadata.file_size AS file_size",
-        "_metadata.file_block_start AS block_start",
-        "octet_length(value) + 1 AS bytes",
-        rf"regexp_replace(decode(cast(value AS binary), '{ENCODING}'), r'\r\z', '') AS line",
-    )
-    # The text reader drops a UTF-8 byte order mark silently; the missing bytes give it away.
-    dropped = f"if(sum(bytes) < max(file_size), '{_BYTE_ORDER_MARK}', '')"
-    files = aggregate(
-        lines.selectExpr("*", "struct(block_start, monotonically_increasing_id()) AS place"),
-        ["file_path", "file_name"],
-        line=f"concat({dropped}, min_by(line, place) FILTER (WHERE line <> ''))",
-        headers=f"count_if(line = '{HEADER}')",
-    )
-    outcome = f"CASE WHEN line = '{HEADER}' THEN 'loaded' WHEN line IS NULL THEN 'empty' ELSE 'bad_header' END"
-    files = materialize(files.selectExpr("*", f"{outcome} AS outcome"))
-
-    accepted = files.where("outcome = 'loaded'")
-    bodies = lines.where(f"line NOT IN ('', '{HEADER}')")
-    parts = [
-        with_group_values(bodies, accepted.select("file_path", "outcome"), ["file_path"]),
-        accepted.where("headers > 1").selectExpr("*", "explode(sequence(2, headers)) AS repeated_header"),
-        files.where("outcome <> 'loaded'"),
-    ]
-    return reduce(DataFrame.union, [part.select(*_LINE_COLUMNS) for part in parts])
-
-
-def _delivered_lines(deliveries: DataFrame, outcome: str, keep_blank_files: bool = False) -> DataFrame:
-    """A row for each record of a loaded file, and one row with the first line for a rejected file."""
-    body = f"if(outcome = 'superseded', '', regexp_replace({_CONTENT}, r'{_OPENING}', ''))"
-    lines = rf"array_remove(split(replace({body}, '\r\n', '\n'), '\n'), '')"
-    exploded = deliveries.selectExpr("*", f"{outcome} AS outcome").selectExpr(
-        "*", f"explode_outer(if(outcome = 'loaded', {lines}, slice({lines}, 1, 1))) AS line"
-    )
-    return exploded if keep_blank_files else exploded.where("line IS NOT NULL OR outcome <> 'loaded'")
-
-
 def _parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Split the lines of loaded files into typed fields, turning their ``outcome`` to 'bad_record' on failure."""
     options = r"""map('escape', '"', 'lineSep', '\n', 'columnNameOfCorruptRecord', 'unreadable')"""
-    fields = f"from_csv(replace(line, chr(0), '{_NUL_STAND_IN}'), '{RECORD_SCHEMA}, unreadable string', {options})"
-    record = f"if(outcome = 'loaded' AND line RLIKE r'{_RECORD}', {fields}, NULL)"
+    typed = f"from_csv(replace(line, chr(0), '{_NUL_STAND_IN}'), '{RECORD_SCHEMA}, unreadable string', {options})"
+    record = f"if(outcome = 'loaded' AND line RLIKE r'{_RECORD}', {typed}, NULL)"
     # A generator keeps the optimizer from repeating the parse for each field and filter.
-    parsed = lines.selectExpr(*keep, "outcome", "line", f"explode(array({record})) AS r")
-    good = "r IS NOT NULL AND r.unreadable IS NULL"
-    return parsed.selectExpr(
-        *keep,
-        *[f"{_field(column)} AS {column}" for column in RECORD_COLUMNS],
-        f"if({good}, NULL, line) AS line",
-        f"if({good} OR outcome <> 'loaded', outcome, 'bad_record') AS outcome",
-    )
+    parsed = lines.selectExpr("*", f"explode(array({record})) AS r")
+    fields = {column: _field(column) for column in RECORD_COLUMNS}
+    return with_verdict(parsed, keep, fields, "r IS NOT NULL AND r.unreadable IS NULL")
 
 
 def _field(column: str) -> str:

@@ -55,6 +55,22 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(name for entry in entries if re.fullmatch(pattern, name := entry.getPath().getName()))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """The address, relative name and size of a file or of every file under a folder, hidden and empty ones too."""
+    file_system, location = _locate(spark, path)
+    found, folders = [], [(location, "")]
+    while folders:
+        folder, prefix = folders.pop()
+        for entry in file_system.listStatus(folder):
+            address = entry.getPath().toString()
+            relative = prefix + posixpath.basename(address)
+            if entry.isDirectory():
+                folders.append((entry.getPath(), f"{relative}/"))
+            else:
+                found.append((address, relative, entry.getLen()))
+    return found
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

@@ -8,11 +8,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.sources.csv_files import RECORD_SCHEMA, latest_deliveries, parse_deliveries, read_csv_folder
+from patronscope.sources import csv_files
+from patronscope.sources.csv_exports import read_export_folder
 from patronscope.sources.files import require_path
 from patronscope.sources.tables import SCHEMAS
 
-SOURCE_KINDS = ("csv", "parquet", "deliveries")
+SOURCE_KINDS = ("csv", "exports", "parquet", "deliveries")
 
 
 class MissingColumnsError(ValueError):
@@ -21,7 +22,8 @@ class MissingColumnsError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
-    """A CSV file or folder ('csv'), a table of raw lines ('parquet') or a table of delivered files ('deliveries')."""
+    """CSV files with the fixed header ('csv') or with any ('exports'), a table of raw lines ('parquet'), or a table
+    of delivered files ('deliveries')."""
 
     kind: str
     path: str
@@ -34,12 +36,14 @@ class Source:
         """The source's lines in the layout of the CSV readers."""
         require_path(spark, self.path)
         if self.kind == "csv":
-            return read_csv_folder(spark, self.path)
+            return csv_files.read_csv_folder(spark, self.path)
+        if self.kind == "exports":
+            return read_export_folder(spark, self.path)
         if self.kind == "deliveries":
-            deliveries = self._read_table(spark, SCHEMAS["transaction_files"])
-            return parse_deliveries(latest_deliveries(deliveries)).drop("file_id")
-        lines = self._read_table(spark, RECORD_SCHEMA)
-        return lines.selectExpr("string(NULL) AS file_name", "*", "string(NULL) AS line", "'loaded' AS outcome")
+            deliveries = csv_files.with_origin(self._read_table(spark, SCHEMAS["transaction_files"]), self.path)
+            return csv_files.parse_deliveries(csv_files.latest_deliveries(deliveries)).drop("file_id")
+        absent = [f"string(NULL) AS {name}" for name in ("file_name", "line", "origin")]
+        return self._read_table(spark, csv_files.RECORD_SCHEMA).selectExpr("*", *absent, "'loaded' AS outcome")
 
     def _read_table(self, spark: SparkSession, schema: str) -> DataFrame:
         """A declared schema reads a missing column as nulls, which would pass for a shop without purchases."""
