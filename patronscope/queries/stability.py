@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators import agreement, alerts, centroid_shift, history, profiles, reports
-from patronscope.operators.groups import consecutive_runs
+from patronscope.operators.groups import aggregate, consecutive_runs
 from patronscope.operators.run_records import stability_record
 from patronscope.plans.backfill import backfill_history
 from patronscope.plans.loading import store_reports
@@ -144,30 +144,37 @@ def load_report_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stability_run_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Log each archived report as tags, metrics and parameters. A rerun adds no duplicates."""
-    key = ["report_id", "kind", "name"]
-    records = stability_record(_readable_reports(spark, data_dir), ["report_id", "environment"])
-    records = records.select(*key, "environment", "text_value", "number_value")
-    return _upserted(records, f"{output_folder(spark, output, 'records')}/report_log", key)
+    """Log each archived report as tags, metrics and parameters. A rerun replaces each report's whole record."""
+    files = load_table(spark, data_dir, "report_files")
+    records = stability_record(_readable_reports(files), ["report_id", "environment"])
+    records = records.select("report_id", "kind", "name", "environment", "text_value", "number_value")
+    return _replaced_by_report(files, records, f"{output_folder(spark, output, 'records')}/report_log")
 
 
 def degradation_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store an alert with advice for each unstable signal of the archived reports. A rerun raises none twice."""
-    key = ["report_id", "signal"]
-    raised = alerts.degradation_alerts(_readable_reports(spark, data_dir), ["report_id", *reports.REPORT_KEY])
-    raised = raised.select(*key, *reports.REPORT_KEY, "value", "status", "overall_status", "advice")
-    return _upserted(raised, f"{output_folder(spark, output, 'alerts')}/report_alerts", key)
+    """Store an alert with advice for each unstable signal of the archived reports.
+
+    A rerun raises none twice, and withdraws those that a corrected report no longer has.
+    """
+    files = load_table(spark, data_dir, "report_files")
+    raised = alerts.degradation_alerts(_readable_reports(files), ["report_id", *reports.REPORT_KEY])
+    raised = raised.select("report_id", "signal", *reports.REPORT_KEY, "value", "status", "overall_status", "advice")
+    return _replaced_by_report(files, raised, f"{output_folder(spark, output, 'alerts')}/report_alerts")
 
 
 def _judged_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.judge_checks(reports.latest_checks(load_table(spark, data_dir, "check_results")))
 
 
-def _readable_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_reports(load_table(spark, data_dir, "report_files")).where("readable")
+def _readable_reports(files: DataFrame) -> DataFrame:
+    return parse_reports(files).where("readable")
 
 
-def _upserted(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    table = KeyedTable(rows.sparkSession, path, rows.schema.toDDL(), key)
-    table.upsert(rows)
-    return table.read()
+def _replaced_by_report(files: DataFrame, entries: DataFrame, path: str) -> DataFrame:
+    """Store each report's ``entries`` as one row, an empty one too, and return the entries of all stored reports."""
+    packed = entries.selectExpr("report_id", f"struct({', '.join(entries.columns[1:])}) AS entry")
+    every_report = packed.unionByName(files.select("report_id"), allowMissingColumns=True)
+    listed = aggregate(every_report, ["report_id"], entries="collect_list(entry)")
+    table = KeyedTable(entries.sparkSession, path, listed.schema.toNullable().toDDL(), ["report_id"])
+    table.upsert(listed)
+    return table.read().selectExpr("report_id", "inline(entries)")

@@ -29,19 +29,26 @@ FLAGS_KEY = "cluster_profile_flags"
 _MARK = "~"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
+_MAX_NAME_LENGTH = 180
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def write_reports(reports: DataFrame, folder: str) -> None:
-    """Write ``environment=<name>/stability_report_<period>.json`` for each report, replacing an earlier one."""
+    """Write ``environment=<name>/stability_report_<period>.json`` for each report, replacing an earlier one.
+
+    Blanks in a period become underscores. A name that could then be another's, or that is too long for a file system,
+    ends in a digest of its text.
+    """
     # The flags become an object keyed by cluster, which can hold neither a null key nor the same key twice.
     flags = """map_from_entries(transform(
         filter(flags, (f, index) -> array_position(flags.cluster, f.cluster) = index + 1),
         f -> struct(f.cluster, named_struct('max_drift', f.max_drift, 'status', f.status))))"""
     document = f"struct({', '.join(REPORT_FIELDS)}, coalesce({flags}, map()) AS {FLAGS_KEY})"
-    period = "url_encode(replace(run_period, ' ', '_'))"
+    environment = _name("environment", "url_encode(environment)", "false")
+    period = _name("run_period", "url_encode(replace(run_period, ' ', '_'))", "contains(run_period, '_')")
     files = reports.selectExpr(
-        f"concat('environment=', url_encode(environment), '/stability_report_', {period}, '.json') AS name",
+        f"concat('environment=', {environment}, '/stability_report_', {period}, '.json') AS name",
         f"cast(to_json({document}, map('ignoreNullFields', 'false', 'pretty', 'true')) AS binary) AS content",
     )
     write_files(files, folder)
@@ -71,6 +78,12 @@ def parse_reports(files: DataFrame) -> DataFrame:
     )
 
 
+def _name(text: str, encoded: str, ambiguous: str) -> str:
+    """Encoding leaves no tilde, so a name with a digest never equals one without."""
+    shortened = f"concat(left({encoded}, {_MAX_NAME_LENGTH}), '~', left(sha2({text}, 256), 16))"
+    return f"if({ambiguous} OR length({encoded}) > {_MAX_NAME_LENGTH}, {shortened}, {encoded})"
+
+
 def _as_text(keys: Sequence[str]) -> str:
     return ", ".join(f"`{_MARK}{key}` string" for key in keys)
 

@@ -197,3 +197,23 @@ def test_logging_the_reports_again_adds_no_records(spark, awkward_dir, tmp_path)
     stability.stability_run_record(spark, awkward_dir, str(tmp_path))
     again = stability.stability_run_record(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(again, awkward_dir, stability_sql.STABILITY_RUN_RECORDS)
+
+
+def test_a_corrected_report_withdraws_its_alerts_and_metrics(spark, tmp_path):
+    alarming = json.dumps({"ari": 0.1, "ari_status": "CRITICAL"})
+    deliveries = [[(1, alarming), (2, alarming), (3, alarming)], [(1, json.dumps({"ari_status": "STABLE"})), (2, "{")]]
+    for number, reports in enumerate(deliveries):
+        files = [(report_id, "main", f"{report_id}.json", body) for report_id, body in reports]
+        data_dir = write_tables(tmp_path / str(number), report_files=files)
+        alerts = stability.degradation_alerts(spark, data_dir, str(tmp_path))
+        records = stability.stability_run_record(spark, data_dir, str(tmp_path))
+    assert rows(alerts.select("report_id")) == rows(records.where("kind = 'metric'").select("report_id")) == [(3,)]
+
+
+def test_similar_and_very_long_names_give_reports_of_their_own(spark, tmp_path):
+    keys = [("main", "2024-10-07 manual"), ("main", "2024-10-07_manual"), ("店" * 28, "p" * 300), ("店" * 29, "p" * 300)]
+    checks = [(number, *key, 0.7, 0.1, 0.2, None, 0.4, None) for number, key in enumerate(keys)]
+    stability.stability_reports(spark, write_tables(tmp_path, check_results=checks), str(tmp_path))
+    written = [json.loads(path.read_text())["run_period"] for path in tmp_path.glob("reports/*/*.json")]
+    assert sorted(written) == [period for _, period in keys]
+    assert (tmp_path / "reports/environment=main/stability_report_2024-10-07_manual.json").exists()
