@@ -5,36 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.functions.geometry import FEATURES
-from patronscope.functions.numbers import MONEY_TOTAL
+from patronscope.functions.numbers import MONEY_FIELDS, MONEY_SUMS
 from patronscope.operators.cleaning import purchases
 from patronscope.operators.groups import aggregate
 from patronscope.operators.profiles import LABEL_COLUMNS
 from patronscope.operators.rfm import TOTALS_SCHEMA, invoice_totals, stored_features, totals_of_invoices
-from patronscope.runtime import broadcast_if_small
+from patronscope.runtime import small_frame
 from patronscope.sources.csv_files import good_records, parse_deliveries
 from patronscope.sources.delivery_store import DeliveryStore
-from patronscope.sources.keyed_table import KeyedTable
-from patronscope.sources.tables import read_if_present, save_table
+from patronscope.sources.keyed_table import KeyedTable, KeySet
+from patronscope.sources.tables import read_if_present, save_for_lookups
 
-INVOICE_SCHEMA = f"customer_id string, invoice_no string, invoice_ts timestamp_ntz, amount {MONEY_TOTAL}"
+INVOICE_SCHEMA = f"customer_id string, invoice_no string, invoice_ts timestamp_ntz, {MONEY_FIELDS}"
 
 
 class FeatureState:
     """Customer features that absorb file deliveries without reading the old invoice lines again.
 
     Totals alone could neither count an invoice once nor take a corrected file back, so the state keeps one row
-    per invoice and source. A batch recomputes only the customers that it adds to or takes from.
+    per invoice and source. A batch recomputes only the customers that it adds to or takes from. The invoices lie in
+    customer order, so a small batch reads only the pages of its own customers.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.opening_path = spark, f"{path}/opening_invoices"
-        self.delivered = DeliveryStore(spark, f"{path}/delivered_invoices", f"file_id bigint, {INVOICE_SCHEMA}")
+        delivered_schema = f"file_id bigint, {INVOICE_SCHEMA}"
+        self.delivered = DeliveryStore(spark, f"{path}/delivered_invoices", delivered_schema, "customer_id")
         self.customers = KeyedTable(spark, f"{path}/customers", f"{TOTALS_SCHEMA}, origin string", ["customer_id"])
 
     def open(self, lines: DataFrame) -> None:
         """Build the state from the lines loaded so far. Does nothing if the state exists."""
         if self.customers.next_version() == 0:
-            invoices = save_table(invoice_totals(purchases(lines)), self.opening_path)
+            ordered = invoice_totals(purchases(lines)).repartitionByRange("customer_id", "invoice_no")
+            invoices = save_for_lookups(ordered, self.opening_path, "customer_id")
             self.customers.replace(totals_of_invoices(invoices, origin="'stored'"))
 
     def merge(self, deliveries: DataFrame) -> None:
@@ -44,21 +47,21 @@ class FeatureState:
         records = good_records(parse_deliveries(deliveries.join(news, "file_id", "left_semi")), "file_id")
         added = self.delivered.stage(invoice_totals(purchases(records, ["file_id"]), ["file_id"]), batch)
         taken_back = self.delivered.rows_of(news.selectExpr("replaces.*"))
-        touched = broadcast_if_small(added.select("customer_id").union(taken_back.select("customer_id")).distinct())
+        touched = KeySet(added.select("customer_id").union(taken_back.select("customer_id")))
 
         opening = read_if_present(self.spark, self.opening_path, INVOICE_SCHEMA)
         parts = opening.unionByName(self.delivered.read(pending=news), allowMissingColumns=True)
         invoices = aggregate(
-            parts.join(touched, "customer_id", "left_semi"),
+            touched.rows_in(parts),
             ["customer_id", "invoice_no"],
             invoice_ts="max(invoice_ts)",
-            amount="sum(amount)",
+            **MONEY_SUMS,
             old="any(file_id IS NULL)",
             new="any(file_id IS NOT NULL)",
         )
         totals = totals_of_invoices(invoices, origin="if(any(new), if(any(old), 'updated', 'new'), 'stored')")
         # A customer whose only purchases were taken back is overwritten with a row of nulls.
-        self.customers.upsert(totals.join(touched, "customer_id", "right"), batch)
+        self.customers.upsert(totals.join(touched.keys, "customer_id", "right"), batch)
         self.delivered.commit(news, batch)
 
     def catch_up(self, deliveries: DataFrame, batches: int) -> None:
@@ -83,7 +86,7 @@ class CurrentSegments:
     """Every customer's latest segment, merged from the training runs' snapshots.
 
     A customer keeps the set of periods it was seen in, one per run date, which makes merging independent of
-    order and repetition. A run touches most customers, so each merge writes the table anew.
+    order and repetition. A merge looks up and writes only the customers that arrive.
     """
 
     VALUES = (*FEATURES, *LABEL_COLUMNS.values())
@@ -93,25 +96,29 @@ class CurrentSegments:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, self.SCHEMA, ["customer_id"])
-
-    def merge(self, snapshot: DataFrame) -> None:
-        """Upsert one run's labelled customers."""
-        values = f"struct({', '.join(self.VALUES)})"
-        stored = self.table.read().selectExpr("customer_id", "periods", f"{values} AS stored")
-        arrived = snapshot.selectExpr("customer_id", "run_period", f"{values} AS arrived")
-        merged = stored.join(arrived, "customer_id", "full").selectExpr(
-            "customer_id",
-            "if(run_period IS NULL, periods, array_union(coalesce(periods, array()), array(run_period))) AS periods",
-            "if(periods IS NULL OR run_period >= array_max(periods), arrived, stored) AS latest",
+        self.table = KeyedTable(spark, f"{path}/customers", self.SCHEMA, ["customer_id"])
+        self.merged_runs = KeyedTable(spark, f"{path}/merged_runs", "run_period string", ["run_period"])
+
+    def merge(self, snapshots: DataFrame) -> None:
+        """Upsert the labelled customers of one run, or of several at once."""
+        rows = snapshots.selectExpr("customer_id", "array(run_period) AS periods", *self.VALUES, "true AS is_new")
+        if self.table.next_version():
+            stored = KeySet(snapshots.select("customer_id")).rows_in(self.table.read())
+            rows = rows.unionByName(stored.selectExpr("*", "false AS is_new"))
+        merged = aggregate(
+            rows,
+            ["customer_id"],
+            periods="array_distinct(flatten(collect_list(periods)))",
+            latest=f"max_by(struct({', '.join(self.VALUES)}), struct(array_max(periods), is_new))",
         )
-        self.table.replace(merged.selectExpr("customer_id", "periods", "latest.*"))
+        self.table.upsert(merged.selectExpr("customer_id", "periods", "latest.*"))
 
     def catch_up(self, snapshots: DataFrame) -> None:
-        """Merge, oldest first, the runs that the table does not hold yet."""
-        merged = self.table.read().selectExpr("explode(periods)").distinct()
-        for (period,) in sorted(snapshots.select("run_period").distinct().subtract(merged).collect()):
-            self.merge(snapshots.where(snapshots.run_period == period))
+        """Merge, in one aggregation, all runs that no earlier call has finished."""
+        pending = snapshots.select("run_period").subtract(self.merged_runs.read()).collect()
+        if pending:
+            self.merge(snapshots.where(snapshots.run_period.isin([run.run_period for run in pending])))
+            self.merged_runs.upsert(small_frame(snapshots.sparkSession, pending, "run_period string").coalesce(1))
 
     def read(self) -> DataFrame:
         """One row per customer ever seen; ``active`` marks those of the latest run."""

@@ -37,11 +37,6 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Deliveries are many small files. The default cost of 4 MB each would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": "256k",
-    # The streams remember every invoice, which is more than the default store can keep on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

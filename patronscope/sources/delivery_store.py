@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.operators.groups import aggregate, latest_per_key
 from patronscope.runtime import broadcast_if_small
-from patronscope.sources.keyed_table import KeyedTable
-from patronscope.sources.tables import read_if_present, save_table
+from patronscope.sources.keyed_table import KeyedTable, KeySet
+from patronscope.sources.tables import read_if_present, save_for_lookups, save_table
 
 REGISTER_SCHEMA = "file_name string, file_id bigint, batch bigint"
 
@@ -19,20 +19,22 @@ class DeliveryStore:
     :meth:`news`, :meth:`stage` and :meth:`commit`; until the last of these, readers see nothing of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, lookup_key: str | None = None) -> None:
+        self.spark, self.path, self.schema, self.lookup_key = spark, path, schema, lookup_key
         self.register = KeyedTable(spark, f"{path}/register", REGISTER_SCHEMA, ["file_name"])
 
     def news(self, deliveries: DataFrame, batch: int) -> DataFrame:
         """The ids of the deliveries that are newer than any known, each with the id and batch that it ``replaces``."""
-        known = self.register.read(before=batch).selectExpr("file_name", "struct(file_id, batch) AS replaces")
+        registered = KeySet(deliveries.select("file_name")).rows_in(self.register.read(before=batch))
+        known = registered.selectExpr("file_name", "struct(file_id, batch) AS replaces")
         latest = aggregate(deliveries, ["file_name"], file_id="max(file_id)").join(known, "file_name", "left")
         newer = latest.where("replaces IS NULL OR file_id > replaces.file_id")
         return broadcast_if_small(newer.selectExpr("*", f"{batch}L AS batch"))
 
     def stage(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, which carry their ``file_id``, in place of an unfinished attempt's."""
-        return save_table(rows, f"{self.path}/rows/batch={batch}")
+        path = f"{self.path}/rows/batch={batch}"
+        return save_for_lookups(rows, path, self.lookup_key) if self.lookup_key else save_table(rows, path)
 
     def commit(self, news: DataFrame, batch: int) -> None:
         """Make the staged rows count."""
@@ -42,7 +44,8 @@ class DeliveryStore:
         """The stored rows of the given ``file_id`` and ``batch`` values, whether or not they still count."""
         stored = read_if_present(self.spark, f"{self.path}/rows", f"{self.schema}, batch bigint")
         wanted = broadcast_if_small(deliveries.select("file_id", "batch"))
-        return stored.join(wanted, ["file_id", "batch"], "left_semi").drop("batch")
+        in_batches = KeySet(wanted.select("batch")).rows_in(stored)
+        return in_batches.join(wanted, ["file_id", "batch"], "left_semi").drop("batch")
 
     def read(self, pending: DataFrame | None = None) -> DataFrame:
         """The rows that count, or that will once the ``pending`` news are committed."""

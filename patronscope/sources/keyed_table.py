@@ -7,20 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronscope.operators.groups import join_groups, latest_per_key
-from patronscope.runtime import small_frame
+from patronscope.functions.literals import text_literal
+from patronscope.operators.groups import join_groups, latest_per_key, with_group_values
+from patronscope.runtime import materialize, small_frame
 from patronscope.sources.files import exists, list_names
+from patronscope.sources.tables import SMALL_PAGES
 
 # After this many folders, the next upsert rewrites the table, which bounds the work of a read.
 COMPACT_AFTER = 16
 
+# Up to this many keys are looked up by name, which lets Parquet skip all pages that hold none of them.
+NAMED_KEYS = 200
+
+
+class KeySet:
+    """The distinct values of a table's only column, for finding their rows in tables that are sorted by it."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        ((self.column, self.kind),) = keys.dtypes
+        self.keys = materialize(keys.distinct())
+        self.first_keys = [row[0] for row in self.keys.selectExpr(f"string({self.column})").take(NAMED_KEYS + 1)]
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Null is a key like any other."""
+        if len(self.first_keys) > NAMED_KEYS:
+            return with_group_values(table, self.keys, [self.column])
+        tests = ["IS NULL" if key is None else f"= cast({text_literal(key)} AS {self.kind})" for key in self.first_keys]
+        return table.where(" OR ".join(["false", *[f"{self.column} {test}" for test in tests]]))
+
 
 class KeyedTable:
     """A table with one row per key, for a single writer.
 
     Each write is a numbered folder that holds the changed rows or, now and then, all rows. A folder counts only
     once Spark has committed it, so a stop loses nothing, and writing a number again replaces that write, so a
-    replayed batch doubles nothing. Reading takes each key's newest row. Older folders are left in place.
+    replayed batch doubles nothing. Reading takes each key's newest row. Files are sorted by key, so a
+    :class:`KeySet` reads little of them. Older folders are left in place.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
@@ -51,7 +73,7 @@ class KeyedTable:
             self._write(rows, version, "changes")
         else:
             merged = self._scan(earlier).unionByName(rows.selectExpr(*self.columns, f"{version}L AS _version"))
-            self._write(latest_per_key(merged, self.key, "_version"), version, "all")
+            self._write(latest_per_key(merged, self.key, "_version").repartitionByRange(*self.key), version, "all")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -66,7 +88,8 @@ class KeyedTable:
         return list_names(self.spark, self.path, r"\d+-(changes|all)")
 
     def _write(self, rows: DataFrame, version: int, extent: str) -> None:
-        writer = rows.selectExpr(*self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        ordered = rows.selectExpr(*self.columns).sortWithinPartitions(*self.key)
+        writer = ordered.write.options(**SMALL_PAGES).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:012d}-{extent}", mode="overwrite")
 
     def _live_folders(self, before: int | None = None) -> list[str]:

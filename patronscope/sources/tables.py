@@ -14,6 +14,9 @@ PROFILE_DRIFT_TYPE = (
     "monetary_pct_change: double>>"
 )
 
+# Parquet skips whole pages, so short ones make a lookup in a sorted table cheap.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 SCHEMAS = {
     "transactions_raw": (
         "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
@@ -70,12 +73,17 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return _write(rows, path, partition_by, "static")
 
 
+def save_for_lookups(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """:func:`save_table` with each file sorted by ``key`` and in small pages."""
+    return _write(rows.sortWithinPartitions(key), path, (), "static", **SMALL_PAGES)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``rows`` has rows for and return the whole stored table."""
     return _write(rows, path, partition_by, "dynamic")
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str) -> DataFrame:
-    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str, **options: str) -> DataFrame:
+    writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **options)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

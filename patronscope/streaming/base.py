@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from patronscope.operators.groups import aggregate
+from patronscope.operators.groups import aggregate, join_groups
+from patronscope.runtime import materialize
 from patronscope.sources.files import require_path
+from patronscope.sources.keyed_table import KeyedTable, KeySet
 from patronscope.sources.tables import SCHEMAS
 
 BYTES_PER_BATCH = 64 << 30
 
+# The streams remember every invoice, which is more than the default store can keep on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def table_stream(spark: SparkSession, path: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream a Parquet file, or the files arriving in a folder, with the declared schema of an input table."""
@@ -47,7 +56,16 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process a batch every ``interval``, or without one everything that has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger)
+        # A query copies the session's settings as it starts. Those that the user has made stay as they are.
+        unset = [key for key in STATE_ON_DISK if self.spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                self.spark.conf.set(key, STATE_ON_DISK[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                self.spark.conf.unset(key)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the stored result."""
@@ -60,20 +78,30 @@ class StreamingJob(ABC):
 
 
 def running_totals(stream: DataFrame, key: Sequence[str], distinct: str, **aggregates: str) -> DataFrame:
-    """Running aggregates per key, and as ``distinct_values`` the exact number of non-null values of one column.
+    """A stream, in update mode, of running aggregates per key and of each key's first sightings of a column's values.
 
-    Streams have no distinct count, and a set per key would grow without bound in one task. So each pair of key
-    and value is a state entry of its own that lets only its first sighting through, and sightings are summed.
+    Streams have no distinct count, and a set per key would grow without bound in one task. So one aggregation keeps
+    an entry for each key and one for each pair of key and non-null value. It combines before it shuffles, which
+    tames hot keys and hot pairs alike. Pass each batch to :func:`with_distinct_count`.
     """
-    pair = [*key, distinct]
-    pairs = stream.select(*pair).where(f"{distinct} IS NOT NULL")
-
-    # Deduplication of a stream shuffles every row, so repeats of a hot pair are dropped in the task first.
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(pair, use_threads=False).aggregate([]).to_batches()
-
-    sightings = pairs.mapInArrow(drop_repeats, pairs.schema).dropDuplicates().selectExpr(*key, "true AS sighting")
-    rows = stream.selectExpr("*", "false AS sighting").unionByName(sightings, allowMissingColumns=True)
-    of_rows = {name: f"{sql} FILTER (WHERE NOT sighting)" for name, sql in aggregates.items()}
-    return aggregate(rows, key, distinct_values="count_if(sighting)", **of_rows)
+    doubled = stream.selectExpr("*", "current_timestamp() AS batch_time", "explode(array(true, false)) AS is_total")
+    entries = aggregate(
+        doubled.where(f"is_total OR {distinct} IS NOT NULL"),
+        [*key, "is_total", f"if(is_total, NULL, {distinct}) AS value"],
+        is_new="min(batch_time) = max(batch_time)",
+        **{name: f"{sql} FILTER (WHERE is_total)" for name, sql in aggregates.items()},
+    )
+    return entries.where("is_total OR is_new").drop("value", "is_new")
+
+
+def with_distinct_count(changes: DataFrame, batch: int, table: KeyedTable, count: str) -> DataFrame:
+    """One row per changed key of :func:`running_totals`, whose ``count`` is the stored one plus its new sightings."""
+    values = changes.drop(*table.key, "is_total").columns
+    totals = {name: f"max({name}) FILTER (WHERE is_total)" for name in values}
+    changed = aggregate(changes, table.key, **totals, **{count: "count_if(NOT is_total)"})
+    if batch == 0:
+        return changed
+    changed = materialize(changed)
+    stored = KeySet(changed.select(*table.key)).rows_in(table.read(before=batch))
+    both = join_groups(changed, stored.selectExpr(*table.key, f"{count} AS counted"), table.key, "left")
+    return both.selectExpr(*table.key, *values, f"{count} + coalesce(counted, 0) AS {count}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronscope.functions.geometry import FEATURES
+from patronscope.functions.numbers import MONEY_SUMS
 from patronscope.operators.centres import Centres
 from patronscope.operators.cleaning import purchase_lines
 from patronscope.operators.kmeans import Fit, Start, converge, warm_start
@@ -18,18 +20,21 @@ from patronscope.plans.segmenting import CLUSTER_SCHEMA, cluster_table, scaled_p
 from patronscope.runtime import cached
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.sources.models import Model
-from patronscope.streaming.base import StreamingJob, running_totals
+from patronscope.streaming.base import StreamingJob, running_totals, with_distinct_count
 
 # The tracked centres are kept unless starting over from the first ones lowers the inertia by more than this factor.
 RESTART_GAIN = 1.05
 
+# Starting over is tried whenever the inertia has grown into another power of this factor.
+RESTART_STEP = 1.1
 
-def changed_totals(lines: DataFrame) -> DataFrame:
-    """A stream, in update mode, of the running totals of each customer that a batch has purchases for."""
+
+def changed_totals(lines: DataFrame) -> DataStreamWriter:
+    """Stream the running totals and the new invoices of each customer that a batch has purchases for."""
     totals = running_totals(
-        purchase_lines(lines), ["customer_no"], "invoice_no", last_purchase="max(invoice_ts)", amount="sum(amount)"
+        purchase_lines(lines), ["customer_no"], "invoice_no", last_purchase="max(invoice_ts)", **MONEY_SUMS
     )
-    return keyed_by_id(totals.withColumnRenamed("distinct_values", "frequency"))
+    return keyed_by_id(totals).writeStream.outputMode("update")
 
 
 class FeatureStream(StreamingJob):
@@ -42,11 +47,15 @@ class FeatureStream(StreamingJob):
         self.customers = KeyedTable(spark, f"{output}/customers", TOTALS_SCHEMA, ["customer_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return changed_totals(stream).writeStream.outputMode("update").foreachBatch(self.customers.upsert)
+        return changed_totals(stream).foreachBatch(self.store_totals)
 
     def read(self) -> DataFrame:
         return stored_features(self.customers.read()).select("customer_id", "last_purchase", *FEATURES)
 
+    def store_totals(self, changes: DataFrame, batch: int) -> None:
+        """Upsert one batch of :func:`changed_totals`."""
+        self.customers.upsert(with_distinct_count(changes, batch, self.customers, "frequency"), batch)
+
 
 class AssignmentStream(StreamingJob):
     """Relabels customers with a saved k-means model whenever they buy, measuring recency from a fixed time."""
@@ -63,21 +72,24 @@ class AssignmentStream(StreamingJob):
         self.labels = KeyedTable(spark, f"{output}/labels", self.SCHEMA, ["customer_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        points = self.model.scaler.transform(with_features(changed_totals(stream), self.reference_time))
-        labelled = self.model.centres.assign(points, distance="distance")
-        changed = labelled.withColumn("model_period", F.lit(self.model.period).cast("string"))
-        return changed.writeStream.outputMode("update").foreachBatch(self.labels.upsert)
+        return changed_totals(stream).foreachBatch(self._relabel)
 
     def read(self) -> DataFrame:
         return self.labels.read()
 
+    def _relabel(self, changes: DataFrame, batch: int) -> None:
+        totals = with_distinct_count(changes, batch, self.labels, "frequency")
+        points = self.model.scaler.transform(with_features(totals, self.reference_time))
+        labelled = self.model.centres.assign(points, distance="distance")
+        self.labels.upsert(labelled.withColumn("model_period", F.lit(self.model.period).cast("string")), batch)
+
 
 class ReclusteringStream(StreamingJob):
     """Keeps k-means centres converged on all customers, under their original numbers.
 
     A purchase moves a known point and shifts everyone's recency and scale, so adding the batch to running means
-    would be wrong. Each batch instead resumes from the saved centres, which takes few passes. The first centres
-    are iterated in the same passes, in case the few customers of early batches led to a poor optimum.
+    would be wrong. Each batch instead resumes from the saved centres, which takes few passes. Only when the
+    inertia has grown notably are the first centres tried again, in case early batches led to a poor optimum.
     """
 
     input_table = "transactions_raw"
@@ -85,27 +97,36 @@ class ReclusteringStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str, first_centres: Centres) -> None:
         super().__init__(spark, output)
-        self.first_centres = first_centres
-        self.customers = KeyedTable(spark, f"{output}/customers", TOTALS_SCHEMA, ["customer_id"])
+        self.first_centres, self.features = first_centres, FeatureStream(spark, output)
         self.centres = KeyedTable(spark, f"{output}/centres", self.SCHEMA, ["cluster_no"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return changed_totals(stream).writeStream.outputMode("update").foreachBatch(self._update)
+        return changed_totals(stream).foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         return self.centres.read()
 
-    def _update(self, changed: DataFrame, batch: int) -> None:
-        self.customers.upsert(changed, batch)
-        saved = self.centres.read(before=batch).collect()
-        with cached(self.customers.read()) as totals:
-            fit = self._refit(stored_features(totals), Centres.from_rows(saved) if saved else None)
+    def _update(self, changes: DataFrame, batch: int) -> None:
+        self.features.store_totals(changes, batch)
+        with cached(self.features.customers.read()) as totals:
+            fit = self._refit(stored_features(totals), self.centres.read(before=batch).collect())
         clusters = cluster_table(self.spark, fit).selectExpr("*", f"{fit.customers}L AS total_customers")
         self.centres.upsert(clusters.coalesce(1), batch)
 
-    def _refit(self, customers: DataFrame, tracked: Centres | None) -> Fit:
-        starts = [self.first_centres] if tracked is None else [tracked, self.first_centres]
+    def _refit(self, customers: DataFrame, saved: list[Row]) -> Fit:
         with scaled_points(customers, Scaler.fit(customers)) as points:
-            # With fewer customers than clusters nothing converges, and the centres without members stay put.
-            fits = converge(points, [Start(centres) for centres in starts]) or [warm_start(points, starts[0])]
-        return fits[0] if fits[0].inertia <= RESTART_GAIN * fits[-1].inertia else fits[-1]
+            tracked = _converged(points, Centres.from_rows(saved) if saved else self.first_centres)
+            if not saved or _level(tracked.inertia) <= _level(sum(cluster.inertia for cluster in saved)):
+                return tracked
+            restarted = _converged(points, self.first_centres)
+        return tracked if tracked.inertia <= RESTART_GAIN * restarted.inertia else restarted
+
+
+def _converged(points: DataFrame, centres: Centres) -> Fit:
+    """With fewer customers than clusters nothing converges, and the centres without members stay put."""
+    fits = converge(points, [Start(centres)])
+    return fits[0] if fits else warm_start(points, centres)
+
+
+def _level(inertia: float) -> int:
+    return math.floor(math.log(1 + inertia, RESTART_STEP))

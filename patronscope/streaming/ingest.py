@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from patronscope.functions.dates import week_start
-from patronscope.operators.cleaning import AMOUNT, cleaned_lines, stored_purchases, with_outcome
+from patronscope.functions.numbers import WHOLE_MONEY
+from patronscope.operators.cleaning import LINE_MONEY, cleaned_lines, stored_purchases, with_outcome
 from patronscope.operators.data_quality import KNOWN_CUSTOMER, ROW_COUNTS
 from patronscope.runtime import small_frame
 from patronscope.sources.csv_files import RECORD_SCHEMA, good_records, parse_deliveries, quarantined
 from patronscope.sources.delivery_store import DeliveryStore
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.sources.tables import read_if_present
-from patronscope.streaming.base import StreamingJob, running_totals
+from patronscope.streaming.base import StreamingJob, running_totals, with_distinct_count
 
 
 class DeliveryStream(StreamingJob):
@@ -87,12 +88,13 @@ class WeeklySummaryStream(StreamingJob):
             "customer",
             **ROW_COUNTS,
             purchases="count_if(outcome = 'purchase')",
-            amount=f"sum(if(outcome = 'purchase', {AMOUNT}, NULL))",
+            **{part: f"sum(if(outcome = 'purchase', {value}, NULL))" for part, value in LINE_MONEY.items()},
         )
-        changed = totals.selectExpr(
-            "*", "distinct_values AS unique_customers", "coalesce(double(amount), 0D) AS monetary"
-        )
-        return changed.writeStream.outputMode("update").foreachBatch(self.weeks.upsert)
+        return totals.writeStream.outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self.weeks.read()
+
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        weeks = with_distinct_count(changes, batch, self.weeks, "unique_customers")
+        self.weeks.upsert(weeks.selectExpr("*", f"{WHOLE_MONEY} AS monetary"), batch)

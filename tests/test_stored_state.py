@@ -10,7 +10,7 @@ from patronscope.sources.delivery_store import DeliveryStore
 from patronscope.sources.history_store import HistoryStore
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.sources.tables import load_table
-from tests.support import assert_matches_sql, rows, stopping_at, write_tables
+from tests.support import assert_matches_sql, frame, rows, stopping_at, write_tables
 
 PAIRS = "key string, value int"
 
@@ -72,6 +72,15 @@ def test_current_segments_do_not_depend_on_order_or_repeats(spark, awkward_dir,
     assert_matches_sql(resumed.read(), awkward_dir, segments_sql.CURRENT_SEGMENTS)
 
 
+def test_a_small_run_writes_only_its_own_customers(spark, sample_dir, tmp_path):
+    snapshots, segments = load_table(spark, sample_dir, "segment_snapshots"), CurrentSegments(spark, str(tmp_path))
+    segments.catch_up(snapshots)
+    newest = [("2030-01-01", snapshots.first().customer_id, 1, 1, 1.0, 0, None)]
+    segments.merge(frame(spark, "segment_snapshots", newest))
+    assert spark.read.parquet(str(max(tmp_path.glob("customers/*")))).count() == 1
+    assert segments.read().where("active AND runs > 1").count() == 1
+
+
 def test_feature_state_takes_deliveries_in_any_order_twice_and_after_a_stop(spark, awkward_dir, tmp_path):
     deliveries = load_table(spark, awkward_dir, "transaction_files")
     state = FeatureState(spark, str(tmp_path))
