@@ -9,19 +9,24 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.functions.dates import DATE_FORMATS, USUAL_FORMAT, DateFormatError
+from patronscope.functions.geometry import FEATURES
 from patronscope.functions.status import THRESHOLD_NAMES, WORST_FIRST, Thresholds
+from patronscope.operators.cleaning import purchases
 from patronscope.operators.kmeans import CLUSTERS, TooFewPointsError
 from patronscope.operators.scoring import RepeatedEdgesError
 from patronscope.plans.monitoring import DEFAULT_ENVIRONMENT, ReferenceMismatchError, StabilityJob
+from patronscope.plans.replay import replay_schedule
 from patronscope.plans.retraining import retrain_if_degraded
-from patronscope.plans.segmenting import profile_sources, source_customers
+from patronscope.plans.segmenting import profile_customers, source_customers
 from patronscope.plans.training import TrainingJob
 from patronscope.queries.catalogue import all_queries
 from patronscope.runtime import build_session
+from patronscope.sources.csv_files import good_records
 from patronscope.sources.models import load_model
-from patronscope.sources.transactions import SOURCE_KINDS, MissingColumnsError, Source
+from patronscope.sources.transactions import SOURCE_KINDS, MissingColumnsError, Source, read_sources
 from patronscope.streaming.alerts import AlertStream
 from patronscope.streaming.base import StreamingJob, table_stream
 from patronscope.streaming.customers import AssignmentStream, FeatureStream, ReclusteringStream
@@ -31,7 +36,14 @@ from patronscope.streaming.ingest import CleaningStream, DeliveryStream, WeeklyS
 BAD_INPUT = 1
 UNSTABLE = 3
 
-INPUT_ERRORS = (FileNotFoundError, MissingColumnsError, ReferenceMismatchError, RepeatedEdgesError, TooFewPointsError)
+INPUT_ERRORS = (
+    DateFormatError,
+    FileNotFoundError,
+    MissingColumnsError,
+    ReferenceMismatchError,
+    RepeatedEdgesError,
+    TooFewPointsError,
+)
 
 PLAIN_STREAMS = {
     "deliveries": DeliveryStream,
@@ -59,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def train(options: argparse.Namespace) -> None:
     """The monthly job: score and cluster all customers, publish the models and export the segments."""
-    TrainingJob(_session(), options.source, options.run_date, options.output, options.clusters).run()
+    settings = options.clusters, options.features, options.date_formats
+    TrainingJob(_session(), options.source, options.run_date, options.output, *settings).run()
 
 
 def monitor(options: argparse.Namespace) -> int:
@@ -74,6 +87,7 @@ def monitor(options: argparse.Namespace) -> int:
         thresholds=Thresholds(**dict(options.threshold)),
         window_start=options.window_start,
         frozen_scale=options.frozen_scale,
+        date_formats=options.date_formats,
     )
     status = job.run().first().overall_status
     print(status)
@@ -82,15 +96,24 @@ def monitor(options: argparse.Namespace) -> int:
 
 def retrain(options: argparse.Namespace) -> None:
     """Publish a fresh k-means model if it disagrees critically with the published one."""
-    customers = source_customers(_session(), options.source)
+    customers = _customers(options)
     thresholds = Thresholds(**dict(options.threshold))
     decision = retrain_if_degraded(customers, options.run_date, options.output, options.clusters, thresholds).first()
     print(f"The model of {decision.model_period} holds; label agreement was {decision.ari}.")
 
 
+def replay(options: argparse.Namespace) -> None:
+    """Catch up on a past period: train on each first of a month and monitor on each Monday."""
+    bought = purchases(good_records(read_sources(_session(), options.source)), date_formats=options.date_formats)
+    settings = options.clusters, options.environment, Thresholds(**dict(options.threshold))
+    runs = replay_schedule(bought, options.first, options.last, options.output, *settings)
+    for period, status in sorted(runs.select("run_period", "overall_status").dropna().distinct().collect()):
+        print(period, status)
+
+
 def profile(options: argparse.Namespace) -> None:
     """Print the clusters of some invoice lines without storing anything."""
-    clusters = profile_sources(_session(), options.source, options.reference_time, options.clusters)
+    clusters = profile_customers(_customers(options, options.reference_time), options.clusters, options.features)
     clusters.orderBy("cluster_no").show(options.clusters, truncate=False)
 
 
@@ -121,6 +144,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _customers(options: argparse.Namespace, reference_time: date | None = None) -> DataFrame:
+    return source_customers(_session(), options.source, reference_time, date_formats=options.date_formats)
+
+
 def _streaming_job(options: argparse.Namespace) -> StreamingJob:
     if options.name in PLAIN_STREAMS:
         return PLAIN_STREAMS[options.name](_session(), options.output)
@@ -157,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patronscope", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (train, monitor, retrain, profile, stream, query, queries):
+    for command in (train, monitor, retrain, replay, profile, stream, query, queries):
         parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -165,18 +192,24 @@ def _parser() -> argparse.ArgumentParser:
         for command in commands:
             parsers[command].add_argument(name, help=purpose, **settings)
 
-    jobs = [train, monitor, retrain]
+    jobs = [train, monitor, retrain, replay]
     source = f"invoice lines as KIND:PATH, where KIND is one of {', '.join(SOURCE_KINDS)}; may be repeated"
     option([*jobs, profile], "--source", source, type=_source, action="append", required=True)
     clusters = "the number of segments (default %(default)s)"
     option([*jobs, profile], "--clusters", clusters, type=_cluster_count, default=CLUSTERS)
-    option(jobs, "--run-date", "the date that names this run's outputs", type=date.fromisoformat, required=True)
+    formats = f"the accepted invoice date formats, such as 'yyyy-MM-dd HH:mm:ss' (default '{USUAL_FORMAT}')"
+    option([*jobs, profile], "--date-formats", formats, nargs="+", default=DATE_FORMATS)
+    option([train, profile], "--features", "what to cluster on", nargs="+", choices=FEATURES, default=FEATURES)
+    day = {"type": date.fromisoformat, "required": True}
+    option([train, monitor, retrain], "--run-date", "the date that names this run's outputs", **day)
+    option([replay], "--first", "the first day to replay", **day)
+    option([replay], "--last", "the last day to replay", **day)
     option([*jobs, stream], "--output", "the folder for the tables and for the state of earlier runs", required=True)
     threshold = "NAME=VALUE, such as ari_warning=0.7; may be repeated"
-    option([monitor, retrain], "--threshold", threshold, type=_threshold, action="append", default=[])
+    option([monitor, retrain, replay], "--threshold", threshold, type=_threshold, action="append", default=[])
     option([profile, stream], "--reference-time", "the time to measure recency from", type=datetime.fromisoformat)
 
-    option([monitor], "--environment", "the deployment's name in reports and history", default=DEFAULT_ENVIRONMENT)
+    option([monitor, replay], "--environment", "the deployment's name in the reports", default=DEFAULT_ENVIRONMENT)
     option([monitor], "--window-start", "use only purchases from this date on", type=date.fromisoformat)
     option([monitor], "--frozen-scale", "cluster in the published scaler's units", action="store_true")
     option([monitor], "--fail-on", f"exit with {UNSTABLE} at this overall status or worse", choices=WORST_FIRST[:2])

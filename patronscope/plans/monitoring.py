@@ -10,7 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.functions.geometry import AXES
+from patronscope.functions.dates import DATE_FORMATS
+from patronscope.functions.geometry import FEATURES
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.agreement import MIN_OVERLAP, agreement_with_reference
 from patronscope.operators.alerts import degradation_alerts
@@ -35,6 +36,7 @@ from patronscope.sources.transactions import Source
 log = logging.getLogger(__name__)
 
 DEFAULT_ENVIRONMENT = "main"
+SHIFT_SCHEMA = "cluster_no int, shift double"
 
 # What a run has found out before it judges: who was compared with whom, and the results of the four checks.
 FINDING_TYPES = {
@@ -62,7 +64,9 @@ class StabilityJob:
 
     ``window_start`` limits the run to recent purchases. ``frozen_scale`` clusters in the reference's saved units
     instead of scaling anew, so that a change which affects all customers alike shows as a shift of the centres.
-    ``earlier_history`` seeds the history of a new output folder.
+    ``earlier_history`` seeds the history of a new output folder. ``customers`` are features that are kept current
+    elsewhere, as by :class:`patronscope.plans.incremental.FeatureState`; with them no invoice line is read. The job
+    clusters on the features that the reference was trained on.
     """
 
     spark: SparkSession
@@ -76,8 +80,12 @@ class StabilityJob:
     frozen_scale: bool = False
     reference: Segmentation | None = None
     earlier_history: DataFrame | None = None
+    customers: DataFrame | None = None
+    date_formats: Sequence[str] = DATE_FORMATS
 
     def __post_init__(self) -> None:
+        if self.customers is not None and (self.sources or self.window_start):
+            raise ValueError("Ready customer features cannot be combined with sources or a window.")
         self.period = self.run_date.isoformat()
         self.folder = f"{self.output}/stability/{self.period}"
         self.references = ReferenceStore(self.spark, f"{self.output}/reference")
@@ -104,11 +112,14 @@ class StabilityJob:
 
     def cluster(self) -> None:
         """Store the current customers, scored and labelled, with their model."""
-        customers = source_customers(self.spark, self.sources, since=self.window_start)
+        customers = self.customers
+        if customers is None:
+            customers = source_customers(self.spark, self.sources, None, self.window_start, self.date_formats)
+        features = self.reference.model.features if self.reference else FEATURES
         scaler = self.reference.model.scaler if self.frozen_scale and self.reference else None
         model, scored = concurrently(
             self.spark,
-            lambda: fit_model(customers, self.period, self.clusters, scaler=scaler),
+            lambda: fit_model(customers, self.period, self.clusters, features=features, scaler=scaler),
             lambda: score_customers(customers),
         )
         if self.reference:
@@ -137,8 +148,11 @@ class StabilityJob:
         return {"common_customers": common, "ari": ari}
 
     def check_centres(self) -> dict:
-        """How far have the centres moved?"""
-        shifts = self.current.model.centres.shifts_from(self.reference.model.centres)
+        """How far have the centres moved? Stores the move of each."""
+        centres = self.current.model.centres
+        shifts = centres.shifts_from(self.reference.model.centres)
+        moves = small_frame(self.spark, zip(centres.numbers, shifts.round(4)), SHIFT_SCHEMA)
+        save_table(moves.coalesce(1), f"{self.folder}/centre_shifts")
         return {"centroid_shift_mean": shifts.mean().round(4), "centroid_shift_max": shifts.max().round(4)}
 
     def check_silhouette(self) -> dict:
@@ -181,7 +195,7 @@ class StabilityJob:
 
     def _settings(self) -> dict:
         """What must be unchanged for a stopped run to resume, including any reference that it did not publish."""
-        names = ("sources", "clusters", "environment", "thresholds", "window_start", "frozen_scale")
+        names = ("sources", "clusters", "environment", "thresholds", "window_start", "frozen_scale", "date_formats")
         settings = {name: getattr(self, name) for name in names}
         if self.reference and (saved := self.reference.model).period != self.period:
             settings["reference"] = [saved.period, saved.centres.coordinates.tolist()]
@@ -215,14 +229,17 @@ class StabilityJob:
 
     def _clusters_with_report(self) -> DataFrame:
         sizes = self.spark.read.schema("cluster_no int, customers bigint").parquet(f"{self.folder}/current/profiles")
-        clusters = centres_frame(self.spark, self.current.model.centres, self.period).join(sizes, "cluster_no")
+        shifts = self.spark.read.schema(SHIFT_SCHEMA).parquet(f"{self.folder}/centre_shifts")
+        centres = self.current.model.centres
+        clusters = centres_frame(self.spark, centres, self.period).join(sizes, "cluster_no").join(shifts, "cluster_no")
         flag = "get(filter(flags, f -> f.cluster = string(cluster_no)), 0)"
         return clusters.join(self.report, "run_period").selectExpr(
             "cluster_no",
             "run_period",
             "reference_period",
-            *AXES,
+            *centres.axes,
             "customers",
+            "shift",
             f"{flag}.max_drift AS max_drift",
             f"{flag}.status AS profile_status",
             "common_customers",

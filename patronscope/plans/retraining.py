@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronscope.functions.geometry import AXES
+from patronscope.functions.geometry import AXES, FEATURES
 from patronscope.functions.status import DEFAULT_THRESHOLDS, Thresholds
 from patronscope.operators.agreement import agreement_with_reference
 from patronscope.operators.kmeans import CLUSTERS
@@ -34,7 +34,7 @@ def retrain_if_degraded(
     period = run_date.isoformat()
     references = ReferenceStore(customers.sparkSession, f"{output}/reference")
     saved = saved or references.current(before=period)
-    model = fit_model(customers, period, clusters)
+    model = fit_model(customers, period, clusters, features=saved.model.features if saved else FEATURES)
     fresh = model.label(customers)
 
     ari = agreement_with_reference(saved.customers, fresh)[1] if saved else None

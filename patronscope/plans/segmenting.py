@@ -11,7 +11,8 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from patronscope.functions.geometry import AXES, FEATURES, NOISE
+from patronscope.functions.dates import DATE_FORMATS
+from patronscope.functions.geometry import AXES, FEATURES, NOISE, chosen_features
 from patronscope.operators.centres import Centres
 from patronscope.operators.cleaning import purchases_between
 from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, Fit, elbow_fits, fit_kmeans, nearest_per_start
@@ -21,6 +22,7 @@ from patronscope.operators.pairing import closest_pairing
 from patronscope.operators.profiles import cluster_profiles
 from patronscope.operators.rfm import customer_features
 from patronscope.operators.scaling import Scaler
+from patronscope.operators.seeding import Seeding
 from patronscope.operators.silhouette import estimate_silhouette, model_silhouettes
 from patronscope.runtime import cached, concurrently, small_frame
 from patronscope.sources.csv_files import good_records
@@ -40,10 +42,15 @@ COMPONENT_SCHEMA = (
 
 
 def source_customers(
-    spark: SparkSession, sources: Sequence[Source], reference_time: date | None = None, since: date | None = None
+    spark: SparkSession,
+    sources: Sequence[Source],
+    reference_time: date | None = None,
+    since: date | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """The features of the sources' customers, from all their purchases or those ``since`` a date."""
-    return customer_features(purchases_between(good_records(read_sources(spark, sources)), since), reference_time)
+    bought = purchases_between(good_records(read_sources(spark, sources)), since, date_formats=date_formats)
+    return customer_features(bought, reference_time)
 
 
 def scaled_points(customers: DataFrame, scaler: Scaler) -> AbstractContextManager[DataFrame]:
@@ -56,22 +63,22 @@ def fit_model(
     period: str | None = None,
     clusters: int = CLUSTERS,
     *,
+    features: Sequence[str] = FEATURES,
     scaler: Scaler | None = None,
     with_mixture: bool = False,
 ) -> Model:
-    """Fit the scaler unless given, k-means and, if asked, a Gaussian mixture that starts from its clusters."""
-    scaler = scaler or Scaler.fit(customers)
+    """Fit a scaler of ``features`` unless one is given, k-means and, if asked, a mixture that starts from it."""
+    scaler = scaler or Scaler.fit(customers, chosen_features(features))
     with scaled_points(customers, scaler) as points:
-        centres = fit_kmeans(points, clusters).centres
+        centres = fit_kmeans(points, clusters, Seeding(axes=scaler.axes)).centres
         return Model(period, scaler, centres, fit_mixture(points, centres).mixture if with_mixture else None)
 
 
 def save_with_silhouettes(model: Model, customers: DataFrame, folder: str) -> tuple[Segmentation, dict]:
     """Label the customers and save model, labels, profiles and each clustering's mean silhouette."""
-    spark, labelled = customers.sparkSession, model.label(customers)
-    saved, silhouettes = concurrently(
-        spark, lambda: Segmentation(model, labelled).save(folder), lambda: model_silhouettes(labelled)
-    )
+    spark, silhouettes = customers.sparkSession, {}
+    segmentation = Segmentation(model, model.label(customers))
+    saved = segmentation.save(folder, lambda stored: silhouettes.update(model_silhouettes(stored)))
     log.info("Mean silhouettes: %s", silhouettes)
     save_table(small_frame(spark, silhouettes.items(), "model string, silhouette double"), f"{folder}/silhouettes")
     return saved, silhouettes
@@ -102,13 +109,10 @@ def component_table(spark: SparkSession, fit: MixtureFit) -> DataFrame:
     return small_frame(spark, rows, COMPONENT_SCHEMA)
 
 
-def elbow_table(customers: DataFrame, scaler: Scaler, cluster_counts: Sequence[int] = ELBOW_RANGE) -> DataFrame:
-    """One row per cluster count with the inertia and the centres of its best k-means fit."""
-    with scaled_points(customers, scaler) as points:
-        fits = elbow_fits(points, cluster_counts)
+def elbow_table(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
+    """One row per fit with its cluster count, inertia and centres."""
     rows = [(len(fit.centres), fit.customers, fit.inertia, fit.centres.coordinates.tolist()) for fit in fits]
-    schema = "k int, customers bigint, inertia double, centres array<array<double>>"
-    return small_frame(customers.sparkSession, rows, schema).coalesce(1)
+    return small_frame(spark, rows, "k int, customers bigint, inertia double, centres array<array<double>>").coalesce(1)
 
 
 def silhouette_curve(customers: DataFrame, cluster_counts: Sequence[int] = ELBOW_RANGE) -> DataFrame:
@@ -132,14 +136,9 @@ def silhouette_curve(customers: DataFrame, cluster_counts: Sequence[int] = ELBOW
     return small_frame(customers.sparkSession, rows, schema)
 
 
-def profile_sources(
-    spark: SparkSession, sources: Sequence[Source], reference_time: date | None = None, clusters: int = CLUSTERS
-) -> DataFrame:
-    """Cluster the sources' customers and return each cluster's centre, size and mean features. Nothing is saved."""
-    customers = source_customers(spark, sources, reference_time)
-    scaler = Scaler.fit(customers)
-    with scaled_points(customers, scaler) as points:
-        fit = fit_kmeans(points, clusters)
-    profiles = cluster_profiles(Model(None, scaler, fit.centres).label(customers))
-    centres = centres_frame(spark, fit.centres, None).select("cluster_no", *AXES)
-    return centres.join(profiles, "cluster_no").selectExpr("*", f"{fit.customers}L AS total_customers")
+def profile_customers(customers: DataFrame, clusters: int = CLUSTERS, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Cluster the customers and return each cluster's centre, size and mean features. Nothing is saved."""
+    model = fit_model(customers, clusters=clusters, features=features)
+    centres = centres_frame(customers.sparkSession, model.centres, None).drop("run_period")
+    profiles = centres.join(cluster_profiles(model.label(customers)), "cluster_no")
+    return profiles.withColumn("total_customers", customers.selectExpr("count(*)").scalar())

@@ -9,24 +9,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.functions.geometry import AXES
-from patronscope.operators.cleaning import purchases, unreadable_dates
+from patronscope.functions.dates import DATE_FORMATS
+from patronscope.functions.geometry import FEATURES, chosen_features
+from patronscope.operators.cleaning import purchases
 from patronscope.operators.data_quality import data_summary
 from patronscope.operators.distributions import diagnostics
-from patronscope.operators.kmeans import CLUSTERS
+from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, best_fit, elbow_fits
+from patronscope.operators.mixture import fit_mixture
 from patronscope.operators.profiles import LABEL_COLUMNS, cluster_profiles
-from patronscope.operators.projection import with_principal_components
+from patronscope.operators.projection import PROJECTION_COLUMNS, with_principal_components
 from patronscope.operators.rfm import customer_features
 from patronscope.operators.run_records import training_record, with_artifacts
 from patronscope.operators.scaling import Scaler
 from patronscope.operators.scoring import Quintiles
+from patronscope.operators.seeding import Seeding
 from patronscope.operators.silhouette import model_silhouettes
-from patronscope.operators.tsne import with_tsne
+from patronscope.plans.loading import store_raw_lines
 from patronscope.plans.progress import Progress
-from patronscope.plans.segmenting import elbow_table, fit_model, save_with_silhouettes
+from patronscope.plans.segmenting import elbow_table, fit_model, save_with_silhouettes, scaled_points
 from patronscope.runtime import concurrently, materialize
 from patronscope.sources.csv_files import RECORD_SCHEMA, good_records
 from patronscope.sources.exports import read_exports, write_exports
+from patronscope.sources.models import Model
 from patronscope.sources.references import ReferenceStore, Segmentation
 from patronscope.sources.run_log import log_run
 from patronscope.sources.tables import save_table
@@ -38,7 +42,7 @@ class TrainingJob:
     """Train on ``sources`` and publish the result under ``output`` as the new reference for monitoring.
 
     Every step stores its tables and later steps read them, so a stopped run resumes where it was. Running a
-    finished date again replaces that date's outputs.
+    finished date again replaces that date's outputs. The models see only the chosen ``features``.
     """
 
     spark: SparkSession
@@ -46,8 +50,11 @@ class TrainingJob:
     run_date: date
     output: str
     clusters: int = CLUSTERS
+    features: Sequence[str] = FEATURES
+    date_formats: Sequence[str] = DATE_FORMATS
 
     def __post_init__(self) -> None:
+        self.features = chosen_features(self.features)
         self.period = self.run_date.isoformat()
         self.folder = f"{self.output}/training/{self.period}"
         self.references = ReferenceStore(self.spark, f"{self.output}/reference")
@@ -56,10 +63,11 @@ class TrainingJob:
 
     def run(self) -> DataFrame:
         """Do the steps that are left and return the run's customers as its export holds them."""
-        progress = Progress(self.spark, self.folder, {"sources": self.sources, "clusters": self.clusters})
+        settings = {name: getattr(self, name) for name in ("sources", "clusters", "features", "date_formats")}
+        progress = Progress(self.spark, self.folder, settings)
         progress.step(self.store_lines)
-        progress.steps(self.score, self.summarise_lines, self.quarantine_dates)
-        self.version, _ = progress.steps(self.train, self.write_elbow_curve)
+        progress.step(self.score)
+        self.version = progress.step(self.train)
         self.published = self.references.load(self.version)
         progress.steps(self.write_projections, self.write_record, self.export)
         progress.finish()
@@ -68,39 +76,41 @@ class TrainingJob:
         return exports.where(exports.run_period == self.period).drop("run_period")
 
     def store_lines(self) -> None:
-        """Store the raw lines by outcome, which sets bad records and rejected files apart."""
-        save_table(read_sources(self.spark, self.sources), f"{self.folder}/lines", ["outcome"])
-
-    def summarise_lines(self) -> None:
-        """Store the quality figures of the uncleaned lines."""
-        self._save(data_summary(self._lines()), "data_summary")
-
-    def quarantine_dates(self) -> None:
-        """Store the lines that only their date keeps from being purchases."""
-        self._save(unreadable_dates(self._lines()), "unreadable_dates")
+        """Store the raw lines and their summary, setting apart bad records, rejected files and unreadable dates."""
+        store_raw_lines(read_sources(self.spark, self.sources), self.folder, self.date_formats)
 
     def score(self) -> None:
         """Store each customer's features and scores, and their statistics. Repeated bin edges fail the run."""
-        customers = customer_features(purchases(self._lines()))
+        stored = self.spark.read.schema(f"{RECORD_SCHEMA}, outcome string").parquet(f"{self.folder}/lines")
+        customers = customer_features(purchases(good_records(stored), date_formats=self.date_formats))
         quintiles = Quintiles.fit(customers, strict=True)
-        self._save(quintiles.score(customers), "scored")
-        self._save(diagnostics(customers, quintiles), "diagnostics")
-
-    def write_elbow_curve(self) -> None:
-        """Store the inertia by cluster count. It informs a person and never changes the count."""
-        scored = self._read("scored")
-        self._save(elbow_table(scored, Scaler.fit(scored)), "elbow_curve")
+        concurrently(
+            self.spark,
+            lambda: self._save(quintiles.score(customers), "scored"),
+            lambda: self._save(diagnostics(customers, quintiles), "diagnostics"),
+        )
 
     def train(self) -> str:
-        """Fit both models and publish them with the labelled customers; return the new version's name."""
+        """Store the elbow curve, and publish both models with the labelled customers; return the version's name.
+
+        The k-means model is the curve's own fit. The curve informs a person and never changes the cluster count.
+        """
         scored = self._read("scored")
-        model = fit_model(scored, self.period, self.clusters, with_mixture=True)
+        scaler = Scaler.fit(scored, self.features)
+        with scaled_points(scored, scaler) as points:
+            fits = elbow_fits(points, sorted({*ELBOW_RANGE, self.clusters}), Seeding(axes=scaler.axes))
+            centres = best_fit([fit for fit in fits if len(fit.centres) == self.clusters]).centres
+            mixture, _ = concurrently(
+                self.spark,
+                lambda: fit_mixture(points, centres).mixture,
+                lambda: self._save(elbow_table(self.spark, fits), "elbow_curve"),
+            )
+        model = Model(self.period, scaler, centres, mixture)
         return self.references.publish(Segmentation(model, model.label(scored)))
 
     def write_projections(self) -> None:
-        """Store the principal components and the t-SNE map with both labels."""
-        points = self.published.customers.select("customer_id", *LABEL_COLUMNS.values(), *AXES)
-        self._save(with_tsne(with_principal_components(points)).drop(*AXES), "projection")
+        """Store the principal components with both labels."""
+        self._save(_projection(with_principal_components(self.published.customers)), "projection")
 
     def write_record(self) -> None:
         """Add the run's record, with both silhouettes, to the run log."""
@@ -121,10 +131,6 @@ class TrainingJob:
         """Write the run date's CSV export."""
         write_exports(self.published.customers.withColumn("run_period", F.lit(self.period)), f"{self.output}/exports")
 
-    def _lines(self) -> DataFrame:
-        stored = self.spark.read.schema(f"file_name string, {RECORD_SCHEMA}, outcome string")
-        return good_records(stored.parquet(f"{self.folder}/lines"), "file_name")
-
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
@@ -132,21 +138,44 @@ class TrainingJob:
         save_table(rows, f"{self.folder}/{name}")
 
 
-def trial_run(lines: DataFrame, run_date: date, output: str, clusters: int = CLUSTERS) -> DataFrame:
-    """Train both models on raw lines, save them under ``trials`` and log and return the run's record.
+@dataclass(frozen=True)
+class Trial:
+    """The logged ``record`` of a trial, and its ``customers`` with everything that the models say about them."""
+
+    record: DataFrame
+    customers: DataFrame
+
+
+def trial_run(
+    lines: DataFrame, run_date: date, output: str, clusters: int = CLUSTERS, features: Sequence[str] = FEATURES
+) -> Trial:
+    """Train both models on some ``features`` of raw lines, save them and their projection under ``trials``, and log it.
 
     The reference for monitoring stays as it is, so settings can be tried and compared in the run log.
     """
-    spark, period = lines.sparkSession, run_date.isoformat()
+    spark, period, features = lines.sparkSession, run_date.isoformat(), chosen_features(features)
+    folder = f"{output}/trials/{period}"
     customers, summary = concurrently(
         spark, lambda: customer_features(purchases(lines)), lambda: materialize(data_summary(lines))
     )
     model, quintiles = concurrently(
         spark,
-        lambda: fit_model(customers, period, clusters, with_mixture=True),
+        lambda: fit_model(customers, period, clusters, features=features, with_mixture=True),
         lambda: Quintiles.fit(customers, strict=True),
     )
-    saved, silhouettes = save_with_silhouettes(model, customers, f"{output}/trials/{period}")
+    saved, silhouettes = save_with_silhouettes(model, customers, folder)
     statistics, profiles = diagnostics(customers, quintiles), cluster_profiles(saved.customers)
-    record = training_record(period, summary, statistics, profiles, model.centres, silhouettes)
-    return log_run(record, output, "trial", period)
+    projected = with_principal_components(model.mixture.assign(saved.customers.drop("cluster_gmm")))
+    record, _ = concurrently(
+        spark,
+        lambda: log_run(
+            training_record(period, summary, statistics, profiles, model.centres, silhouettes), output, "trial", period
+        ),
+        lambda: save_table(_projection(projected), f"{folder}/projection"),
+    )
+    scores = {f"{name}_silhouette": F.lit(value).cast("double") for name, value in silhouettes.items()}
+    return Trial(record, projected.withColumns(scores))
+
+
+def _projection(projected: DataFrame) -> DataFrame:
+    return projected.select("customer_id", *LABEL_COLUMNS.values(), *PROJECTION_COLUMNS)

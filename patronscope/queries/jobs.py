@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.functions.geometry import axes_in
 from patronscope.operators.cleaning import purchases_between
 from patronscope.operators.groups import with_group_values
 from patronscope.operators.kmeans import CLUSTERS
+from patronscope.operators.projection import PROJECTION_COLUMNS
 from patronscope.operators.rfm import FEATURE_COLUMNS, customer_features
 from patronscope.operators.scoring import SCORE_COLUMNS
 from patronscope.plans.monitoring import StabilityJob
+from patronscope.plans.replay import replay_schedule
 from patronscope.plans.retraining import retrain_if_degraded
-from patronscope.plans.segmenting import fit_model, profile_sources
+from patronscope.plans.segmenting import fit_model, profile_customers, source_customers
 from patronscope.plans.training import TrainingJob, trial_run
-from patronscope.queries.inputs import all_customers, delivery_source, raw_lines, raw_source
+from patronscope.queries.inputs import all_customers, all_purchases, delivery_source, raw_lines, raw_source
 from patronscope.runtime import concurrently, output_folder
 from patronscope.sources.references import ReferenceStore, Segmentation, archived_reference
 from patronscope.sources.tables import load_table
@@ -24,6 +28,8 @@ TRAINING_CUT = date(2024, 12, 1)
 JANUARY_RUN = date(2025, 1, 1)
 WEEKLY_RUN = date(2025, 1, 6)
 MARCH_RUN = date(2025, 3, 1)
+QUARTER_START = date(2024, 10, 1)
+QUARTER_END = date(2024, 12, 31)
 
 
 def monthly_training_run(
@@ -45,17 +51,17 @@ def weekly_stability_run(
 
     Returns one row per current cluster, each repeating the report.
     """
-    archive = (load_table(spark, data_dir, name) for name in ("segment_snapshots", "saved_centroids"))
-    job = StabilityJob(
-        spark,
-        [raw_source(data_dir)],
-        run_date,
-        output_folder(spark, output, "stability"),
-        clusters,
-        reference=archived_reference(*archive),
-        earlier_history=load_table(spark, data_dir, "stability_history", optional=True),
-    )
-    return job.run().drop("reference_available")
+    return _check_against_archive(spark, data_dir, output, run_date, clusters, frozen_scale=False).drop("shift")
+
+
+def stability_frozen_scale(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = WEEKLY_RUN, clusters: int = CLUSTERS
+) -> DataFrame:
+    """The weekly job in the reference's saved units, with the ``shift`` of each centre.
+
+    Scaling anew hides a change that is common to all customers, such as a rise in prices. Here it moves the centres.
+    """
+    return _check_against_archive(spark, data_dir, output, run_date, clusters, frozen_scale=True)
 
 
 def stability_first_run(
@@ -101,11 +107,49 @@ def segment_csv_files(
     spark: SparkSession, data_dir: str, reference_time: date = MARCH_RUN, clusters: int = CLUSTERS
 ) -> DataFrame:
     """A quick look at the delivered CSV files alone: their customers' clusters, with nothing stored."""
-    return profile_sources(spark, [delivery_source(data_dir)], reference_time, clusters)
+    return profile_customers(source_customers(spark, [delivery_source(data_dir)], reference_time), clusters)
 
 
 def training_run_record(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = JANUARY_RUN
 ) -> DataFrame:
     """Train and save both models, and log the run's tags, parameters and metrics for comparison with later runs."""
-    return trial_run(raw_lines(spark, data_dir), run_date, output_folder(spark, output, "trial"))
+    return trial_run(raw_lines(spark, data_dir), run_date, output_folder(spark, output, "trial")).record
+
+
+def chosen_feature_training(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    features: Sequence[str] = ("recency", "monetary"),
+    clusters: int = CLUSTERS,
+    run_date: date = JANUARY_RUN,
+) -> DataFrame:
+    """Try both models on some of the features: each customer's labels and projection, with both silhouettes."""
+    trial = trial_run(raw_lines(spark, data_dir), run_date, output_folder(spark, output, "trial"), clusters, features)
+    findings = ["cluster_kmeans", "cluster_gmm", "probabilities", "log_density", "kmeans_silhouette", "gmm_silhouette"]
+    return trial.customers.select(*FEATURE_COLUMNS, *axes_in(trial.customers.columns), *findings, *PROJECTION_COLUMNS)
+
+
+def schedule_replay(
+    spark: SparkSession, data_dir: str, output: str | None = None, first: date = QUARTER_START, last: date = QUARTER_END
+) -> DataFrame:
+    """What monthly training and weekly monitoring would have found over a past quarter, per run and cluster."""
+    return replay_schedule(all_purchases(spark, data_dir), first, last, output_folder(spark, output, "replay"))
+
+
+def _check_against_archive(
+    spark: SparkSession, data_dir: str, output: str | None, run_date: date, clusters: int, frozen_scale: bool
+) -> DataFrame:
+    tables = ["segment_snapshots", "saved_centroids", *(["saved_scalers"] if frozen_scale else [])]
+    job = StabilityJob(
+        spark,
+        [raw_source(data_dir)],
+        run_date,
+        output_folder(spark, output, "stability"),
+        clusters,
+        frozen_scale=frozen_scale,
+        reference=archived_reference(*[load_table(spark, data_dir, name) for name in tables]),
+        earlier_history=load_table(spark, data_dir, "stability_history", optional=True),
+    )
+    return job.run().drop("reference_available")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronscope.functions.geometry import AXES
 from patronscope.operators.profiles import cluster_profiles
 from patronscope.runtime import concurrently
 from patronscope.sources.files import exists, list_names, write_marker
@@ -20,17 +24,26 @@ class Segmentation:
     model: Model
     customers: DataFrame
 
-    def save(self, folder: str) -> Segmentation:
-        """Write model, customers and k-means profiles, and return the segmentation backed by the stored customers."""
+    def save(self, folder: str, *also: Callable[[DataFrame], object]) -> Segmentation:
+        """Write model, customers and k-means profiles, and return the segmentation backed by the stored customers.
+
+        The labels are computed once. The profiles, and any steps to do ``also``, read the stored table.
+        """
         spark = self.customers.sparkSession
-        stored, *_ = concurrently(
+        stored, _ = concurrently(
             spark,
             lambda: save_table(self.customers, f"{folder}/customers"),
-            lambda: save_table(cluster_profiles(self.customers), f"{folder}/profiles"),
             lambda: save_model(spark, self.model, folder),
         )
+        further = [partial(step, stored) for step in also]
+        concurrently(spark, lambda: save_table(cluster_profiles(stored), f"{folder}/profiles"), *further)
         return Segmentation(self.model, stored)
 
+    def fingerprint(self) -> tuple:
+        """Equal for equal customers with equal labels. Scaled values are left out, as their last bits can vary."""
+        row_hash = f"cast(xxhash64({', '.join(self.customers.drop(*AXES).columns)}) AS decimal(20))"
+        return (*self.customers.columns, *self.customers.selectExpr("count(*)", f"sum({row_hash})").first())
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Segmentation:
         """Read what :meth:`save` wrote."""
@@ -68,10 +81,20 @@ class ReferenceStore:
         return Segmentation.load(self.spark, f"{self.path}/{version}")
 
     def publish(self, segmentation: Segmentation) -> str:
-        """Store a new version under the model's period and return its name."""
+        """Make a segmentation the newest version of its model's period, and return that version's name.
+
+        Nothing is written if it is that version already, and a half-written version is finished instead of left
+        behind. So a stop or a rerun leaves the same folders as one unbroken run.
+        """
         period = segmentation.model.period
-        taken = [int(name[-4:]) for name in self._folders() if _period(name) == period]
-        version = f"{period}_v{max(taken, default=0) + 1:04d}"
+        complete = [name for name in self.versions() if _period(name) == period]
+        if complete and self.load(complete[-1]).fingerprint() == segmentation.fingerprint():
+            return complete[-1]
+        names = (f"{period}_v{number:04d}" for number in count(int(complete[-1][-4:]) + 1 if complete else 1))
+        # A mixture that a stopped training left would pass for a part of a model that has none.
+        version = next(
+            name for name in names if segmentation.model.mixture or not exists(self.spark, f"{self.path}/{name}/mixture")
+        )
         segmentation.save(f"{self.path}/{version}")
         write_marker(self.spark, f"{self.path}/{version}/_COMPLETE")
         return version

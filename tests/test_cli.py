@@ -7,9 +7,10 @@ import pytest
 from patronscope import cli
 from patronscope.queries import ingest_sql, streams_sql
 from patronscope.queries.catalogue import all_queries
+from patronscope.sources.exports import read_exports
 from patronscope.streaming.alerts import AlertStream
 from tests.awkward_tables import csv_file
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -29,6 +30,29 @@ def test_train_then_monitor_then_retrain_from_a_csv_file(spark, shop, tmp_path,
     assert capsys.readouterr().out == "WARNING\nThe model of 2025-01-01 holds; label agreement was 1.0.\n"
 
 
+def test_iso_dates_under_a_reordered_header_train_to_the_same_customers(spark, shop, tmp_path):
+    records = [f"{no % 40},2024-{no % 12 + 1:02}-{no % 28 + 1:02}T09:00,{no}.5,1,I{no}\n" for no in range(90)]
+    (tmp_path / "iso.csv").write_text("CustomerID,InvoiceDate,UnitPrice,Quantity,InvoiceNo\n" + "".join(records))
+    iso = [f"--source=exports:{tmp_path}/iso.csv", "--date-formats", "yyyy-MM-ddTHH:mm"]
+    for name, source in (("usual", [shop]), ("iso", iso)):
+        assert cli.main(["train", f"--output={tmp_path}/{name}", "--run-date=2025-01-01", *source]) == 0
+    usual, reordered = (rows(read_exports(spark, f"{tmp_path}/{name}/exports")) for name in ("usual", "iso"))
+    assert usual == reordered and len(usual) == 40
+
+
+def test_a_model_of_one_feature_is_monitored_on_that_feature(spark, shop, tmp_path, capsys):
+    common = [shop, f"--output={tmp_path}/out", "--clusters=3"]
+    assert cli.main(["train", *common, "--run-date=2025-01-01", "--features", "monetary"]) == 0
+    assert cli.main(["monitor", *common, "--run-date=2025-01-06"]) == 0
+    assert capsys.readouterr().out == "STABLE\n"
+
+
+def test_replay_prints_the_status_of_each_monday(spark, shop, tmp_path, capsys):
+    assert cli.main(["replay", shop, f"--output={tmp_path}/out", "--first=2024-06-20", "--last=2024-07-08"]) == 0
+    first, second = capsys.readouterr().out.splitlines()
+    assert first == "2024-07-01 STABLE" and second.startswith("2024-07-08")
+
+
 def test_profile_prints_one_row_per_cluster(spark, shop, capsys):
     assert cli.main(["profile", shop, "--clusters=2", "--reference-time=2025-01-01T12:00"]) == 0
     assert [row[:2] for row in capsys.readouterr().out.splitlines() if row.startswith("|")] == ["|c", "|0", "|1"]

@@ -2,18 +2,20 @@
 
 import json
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pytest
 
-from patronscope.functions.geometry import AXES, FEATURES
+from patronscope.functions.geometry import AXES, FEATURES, UnknownFeatureError
 from patronscope.operators.centres import Centres
+from patronscope.plans.incremental import FeatureState
 from patronscope.plans.monitoring import ReferenceMismatchError, StabilityJob
 from patronscope.plans.retraining import retrain_if_degraded
 from patronscope.plans.segmenting import fit_model
 from patronscope.plans.training import TrainingJob
 from patronscope.queries import ingest_sql, inputs_sql, jobs, rfm_sql, segments_sql
-from patronscope.queries.inputs import all_customers, raw_source
+from patronscope.queries.inputs import all_customers, raw_lines, raw_source
 from patronscope.sources import references
 from patronscope.sources.history_store import HistoryStore
 from patronscope.sources.models import Model
@@ -68,7 +70,7 @@ def test_monthly_run_resumes_after_a_stop_and_leaves_all_its_outputs(spark, data
     brute_force.assert_good_kmeans(brute_force.standardised(customers), customers.cluster_kmeans)
 
     store = ReferenceStore(spark, f"{tmp_path}/reference")
-    assert len(store.versions()) == 1
+    assert store.versions() == [path.name for path in tmp_path.glob("reference/*")] == ["2025-03-01_v0001"]
     assert_same_rows(store.current().model.label(stored(spark, run / "scored")).select(*export.columns), export)
     assert stored(spark, run / "projection").dropna().count() == len(customers)
     assert stored(spark, run / "diagnostics").first().customers == len(customers)
@@ -231,7 +233,9 @@ def test_retraining_keeps_a_good_model_and_earlier_versions_and_survives_a_stop(
     with stopping_at(references, "write_marker"):
         retrain_if_degraded(scrambled, NEXT_MONDAY, str(tmp_path))
     assert store.current().model.period == "2025-01-06"
-    retrain_if_degraded(scrambled, NEXT_MONDAY, str(tmp_path))
+    for _ in range(2):
+        retrain_if_degraded(scrambled, NEXT_MONDAY, str(tmp_path))
+    assert store.versions() == sorted(path.name for path in tmp_path.glob("reference/*"))
     assert [store.load(version).model.period for version in store.versions()] == ["2025-01-06", "2025-01-13"]
 
 
@@ -265,3 +269,79 @@ def test_training_record_describes_the_data_and_the_saved_models(spark, data_dir
         *[("param", name, str(parameters[name]), None) for name in sorted(parameters)],
         *[("tag", name, tags[name], None) for name in sorted(tags)],
     ]
+
+
+def test_frozen_scale_clusters_in_the_saved_units_and_stores_each_shift(spark, data_dir, tmp_path):
+    clusters = jobs.stability_frozen_scale(spark, data_dir, str(tmp_path)).toPandas().sort_values("cluster_no")
+    _, saved = archived_run(data_dir, "saved_centroids", "saved_scalers")
+    scaler = brute_force.table(data_dir, f"FROM saved_scalers WHERE run_period = '{saved.run_period[0]}'")
+    features = brute_force.current_customers(data_dir)[list(FEATURES)].to_numpy()
+    points = (features - scaler.filter(like="_mean").to_numpy()) / scaler.filter(like="_scale").to_numpy()
+    labels = brute_force.nearest(points, clusters[list(AXES)].to_numpy())
+    brute_force.assert_good_kmeans(points, labels)
+    assert list(clusters.customers) == list(np.bincount(labels))
+    assert clusters.silhouette_current[0] == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.005)
+
+    gaps = brute_force.distances(clusters[list(AXES)].to_numpy(), saved[list(AXES)].to_numpy())
+    assert gaps.trace() == pytest.approx(min(gaps[range(4), order].sum() for order in permutations(range(4))))
+    assert list(clusters["shift"]) == list(gaps.diagonal().round(4))
+    assert rows(stored(spark, tmp_path / "stability/2025-01-06/centre_shifts")) == list(enumerate(clusters["shift"]))
+
+
+def test_the_weekly_job_can_take_stored_features_instead_of_lines(spark, sample_dir, tmp_path):
+    state = FeatureState(spark, f"{tmp_path}/state")
+    state.open(raw_lines(spark, sample_dir))
+    clusters = StabilityJob(spark, [], MONDAY, str(tmp_path), customers=state.features()).run()
+    members_of(clusters.toPandas().sort_values("cluster_no"), brute_force.current_customers(sample_dir))
+
+
+def test_training_on_two_features_never_sees_the_third(spark, data_dir, tmp_path):
+    result = jobs.chosen_feature_training(spark, data_dir, str(tmp_path))
+    assert_matches_sql(result.select("customer_id", *FEATURES), data_dir, rfm_sql.FEATURES)
+    found = result.toPandas()
+    points = brute_force.standardised(found)[:, [0, 2]]
+    assert found.filter(like="z_").to_numpy() == pytest.approx(points)
+    brute_force.assert_good_kmeans(points, found.cluster_kmeans)
+    assert list(found.cluster_gmm) == list(np.stack(found.probabilities).argmax(axis=1))
+    for model in ("kmeans", "gmm"):
+        exact = brute_force.silhouettes(points, found[f"cluster_{model}"]).mean()
+        assert found[f"{model}_silhouette"][0] == pytest.approx(exact, abs=0.005)
+    assert np.hypot(found.pc1, found.pc2).to_numpy() == pytest.approx(np.linalg.norm(points, axis=1))
+    assert [found.pc1_share[0], found.pc2_share[0]] == pytest.approx(list(found[["pc1", "pc2"]].var(ddof=0) / 2))
+
+    saved = Segmentation.load(spark, f"{tmp_path}/trials/2025-01-01").model
+    relabelled = saved.label(result.select("customer_id", "recency", "monetary"))
+    assert_same_rows(relabelled, result.select(*relabelled.columns))
+    assert stored(spark, tmp_path / "run_log").where("name = 'kmeans_centroids_shape'").first().text_value == "(4, 2)"
+    with pytest.raises(UnknownFeatureError, match="colour"):
+        jobs.chosen_feature_training(spark, data_dir, features=["recency", "colour"])
+
+
+def test_a_replayed_quarter_checks_each_monday_against_the_last_training(spark, data_dir, tmp_path):
+    with stopping_at(HistoryStore, "record"):
+        jobs.schedule_replay(spark, data_dir, str(tmp_path))
+    found = jobs.schedule_replay(spark, data_dir, str(tmp_path)).toPandas().sort_values(["run_period", "cluster_no"])
+    assert len(found) == 64
+
+    previous = None
+    for period, clusters in found.groupby("run_period"):
+        run = clusters.iloc[0]
+        moment = f"{period} {'00' if run.stage == 'training' else '06'}:00:00"
+        earlier = inputs_sql.features(f"FROM ({inputs_sql.PURCHASES}) WHERE invoice_ts < '{moment}'")
+        customers = members_of(clusters, brute_force.table(data_dir, earlier))
+        assert run.total_customers == len(customers) and (run.stage == "training") == period.endswith("-01")
+        if run.stage == "training":
+            assert clusters.loc[:, "reference_period":].isna().all(axis=None)
+            reference_period, reference, centres = period, customers, clusters[list(AXES)].to_numpy()
+            continue
+        shifts = np.linalg.norm(clusters[list(AXES)].to_numpy() - centres, axis=1)
+        exact = brute_force.silhouettes(brute_force.standardised(customers), customers.cluster_kmeans).mean()
+        assert (run.reference_period, run.common_customers, run.ari) == (reference_period, *agreement(reference, customers))
+        assert (run.centroid_shift_mean, run.centroid_shift_max) == (shifts.mean().round(4), shifts.max().round(4))
+        assert list(clusters.max_drift) == pytest.approx(list(greatest_drifts(reference, customers)), rel=1e-3, abs=1e-4)
+        assert run.silhouette_current == pytest.approx(exact, abs=0.005)
+        assert run.silhouette_previous == (previous or run.silhouette_current)
+        previous = run.silhouette_current
+
+    assert sorted(path.name for path in tmp_path.glob("reference/*")) == [f"2024-{m}-01_v0001" for m in (10, 11, 12)]
+    assert HistoryStore(spark, f"{tmp_path}/history").read().count() == len(list(tmp_path.glob("reports/*/*.json"))) == 13
