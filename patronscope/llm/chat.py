@@ -92,7 +92,7 @@ def format_conversations(
             for first in range(0, len(batch), _PARTS_PER_BATCH):
                 parts = batch.slice(first, _PARTS_PER_BATCH).to_pylist()
                 for part in parts:
-                    escaped = [Turn(template.escape(one["role"]), template.escape(one["text"])) for one in part["turns"]]
+                    escaped = [Turn(*(template.escape(one[name]) for name in Turn._fields)) for one in part["turns"]]
                     part.update(locate_turns(template.render, escaped, template.escape(loss_role)))
                 yield pa.RecordBatch.from_pylist(parts, schema)
 
@@ -142,6 +142,7 @@ def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     if long.isEmpty():
         return rows.selectExpr("*", "0L AS part")
     order = ["conv_id", "turn.last", "turn.turn", "turn.role", "turn.text"]
-    ranked = with_totals_before(sorted_slices(with_group_values(rows, long, ["conv_id"]), order), ["conv_id"], rank="1L")
+    sliced = sorted_slices(with_group_values(rows, long, ["conv_id"]), order)
+    ranked = with_totals_before(sliced, ["conv_id"], rank="1L")
     short = with_group_values(rows, long, ["conv_id"], "left_anti").selectExpr("*", "0L AS part")
     return short.union(ranked.selectExpr(*rows.columns, f"rank DIV {turns_per_part} AS part"))

@@ -94,7 +94,8 @@ class QualityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new Parquet table of one row."""
-        spark.createDataFrame(pa.Table.from_pylist([vars(self.features) | {"weights": self.weights}])).write.parquet(path)
+        row = vars(self.features) | {"weights": self.weights}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QualityModel:

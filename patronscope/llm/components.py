@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between a ``node`` and an ``other``: each node with the smallest node it reaches, its ``component``.
 
     The smallest nodes themselves get no row. Every node is hooked to its smallest neighbour and the resulting trees
-    are contracted, which at least halves the nodes in two rounds, however long the chains are.
+    are contracted, which at least halves the nodes in two steps, however long the chains are.
     """
     links = links.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     links, measured = materialize_and_measure(links, columnar=True, link_count="count(*)")

@@ -108,7 +108,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield items.toArrow()
         return
     placed = with_totals_before(sorted_slices(items, ["text"]), bytes_before=_ITEM_BYTES)
-    placed = materialize(placed.selectExpr("item_id", "text", f"bytes_before DIV {BLOCK_BYTES} AS block"), columnar=True)
+    placed = materialize(placed.selectExpr(*items.columns, f"bytes_before DIV {BLOCK_BYTES} AS block"), columnar=True)
     for block in range(total // BLOCK_BYTES + 1):
         if len(items := placed.where(f"block = {block}").drop("block").toArrow()):
             yield items
@@ -138,4 +138,4 @@ def _probe(texts: DataFrame, index: WindowIndex, counts: np.ndarray) -> DataFram
             yield pa.record_batch({name: chunk[name] for name in _KEY} | index.search(chunk["text"], prefixes))
 
     found = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
-    return texts.mapInArrow(probe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, fingerprint bigint, {found}")
+    return texts.mapInArrow(probe, f"doc_id {dict(texts.dtypes)['doc_id']}, fingerprint bigint, {found}")

@@ -2,8 +2,8 @@
 
 1. Documents with equal shingle sets become one node, so that copies never meet in a bucket.
 2. Each bucket elects a hub, and its members are compared with the hub only: a star instead of all pairs.
-3. A star misses two members that resemble each other but not the hub. So the hub retires, and the bucket holds
-   another round for as long as it has members of different components.
+3. A star misses two members that resemble each other but not the hub. So the hub retires, and the bucket elects
+   another for as long as it has members of different components.
 4. Buckets that the first star leaves crowded hold look-alikes that are mostly not similar enough. Their members are
    regrouped by their rarest shingles, which parts them without parting any two that are linked.
 
@@ -24,7 +24,7 @@ from patronscope.llm.minhash import MinHash
 from patronscope.operators.groups import aggregate, join_salted, latest_per_key, with_group_values
 from patronscope.runtime import Scratch, broadcast_if_small, materialize, small_frame
 
-# Buckets that outlast a round are few and stubborn, so each round elects more hubs than the one before.
+# Buckets that outlast a pass are few and stubborn, so each pass elects more hubs than the one before.
 HUB_GROWTH = 8
 MAX_HUBS = 512
 
@@ -79,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, minhash:
 
 
 def _link_by_stars(members: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """Hold rounds until no bucket is left undecided, and return the components of the confirmed links."""
+    """Build stars until no bucket is left undecided, and return the components of the confirmed links."""
     links = small_frame(members.sparkSession, [], "node bigint, other bigint")
     components, hubs = links.toDF("node", "component"), 1
     while not members.isEmpty():

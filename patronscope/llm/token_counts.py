@@ -38,7 +38,8 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         encoder = None
         for chunk in chunks(batches, limit=ENCODING_CHUNK_BYTES):
             encoder = encoder or Encoder(tokenizer)
-            yield chunk.drop_columns("text").append_column("tokens", pa.array(np.diff(encoder.encode(chunk["text"])[1])))
+            _, offsets = encoder.encode(chunk["text"])
+            yield chunk.drop_columns("text").append_column("tokens", pa.array(np.diff(offsets)))
 
     version = f"{text_literal(tokenizer.version)} AS tokenizer_version"
     texts = documents.selectExpr(*_DESCRIPTION, version, "string(text) AS text")

@@ -78,8 +78,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):
             with store.open_input_file(f"{root}/{block['file']}") as file:
                 doc_ids, offsets, ranks = unpack_block(file.read_at(block["length"], block["offset"]))
-            columns = [doc_ids, block["start"] + offsets[:-1], np.diff(offsets), binary_array(token_ids[ranks], offsets)]
-            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
+            placed = {"doc_id": doc_ids, "start": block["start"] + offsets[:-1], "n_tokens": np.diff(offsets)}
+            yield pa.record_batch(placed | {"ids": binary_array(token_ids[ranks], offsets)})
 
     tasks = _task_count(spark, ranked["count"].to_numpy().sum())
     blocks = spark.read.parquet(f"{folder}/index").repartitionByRange(tasks, "start").sortWithinPartitions("start")
@@ -149,8 +149,8 @@ def _written_blocks(ordered: DataFrame, address: str, ranks: np.ndarray, id_type
                 ids = data.view(id_type)
                 place = stream.tell()
                 length = stream.write(pack_block(chunk["doc_id"], offsets // id_type.itemsize, ranks[ids]))
-                listed = {"slice": [slice_no], "file": [name], "place": [place], "length": [length]}
-                blocks.append(pa.record_batch(listed | {"first_doc_id": chunk["doc_id"].take([0]), "tokens": [len(ids)]}))
+                entry = [[slice_no], [name], [place], [length], chunk["doc_id"].take([0]), [len(ids)]]
+                blocks.append(pa.record_batch(entry, ["slice", "file", "place", "length", "first_doc_id", "tokens"]))
         yield from blocks
 
     return ordered.mapInArrow(write, _BLOCKS)

@@ -126,5 +126,6 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(symbol) is not None for symbol in splitter.alphabet())
-        and not any(one.lstrip or one.rstrip or one.single_word or one.content.split() != [one.content] for one in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.split() == [token.content] for token in added)
     )

@@ -69,10 +69,11 @@ def test_odd_rows_in_both_tables(spark):
 
 def test_a_twentieth_of_the_words_contaminates_and_such_documents_go(spark):
     listed = [(1, "pad " * 38 + "secret answer"), (2, "pad " * 39 + "secret answer"), (1, "clean"), (None, None)]
-    corpus, benchmark = with_clashing_columns(documents(spark, listed)), small_frame(spark, [(7, "Secret answer")], ITEMS)
+    corpus = with_clashing_columns(documents(spark, listed))
+    benchmark = small_frame(spark, [(7, "Secret answer")], ITEMS)
     found = find_contamination(corpus, benchmark).where("n_hit > 0").select("doc_id", "contaminated", "spans")
     assert rows(found) == [(1, True, ((38, 40),)), (2, False, ((39, 41),))]
-    assert_same_rows(drop_contaminated(corpus, benchmark), [row for row in corpus.collect() if row.text != listed[0][1]])
+    assert_same_rows(drop_contaminated(corpus, benchmark), corpus.where(~corpus.text.eqNullSafe(listed[0][1])))
 
 
 @pytest.mark.parametrize(("listed", "items"), [([], [(1, "a")]), ([(1, "a b")], [])], ids=["corpus", "benchmark"])

@@ -54,7 +54,8 @@ def test_counts_of_odd_and_repeated_rows(spark):
 def test_sample_verdicts_agree_with_the_labels(spark, sample_dir, capsys):
     verdicts = queries.quality_verdicts(spark, sample_dir)
     assert_counts_are_right(verdicts, queries.read_table(spark, sample_dir, "documents"))
-    judged = verdicts.where("NOT base_failed").join(queries.read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+    labels = queries.read_table(spark, sample_dir, "labels")
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id").toPandas()
     assert (judged.kept == judged.quality).mean() > 0.95
     verdicts.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

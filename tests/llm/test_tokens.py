@@ -61,7 +61,7 @@ def test_sample_files_hold_every_document_in_order(spark, sample_dir, plain_ids,
     assert sum(path.stat().st_size for path in tmp_path.glob("tokens/*.svb")) < 1.7 * counts.total()
 
 
-def test_odd_rows_survive_many_files_and_blocks_and_damage_is_noticed(spark, tokenizer, plain_ids, tmp_path, monkeypatch):
+def test_odd_rows_survive_many_blocks_and_damage_is_noticed(spark, tokenizer, plain_ids, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 8)
     listed = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(ODD_TEXTS)]
     folder = tmp_path / "with a blank"
