@@ -69,4 +69,5 @@ def _advanced(points: DataFrame, fits: DataFrame, by: Sequence[str], clusters: i
         spare="max_by(farthest, worst)",
     )
     moved = f"concat(listed.mean, array_repeat(spare, {clusters} - size(listed)))"
-    return measured.selectExpr(*by, "start_no", "inertia", "converged", f"if(converged, listed.centre, {moved}) centres")
+    centres = f"if(converged, listed.centre, {moved}) AS centres"
+    return measured.selectExpr(*by, "start_no", "inertia", "converged", centres)

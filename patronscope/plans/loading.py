@@ -32,7 +32,8 @@ def store_raw_lines(parsed: DataFrame, output: str, date_formats: Sequence[str]
     spark = parsed.sparkSession
     dated, figures = observed(cleaning.with_invoice_time(parsed, date_formats), **line_figures("outcome = 'loaded'"))
     date_check = f"if({cleaning.IS_CUSTOMER_SALE} AND invoice_ts IS NULL, 'failed', 'passed') AS date_check"
-    stored = save_table(dated.selectExpr("*", date_check).drop("invoice_ts"), f"{output}/lines", ["outcome", "date_check"])
+    checked = dated.selectExpr("*", date_check).drop("invoice_ts")
+    stored = save_table(checked, f"{output}/lines", ["outcome", "date_check"])
     records = stored.where("outcome = 'loaded'").drop("line", "origin", "outcome")
 
     def summarise() -> None:
@@ -62,7 +63,8 @@ def score_exports(
         name: records[column] == value if column in records.columns else F.lit(False)
         for name, (column, value) in (tallies or {}).items()
     }
-    lines = cleaning.purchase_lines(records.withColumns(counted).select(*RECORD_COLUMNS, *counted), counted, date_formats)
+    marked = records.withColumns(counted).select(*RECORD_COLUMNS, *counted)
+    lines = cleaning.purchase_lines(marked, list(counted), date_formats)
     invoices = invoice_totals(lines, **{name: f"count_if({name})" for name in counted})
     totals = totals_of_invoices(invoices, **{name: f"sum({name})" for name in counted})
     customers = with_features(totals).select("customer_id", *counted, "last_purchase", *FEATURES)

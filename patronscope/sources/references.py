@@ -90,11 +90,11 @@ class ReferenceStore:
         complete = [name for name in self.versions() if _period(name) == period]
         if complete and self.load(complete[-1]).fingerprint() == segmentation.fingerprint():
             return complete[-1]
-        names = (f"{period}_v{number:04d}" for number in count(int(complete[-1][-4:]) + 1 if complete else 1))
-        # A mixture that a stopped training left would pass for a part of a model that has none.
-        version = next(
-            name for name in names if segmentation.model.mixture or not exists(self.spark, f"{self.path}/{name}/mixture")
-        )
+        for number in count(int(complete[-1][-4:]) + 1 if complete else 1):
+            version = f"{period}_v{number:04d}"
+            # A mixture that a stopped training left would pass for a part of a model that has none.
+            if segmentation.model.mixture or not exists(self.spark, f"{self.path}/{version}/mixture"):
+                break
         segmentation.save(f"{self.path}/{version}")
         write_marker(self.spark, f"{self.path}/{version}/_COMPLETE")
         return version

@@ -30,7 +30,7 @@ _FILE = [
     for name, field in (("file_name", "file_name"), ("origin", "file_path"))
 ]
 _COLUMNS = ("file_name", "origin", "outcome", "layout", "line")
-_OUTCOME = "CASE WHEN layout IS NOT NULL THEN 'loaded' WHEN header IS NULL THEN 'empty' ELSE 'bad_header' END AS outcome"
+_OUTCOME = "if(layout IS NOT NULL, 'loaded', if(header IS NULL, 'empty', 'bad_header')) AS outcome"
 _BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
 
 # The names that Spark's readers pass over, and those that its text reader would inflate.
@@ -63,7 +63,7 @@ def folder_lines(spark: SparkSession, path: str, layout: Layout, aliases: DataFr
     another ``file_name`` and ``origin``; they are attached once per file, so no line is shuffled for them.
     """
     listing = list_files(spark, require_path(spark, path))
-    aliases = aliases and broadcast_if_small(aliases)
+    aliases = None if aliases is None else broadcast_if_small(aliases)
 
     def named(files: DataFrame) -> DataFrame:
         if aliases is None:
@@ -100,7 +100,8 @@ def _large_file_lines(text: DataFrame, layout: Layout, named: Callable[[DataFram
     files, measured = materialize_and_measure(named(_file_ends(lines, layout)), strays="count(stray)")
 
     accepted = files.where("outcome = 'loaded'")
-    bodies = with_group_values(lines.select("path", "raw", "line"), accepted, ["path"]).where("line NOT IN ('', heading)")
+    bodies = with_group_values(lines.select("path", "raw", "line"), accepted, ["path"])
+    bodies = bodies.where("line NOT IN ('', heading)")
     repeated_headings = r"array_repeat(heading, int(headings - 1 - int(stray <=> concat(heading, '\r'))))"
     parts = [
         bodies.where("raw IS DISTINCT FROM stray"),
@@ -132,10 +133,11 @@ def _file_ends(lines: DataFrame, layout: Layout) -> DataFrame:
     dropped = f"if(bytes < file_size, '{_BYTE_ORDER_MARK}', '')"
     unended = rf"if(bytes + length({dropped}) > file_size AND endswith(last.raw, '\r'), last.raw, NULL)"
     has_records = "first.place < last.place"
-    return files.selectExpr(
+    ends = files.selectExpr(
         *file,
         f"nullif({dropped} || coalesce(if({has_records}, NULL, {unended}), first.line, ''), '') AS header",
         "first.line AS heading",
         "headings",
         f"if({has_records}, {unended}, NULL) AS stray",
-    ).selectExpr("*", f"{layout('header')} AS layout").selectExpr("*", _OUTCOME)
+    )
+    return ends.selectExpr("*", f"{layout('header')} AS layout").selectExpr("*", _OUTCOME)

@@ -41,7 +41,8 @@ def test_under_the_fixed_header_both_readers_agree(spark, tmp_path):
 def test_exports_of_different_layouts_give_one_raw_table_and_scores(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(text_lines, "WHOLE_FILE_BYTES", whole_file_bytes)
     files = {
-        "till.csv": "Country,CustomerID,UnitPrice,InvoiceDate,Quantity,InvoiceNo\nCôte,1,2.5,1/1/2024 9:00,2,A\n,1,1,soon,1,B",
+        "till.csv": "Country,CustomerID,UnitPrice,InvoiceDate,Quantity,InvoiceNo\n"
+        "Côte,1,2.5,1/1/2024 9:00,2,A\n,1,1,soon,1,B",
         "web.csv": 'Channel,"CustomerID",InvoiceDate,InvoiceNo,UnitPrice,Quantity,line\r\n'
         'web,1,2024-01-02 09:00:30,C,1,1,"a, b"\r\nphone,2,1/5/2024,D,9,1,\r\nweb,2,1/5/2024,D,9,many,\r\n',
         "prices.csv": "InvoiceNo,UnitPrice\nA,1",
@@ -54,7 +55,8 @@ def test_exports_of_different_layouts_give_one_raw_table_and_scores(spark, tmp_p
         ("1", 2, 1, datetime(2024, 1, 2, 9, 0, 30), 3, 2, 6.0, 1, 5, 1, "151", 7),
         ("2", 1, 0, datetime(2024, 1, 5), 1, 1, 9.0, 5, 1, 5, "515", 11),
     ]
-    assert rows(spark.read.parquet(f"{tmp_path}/out/lines").select("invoice_no", "country", "Channel", "line_", "outcome")) == [
+    lines = spark.read.parquet(f"{tmp_path}/out/lines")
+    assert rows(lines.select("invoice_no", "country", "Channel", "line_", "outcome")) == [
         (None, None, None, None, "bad_header"),
         (None, None, None, None, "bad_record"),
         ("A", "Côte", None, None, "loaded"),

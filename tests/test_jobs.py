@@ -336,12 +336,15 @@ def test_a_replayed_quarter_checks_each_monday_against_the_last_training(spark,
             continue
         shifts = np.linalg.norm(clusters[list(AXES)].to_numpy() - centres, axis=1)
         exact = brute_force.silhouettes(brute_force.standardised(customers), customers.cluster_kmeans).mean()
-        assert (run.reference_period, run.common_customers, run.ari) == (reference_period, *agreement(reference, customers))
+        assert run.reference_period == reference_period
+        assert (run.common_customers, run.ari) == agreement(reference, customers)
         assert (run.centroid_shift_mean, run.centroid_shift_max) == (shifts.mean().round(4), shifts.max().round(4))
-        assert list(clusters.max_drift) == pytest.approx(list(greatest_drifts(reference, customers)), rel=1e-3, abs=1e-4)
+        drifts = greatest_drifts(reference, customers)
+        assert list(clusters.max_drift) == pytest.approx(list(drifts), rel=1e-3, abs=1e-4)
         assert run.silhouette_current == pytest.approx(exact, abs=0.005)
         assert run.silhouette_previous == (previous or run.silhouette_current)
         previous = run.silhouette_current
 
     assert sorted(path.name for path in tmp_path.glob("reference/*")) == [f"2024-{m}-01_v0001" for m in (10, 11, 12)]
-    assert HistoryStore(spark, f"{tmp_path}/history").read().count() == len(list(tmp_path.glob("reports/*/*.json"))) == 13
+    assert HistoryStore(spark, f"{tmp_path}/history").read().count() == 13
+    assert len(list(tmp_path.glob("reports/*/*.json"))) == 13

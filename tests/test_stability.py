@@ -211,7 +211,7 @@ def test_a_corrected_report_withdraws_its_alerts_and_metrics(spark, tmp_path):
 
 
 def test_similar_and_very_long_names_give_reports_of_their_own(spark, tmp_path):
-    keys = [("main", "2024-10-07 manual"), ("main", "2024-10-07_manual"), ("店" * 28, "p" * 300), ("店" * 29, "p" * 300)]
+    keys = [("main", "2024-10-07 manual"), ("main", "2024-10-07_manual"), *[("店" * n, "p" * 300) for n in (28, 29)]]
     checks = [(number, *key, 0.7, 0.1, 0.2, None, 0.4, None) for number, key in enumerate(keys)]
     stability.stability_reports(spark, write_tables(tmp_path, check_results=checks), str(tmp_path))
     written = [json.loads(path.read_text())["run_period"] for path in tmp_path.glob("reports/*/*.json")]
