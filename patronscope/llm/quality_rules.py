@@ -74,7 +74,7 @@ def judge_quality(
     references = language_references(documents, rules) if references is None else references
     texts = documents.selectExpr("doc_id", "lang", "coalesce(text, '') AS text")
     lines = f"filter(split(text, '\\n'), line -> line RLIKE r'{NOT_BLANK}')"
-    hits = "filter(words, word -> array_contains(common_words, word))"
+    hits = _let("filter(words, word -> find_in_set(word, listed) > 0)", listed="array_join(common_words, ',')")
     hit_counts = "transform(common_words, word -> size(hits) - size(array_remove(hits, word)))"
     measures = f"""named_struct(
         'n_words', bigint(size(words)),
@@ -149,10 +149,16 @@ def _character_counts(text: str, letters: str) -> str:
 
 
 def _repeated_words(words: str) -> str:
-    """Sorting the three-word runs brings equal ones together, so even a very long text takes n log n steps."""
-    runs = f"""sort_array(transform(
-        slice({words}, 1, greatest(size({words}) - 2, 0)),
-        (word, start) -> struct(concat_ws(' ', word, {words}[start + 1], {words}[start + 2]) AS spelling, start)))"""
+    """Sorting the three-word runs brings equal ones together, so even a very long text takes n log n steps.
+
+    All runs are sorted as numbers, a hash above their start. Only those that share a hash are sorted as text.
+    """
+    spelling = f"{words}[start], {words}[start + 1], {words}[start + 2]"
+    firsts = f"slice({words}, 1, greatest(size({words}) - 2, 0))"
+    keys = f"sort_array(transform({firsts}, (word, start) -> shiftleft(xxhash64({spelling}), 32) + start))"
+    shares_hash = " OR ".join(f"shiftright(key ^ get(keys, at {side} 1), 32) = 0" for side in "-+")
+    starts = _let(f"transform(filter(keys, (key, at) -> {shares_hash}), key -> int(key & {2**31 - 1}))", keys=keys)
+    runs = f"sort_array(transform({starts}, start -> struct(concat_ws(' ', {spelling}) AS spelling, start)))"
     has_twin = "run.spelling = get(runs, at - 1).spelling OR run.spelling = get(runs, at + 1).spelling"
     covered = f"transform(filter(runs, (run, at) -> {has_twin}), run -> sequence(run.start, run.start + 2))"
     return _let(f"size(array_distinct(flatten({covered})))", runs=runs)
@@ -170,6 +176,6 @@ def _distance(kind: str) -> str:
 
 
 def _exceeds(kind: str, limit: float, length: str) -> str:
-    """By chance alone, n draws over k bins diverge from their source by about (k - 1) / (8 n ln 2). Twice that passes."""
+    """By chance, n draws over k bins diverge from their source by about (k - 1) / (8 n ln 2). Twice that passes."""
     by_chance = f"try_divide(size({kind}_shares) - 1, {8 * math.log(2)}D * {length})"
     return f"coalesce(pow({kind}_distance, 2) > {limit**2}D + 2 * {by_chance}, false)"
