@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from patronscope.llm.chat import format_conversations, parse_tagged, unescape
 from patronscope.llm.classifier import QualityModel, train_classifier
 from patronscope.llm.decontamination import find_contamination
-from patronscope.llm.mixing import cycled_weights, plan_mix
+from patronscope.llm.mixing import cycled_weights, fit_mix
 from patronscope.llm.near_duplicates import near_duplicate_groups
 from patronscope.llm.quality_rules import judge_quality
 from patronscope.llm.sharding import EQUAL_TEXTS, TEXT_BYTES_AND_SEPARATOR, assign_shards
@@ -25,6 +25,7 @@ from patronscope.llm.token_files import read_token_files, write_token_files
 from patronscope.llm.tokenizing import TokenizerFile
 from patronscope.llm.warc import read_warc, resolve_revisits, write_warc
 from patronscope.llm.words import chunks
+from patronscope.operators.groups import with_group_values
 from patronscope.runtime import output_folder
 from patronscope.sources.tables import table_path
 
@@ -51,7 +52,7 @@ def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when the sources weigh 5, 2 and 1 in turn and the corpus grows by half."""
-    return plan_mix(read_table(spark, data_dir, "documents"), **MIX)
+    return fit_mix(read_table(spark, data_dir, "documents"), **MIX).plan()
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +131,12 @@ def chat_export(turns: DataFrame, output: str | None = None) -> DataFrame:
         for rows in batched(listed, 1024):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
+    # Only the few conversations of several parts have to be brought together.
     stored = spark.read.parquet(folder).drop("turn_spans")
-    return stored.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(summarise, listing)
+    long = stored.where("part = 1").select("conv_id")
+    whole, divided = (with_group_values(stored, long, ["conv_id"], how) for how in ("left_anti", "inner"))
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.mapInArrow(summarise, listing).union(in_order.mapInArrow(summarise, listing))
 
 
 def _chat_summary(conv_id: int, parts: Iterator[dict]) -> tuple:
