@@ -59,7 +59,8 @@ def join_salted(
     if not small:
         return join_salted(rows, values, by, how, 16 * (rows_per_salt or ROWS_PER_SALT))
     left, right = (join_groups(side, F.broadcast(hot), by, "left") for side in (rows, values))
-    left = left.selectExpr(*rows.columns, "if(_salts IS NULL, 0, pmod(xxhash64(*), _salts)) AS _salt")
+    hashable = ", ".join(name for name, kind in rows.dtypes if "map<" not in kind)
+    left = left.selectExpr(*rows.columns, f"if(_salts IS NULL, 0, pmod(xxhash64({hashable}), _salts)) AS _salt")
     right = right.selectExpr(*values.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
     return join_groups(left, right, [*by, "_salt"], how).drop("_salt")
 
