@@ -77,6 +77,8 @@ class Encoder:
             return self._by_library(texts.fill_null("").to_pylist())
         data, text_offsets = flat_bytes(texts)
         is_cut = self._cuts(data)
+        # What follows a text's last byte belongs to another text.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()

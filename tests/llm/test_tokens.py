@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from patronscope.llm import queries, token_counts, token_files, tokenizing
@@ -40,6 +40,7 @@ def encoder(request):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=5))
+@example(texts=["ends in two line feeds\n\n", "next"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(encoder, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tokenizing, "MEMO_BYTES", 3000)
