@@ -124,15 +124,15 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _stars(members: DataFrame, hub_count: int, threshold: Fraction) -> DataFrame:
     """Add whether a member ``is_hub``, and the ``hubs`` of its bucket that it has to be compared with.
 
-    The best hub has the fewest shingles of its own, and the fewest in all. A majority elects hubs to take in the
-    outsiders, and the outsiders elect theirs, because the bucket is decided once they have all retired. Spark takes
-    each task's best before it shuffles, so the window never sees a whole bucket.
+    The best hub has the fewest shingles of its own, and the fewest in all. A bucket is decided once all outsiders have
+    retired, so they elect ``hub_count`` hubs. A majority elects one, which may take in many outsiders at once. Spark
+    takes each task's best before it shuffles, so the window never sees a whole bucket.
     """
-    election = "PARTITION BY bucket, component <=> majority ORDER BY size - shared, size, node"
-    ranked = members.selectExpr("*", f"row_number() OVER ({election}) AS place")
-    elected = aggregate(
-        ranked.where(f"place <= {hub_count}"), ["bucket"], hubs="collect_list(struct(node, component, size, shared))"
-    )
+    place = "row_number() OVER (PARTITION BY bucket ORDER BY size - shared, size, node) AS place"
+    outsiders = members.where("component IS DISTINCT FROM majority").selectExpr("*", place)
+    insiders = members.where("component = majority").selectExpr("*", place)
+    winners = outsiders.where(f"place <= {hub_count}").union(insiders.where("place = 1"))
+    elected = aggregate(winners, ["bucket"], hubs="collect_list(struct(node, component, size, shared))")
     may_link = _similar("least(shared, hub.shared)", "size + hub.size", threshold)
     return with_group_values(members, elected, ["bucket"]).selectExpr(
         *_MEMBER,
