@@ -69,7 +69,7 @@ def stability_first_run(
 ) -> DataFrame:
     """The weekly job on a new installation, where it fits its own reference and starts the history."""
     folder = output_folder(spark, output, "stability")
-    return StabilityJob(spark, [raw_source(data_dir)], run_date, folder, clusters).run()
+    return StabilityJob(spark, [raw_source(data_dir)], run_date, folder, clusters).run().drop("shift")
 
 
 def train_then_monitor(
