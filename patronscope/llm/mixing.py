@@ -6,12 +6,14 @@ most the copy limit. The convex dual has one multiplier per source, and its solu
 
     rate = min(max_copies, exp(multiplier * size))
 
-So long documents move most, and a target is met by repeating or dropping few documents.
+So long documents move most, and a target is met by repeating or dropping few documents. Sizes are taken in classes
+less than 1% wide. That keeps the solver's histogram and the resulting rules small, so no text is ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from patronscope.functions.literals import double_literal
 from patronscope.llm.ordering import sorted_slices, with_totals_before
 from patronscope.llm.words import words_sql
 from patronscope.operators.groups import aggregate, join_groups, with_group_values
-from patronscope.runtime import broadcast_if_small, materialize, materialize_and_measure, small_frame
+from patronscope.runtime import materialize, materialize_and_measure, small_frame
 
 # Adds a ``weight`` to a table that has one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -28,8 +30,12 @@ Weigher = Callable[[DataFrame], DataFrame]
 MAX_NEWTON_STEPS = 100
 RELATIVE_TOLERANCE = 1e-6
 
-_SIZE = f"bigint(size({words_sql('text')}))"
-_KEY = ["doc_id", "source", "size"]
+_SIZE = f"bigint(size({words_sql('text')})) AS size"
+_SIZE_CLASS = "size - size % shiftleft(1L, greatest(length(bin(size)) - 8, 0)) AS size_class"
+
+# Rows that agree in a unit's columns are repeats of each other. The units of a cell are interchangeable.
+_UNIT = ["source", "size_class", "lot"]
+_CELL = ["source", "size_class", "repeats"]
 
 # Rates are added up as multiples of one part in this many, so that no order of summation changes a result.
 _PARTS_PER_COPY = 2**20
@@ -56,39 +62,57 @@ def cycled_weights(cycle: Sequence[float]) -> Weigher:
     return weigh
 
 
-def plan_mix(documents: DataFrame, weigh: Weigher, scale: float = 1.0, max_copies: int = 2, seed: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class Mix:
+    """How often each document is taken.
+
+    A document draws a lot from its id. The ``rules`` give every cell its whole ``copies``, and one more for the lots
+    up to ``last_lot``. ``repeated`` lists the few units of several rows.
+    """
+
+    sized: DataFrame
+    repeated: DataFrame
+    rules: DataFrame
+    seed: int
+
+    def plan(self) -> DataFrame:
+        """Per fitted row: ``doc_id``, ``size`` in words, the ``source_size`` and ``target`` of its ``source``, the
+        words ``taken``, the tilted ``rate`` and the number of ``copies``."""
+        return self._with_copies(self.sized).selectExpr(
+            "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+        )
+
+    def apply(self, documents: DataFrame) -> DataFrame:
+        """Each row of the fitted ``documents`` as many times as the plan says."""
+        keyed = _classed(documents.selectExpr("doc_id", "source", _SIZE, "struct(*) AS document"), self.seed)
+        return self._with_copies(keyed).selectExpr("document", "explode(array_repeat(0, copies))").select("document.*")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        counted = with_group_values(rows, self.repeated, _UNIT, "left").fillna({"repeats": 1})
+        ruled = with_group_values(counted, self.rules, _CELL)
+        return ruled.withColumn("copies", F.expr("copies + int((lot <= last_lot) IS TRUE)"))
+
+
+def fit_mix(documents: DataFrame, weigh: Weigher, scale: float = 1.0, max_copies: int = 2, seed: int = 0) -> Mix:
     """Decide how often the mix takes each document, so that it holds ``scale`` times the words of all of them.
 
-    Returns one row per input row: ``doc_id``, ``size`` in words, the ``source_size`` and ``target`` of its
-    ``source``, the words ``taken``, the tilted ``rate`` and the whole number of ``copies``. A source misses its
-    target by about half its longest document at most. The same rows give the same plan however they are partitioned.
+    A source misses its target by about half its longest document at most. The same rows give the same mix however
+    they are partitioned.
 
     A null source or id is a value like any other. A document without words gets no copies. Rows that agree in id,
     source and size all count, and are rounded together like one long document. No rows give no rows.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("The scale must not be negative, and at least one copy must be allowed.")
-    sized = documents.selectExpr("doc_id", "source", f"{_SIZE} AS size")
-    units = materialize(aggregate(sized, _KEY, repeats="count(*)"), columnar=True)
-    # Documents of one source and size share a rate, so the solver needs only this histogram.
-    histogram = materialize(aggregate(units, ["source", "size"], words="sum(size * repeats)"), columnar=True)
-    sources = materialize(aggregate(histogram, ["source"], source_size="sum(words)"), columnar=True)
+    sized = materialize(_classed(documents.selectExpr("doc_id", "source", _SIZE), seed), columnar=True)
+    units = sorted_slices(aggregate(sized, _UNIT, repeats="count(*)", words="sum(size)"), [*_CELL, "lot"])
+    cells = materialize(aggregate(units, _CELL, units="count(*)", words="sum(words)"), columnar=True)
+    sources = materialize(aggregate(cells, ["source"], source_size="sum(words)"), columnar=True)
     targets = capped_targets(weigh(sources), scale, max_copies)
-    tilts = _solve_dual(histogram.where("size > 0"), targets, max_copies)
-    tilted = with_group_values(units, join_groups(targets, tilts, ["source"], "left"), ["source"])
-    rated = tilted.selectExpr("*", f"if(size = 0 OR target = 0, 0, {_rate(max_copies)}) AS rate")
-    rows = _with_copies(rated, seed).selectExpr("*", "explode(sequence(1, repeats))")
-    return rows.selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
-    )
-
-
-def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``documents`` as many times as their ``plan`` says."""
-    copies = broadcast_if_small(plan.where("copies > 0").select(*_KEY, "copies").distinct())
-    keyed = documents.selectExpr("doc_id", "source", f"{_SIZE} AS size", "struct(*) AS document")
-    repeated = join_groups(keyed, copies, _KEY).selectExpr("document", "explode(sequence(1, copies))")
-    return repeated.select("document.*")
+    tilts = _solve_dual(cells.where("words > 0"), targets, max_copies)
+    tilted = with_group_values(cells, join_groups(targets, tilts, ["source"], "left"), ["source"])
+    rated = tilted.selectExpr("*", f"if(words = 0 OR target = 0, 0, {_rate(max_copies)}) AS rate")
+    return Mix(sized, units.where("repeats > 1").select(*_UNIT, "repeats"), _rounded(rated, units), seed)
 
 
 def capped_targets(sources: DataFrame, scale: float, max_copies: int) -> DataFrame:
@@ -119,7 +143,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
     The dual's gradient is the excess of words over the target. No document has two sources, so its Hessian is
     diagonal. A step that would leave the interval known to hold the root is replaced by bisection.
     """
-    sizes = aggregate(histogram, ["source"], typical=f"{_exact_sum('double(words) * size')} / sum(words)")
+    sizes = aggregate(histogram, ["source"], typical=f"{_exact_sum('double(words) * size_class')} / sum(words)")
     # With this multiplier, even a document of one word has the rate that the source needs on average.
     extreme = "ln(target / source_size)"
     state = join_groups(targets.where("target > 0"), sizes, ["source"]).selectExpr(
@@ -135,7 +159,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
             with_group_values(histogram, state, ["source"]),
             state.columns,
             gradient=f"{_exact_sum(f'words * {rate}')} - target",
-            hessian=_exact_sum(f"if({rate} < {max_copies}, {rate} * words * size, 0)"),
+            hessian=_exact_sum(f"if({rate} < {max_copies}, {rate} * words * size_class, 0)"),
         )
         narrowed = derivatives.selectExpr(
             "source",
@@ -154,22 +178,26 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
     raise ArithmeticError(f"The rates of {measured['unsolved']} sources did not converge.")
 
 
-def _with_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Round each source's running total of rates, longest documents first, so that rounding errors cancel."""
-    keyed = rated.selectExpr(
-        "*",
-        f"bigint(rint(rate * {_PARTS_PER_COPY})) AS parts",
-        "size * repeats AS words",
-        f"xxhash64({int(seed)}L, doc_id) AS lot",
-    )
-    sliced = sorted_slices(keyed, ["source", F.desc("words"), "lot", "doc_id", "size"])
-    start = f"parts_before + {_PARTS_PER_COPY // 2}"
-    copies = f"int(({start} + parts) DIV {_PARTS_PER_COPY} - ({start}) DIV {_PARTS_PER_COPY})"
-    return with_totals_before(sliced, ["source"], parts_before="parts").selectExpr("*", f"{copies} AS copies")
+def _classed(sized: DataFrame, seed: int) -> DataFrame:
+    return sized.selectExpr("*", _SIZE_CLASS, f"xxhash64({int(seed)}L, doc_id) AS lot")
+
+
+def _rounded(rated: DataFrame, units: DataFrame) -> DataFrame:
+    """The rules that round each source's running total of rates, longest documents first, so that errors cancel."""
+    parts = f"units * bigint(rint(rate * {_PARTS_PER_COPY}))"
+    running = f"sum({parts}) OVER (PARTITION BY source ORDER BY size_class * repeats DESC, repeats)"
+    total = f"reached DIV {_PARTS_PER_COPY} - (reached - {parts}) DIV {_PARTS_PER_COPY} AS total"
+    cells = rated.selectExpr("*", f"{running} + {_PARTS_PER_COPY // 2} AS reached").selectExpr("*", total)
+    cells = materialize(cells, columnar=True)
+    ranked = with_totals_before(units, _CELL, rank="1L")
+    last_winners = with_group_values(ranked, cells.selectExpr(*_CELL, "total % units - 1 AS rank"), [*_CELL, "rank"])
+    rules = join_groups(cells, last_winners.selectExpr(*_CELL, "lot AS last_lot"), _CELL, "left")
+    columns = ["source_size", "target", "rate", "int(total DIV units) AS copies", "last_lot"]
+    return materialize(rules.selectExpr(*_CELL, *columns), columnar=True)
 
 
 def _rate(max_copies: int) -> str:
-    return f"least({max_copies}, exp(multiplier * size))"
+    return f"least({max_copies}, exp(multiplier * size_class))"
 
 
 def _exact_sum(value: str, decimals: int = 12) -> str:

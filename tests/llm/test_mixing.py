@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from patronscope.llm import queries
-from patronscope.llm.mixing import apply_mix, cycled_weights, listed_weights, plan_mix
+from patronscope.llm.mixing import cycled_weights, fit_mix, listed_weights
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words
 from tests.support import assert_same_rows, rows
 
@@ -52,17 +52,18 @@ def test_odd_rows_are_planned_alike_in_any_partitioning_and_the_plan_takes_effec
     listed += [(300 + no, text, "en", "odd") for no, text in enumerate(ODD_TEXTS)]
     listed += [*listed[:20], (None, "no id here", "en", "Z"), (999, None, "en", "silent")]
     corpus = with_clashing_columns(documents(spark, listed))
-    plan = plan_mix(corpus, **queries.MIX)
+    mix = fit_mix(corpus, **queries.MIX)
+    plan = mix.plan()
     assert_meets_targets(plan, corpus)
-    assert rows(plan_mix(documents(spark, listed[::-1], partitions=7), **queries.MIX)) == rows(plan)
+    assert rows(fit_mix(documents(spark, listed[::-1], partitions=7), **queries.MIX).plan()) == rows(plan)
 
     copies = dict(plan.select("doc_id", "copies").collect())
-    assert_same_rows(apply_mix(corpus, plan), [row for row in corpus.collect() for _ in range(copies[row.doc_id])])
+    assert_same_rows(mix.apply(corpus), [row for row in corpus.collect() for _ in range(copies[row.doc_id])])
 
 
 def test_rates_are_an_exponential_tilt_and_unlisted_sources_are_left_out(spark):
     listed = [(no, "w " * (no // 3 + 1), "en", "abc"[no % 3]) for no in range(90)]
-    plan = plan_mix(documents(spark, listed), listed_weights({"a": 1, "b": 9}), scale=1, max_copies=4).toPandas()
+    plan = fit_mix(documents(spark, listed), listed_weights({"a": 1, "b": 9}), max_copies=4).plan().toPandas()
     assert plan.groupby("source").target.first().to_dict() == pytest.approx({"a": 139.5, "b": 1255.5, "c": 0})
     assert not plan[plan.source == "c"].copies.any() and plan.rate.max() == 4
     for source in "ab":
@@ -71,9 +72,9 @@ def test_rates_are_an_exponential_tilt_and_unlisted_sources_are_left_out(spark):
 
 
 def test_a_mix_larger_than_the_copy_limit_allows_takes_all_it_may(spark):
-    plan = plan_mix(documents(spark, [(1, "a b", "en", "x"), (2, "c", "en", "y")]), cycled_weights([1]), scale=9)
-    assert rows(plan.select("doc_id", "target", "copies")) == [(1, 4.0, 2), (2, 2.0, 2)]
+    mix = fit_mix(documents(spark, [(1, "a b", "en", "x"), (2, "c", "en", "y")]), cycled_weights([1]), scale=9)
+    assert rows(mix.plan().select("doc_id", "target", "copies")) == [(1, 4.0, 2), (2, 2.0, 2)]
 
 
 def test_no_documents_give_no_plan(spark):
-    assert rows(plan_mix(documents(spark, []), **queries.MIX)) == []
+    assert rows(fit_mix(documents(spark, []), **queries.MIX).plan()) == []

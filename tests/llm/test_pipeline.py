@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from patronscope.llm.mixing import plan_mix
+from patronscope.llm.mixing import fit_mix
 from patronscope.llm.queries import MIX
 from patronscope.runtime import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -24,12 +24,12 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path):
     clean = [(no, prose(rng, rng.randint(80, 200)), "en", "abc"[no % 3]) for no in range(120)]
     junk = [(no, prose(rng, 100).replace(" ", "$$$ "), "en", "a") for no in range(200, 260)]
     copies = [(300, clean[0][1], "en", "b"), (301, f"{clean[1][1]} and more", "en", "b"), clean[2]]
-    odd = [(400 + no, text, None, None) for no, text in enumerate(ODD_TEXTS)] + [(None, prose(rng, 90), None, None)]
+    odd = [(400 + no, text, None, "a") for no, text in enumerate(ODD_TEXTS)] + [(None, prose(rng, 90), None, None)]
     corpus = with_clashing_columns(documents(spark, clean + junk + copies + odd))
     labels = [(row[0], 1) for row in clean[:80]] + [(row[0], 0) for row in junk[:40]]
     data_dir, output = write_inputs(tmp_path, corpus, labels, [(1, clean[5][1][:200])]), tmp_path / "out"
 
-    with stopping_at(corpus_pipeline, "plan_mix"):
+    with stopping_at(corpus_pipeline, "fit_mix"):
         corpus_pipeline.run(spark, data_dir, str(output))
     finished = files_under(output)
     sharded = corpus_pipeline.run(spark, data_dir, str(output))
@@ -43,7 +43,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path):
     assert good == sorted(row[0] for row in clean + copies)
     assert distinct == list(range(120))
     assert decontaminated == [no for no in range(120) if no != 5]
-    copies = dict(plan_mix(tables[2], **MIX).where("doc_id < 400").select("doc_id", "copies").collect())
+    copies = dict(fit_mix(tables[2], **MIX).plan().where("doc_id < 400").select("doc_id", "copies").collect())
     assert Counter(mixed) == Counter(copies) and len(set(copies.values())) > 1
     assert_same_rows(sharded.drop("shard", "slot"), tables[3].drop("shard", "slot"))
     assert rows(sharded.select("shard").distinct()) == [(shard,) for shard in range(8)]
