@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.llm.decontamination import drop_contaminated
-from patronscope.llm.mixing import apply_mix, plan_mix
+from patronscope.llm.mixing import fit_mix
 from patronscope.llm.near_duplicates import drop_near_duplicates
 from patronscope.llm.queries import MIN_SCORE, MIX, SHARDS, quality_model, read_table
 from patronscope.llm.sharding import assign_shards
@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until each source has its share of the words."""
-    return apply_mix(docs, plan_mix(docs, **MIX))
+    return fit_mix(docs, **MIX).apply(docs)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
