@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from patronscope.llm.words import binary_array, flat_bytes, offsets_of, ranges
@@ -99,17 +100,24 @@ class Encoder:
         """Encode those of the distinct ``pieces`` that are new, and return the entry number of each."""
         if self.pieces.nbytes > MEMO_BYTES:
             self._forget()
-        known = len(self.pieces)
-        merged = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
-        data, offsets = flat_bytes(merged.dictionary[known:])
-        # Pieces that begin at a cut can share one call. The lengths of the tokens tell where each piece's ids end.
+        # Hashing the few pieces at hand and probing with the many known ones is faster than the reverse.
+        matches = pc.index_in(self.pieces, pieces)
+        entries = np.full(len(pieces), -1)
+        entries[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        is_new = entries < 0
+        entries[is_new] = len(self.pieces) + np.arange(is_new.sum())
+        self._learn(pieces.filter(is_new))
+        return entries
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Pieces that begin at a cut can share one call. The lengths of the tokens tell where each piece's ids end."""
+        data, offsets = flat_bytes(pieces)
         starts_call = ~self._cuts(data)[offsets] | (np.diff(offsets, append=len(data)) < 2)
         starts_call[::_PIECES_PER_CALL] = True
         ids, _ = self._by_library(binary_array(data, offsets[starts_call]).cast(pa.string()).to_pylist())
         ends = len(self.ids) + np.searchsorted(offsets_of(self.token_bytes[ids]), offsets[1:])
-        self.pieces, self.ids = merged.dictionary, np.concatenate([self.ids, ids])
+        self.pieces, self.ids = pa.concat_arrays([self.pieces, pieces]), np.concatenate([self.ids, ids])
         self.id_offsets = np.concatenate([self.id_offsets, ends])
-        return merged.indices[known:].to_numpy()
 
     def _by_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
