@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronscope.llm.ordering import sorted_slices, with_totals_before
+from patronscope.llm.words import map_texts
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import materialize
 
@@ -101,7 +102,7 @@ def format_conversations(
         "struct(turn IS NULL AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn",
     )
     parts = aggregate(_with_parts(rows, turns_per_part), ["conv_id", "part"], turns="sort_array(collect_list(turn))")
-    return parts.mapInArrow(render, FORMATTED)
+    return map_texts(parts, render, FORMATTED)
 
 
 def locate_turns(render: Callable[[Sequence[Turn]], str], turns: Sequence[Turn], loss_role: str) -> dict[str, object]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronscope.llm.words import Words, chunks, ngram_hashes, scramble, tally
+from patronscope.llm.words import Words, chunks, map_texts, ngram_hashes, scramble, tally
 from patronscope.operators.groups import aggregate
 from patronscope.runtime import broadcast_if_small, cached
 
@@ -143,7 +143,7 @@ def _summed_changes(lessons: DataFrame, start: np.ndarray, features: Features, f
         pull, squares = (state - start)[:, changed]
         yield pa.record_batch({"slot": changed, "pull": pull, "squares": squares})
 
-    changes = lessons.mapInArrow(learn, "slot bigint, pull double, squares double")
+    changes = map_texts(lessons, learn, "slot bigint, pull double, squares double")
     summed = aggregate(changes, ["slot"], pull="sum(pull)", squares="sum(squares)").toArrow()
     total = np.zeros_like(start)
     total[:, summed["slot"].to_numpy()] = summed["pull"].to_numpy(), summed["squares"].to_numpy()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from patronscope.llm.ordering import sorted_slices, with_totals_before
 from patronscope.llm.window_index import WindowIndex
-from patronscope.llm.words import chunks
+from patronscope.llm.words import chunks, map_texts
 from patronscope.operators.groups import aggregate, join_groups
 from patronscope.runtime import broadcast_if_small, materialize
 
@@ -123,7 +123,7 @@ def _corpus_counts(texts: DataFrame, index: WindowIndex) -> np.ndarray:
             np.add.at(counts, index.shingles_in(chunk["text"]), 1)
         yield pa.record_batch({"shingle": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = texts.select("text").mapInArrow(count, "shingle bigint, count bigint")
+    counted = map_texts(texts.select("text"), count, "shingle bigint, count bigint")
     totals = aggregate(counted, ["shingle"], count="sum(count)").toArrow()
     counts = np.zeros(index.shingle_count, np.int64)
     counts[totals["shingle"].to_numpy()] = totals["count"].to_numpy()
@@ -138,4 +138,4 @@ def _probe(texts: DataFrame, index: WindowIndex, counts: np.ndarray) -> DataFram
             yield pa.record_batch({name: chunk[name] for name in _KEY} | index.search(chunk["text"], prefixes))
 
     found = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
-    return texts.mapInArrow(probe, f"doc_id {dict(texts.dtypes)['doc_id']}, fingerprint bigint, {found}")
+    return map_texts(texts, probe, f"doc_id {dict(texts.dtypes)['doc_id']}, fingerprint bigint, {found}")

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from patronscope.llm.words import Words, chunks, ngram_hashes, offsets_of, scramble, tally
+from patronscope.llm.words import Words, chunks, map_texts, ngram_hashes, offsets_of, scramble, tally
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class MinHash:
             for chunk in chunks(batches):
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": _lists(self.sets(chunk["text"]))})
 
-        return texts.select("doc_id", "text").mapInArrow(hash_shingles, "doc_id bigint, shingles array<bigint>")
+        return map_texts(texts.select("doc_id", "text"), hash_shingles, "doc_id bigint, shingles array<bigint>")
 
     def sketches(self, texts: DataFrame) -> DataFrame:
         """Each ``doc_id`` with the ``size`` and a ``digest`` of its set and with its ``buckets``, one per band."""
@@ -54,7 +54,7 @@ class MinHash:
                 )
 
         schema = "doc_id bigint, size bigint, digest binary, buckets array<bigint>"
-        return texts.select("doc_id", "text").mapInArrow(sketch, schema)
+        return map_texts(texts.select("doc_id", "text"), sketch, schema)
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes. A text of fewer words is one shingle."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.functions.literals import text_literal
 from patronscope.llm.tokenizing import ENCODING_CHUNK_BYTES, Encoder, TokenizerFile
-from patronscope.llm.words import chunks, words_sql
+from patronscope.llm.words import chunks, map_texts, words_sql
 from patronscope.operators.groups import aggregate
 from patronscope.runtime import observed, small_frame
 from patronscope.sources.files import list_names, read_marker, write_marker
@@ -43,7 +43,7 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     version = f"{text_literal(tokenizer.version)} AS tokenizer_version"
     texts = documents.selectExpr(*_DESCRIPTION, version, "string(text) AS text")
-    return texts.mapInArrow(count, texts.drop("text").selectExpr("*", "0L AS tokens").schema)
+    return map_texts(texts, count, texts.drop("text").selectExpr("*", "0L AS tokens").schema)
 
 
 def count_words(documents: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronscope.llm import varbyte
 from patronscope.llm.ordering import with_totals_before
 from patronscope.llm.tokenizing import ENCODING_CHUNK_BYTES, Encoder, TokenizerFile
-from patronscope.llm.words import binary_array, chunks, flat_bytes, offsets_of
+from patronscope.llm.words import binary_array, chunks, flat_bytes, map_texts, offsets_of
 from patronscope.operators.groups import aggregate
 from patronscope.runtime import Scratch
 from patronscope.sources.files import exists, replacing, task_address
@@ -117,7 +117,7 @@ def _encoded(documents: DataFrame, tokenizer: TokenizerFile, end_id: int, id_typ
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ended})
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary")
+    return map_texts(texts, encode, "doc_id bigint, ids binary")
 
 
 def _ranked_vocabulary(encoded: DataFrame, id_count: int, id_type: np.dtype) -> pa.Table:
@@ -129,7 +129,7 @@ def _ranked_vocabulary(encoded: DataFrame, id_count: int, id_type: np.dtype) ->
             counts += np.bincount(flat_bytes(chunk["ids"])[0].view(id_type), minlength=id_count)
         yield pa.record_batch({"token_id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counts = encoded.select("ids").mapInArrow(count, "token_id bigint, count bigint")
+    counts = map_texts(encoded.select("ids"), count, "token_id bigint, count bigint")
     totals = aggregate(counts, ["token_id"], count="sum(count)").toArrow()
     ranked = totals.sort_by([("count", "descending"), ("token_id", "ascending")])
     return ranked.add_column(0, "rank", pa.array(np.arange(len(ranked))))
@@ -153,7 +153,7 @@ def _written_blocks(ordered: DataFrame, address: str, ranks: np.ndarray, id_type
                 blocks.append(pa.record_batch(entry, ["slice", "file", "place", "length", "first_doc_id", "tokens"]))
         yield from blocks
 
-    return ordered.mapInArrow(write, _BLOCKS)
+    return map_texts(ordered, write, _BLOCKS)
 
 
 def _task_count(spark: SparkSession, tokens: int) -> int:

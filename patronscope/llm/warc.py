@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronscope.llm.warc_format import Record, labelled_digest, pack_record, read_records
-from patronscope.llm.words import CHUNK_BYTES, chunks
+from patronscope.llm.words import CHUNK_BYTES, chunks, map_texts
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.runtime import broadcast_if_small, materialize
 from patronscope.sources.files import exists, replacing, task_address, write_marker
@@ -62,7 +62,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
     eligible = keyed.where(f"length(payload) >= {min_revisit_bytes}")
     groups = aggregate(eligible, ["content_key"], original_id="max(page_id)", first_id="min(page_id)")
     marked = with_group_values(keyed, groups.where("first_id < original_id").drop("first_id"), ["content_key"], "left")
-    written = marked.drop("content_key").mapInArrow(write, "records bigint")
+    written = map_texts(marked.drop("content_key"), write, "records bigint")
     count = written.selectExpr("coalesce(sum(records), 0)").first()[0]
     write_marker(spark, f"{folder}/_SUCCESS")
     return count

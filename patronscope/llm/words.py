@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # A word is a run of such characters. Both patterns leave out ASCII only, so they mean the same on UTF-8 bytes.
 NOT_BLANK = r"[^\x20\x09-\x0D]"
@@ -17,6 +19,7 @@ LOWER_CASE_OR_DIGIT = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 # Tasks work through their texts in chunks of about this size, which bounds their working memory.
 CHUNK_BYTES = 2**19
+TRANSFER_BYTES = 2**22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -26,6 +29,17 @@ def words_sql(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), r'{NOT_BLANK}+', 0)"
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for wide rows. A session without a limit of its own is told to transfer small batches.
+
+    The JVM and Python both hold several copies of a batch outside the heap, and are slow to give that memory back.
+    """
+    settings, limit = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(limit, None) is None:
+        settings.set(limit, TRANSFER_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def spans_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a sequence into index ranges whose sizes add up to ``limit`` at most, not counting their last item."""
     span_no = (np.cumsum(sizes) - sizes) // limit
