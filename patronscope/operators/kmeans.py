@@ -14,7 +14,6 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,6 +37,9 @@ TOLERANCE = 1e-4
 # A warm start stops once they sum to at most this.
 WARM_START_TOLERANCE = 1e-4
 
+# Centres that keep drifting one way are moved this many times as far. Any factor below 2 still lowers the inertia.
+OVERSHOOT = 1.9
+
 
 class TooFewPointsError(ValueError):
     """There are fewer distinct points than clusters."""
@@ -95,21 +97,22 @@ class Fit(Start):
 
 def fit_kmeans(points: DataFrame, clusters: int = CLUSTERS, seeding: Seeding = DEFAULT_SEEDING) -> Fit:
     """The best of several starts, each converged on all points."""
-    return best_fit(fit_every_start(points, [clusters], seeding))
+    return best_fit(fit_every_start(points, draw_starts(points, [clusters], seeding)))
 
 
-def fit_every_start(points: DataFrame, cluster_counts: Sequence[int], seeding: Seeding = DEFAULT_SEEDING) -> list[Fit]:
-    """Each start converged on all points, by cluster count and number. Starts with equal centres share the work."""
+def draw_starts(points: DataFrame, cluster_counts: Sequence[int], seeding: Seeding = DEFAULT_SEEDING) -> list[Start]:
+    """The seeded starts, by cluster count and number, for each count that the distinct points allow."""
     seeds = starting_centres(points, cluster_counts, seeding).selectExpr("k", "inline(starts)").collect()
-    first_of: dict[str, Start] = {}
-    for _, start_no, centres in sorted(seeds):
-        first_of.setdefault(str(centres), Start(Centres.numbered(centres, seeding.axes), start_no))
-    fits = {(len(fit.centres), fit.start_no): fit for fit in converge(points, list(first_of.values()))}
-    return [
-        replace(fit.numbered_by_value(), start_no=start_no)
-        for k, start_no, centres in sorted(seeds)
-        if (fit := fits.get((k, first_of[str(centres)].start_no)))
-    ]
+    return [Start(Centres.numbered(centres, seeding.axes), start_no) for _, start_no, centres in sorted(seeds)]
+
+
+def fit_every_start(points: DataFrame, starts: Sequence[Start]) -> list[Fit]:
+    """Each start converged on all points. Starts with equal centres share the work."""
+    keys = [start.centres.coordinates.tobytes() for start in starts]
+    twins = [keys.index(key) for key in keys]
+    distinct = [Start(starts[index].centres, index) for index in sorted(set(twins))]
+    fits = {fit.start_no: fit.numbered_by_value() for fit in converge(points, distinct)}
+    return [replace(fits[twin], start_no=start.start_no) for start, twin in zip(starts, twins) if twin in fits]
 
 
 def best_fit(fits: Sequence[Fit]) -> Fit:
@@ -122,10 +125,15 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
 def elbow_fits(
     points: DataFrame, cluster_counts: Sequence[int] = ELBOW_RANGE, seeding: Seeding = DEFAULT_SEEDING
 ) -> list[Fit]:
-    """The best fit for each cluster count that the distinct points allow. Inertia never rises with the count."""
+    """The best fit for each cluster count that the distinct points allow."""
+    return best_per_count(points, fit_every_start(points, draw_starts(points, cluster_counts, seeding)))
+
+
+def best_per_count(points: DataFrame, fits: Sequence[Fit]) -> list[Fit]:
+    """The best of the ``fits`` for each cluster count, in ascending order. Inertia never rises with the count."""
     curve: list[Fit] = []
-    for _, starts in groupby(fit_every_start(points, cluster_counts, seeding), lambda fit: len(fit.centres)):
-        fit = best_fit(list(starts))
+    for clusters in sorted({len(fit.centres) for fit in fits}):
+        fit = best_fit([fit for fit in fits if len(fit.centres) == clusters])
         if curve and fit.inertia > curve[-1].inertia:
             # Every start was unlucky. Growing the smaller model can only improve on that model.
             grown = np.resize(curve[-1].centres.coordinates, fit.centres.coordinates.shape)
@@ -141,7 +149,7 @@ def converge(points: DataFrame, starts: Sequence[Start]) -> list[Fit]:
     impossible because its points are fewer than its clusters. One that still moves after ``MAX_ITERATIONS`` is
     returned as it is, with a warning.
     """
-    running, finished = dict(enumerate(starts)), {}
+    running, finished, last_moves = dict(enumerate(starts)), {}, {}
     iteration = 0
     while running:
         iteration += 1
@@ -153,7 +161,10 @@ def converge(points: DataFrame, starts: Sequence[Start]) -> list[Fit]:
             if fit.converged or iteration >= MAX_ITERATIONS:
                 finished[index] = replace(fit, iterations=iteration)
             else:
-                running[index] = fit.moved_to(fit.means)
+                move = fit.means - fit.centres.coordinates
+                drifts = (move * last_moves.get(index, 0)).sum() > 0
+                running[index] = fit.moved_to(fit.means + drifts * (OVERSHOOT - 1) * move)
+                last_moves[index] = move
     if unconverged := sum(not fit.converged for fit in finished.values()):
         log.warning("%d k-means starts have not converged after %d iterations.", unconverged, MAX_ITERATIONS)
     return [finished[index] for index in sorted(finished)]

@@ -14,7 +14,7 @@ from patronscope.functions.geometry import FEATURES, chosen_features
 from patronscope.operators.cleaning import purchases
 from patronscope.operators.data_quality import data_summary
 from patronscope.operators.distributions import diagnostics
-from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, best_fit, elbow_fits
+from patronscope.operators.kmeans import CLUSTERS, ELBOW_RANGE, best_fit, best_per_count, draw_starts, fit_every_start
 from patronscope.operators.mixture import fit_mixture
 from patronscope.operators.profiles import LABEL_COLUMNS, cluster_profiles
 from patronscope.operators.projection import PROJECTION_COLUMNS, with_principal_components
@@ -98,13 +98,15 @@ class TrainingJob:
         scored = self._read("scored")
         scaler = Scaler.fit(scored, self.features)
         with scaled_points(scored, scaler) as points:
-            fits = elbow_fits(points, sorted({*ELBOW_RANGE, self.clusters}), Seeding(axes=scaler.axes))
-            centres = best_fit([fit for fit in fits if len(fit.centres) == self.clusters]).centres
-            mixture, _ = concurrently(
-                self.spark,
-                lambda: fit_mixture(points, centres).mixture,
-                lambda: self._save(elbow_table(self.spark, fits), "elbow_curve"),
-            )
+            starts = draw_starts(points, sorted({*ELBOW_RANGE, self.clusters}), Seeding(axes=scaler.axes))
+            own = fit_every_start(points, [start for start in starts if len(start.centres) == self.clusters])
+            centres = best_fit(own).centres
+
+            def write_curve() -> None:
+                others = fit_every_start(points, [start for start in starts if len(start.centres) != self.clusters])
+                self._save(elbow_table(self.spark, best_per_count(points, own + others)), "elbow_curve")
+
+            mixture, _ = concurrently(self.spark, lambda: fit_mixture(points, centres).mixture, write_curve)
         model = Model(self.period, scaler, centres, mixture)
         return self.references.publish(Segmentation(model, model.label(scored)))
 
