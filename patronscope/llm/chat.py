@@ -85,6 +85,7 @@ def format_conversations(
 
     Null roles and texts are empty. Turns without a number come last, and ties go by role and then text. Repeated rows
     are turns of their own. Rows without a ``conv_id`` form one conversation. No rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     schema = to_arrow_schema(StructType.fromDDL(FORMATTED))
 

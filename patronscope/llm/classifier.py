@@ -115,7 +115,8 @@ def train_classifier(
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. Within the default they are broadcast, so
     the corpus is not shuffled. Other labels and null ids are ignored. Repeated labels count once and repeated
-    documents each time. Without any example, every score is 0.5.
+    documents each time. Without any example, every score is 0.5. A null text is an empty one.
+    Texts of any length are read whole, and other columns are ignored.
     """
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").selectExpr("doc_id", "int(label) AS label")
     drawn = usable.distinct().selectExpr("*", "xxhash64(doc_id) AS lot").orderBy("lot", "label").limit(max_examples)

@@ -56,6 +56,7 @@ def find_contamination(
 
     A null text has no words, in either table. An item without an id hits words but is not listed. Repeated rows get
     the same result, and ids may be null or shared. An empty benchmark hits nothing. No rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     rows = _hits(documents, benchmark, rule).selectExpr("*", "explode(sequence(1, repeats))")
     return rows.select("doc_id", "n_words", "n_hit", "contaminated", "item_ids", "spans")

@@ -101,6 +101,7 @@ def fit_mix(documents: DataFrame, weigh: Weigher, scale: float = 1.0, max_copies
 
     A null source or id is a value like any other. A document without words gets no copies. Rows that agree in id,
     source and size all count, and are rounded together like one long document. No rows give no rows.
+    Ties in size are broken by a hash of the id. Texts of any length are read whole, and other columns are ignored.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("The scale must not be negative, and at least one copy must be allowed.")

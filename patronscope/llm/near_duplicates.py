@@ -44,7 +44,7 @@ def near_duplicate_groups(documents: DataFrame, threshold: float = 0.75, minhash
 
     A text without words is linked with nothing. A row without an id is linked with nothing, has no component and is
     kept. Repeated rows get the same result, and different texts under one id lend each other their links. No rows
-    give no rows.
+    give no rows. Texts of any length are read whole, and other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

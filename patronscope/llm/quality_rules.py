@@ -70,6 +70,7 @@ def judge_quality(
 
     A distance is null, and rejects nothing, if the text is too short for it or the language has no reference. A null
     text has no words and fails. Every row is judged by itself, whatever its id. No rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     references = language_references(documents, rules) if references is None else references
     texts = documents.selectExpr("doc_id", "lang", "coalesce(text, '') AS text")

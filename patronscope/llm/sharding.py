@@ -38,6 +38,7 @@ def assign_shards(
 
     A null group is a group, and by default the same as that of the empty text. A null or negative size is 0. Repeated
     rows take consecutive slots. With fewer groups than shards the last shards stay empty. No rows give no rows.
+    A group or row that exceeds an even share sets the capacity. All other columns pass through.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -32,6 +32,7 @@ def count_tokens(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``lang``, ``text_bytes``, ``tokenizer_version`` and ``tokens``.
 
     A null text has no tokens. Keep these rows: deleting or revising a document later takes its row, not its text.
+    Texts of any length are read whole, and other columns are ignored.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

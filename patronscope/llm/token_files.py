@@ -46,6 +46,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: TokenizerFil
     Ranks come from the token counts of all documents; of equally frequent tokens the smaller id ranks first. A null
     or empty text is the end id alone. Rows without an id come first, and rows that share an id are all written, in
     an order that their tokens decide. No rows give an empty index. A retried task replaces its file whole.
+    Texts of any length are read whole, and other columns are ignored.
     """
     spark = documents.sparkSession
     if exists(spark, folder):

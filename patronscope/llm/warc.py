@@ -40,6 +40,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
     and the others as revisits of it. A null html is an empty payload. A null url or id is left out of the headers,
     and a page without an id is always a response. Characters that no URL may hold are percent-encoded. Repeated rows
     give repeated records. No rows give an empty folder. A retried task replaces its file whole.
+    Pages of any length are written whole, and other columns are ignored.
     """
     spark = pages.sparkSession
     if exists(spark, folder):

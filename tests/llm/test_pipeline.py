@@ -51,3 +51,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_inputs(tmp_path, documents(spark, []), [], []))) == []
+
+
+def test_the_command_writes_the_sample_corpus_as_shards(spark, sample_dir, tmp_path):
+    corpus_pipeline.main([sample_dir, str(tmp_path)])
+    assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == [f"shard={no}" for no in range(8)]
