@@ -1,11 +1,13 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the ``documents``, ``labels``
-and ``benchmark`` tables, and returns the rows that go on, with all their columns.
+and ``benchmark`` tables, and returns the rows that go on, with all their columns. Only ``shard`` and ``slot`` are
+replaced. Every text is read whole, a null text counts as an empty one, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,33 +16,45 @@ from patronscope.llm.decontamination import drop_contaminated
 from patronscope.llm.mixing import fit_mix
 from patronscope.llm.near_duplicates import drop_near_duplicates
 from patronscope.llm.queries import MIN_SCORE, MIX, SHARDS, quality_model, read_table
-from patronscope.llm.sharding import assign_shards
-from patronscope.runtime import output_folder
+from patronscope.llm.sharding import assign_shards, write_shards
+from patronscope.runtime import build_session, output_folder
 from patronscope.sources.files import exists, read_marker, write_marker
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier and drop the documents that it rejects."""
+    """Train the quality classifier and drop the documents that it rejects.
+
+    Only the text decides, so repeated rows share their fate. A score of exactly 0.5 stays, as all do without labels.
+    """
     return docs.where(quality_model(docs, sf_dir).score() >= MIN_SCORE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A repeated row stays once. Documents without words or without an id are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat too much of the benchmark."""
+    """Drop the documents of which benchmark passages cover a twentieth or more.
+
+    Only the text decides, so repeated rows share their fate. Documents without words stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    Null is a source, repeated rows get equally many copies, and documents without words go.
+    """
     return fit_mix(docs, **MIX).apply(docs)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The copies of a document stay together."""
+    """Add each row's ``shard`` and ``slot``. Equal texts stay together, in the order of their ids, null first."""
     return assign_shards(docs, SHARDS)
 
 
@@ -67,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             write_marker(spark, marker, table)
         docs = spark.read.parquet(f"{folder}/{read_marker(spark, marker)}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for the stages' results and the shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    write_shards(run(spark, options.tables, options.output), f"{options.output}/shards")
+
+
+if __name__ == "__main__":
+    main()
