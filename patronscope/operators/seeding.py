@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patronscope.functions.geometry import AXES, NOISE, as_array, grid_index, total_variance
+from patronscope.functions.geometry import AXES, NOISE, grid_index, total_variance
 from patronscope.operators.groups import aggregate, with_group_values
 from patronscope.operators.matrices import squared_gaps
 from patronscope.runtime import materialize_and_measure

@@ -24,7 +24,7 @@ from patronscope.operators.rfm import customer_features
 from patronscope.operators.scaling import Scaler
 from patronscope.operators.seeding import Seeding
 from patronscope.operators.silhouette import estimate_silhouette, model_silhouettes
-from patronscope.runtime import cached, concurrently, small_frame
+from patronscope.runtime import cached, small_frame
 from patronscope.sources.csv_files import good_records
 from patronscope.sources.models import Model, centres_frame
 from patronscope.sources.references import Segmentation

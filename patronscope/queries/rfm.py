@@ -56,7 +56,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores from sketched quintile edges, for more customers than are worth sorting."""
+    """Scores from approximate quintile edges, for more customers than are worth shuffling."""
     return score_customers_approximately(all_customers(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from patronscope.functions.geometry import AXES, FEATURES
-from patronscope.operators import kmeans
+from patronscope.operators import grouped_kmeans, kmeans
 from patronscope.operators.centres import Centres
 from patronscope.operators.scaling import Scaler
 from patronscope.operators.seeding import Seeding
@@ -154,6 +154,14 @@ def test_each_country_gets_its_own_good_model(spark, data_dir, tmp_path, monkeyp
     assert spark.read.parquet(f"{tmp_path}/country_scalers").count() == len(countries)
 
 
+def test_a_group_whose_start_has_an_empty_cluster_still_gets_all_its_clusters(spark, monkeypatch):
+    points = as_points(spark, [[0, 0, 0], [1, 0, 0], [5, 0, 0]]).selectExpr("'a' AS shop", "*")
+    start = "struct(0 AS start_no, array(array(0D, 0D, 0D), array(99D, 0D, 0D)) AS centres)"
+    seeds = spark.sql(f"SELECT 'a' AS shop, array({start}) AS starts")
+    monkeypatch.setattr(grouped_kmeans, "starting_centres", lambda *_: seeds)
+    assert rows(grouped_kmeans.fit_per_group(points, ["shop"], 2)) == [("a", 0, 0.5, 0, 0), ("a", 1, 5, 0, 0)]
+
+
 def test_warm_start_takes_the_same_steps_as_plain_lloyd(spark, data_dir):
     saved = brute_force.table(data_dir, "FROM saved_centroids QUALIFY run_period = max(run_period) OVER () ORDER BY 2")
     points, start = current_points(data_dir), saved[list(AXES)].to_numpy()

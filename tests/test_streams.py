@@ -10,7 +10,7 @@ from patronscope.queries import clustering, ingest_sql, streams, streams_sql
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.streaming.base import table_stream
 from patronscope.streaming.customers import FeatureStream
-from patronscope.streaming.ingest import CleaningStream, DeliveryStream
+from patronscope.streaming.ingest import CleaningStream, DeliveryStream, WeeklySummaryStream
 from tests import brute_force
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, run_sql, stopping_at, write_rows, write_tables
@@ -74,6 +74,15 @@ def test_a_backlog_is_cut_into_batches_and_resumed_after_a_failed_write(spark, a
     assert job.customers.next_version() == 3
 
 
+def test_a_batch_is_scanned_once_and_its_state_kept_on_disk(spark, sample_dir, tmp_path):
+    path = f"{sample_dir}/transactions_raw.parquet"
+    query = WeeklySummaryStream(spark, str(tmp_path)).start(table_stream(spark, path, "transactions_raw"))
+    query.awaitTermination()
+    assert query.recentProgress[0].numInputRows == spark.read.parquet(path).count()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def assert_converged_like_a_warm_start(spark, result, data_dir):
     found = result.toPandas().sort_values("cluster_no")
     warm = clustering.kmeans_warm_start(spark, data_dir).toPandas()
