@@ -21,7 +21,7 @@ from patronscope.runtime import materialize_and_measure
 
 # Cells per standard deviation. A finer grid is tried only where the one before proves too coarse.
 REFINEMENT = 8
-RESOLUTIONS = tuple(16 * REFINEMENT**step for step in range(12))
+RESOLUTIONS = tuple(32 * REFINEMENT**step for step in range(12))
 
 # A task holds the cells of one start, so a grid is not refined if that could give more cells than this.
 MAX_CELLS = 1_000_000

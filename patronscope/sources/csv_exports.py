@@ -47,7 +47,8 @@ def _fields(line: str) -> str:
     """The unquoted fields of a line; null if it has a stray quote."""
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"transform(regexp_extract_all({line} || ',', r'({TEXT_FIELD}),', 1), field -> {unquoted})"
-    return rf"if({line} RLIKE r'\A{TEXT_FIELD}(?:,{TEXT_FIELD})*+\z', {fields}, NULL)"
+    well_formed = rf"{line} RLIKE r'\A{TEXT_FIELD}(?:,{TEXT_FIELD})*+\z'"
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') WHEN {well_formed} THEN {fields} END"""
 
 
 def _headings(header: str) -> str:
