@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.llm.words import Words, chunks, map_texts, ngram_hashes, scramble, tally
-from patronscope.operators.groups import aggregate
+from patronscope.operators.groups import aggregate, latest_per_key
 from patronscope.runtime import broadcast_if_small, cached
 
 EXAMPLES_PER_LEARNER = 4096
@@ -114,16 +114,15 @@ def train_classifier(
     """Fit a model to the documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. Within the default they are broadcast, so
-    the corpus is not shuffled. Other labels and null ids are ignored. Repeated labels count once and repeated
-    documents each time. Without any example, every score is 0.5. A null text is an empty one.
+    the corpus is not shuffled. Other labels and null ids are ignored. Repeated labels count once, and of documents
+    that share an id the last text teaches. Without any example, every score is 0.5. A null text is an empty one.
     Texts of any length are read whole, and other columns are ignored.
     """
     usable = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").selectExpr("doc_id", "int(label) AS label")
     drawn = usable.distinct().selectExpr("*", "xxhash64(doc_id) AS lot").orderBy("lot", "label").limit(max_examples)
     drawn = broadcast_if_small(drawn)
     learners = max(math.ceil(drawn.count() / EXAMPLES_PER_LEARNER), 1)
-    examples = documents.selectExpr("doc_id", "string(text) AS text").join(drawn, "doc_id")
-    dealt = examples.repartitionById(learners, F.expr(f"int(pmod(lot, {learners}))"))
+    dealt = _examples(documents, drawn).repartitionById(learners, F.expr(f"int(pmod(lot, {learners}))"))
     state = np.zeros((2, 2**features.bits))
     with cached(dealt.sortWithinPartitions("lot", "label", "text").select("text", "label")) as lessons:
         for _ in range(ftrl.epochs):
@@ -131,6 +130,16 @@ def train_classifier(
     return QualityModel(features, ftrl.weights(*state))
 
 
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One text for each label, however often its id occurs. Only the texts of repeated ids are shuffled to choose."""
+    texts = documents.selectExpr("doc_id", "string(text) AS text")
+    counts = aggregate(texts.join(labels, "doc_id", "left_semi"), ["doc_id"], repeats="count(*)")
+    if not (repeated := broadcast_if_small(counts.where("repeats > 1").select("doc_id"))).isEmpty():
+        chosen = latest_per_key(texts.join(repeated, "doc_id", "left_semi"), ["doc_id"], "text")
+        texts = texts.join(repeated, "doc_id", "left_anti").union(chosen)
+    return texts.join(labels, "doc_id")
+
+
 def _summed_changes(lessons: DataFrame, start: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
     """One epoch. Each partition is a learner, and only the sum of their changes reaches the application."""
 

@@ -59,6 +59,15 @@ def test_several_learners_separate_unseen_texts_and_the_saved_model_scores_alike
     assert dict(corpus.select("doc_id", loaded.score()).collect()) == pytest.approx(scores)
 
 
+def test_an_id_that_many_rows_share_teaches_once(spark):
+    listed = labelled_texts(30)
+    once = [(0, "the last text"), *[row[:2] for row in listed[1:]]]
+    crowded = [*once, *[(0, f"an earlier text {no}") for no in range(60)], (0, None), *[once[3]] * 20]
+    labels = small_frame(spark, [(no, label) for no, _, label in listed], LABELS)
+    first, second = (train_classifier(documents(spark, corpus), labels) for corpus in (once, crowded))
+    assert first.weights.any() and np.array_equal(first.weights, second.weights)
+
+
 def test_without_examples_every_score_is_one_half(spark):
     corpus, labels = documents(spark, [(1, "some text")]), small_frame(spark, [(1, 0)], LABELS)
     assert rows(corpus.select(train_classifier(corpus, labels, max_examples=0).score())) == [(0.5,)]
