@@ -66,8 +66,8 @@ def cycled_weights(cycle: Sequence[float]) -> Weigher:
 class Mix:
     """How often each document is taken.
 
-    A document draws a lot from its id. The ``rules`` give every cell its whole ``copies``, and one more for the lots
-    up to ``last_lot``. ``repeated`` lists the few units of several rows.
+    A document draws a lot from its id and text. The ``rules`` give every cell its whole ``copies``, and one more for
+    the lots up to ``last_lot``. ``repeated`` lists the few units of several rows.
     """
 
     sized: DataFrame
@@ -84,7 +84,7 @@ class Mix:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Each row of the fitted ``documents`` as many times as the plan says."""
-        keyed = _classed(documents.selectExpr("doc_id", "source", _SIZE, "struct(*) AS document"), self.seed)
+        keyed = _classed(documents, self.seed, "struct(*) AS document")
         return self._with_copies(keyed).selectExpr("document", "explode(array_repeat(0, copies))").select("document.*")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
@@ -100,12 +100,12 @@ def fit_mix(documents: DataFrame, weigh: Weigher, scale: float = 1.0, max_copies
     they are partitioned.
 
     A null source or id is a value like any other. A document without words gets no copies. Rows that agree in id,
-    source and size all count, and are rounded together like one long document. No rows give no rows.
-    Ties in size are broken by a hash of the id. Texts of any length are read whole, and other columns are ignored.
+    source and text all count, and are rounded together like one long document. No rows give no rows.
+    Ties in size are broken by lot. Texts of any length are read whole, and other columns are ignored.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("The scale must not be negative, and at least one copy must be allowed.")
-    sized = materialize(_classed(documents.selectExpr("doc_id", "source", _SIZE), seed), columnar=True)
+    sized = materialize(_classed(documents, seed, "doc_id"), columnar=True)
     units = sorted_slices(aggregate(sized, _UNIT, repeats="count(*)", words="sum(size)"), [*_CELL, "lot"])
     cells = materialize(aggregate(units, _CELL, units="count(*)", words="sum(words)"), columnar=True)
     sources = materialize(aggregate(cells, ["source"], source_size="sum(words)"), columnar=True)
@@ -179,8 +179,9 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, max_copies: int) -> Da
     raise ArithmeticError(f"The rates of {measured['unsolved']} sources did not converge.")
 
 
-def _classed(sized: DataFrame, seed: int) -> DataFrame:
-    return sized.selectExpr("*", _SIZE_CLASS, f"xxhash64({int(seed)}L, doc_id) AS lot")
+def _classed(documents: DataFrame, seed: int, carried: str) -> DataFrame:
+    lot = f"xxhash64({int(seed)}L, doc_id, text) AS lot"
+    return documents.selectExpr(carried, "source", _SIZE, lot).selectExpr("*", _SIZE_CLASS)
 
 
 def _rounded(rated: DataFrame, units: DataFrame) -> DataFrame:

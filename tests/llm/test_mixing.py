@@ -61,6 +61,14 @@ def test_odd_rows_are_planned_alike_in_any_partitioning_and_the_plan_takes_effec
     assert_same_rows(mix.apply(corpus), [row for row in corpus.collect() for _ in range(copies[row.doc_id])])
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_different_texts_under_one_id_are_rounded_one_by_one(spark, doc_id):
+    corpus = documents(spark, [(doc_id, f"text number {no}") for no in range(100)])
+    mix = fit_mix(corpus, **queries.MIX)
+    assert rows(mix.plan().groupBy("copies").count()) == [(1, 50), (2, 50)]
+    assert mix.apply(corpus).count() == 150
+
+
 def test_rates_are_an_exponential_tilt_and_unlisted_sources_are_left_out(spark):
     listed = [(no, "w " * (no // 3 + 1), "en", "abc"[no % 3]) for no in range(90)]
     plan = fit_mix(documents(spark, listed), listed_weights({"a": 1, "b": 9}), max_copies=4).plan().toPandas()
