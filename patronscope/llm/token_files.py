@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronscope.llm import varbyte
 from patronscope.llm.ordering import with_totals_before
@@ -60,7 +61,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: TokenizerFil
         ranks = np.zeros(id_count, np.uint32)
         ranks[vocabulary["token_id"].to_numpy()] = vocabulary["rank"].to_numpy()
         tasks = _task_count(spark, vocabulary["count"].to_numpy().sum())
-        ordered = encoded.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "ids")
+        # The hash lets the rows of one id, or of none, spread over several files.
+        order = ["doc_id", F.xxhash64("ids")]
+        ordered = encoded.repartitionByRange(tasks, *order).sortWithinPartitions(*order, "ids")
         blocks = scratch.table(_written_blocks(ordered, task_address(spark, folder), ranks, id_type))
         index = with_totals_before(blocks, start="tokens").withColumnRenamed("place", "offset").drop("slice")
         index.write.parquet(f"{folder}/index")

@@ -81,6 +81,18 @@ def test_odd_rows_survive_many_blocks_and_damage_is_noticed(spark, tokenizer, pl
         read_token_files(spark, str(folder)).collect()
 
 
+def test_rows_without_an_id_spread_over_files_in_a_fixed_order(spark, tokenizer, tmp_path, monkeypatch):
+    listed, stored = [(None, f"text number {no}") for no in range(200)], []
+    for tokens_per_task in (100, 300):
+        monkeypatch.setattr(token_files, "TOKENS_PER_TASK", tokens_per_task)
+        folder = f"{tmp_path}/{tokens_per_task}"
+        write_token_files(documents(spark, listed), folder, tokenizer, end_id=2)
+        files = spark.read.parquet(f"{folder}/index").groupBy("file").sum("tokens")
+        assert max(tokens for _, tokens in rows(files)) < 1.5 * tokens_per_task
+        stored.append(rows(read_token_files(spark, folder)))
+    assert stored[0] == stored[1] and len(stored[0]) == len(listed)
+
+
 def test_no_documents_give_empty_files(spark, tokenizer, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/tokens", tokenizer, end_id=2)
     assert rows(read_token_files(spark, f"{tmp_path}/tokens")) == []
