@@ -5,7 +5,8 @@ a share t of a window's m shingles must hold one of any m - ceil(t m) + 1 of the
 the corpus, are indexed and joined with the documents' shingles. A match fixes where the window would have to lie;
 if the document is long enough there, all its shingles are compared.
 
-The benchmark is the broadcast side of this join, in blocks of a bounded size, so no text is ever shuffled.
+The benchmark is the broadcast side of this join, in blocks of a bounded size, so every document is searched where it
+lies. Only the hits of blocks after the first have to be joined back.
 """
 
 from __future__ import annotations
@@ -17,19 +18,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronscope.llm.ordering import sorted_slices, with_totals_before
 from patronscope.llm.window_index import WindowIndex
 from patronscope.llm.words import chunks, map_texts
-from patronscope.operators.groups import aggregate, join_groups
-from patronscope.runtime import broadcast_if_small, materialize
+from patronscope.operators.groups import aggregate, with_group_values
+from patronscope.runtime import materialize
 
 # The bytes of benchmark that are indexed and broadcast at once. Each such block takes two passes over the corpus.
 BLOCK_BYTES = 2**23
 
 _ITEM_BYTES = "octet_length(text) + coalesce(octet_length(item_id), 0) + 8L"
-_KEY = ["doc_id", "fingerprint"]
-_FINGERPRINT = "xxhash64(coalesce(string(text), '')) AS fingerprint"
+_HITS = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
 
 
 @dataclass(frozen=True)
@@ -52,53 +53,54 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and all characters beyond ASCII, with A to Z in lower case. Returns one row
     per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), ``contaminated``, the distinct
-    ``item_ids`` as sorted strings, and the hit ``spans`` as word numbers from ``start`` up to ``end``.
+    ``item_ids`` as sorted strings, and the hit ``spans``: word numbers from ``start`` up to ``end``, overlaps merged.
 
     A null text has no words, in either table. An item without an id hits words but is not listed. Repeated rows get
     the same result, and ids may be null or shared. An empty benchmark hits nothing. No rows give no rows.
     Texts of any length are read whole, and other columns are ignored.
     """
-    rows = _hits(documents, benchmark, rule).selectExpr("*", "explode(sequence(1, repeats))")
-    return rows.select("doc_id", "n_words", "n_hit", "contaminated", "item_ids", "spans")
+    found = _with_hits(documents.selectExpr("doc_id", "string(text) AS text"), benchmark, rule)
+    return found.select("doc_id", "n_words", "n_hit", "contaminated", "item_ids", "spans")
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The documents that :func:`find_contamination` does not find contaminated."""
-    contaminated = broadcast_if_small(_hits(documents, benchmark, rule).where("contaminated").select(*_KEY))
-    keyed = documents.selectExpr("doc_id", _FINGERPRINT, "struct(*) AS document")
-    return join_groups(keyed, contaminated, _KEY, "left_anti").select("document.*")
+    found = _with_hits(documents.selectExpr("struct(*) AS document", "string(text) AS text"), benchmark, rule)
+    return found.where("NOT contaminated").select("document.*")
 
 
-def _hits(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
-    """The hits of all blocks, merged for each distinct id and text, with the number of its ``repeats``."""
+def _with_hits(rows: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
+    """Replace each row's ``text`` by what all blocks find in it."""
     if rule.window_words < 1 or not 0 < rule.containment <= 1:
         raise ValueError("A window needs a word, and the containment must be above 0 and at most 1.")
-    texts = documents.selectExpr("doc_id", _FINGERPRINT, "string(text) AS text")
-    found = []
-    for items in _blocks(benchmark):
-        index = WindowIndex(items, rule.window_words, rule.containment)
-        hits = _probe(texts, index, _corpus_counts(texts, index))
-        # The first block reports every row, and later ones only what they add.
-        hits = hits.where("size(spans) > 0") if found else hits
-        found.append(materialize(hits.selectExpr("*", f"{0 if found else 1} AS repeats"), columnar=True))
-    gathered = aggregate(
-        reduce(DataFrame.union, found),
-        [*_KEY, "n_words"],
-        repeats="sum(repeats)",
-        item_ids="array_sort(array_distinct(array_compact(flatten(collect_set(item_ids)))))",
-        spans="array_sort(flatten(collect_set(spans)))",
+    probes = (_probe(rows, items, rule) for items in _blocks(benchmark))
+    found = next(probes)
+    additions = (hits.where("size(spans) > 0").select("digest", "item_ids", "spans") for hits in probes)
+    if stored := [materialize(hits, columnar=True) for hits in additions]:
+        found = _merged(found, reduce(DataFrame.union, stored))
+    counted = found.selectExpr(
+        *found.drop("digest", "item_ids").columns,
+        "array_sort(array_distinct(array_compact(item_ids))) AS item_ids",
+        "aggregate(spans, 0L, (words, span) -> words + span.end - span.start) AS n_hit",
     )
-    covered = """aggregate(
-        spans,
-        struct(0L AS words, 0L AS reach),
-        (done, span) -> struct(
-            done.words + greatest(span.end - greatest(span.start, done.reach), 0) AS words,
-            greatest(span.end, done.reach) AS reach)).words"""
-    return gathered.selectExpr("*", f"{covered} AS n_hit").selectExpr(
-        "*", f"n_hit > 0 AND 100 * n_hit >= {rule.min_hit_percent} * n_words AS contaminated"
+    return counted.selectExpr("*", f"n_hit > 0 AND 100 * n_hit >= {rule.min_hit_percent} * n_words AS contaminated")
+
+
+def _merged(found: DataFrame, additions: DataFrame) -> DataFrame:
+    """Add the hits of other blocks. With starts and ends sorted apart, gaps lie between an end and the next start."""
+    gathered = {f"added_{name}": f"flatten(collect_set({name}))" for name in ("item_ids", "spans")}
+    others = found.drop("item_ids", "spans").columns
+    joined = with_group_values(found, aggregate(additions, ["digest"], **gathered), ["digest"], "left").selectExpr(
+        *others,
+        "item_ids || coalesce(added_item_ids, array()) AS item_ids",
+        *[f"sort_array(spans.{edge} || coalesce(added_spans.{edge}, array())) AS {edge}s" for edge in ("start", "end")],
     )
+    opening = "filter(starts, (start, at) -> (start < get(ends, at - 1)) IS NOT TRUE)"
+    closing = "filter(ends, (reach, at) -> (get(starts, at + 1) < reach) IS NOT TRUE)"
+    spans = f"zip_with({opening}, {closing}, (start, reach) -> named_struct('start', start, 'end', reach)) AS spans"
+    return joined.selectExpr(*others, "item_ids", spans)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -131,12 +133,16 @@ def _corpus_counts(texts: DataFrame, index: WindowIndex) -> np.ndarray:
     return counts
 
 
-def _probe(texts: DataFrame, index: WindowIndex, counts: np.ndarray) -> DataFrame:
-    prefixes = index.prefixes(counts)
+def _probe(rows: DataFrame, items: pa.Table, rule: ContaminationRule) -> DataFrame:
+    """Replace each row's ``text`` by its ``digest`` and its hits in one block."""
+    index = WindowIndex(items, rule.window_words, rule.containment)
+    prefixes = index.prefixes(_corpus_counts(rows, index))
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield pa.record_batch({name: chunk[name] for name in _KEY} | index.search(chunk["text"], prefixes))
+    @F.arrow_udf(_HITS)
+    def benchmark_hits(texts: pa.Array) -> pa.Array:
+        parts = [index.search(chunk["text"], prefixes) for chunk in chunks([pa.record_batch({"text": texts})])]
+        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
-    found = "n_words bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
-    return map_texts(texts, probe, f"doc_id {dict(texts.dtypes)['doc_id']}, fingerprint bigint, {found}")
+    # A generator's output is computed once, however often later columns and filters use it.
+    hits = F.inline(F.array(benchmark_hits("text")))
+    return rows.select(*rows.drop("text").columns, F.expr("unhex(sha2(text, 256)) AS digest"), hits)

@@ -30,7 +30,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working and result columns.
-CLASHING = "size slice place shard slot copies repeats document payload node kept score fingerprint _rank _right_doc_id"
+CLASHING = "size slice place shard slot copies repeats document payload node kept score digest _rank _right_doc_id"
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

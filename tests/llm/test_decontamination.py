@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from patronscope import runtime
 from patronscope.llm import decontamination, queries, queries_sql, window_index
 from patronscope.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from patronscope.runtime import small_frame
@@ -76,6 +77,25 @@ def test_a_twentieth_of_the_words_contaminates_and_such_documents_go(spark):
     assert_same_rows(drop_contaminated(corpus, benchmark), corpus.where(~corpus.text.eqNullSafe(listed[0][1])))
 
 
+@pytest.mark.parametrize("block_bytes", [10, 1000], ids=["a block per item", "one block"])
+def test_spans_and_verdicts_do_not_depend_on_the_blocks(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    corpus = documents(spark, [*[(1, "a b c d e f g h i")] * 2, (None, "c"), (2, "clean"), (3, None)])
+    benchmark = small_frame(spark, enumerate(["a b c", "b", "c d", "e f", "i"]), ITEMS)
+    found = find_contamination(corpus, benchmark).where("contaminated").select("n_hit", "spans")
+    assert rows(found) == [(7, ((0, 4), (4, 6), (8, 9)))] * 2
+    assert_same_rows(drop_contaminated(corpus, benchmark), corpus.where("doc_id IS DISTINCT FROM 1"))
+
+
+def test_documents_are_judged_where_they_lie_however_many_go(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 1)
+    documents(spark, [(no % 5, "secret" if no else "clean") for no in range(30)]).write.parquet(f"{tmp_path}/corpus")
+    kept = drop_contaminated(spark.read.parquet(f"{tmp_path}/corpus"), small_frame(spark, [(7, "secret")], ITEMS))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert rows(kept.select("text")) == [("clean",)]
+
+
 @pytest.mark.parametrize(("listed", "items"), [([], [(1, "a")]), ([(1, "a b")], [])], ids=["corpus", "benchmark"])
 def test_an_empty_table(spark, listed, items):
     assert_finds_all(spark, listed, items)
