@@ -8,6 +8,7 @@ from datetime import date
 
 USUAL_FORMAT = "M/d/yyyy H:mm"
 DATE_FORMATS = (USUAL_FORMAT,)
+_ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # The fields that a format may have, and the digits that each stands for. The calendar has no year 0.
 _FIELD_SHAPES = {"yyyy": r"(?!0000)\d{4}"} | dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], r"\d{2}")
@@ -63,7 +64,7 @@ def _parsed(text: str, date_format: str) -> str:
     shape = "".join(f"({_FIELD_SHAPES[part]})" if part in _FIELD_SHAPES else f"[{part}]" for part in parts)
     fields = [f"${letters.index(letter) + 1}" if letter in letters else "00" for letter in "yMdHms"]
     rearranged = rf"regexp_replace({text}, r'\A{shape}\z', '{'-'.join(fields[:3])} {':'.join(fields[3:])}')"
-    in_iso_order = _usual_in_iso_order(text) if date_format == USUAL_FORMAT else rearranged
+    in_iso_order = {USUAL_FORMAT: _usual_in_iso_order(text), _ISO_FORMAT: text}.get(date_format, rearranged)
     return rf"if({text} RLIKE r'\A{shape}\z', try_cast({in_iso_order} AS timestamp_ntz), NULL)"
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronscope.functions.literals import text_literal
 from patronscope.sources.csv_files import HEADER, RECORD_COLUMNS, TEXT_FIELD, with_verdict
-from patronscope.sources.text_lines import folder_lines
+from patronscope.sources.text_lines import LINE_COLUMNS, folder_files
 
 HEADINGS = dict(zip(RECORD_COLUMNS, HEADER.split(",")))
 
 # A file without one of these could not give anyone's features, and is rejected.
 NEEDED_HEADINGS = ("InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID")
 
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _DECIMAL = (r"\A-?\d++(?:\.\d++)?\z", "double")
 _NUMBERS = {"quantity": (r"\A-?\d++\z", "int"), "unit_price": _DECIMAL, "customer_id": _DECIMAL}
 
@@ -26,27 +27,36 @@ def read_export_folder(spark: SparkSession, path: str, keep_further_columns: boo
     With ``keep_further_columns``, a first pass lists all other headings. Each becomes a text column that is null for
     the files that lack it, with an underscore added to a name that is taken.
     """
-    lines = folder_lines(spark, path, _headings)
-    further = _further_columns(lines) if keep_further_columns else {}
-    split = lines.selectExpr("*", f"explode(array({_fields('line')})) AS fields")
-    texts = {
-        column: f"nullif(get(fields, int(array_position(layout, {text_literal(heading)})) - 1), '')"
-        for column, heading in (HEADINGS | further).items()
-    }
-    numbers = {
-        column: f"if({texts[column]} RLIKE r'{shape}', try_cast({texts[column]} AS {kind}), NULL)"
+    files = folder_files(spark, path, _headings)
+    headings = HEADINGS | (_further_columns(files.layouts) if keep_further_columns else {})
+    # Headings are looked up once per file. A line carries each column's place, and last the number of fields.
+    places = [f"int(array_position(layout, {text_literal(heading)})) - 1" for heading in headings.values()]
+    lines = files.lines(f"array({', '.join(places)}, size(layout))")
+
+    # Each step names its results, so that a field is looked up and a number is read only once per line.
+    split = lines.selectExpr("*", f"{_fields('line')} AS fields")
+    fields = [f"get(fields, layout[{index}]) AS field_{index}" for index in range(len(places))]
+    texts = {column: f"nullif(field_{index}, '')" for index, column in enumerate(headings)}
+    numbers = {column: f"number_{column}" for column in _NUMBERS}
+    casts = [
+        f"if({texts[column]} RLIKE r'{shape}', try_cast({texts[column]} AS {kind}), NULL) AS {numbers[column]}"
         for column, (shape, kind) in _NUMBERS.items()
-    }
+    ]
+    typed = split.selectExpr("*", *fields).selectExpr("*", *casts)
     readable = [f"({texts[column]} IS NULL OR {number} IS NOT NULL)" for column, number in numbers.items()]
-    good = " AND ".join(["fields IS NOT NULL", "size(fields) = size(layout)", *readable])
-    judged = split.selectExpr("*", f"explode(array({good})) AS good")
+    good = " AND ".join(["fields IS NOT NULL", f"size(fields) = layout[{len(places)}]", *readable])
+    judged = typed.selectExpr("*", f"explode(array({good})) AS good")
     return with_verdict(judged, ["file_name"], texts | numbers, "good")
 
 
 def _fields(line: str) -> str:
-    """The unquoted fields of a line; null if it has a stray quote."""
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    fields = f"transform(regexp_extract_all({line} || ',', r'({TEXT_FIELD}),', 1), field -> {unquoted})"
+    """The unquoted fields of a line; null if it has a stray quote.
+
+    A lambda over the fields would keep Spark from compiling the stage. So they are unescaped together, joined by the
+    one character that no line holds.
+    """
+    contents = f"regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}', 1)"
+    fields = rf"""split(replace(array_join({contents}, '\n'), '""', '"'), '\n')"""
     well_formed = rf"{line} RLIKE r'\A{TEXT_FIELD}(?:,{TEXT_FIELD})*+\z'"
     return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',') WHEN {well_formed} THEN {fields} END"""
 
@@ -56,9 +66,9 @@ def _headings(header: str) -> str:
     return f"if(contains({header}, '{NEEDED_HEADINGS[0]}') AND size({missing}) = 0, {_fields(header)}, NULL)"
 
 
-def _further_columns(lines: DataFrame) -> dict[str, str]:
-    headings = lines.select("layout").distinct().selectExpr("explode(layout)").distinct()
-    columns, taken = {}, {"", "invoice_ts", "date_check", *RECORD_COLUMNS, *lines.columns}
+def _further_columns(layouts: DataFrame) -> dict[str, str]:
+    headings = layouts.distinct().selectExpr("explode(layout)").distinct()
+    columns, taken = {}, {"", "invoice_ts", "date_check", *RECORD_COLUMNS, *LINE_COLUMNS}
     for heading in sorted({row[0] for row in headings.collect()} - set(HEADINGS.values())):
         name = heading
         while name.lower() in taken:

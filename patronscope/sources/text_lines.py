@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronscope.operators.groups import aggregate, with_group_values
-from patronscope.runtime import broadcast_if_small, materialize_and_measure, small_frame
+from patronscope.runtime import broadcast_if_small, materialize, materialize_and_measure, small_frame
 from patronscope.sources.files import list_files, require_path
 
 ENCODING = "ISO-8859-1"
@@ -25,17 +27,25 @@ BYTES_PER_TASK = 64 << 20
 
 Layout = Callable[[str], str]
 
-_FILE = [
-    f"url_decode(replace(_metadata.{field}, '+', '%2B')) AS {name}"
-    for name, field in (("file_name", "file_name"), ("origin", "file_path"))
-]
-_COLUMNS = ("file_name", "origin", "outcome", "layout", "line")
+LINE_COLUMNS = ("file_name", "origin", "outcome", "layout", "line")
 _OUTCOME = "if(layout IS NOT NULL, 'loaded', if(header IS NULL, 'empty', 'bad_header')) AS outcome"
 _BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(ENCODING)
 
 # The names that Spark's readers pass over, and those that its text reader would inflate.
 _HIDDEN = r"(\A|/)(\.|_[^=/]*(/|\z))|\._COPYING_\z"
-_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_CODECS = ("gz", "gzip", "bz2", "deflate", "lz4", "snappy", "zst", "zstd")
+_COMPRESSED = rf"(?i)\.({'|'.join(_CODECS)})\z"
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """Files whose ``layouts`` can be seen before their lines are read: one row per accepted file that has records.
+
+    ``lines`` takes SQL over a file's ``layout``. It is evaluated once per file, and the lines carry it as theirs.
+    """
+
+    layouts: DataFrame
+    lines: Callable[[str], DataFrame]
 
 
 def content_lines(files: DataFrame, layout: Layout, keep_blank_files: bool = False) -> DataFrame:
@@ -43,17 +53,7 @@ def content_lines(files: DataFrame, layout: Layout, keep_blank_files: bool = Fal
 
     With ``keep_blank_files``, an accepted file without records gives a row without a line.
     """
-    keep = files.drop("content").columns
-    lines = rf"array_remove(split(replace(decode(content, '{ENCODING}'), '\r\n', '\n'), '\n'), '')"
-    # Generators keep the optimizer from repeating these steps for each use.
-    judged = (
-        files.selectExpr(*keep, f"explode(array({lines})) AS lines")
-        .selectExpr("*", "get(lines, 0) AS header")
-        .selectExpr("*", f"explode(array({layout('header')})) AS layout")
-    )
-    listed = "if(layout IS NULL, array(header), slice(lines, 2, size(lines)))"
-    generator = "explode_outer" if keep_blank_files else "explode"
-    return judged.selectExpr(*keep, _OUTCOME, "layout", f"{generator}({listed}) AS line")
+    return _listed_lines(_split_contents(files, layout), "layout", keep_blank_files)
 
 
 def folder_lines(spark: SparkSession, path: str, layout: Layout, aliases: DataFrame | None = None) -> DataFrame:
@@ -62,6 +62,11 @@ def folder_lines(spark: SparkSession, path: str, layout: Layout, aliases: DataFr
     Files that cannot be read as plain text are reported as 'hidden' or 'compressed'. ``aliases`` gives, by ``name``,
     another ``file_name`` and ``origin``; they are attached once per file, so no line is shuffled for them.
     """
+    return folder_files(spark, path, layout, aliases).lines("layout")
+
+
+def folder_files(spark: SparkSession, path: str, layout: Layout, aliases: DataFrame | None = None) -> TextFiles:
+    """:func:`folder_lines` in two steps, for a parser that first needs to know all layouts."""
     listing = list_files(spark, require_path(spark, path))
     aliases = None if aliases is None else broadcast_if_small(aliases)
 
@@ -75,30 +80,65 @@ def folder_lines(spark: SparkSession, path: str, layout: Layout, aliases: DataFr
     listed = small_frame(spark, listing, "origin string, relative string, size bigint").where("relative != '_SUCCESS'")
     unread = listed.selectExpr("substring_index(relative, '/', -1) AS file_name", "origin", f"{reason} AS outcome")
 
-    is_plain, is_large = f"NOT _metadata.file_name RLIKE r'{_COMPRESSED}'", f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+    # Spark repeats a test of the file's name for every line, so it is made only where some file could fail it.
+    any_compressed = any(relative.lower().endswith(_CODECS) for _, relative, _ in listing)
+    is_plain = f"NOT _metadata.file_name RLIKE r'{_COMPRESSED}'" if any_compressed else "true"
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     small = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(f"{is_plain} AND NOT {is_large}")
     # Spark gives every few small files a task of their own, which would also mean an output file of their own.
     tasks = spark.sparkContext.defaultParallelism + sum(size for *_, size in listing) // BYTES_PER_TASK
-    lines = content_lines(named(small.selectExpr(*_FILE, "content").coalesce(tasks)), layout).select(*_COLUMNS)
+    names = _file_columns("_metadata.file_name", "_metadata.file_path")
+    split = _split_contents(named(small.selectExpr(*names, "content").coalesce(tasks)), layout)
+    layouts = split.where("layout IS NOT NULL AND size(lines) > 1").select("layout")
+    parts = [TextFiles(layouts, lambda carried: _listed_lines(split, carried).select(*LINE_COLUMNS))]
     if any(size > WHOLE_FILE_BYTES for *_, size in listing):
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(f"{is_plain} AND {is_large}")
-        lines = lines.union(_large_file_lines(text, layout, named))
-    return lines.unionByName(named(unread.where("outcome IS NOT NULL")), allowMissingColumns=True)
+        parts.append(_large_files(text, layout, named))
+
+    def lines(carried: str) -> DataFrame:
+        read = reduce(DataFrame.union, [part.lines(carried) for part in parts])
+        return read.unionByName(named(unread.where("outcome IS NOT NULL")), allowMissingColumns=True)
+
+    return TextFiles(reduce(DataFrame.union, [part.layouts for part in parts]), lines)
+
+
+def _split_contents(files: DataFrame, layout: Layout) -> DataFrame:
+    """Replace each file's ``content`` by the array of its ``lines``, its ``header`` and its ``layout``."""
+    lines = rf"array_remove(split(replace(decode(content, '{ENCODING}'), '\r\n', '\n'), '\n'), '')"
+    # Generators keep the optimizer from repeating these steps for each use.
+    return (
+        files.selectExpr(*files.drop("content").columns, f"explode(array({lines})) AS lines")
+        .selectExpr("*", "get(lines, 0) AS header")
+        .selectExpr("*", f"explode(array({layout('header')})) AS layout")
+    )
 
 
-def _large_file_lines(text: DataFrame, layout: Layout, named: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _listed_lines(split: DataFrame, carried: str, keep_blank_files: bool = False) -> DataFrame:
+    keep = split.drop("lines", "header", "layout").columns
+    listed = "if(layout IS NULL, array(header), slice(lines, 2, size(lines)))"
+    generator = "explode_outer" if keep_blank_files else "explode"
+    files = split.selectExpr("*", f"explode(array({carried})) AS carried")
+    return files.selectExpr(*keep, _OUTCOME, "carried AS layout", f"{generator}({listed}) AS line")
+
+
+def _large_files(text: DataFrame, layout: Layout, named: Callable[[DataFrame], DataFrame]) -> TextFiles:
     """A task cannot tell whether a line is its file's first or last. So a first pass finds those two lines, the
     second leaves out all that equal them, and the right number are put back."""
     lines = text.selectExpr(
-        *_FILE,
         "_metadata.file_path AS path",
         "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS block_start",
         "octet_length(value) + 1 AS bytes",
         f"decode(cast(value AS binary), '{ENCODING}') AS raw",
-    ).selectExpr("*", r"regexp_replace(raw, r'\r\z', '') AS line")
+    ).selectExpr("*", r"if(endswith(raw, '\r'), substr(raw, 1, length(raw) - 1), raw) AS line")
     files, measured = materialize_and_measure(named(_file_ends(lines, layout)), strays="count(stray)")
+    return TextFiles(
+        files.where("outcome = 'loaded' AND (filled > 1 OR stray IS NOT NULL)").select("layout"),
+        lambda carried: _large_file_lines(lines, files.withColumn("layout", F.expr(carried)), measured["strays"]),
+    )
+
 
+def _large_file_lines(lines: DataFrame, files: DataFrame, strays: int) -> DataFrame:
     accepted = files.where("outcome = 'loaded'")
     bodies = with_group_values(lines.select("path", "raw", "line"), accepted, ["path"])
     bodies = bodies.where("line NOT IN ('', heading)")
@@ -108,36 +148,88 @@ def _large_file_lines(text: DataFrame, layout: Layout, named: Callable[[DataFram
         accepted.selectExpr("*", f"explode(array_compact(array_append({repeated_headings}, stray))) AS line"),
         files.where("outcome != 'loaded'").selectExpr("*", "header AS line"),
     ]
-    if measured["strays"]:
-        like_stray = aggregate(bodies.where("raw = stray"), ["path", *_COLUMNS], copies="count(*)")
+    if strays:
+        like_stray = aggregate(bodies.where("raw = stray"), ["path", *LINE_COLUMNS], copies="count(*)")
         parts.append(like_stray.where("copies > 1").selectExpr("*", "explode(sequence(2, copies))"))
-    return reduce(DataFrame.union, [part.select(*_COLUMNS) for part in parts])
+    return reduce(DataFrame.union, [part.select(*LINE_COLUMNS) for part in parts])
 
 
 def _file_ends(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file: its ``header``, that line as tasks see it (``heading``) and how many ``headings`` there are, and as
-    ``stray`` a last record that ends in a CR which no LF follows."""
-    file = ["path", "file_name", "origin", "file_size"]
+    """Per file: its ``header``, that line as tasks see it (``heading``), how many ``headings`` and ``filled`` lines
+    there are, and as ``stray`` a last record that ends in a CR which no LF follows."""
+    counted = materialize(_counted_ends(lines, layout))
+    ends = counted.where("settled").drop("settled")
+    if unsettled := [row.path for row in counted.where("NOT settled").select("path").collect()]:
+        ends = ends.unionByName(_sorted_ends(lines.where(lines.path.isin(unsettled)), layout))
+    names = _file_columns("substring_index(path, '/', -1)", "path")
+    return ends.selectExpr("*", *names, f"{layout('header')} AS layout").selectExpr("*", _OUTCOME)
+
+
+def _counted_ends(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The ends of files from counts and positions alone, which Spark aggregates without sorting the lines.
+
+    That has ``settled`` a file that begins with an accepted header and has neither a byte order mark nor a stray.
+    """
+    kinds = aggregate(
+        lines.selectExpr("*", "monotonically_increasing_id() AS row_id"),
+        ["path", "file_size", "block_start", f"if({layout('line')} IS NULL, NULL, line) AS heading"],
+        filled="count_if(line != '')",
+        bytes="sum(bytes)",
+        first="min(if(line != '', row_id, NULL))",
+        last="max(row_id)",
+        last_cr=r"max(if(endswith(raw, '\r'), row_id, NULL))",
+    )
+    headings = aggregate(
+        kinds,
+        ["path", "file_size", "heading"],
+        filled="sum(filled)",
+        bytes="sum(bytes)",
+        first="min(struct(block_start, first)) FILTER (WHERE first IS NOT NULL)",
+        last="max(struct(block_start, last, last <=> last_cr AS has_cr))",
+    )
+    files = aggregate(
+        headings,
+        ["path", "file_size"],
+        heading="min_by(heading, first)",
+        headings="min_by(filled, first)",
+        filled="sum(filled)",
+        bytes="sum(bytes)",
+        ends_in_cr="max(last).has_cr",
+    )
+    settled = "heading IS NOT NULL AND (bytes = file_size OR bytes > file_size AND NOT ends_in_cr) AS settled"
+    ends = ["heading AS header", "heading", "headings", "filled", "string(NULL) AS stray"]
+    return files.selectExpr("path", *ends, settled)
+
+
+def _sorted_ends(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The ends of any files. Keeping the text of the first and last line makes Spark sort each task's lines."""
+    file = ["path", "file_size"]
     kinds = aggregate(
         lines.selectExpr("*", "struct(block_start, monotonically_increasing_id()) AS place"),
         [*file, f"if({layout('line')} IS NULL, NULL, line)"],
         copies="count(*)",
+        filled="count_if(line != '')",
         bytes="sum(bytes)",
         first="min(struct(place, raw, line)) FILTER (WHERE line != '')",
         last="max(struct(place, raw))",
     )
-    files = aggregate(
-        kinds, file, headings="min_by(copies, first)", bytes="sum(bytes)", first="min(first)", last="max(last)"
-    )
+    sums = {name: f"sum({name})" for name in ("filled", "bytes")}
+    files = aggregate(kinds, file, headings="min_by(copies, first)", first="min(first)", last="max(last)", **sums)
     # The text reader drops a UTF-8 byte order mark silently; the missing bytes give it away.
     dropped = f"if(bytes < file_size, '{_BYTE_ORDER_MARK}', '')"
     unended = rf"if(bytes + length({dropped}) > file_size AND endswith(last.raw, '\r'), last.raw, NULL)"
     has_records = "first.place < last.place"
-    ends = files.selectExpr(
-        *file,
+    return files.selectExpr(
+        "path",
         f"nullif({dropped} || coalesce(if({has_records}, NULL, {unended}), first.line, ''), '') AS header",
         "first.line AS heading",
         "headings",
+        "filled",
         f"if({has_records}, {unended}, NULL) AS stray",
     )
-    return ends.selectExpr("*", f"{layout('header')} AS layout").selectExpr("*", _OUTCOME)
+
+
+def _file_columns(name: str, address: str) -> list[str]:
+    """``file_name`` and ``origin`` from the percent-encoded name and address that Spark's readers give."""
+    encoded = {"file_name": name, "origin": address}
+    return [f"url_decode(replace({sql}, '+', '%2B')) AS {column}" for column, sql in encoded.items()]

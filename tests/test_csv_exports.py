@@ -37,6 +37,36 @@ def test_under_the_fixed_header_both_readers_agree(spark, tmp_path):
     assert_same_rows(read_export_folder(spark, str(tmp_path)), read_csv_folder(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10, 10_000], ids=["split", "whole"])
+def test_each_heading_is_looked_up_once_per_file(spark, tmp_path, monkeypatch, capsys, whole_file_bytes):
+    monkeypatch.setattr(text_lines, "WHOLE_FILE_BYTES", whole_file_bytes)
+    header = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID"
+    notes = {'""': None, '""""': '"', '"a"",""b"': 'a","b', '""","""""': '",""', '","': ",", "plain": "plain"}
+    records = [f'"{number}",1,,"",1,{note}' for number, note in enumerate(notes)]
+    (tmp_path / "notes.csv").write_text("\n".join([f"{header},Note", *records]))
+    (tmp_path / "no records.csv").write_text(f"{header},Unused\n\n")
+    parsed = read_export_folder(spark, str(tmp_path), keep_further_columns=True)
+    assert rows(parsed.select("invoice_no", "Note")) == [(str(no), note) for no, note in enumerate(notes.values())]
+    assert "Unused" not in parsed.columns
+
+    parsed.explain()
+    lookups = [step for step in capsys.readouterr().out.splitlines() if "array_position" in step]
+    assert lookups and not any("fields#" in step for step in lookups)
+
+
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
+def test_large_files_that_begin_with_a_header_are_read_without_sorting(spark, tmp_path, monkeypatch, setting, ending):
+    header = "InvoiceNo,Quantity,InvoiceDate,UnitPrice,CustomerID"
+    lines = ["", header, *[f"{number},1,,2.5,7" for number in range(40)], header, "last,1,,2.5,7"]
+    (tmp_path / "a + 100%.csv").write_bytes(("\r\n".join(lines) + ending).encode())
+    whole = rows(read_export_folder(spark, str(tmp_path)))
+
+    monkeypatch.setattr(text_lines, "WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(text_lines, "_sorted_ends", lambda *_: pytest.fail("The lines were sorted."))
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    assert len(whole) == 42 and rows(read_export_folder(spark, str(tmp_path))) == whole
+
+
 @pytest.mark.parametrize("whole_file_bytes", [10, 10_000], ids=["split", "whole"])
 def test_exports_of_different_layouts_give_one_raw_table_and_scores(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(text_lines, "WHOLE_FILE_BYTES", whole_file_bytes)
