Store the lines of clean_transactions without sorting them

Symptom: Each task of clean_transactions held all its cleaned lines before it wrote any, so large input splits spill.
Evidence: The write is partitioned by outcome, and Spark plans a Sort for it unless the session allows concurrent file writers, which only build_session did. On 6.7 million lines that sort took 134 MB in a task.
Fix: Allow concurrent writers for the length of that write, so a task keeps one file open for each of the two outcomes and passes lines straight on. A value that the user has set stays, and the tables are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 664 -> 642 s, shuffle 0.00 -> 0.00 GB, spill 3.09 -> 0.00 GB, read 1.24 -> 1.23 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 3067 -> 2502 s, shuffle 0.00 -> 0.00 GB, spill 18.34 -> 0.00 GB, read 7.42 -> 7.34 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 906 -> 0 MB; with hot keys, at 1 GB of input CPU 674 -> 612 s, shuffle 0.00 -> 0.00 GB, spill 3.08 -> 0.00 GB, read 1.23 -> 1.22 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -14,7 +14,7 @@ from patronscope.operators import cleaning
 from patronscope.operators.data_quality import KNOWN_CUSTOMER, SUMMARY_TYPES, line_figures
 from patronscope.operators.rfm import invoice_totals, totals_of_invoices, with_features
 from patronscope.operators.scoring import score_customers
-from patronscope.runtime import concurrently, observed, small_frame
+from patronscope.runtime import UNSORTED_WRITES, concurrently, default_settings, observed, small_frame
 from patronscope.sources.csv_exports import read_export_folder
 from patronscope.sources.csv_files import RECORD_COLUMNS
 from patronscope.sources.report_files import parse_reports
@@ -78,7 +78,8 @@ def store_purchases(lines: DataFrame, output: str) -> DataFrame:
     """
     counters = {name: f"count_if({test})" for name, test in cleaning.COUNTED_LINES.items()}
     judged, observation = observed(cleaning.with_outcome(lines), **counters)
-    stored = save_table(cleaning.cleaned_lines(judged), f"{output}/cleaned", ["outcome"])
+    with default_settings(lines.sparkSession, UNSORTED_WRITES):
+        stored = save_table(cleaning.cleaned_lines(judged), f"{output}/cleaned", ["outcome"])
 
     counts = observation.get
     log.info("Cleaning: %s", counts)

@@ -30,11 +30,14 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A table and its quarantine are a few partitions of one write. With a file open for each, a task passes its rows
+# straight on. Otherwise Spark first sorts all of them by partition, and spills those that do not fit.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # These only affect speed, and a value given to spark-submit wins.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A table and its quarantine are two partitions of one write, which then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    **UNSORTED_WRITES,
     # Deliveries are many small files. The default cost of 4 MB each would put only 32 of them in a task.
     "spark.sql.files.openCostInBytes": "256k",
 }
@@ -53,6 +56,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session ``settings`` for the length of a block. Those that the user has made stay as they are."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from patronscope.runtime import build_session
+from patronscope.runtime import TUNING, build_session
 from patronscope.sources.tables import SCHEMAS
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
@@ -82,3 +83,35 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def untuned(spark: SparkSession) -> Iterator[SparkSession]:
+    """The session without the library's tuning, as a caller may bring it, for the length of one test."""
+    earlier = {key: spark.conf.get(key) for key in TUNING}
+    for key in earlier:
+        spark.conf.unset(key)
+    yield spark
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def task_metrics(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable[[], list[dict]]]:
+    """Keeps an event log for the length of one test, and returns the metrics of the tasks that have ended so far."""
+    folder, context, jvm = tmp_path_factory.mktemp("tasks"), spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    address = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), address, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+
+    def read() -> list[dict]:
+        context.listenerBus().waitUntilEmpty()
+        events = map(json.loads, (folder / "events.inprogress").read_bytes().splitlines())
+        return [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+
+    yield read
+    context.removeSparkListener(log)
+    log.stop()

@@ -13,7 +13,7 @@ from patronscope.functions.numbers import integer_text, rounded_ratio
 from patronscope.operators import cleaning, data_quality
 from patronscope.queries import ingest, ingest_sql
 from patronscope.queries.inputs_sql import LINES
-from patronscope.runtime import small_frame
+from patronscope.runtime import UNSORTED_WRITES, small_frame
 from tests.awkward_tables import UNREADABLE_DATES
 from tests.support import assert_matches_sql, frame, line, rows, run_sql, write_tables
 
@@ -70,6 +70,22 @@ def test_cleaning_stores_quarantine_and_counts_and_a_rerun_replaces_them(spark,
     assert_matches_sql(spark.read.parquet(f"{output}/cleaning_counts"), data_dir, ingest_sql.CLEANING_COUNTS)
 
 
+def test_cleaning_holds_no_lines_in_a_task_whatever_the_session(untuned, data_dir, task_metrics):
+    purchases = ingest.clean_transactions(untuned, data_dir)
+    assert {task["Peak Execution Memory"] for task in task_metrics()} == {0}
+    assert not UNSORTED_WRITES.keys() & untuned.conf.getAll.keys()
+    assert_matches_sql(purchases, data_dir, ingest_sql.CLEAN_TRANSACTIONS)
+
+
+@pytest.mark.parametrize("repeats", [0, 3])
+def test_alternating_outcomes_nulls_and_repeats_reach_their_partitions(untuned, tmp_path, repeats):
+    lines = [line(1), line(1, when=None), (None,) * 8, line(1, None, price=None), line(2, when="")] * repeats
+    data_dir, output = write_tables(tmp_path / "in", transactions_raw=lines), str(tmp_path / "out")
+    assert_matches_sql(ingest.clean_transactions(untuned, data_dir, output), data_dir, ingest_sql.CLEAN_TRANSACTIONS)
+    stored = untuned.read.schema("customer_id string, invoice_date string, outcome string").parquet(f"{output}/cleaned")
+    assert rows(stored.where("outcome = 'bad_date'").drop("outcome")) == rows([("1", None), ("2", "")] * repeats)
+
+
 def test_summary_orders_dates_by_time_not_by_text(spark):
     lines = frame(spark, "transactions_raw", [line(1, when="10/1/2024 9:00"), line(None, when="9/1/2024 9:00")])
     assert rows(data_quality.data_summary(lines)) == [(2, 1, 0, 1, datetime(2024, 9, 1, 9), datetime(2024, 10, 1, 9))]
