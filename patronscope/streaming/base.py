Append the batches of stream_clean_transactions without sorting them

Symptom: Each task of stream_clean_transactions held its whole share of a batch before it wrote any line, so large input splits spill.
Evidence: The file sink sorts by outcome unless the caller's session allows concurrent file writers while the batch is written; the copy that a query makes at its start is not consulted. On 6.7 million lines that sort took 134 MB in a task.
Fix: Allow concurrent writers for the length of the cleaning stream's catch_up, through the helper that now also sets the state store's defaults. Sink, checkpoint and table are the same, so streams resume as before. A stream left running with start still needs the setting in its session, as build_session gives it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 672 -> 586 s, shuffle 0.00 -> 0.00 GB, spill 3.09 -> 0.00 GB, read 1.29 -> 1.28 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 2739 -> 2522 s, shuffle 0.00 -> 0.00 GB, spill 18.34 -> 0.00 GB, read 7.74 -> 7.66 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 906 -> 0 MB; with hot keys, at 1 GB of input CPU 606 -> 553 s, shuffle 0.00 -> 0.00 GB, spill 3.08 -> 0.00 GB, read 1.29 -> 1.27 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from patronscope.operators.groups import aggregate, join_groups
-from patronscope.runtime import materialize
+from patronscope.runtime import default_settings, materialize
 from patronscope.sources.files import require_path
 from patronscope.sources.keyed_table import KeyedTable, KeySet
 from patronscope.sources.tables import SCHEMAS
@@ -57,15 +57,9 @@ class StreamingJob(ABC):
         """Process a batch every ``interval``, or without one everything that has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger)
-        # A query copies the session's settings as it starts. Those that the user has made stay as they are.
-        unset = [key for key in STATE_ON_DISK if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, STATE_ON_DISK[key])
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, STATE_ON_DISK):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the stored result."""

@@ -10,7 +10,7 @@ from patronscope.functions.dates import week_start
 from patronscope.functions.numbers import WHOLE_MONEY
 from patronscope.operators.cleaning import LINE_MONEY, cleaned_lines, stored_purchases, with_outcome
 from patronscope.operators.data_quality import KNOWN_CUSTOMER, ROW_COUNTS
-from patronscope.runtime import small_frame
+from patronscope.runtime import UNSORTED_WRITES, default_settings, small_frame
 from patronscope.sources.csv_files import RECORD_SCHEMA, good_records, parse_deliveries, quarantined
 from patronscope.sources.delivery_store import DeliveryStore
 from patronscope.sources.keyed_table import KeyedTable
@@ -53,6 +53,11 @@ class CleaningStream(StreamingJob):
         cleaned = cleaned_lines(with_outcome(stream))
         return cleaned.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.output}/cleaned")
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        # For each batch the file sink consults the caller's session, not the copy that the query makes as it starts.
+        with default_settings(stream.sparkSession, UNSORTED_WRITES):
+            return super().catch_up(stream)
+
     def read(self) -> DataFrame:
         return stored_purchases(self._cleaned())
 

@@ -7,6 +7,7 @@ import pytest
 
 from patronscope.functions.geometry import AXES
 from patronscope.queries import clustering, ingest_sql, streams, streams_sql
+from patronscope.runtime import UNSORTED_WRITES
 from patronscope.sources.keyed_table import KeyedTable
 from patronscope.streaming.base import table_stream
 from patronscope.streaming.customers import FeatureStream
@@ -57,6 +58,15 @@ def test_cleaning_stream_keeps_purchases_and_quarantine(spark, awkward_dir, tmp_
     assert CleaningStream(spark, str(tmp_path / "out")).quarantine().count() == counts["bad_date"]
 
 
+def test_cleaning_stream_holds_no_lines_in_a_task_whatever_the_session(untuned, awkward_dir, tmp_path, task_metrics):
+    purchases = run_with_restarts(untuned, streams.stream_clean_transactions, "transactions_raw", tmp_path)
+    assert {task["Peak Execution Memory"] for task in task_metrics()} == {0}
+    assert not UNSORTED_WRITES.keys() & untuned.conf.getAll.keys()
+    assert_matches_sql(purchases, awkward_dir, ingest_sql.CLEAN_TRANSACTIONS)
+    (counts,) = run_sql(awkward_dir, ingest_sql.CLEANING_COUNTS).to_pylist()
+    assert CleaningStream(untuned, str(tmp_path / "out")).quarantine().count() == counts["bad_date"]
+
+
 def test_delivery_stream_replaces_corrected_files(spark, awkward_dir, tmp_path):
     records = run_with_restarts(spark, streams.stream_csv_load, "transaction_files", tmp_path)
     assert_matches_sql(records, awkward_dir, ingest_sql.DELIVERED_RECORDS)
