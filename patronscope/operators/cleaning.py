@@ -84,12 +84,17 @@ def with_outcome(lines: DataFrame) -> DataFrame:
     return with_invoice_time(lines.selectExpr("*", *_FLAGS)).selectExpr("*", _OUTCOME)
 
 
-def purchase_lines(lines: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+def purchase_lines(
+    lines: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS, keep_rejected: bool = False
+) -> DataFrame:
     """One row per purchase: ``keep``, its customer, ``invoice_no``, ``invoice_ts``, ``amount`` and ``excess``.
 
     The customer comes as the text ``customer_id`` and as the number ``customer_no``, which is cheaper to group by.
+    With ``keep_rejected``, a customer's other lines stay too, without invoice, time or money. They add to no total,
+    but give a group to the customers who bought nothing.
     """
-    return _dated_purchases(lines.where(IS_CUSTOMER_SALE), keep, date_formats, **LINE_MONEY)
+    wanted = is_finite("customer_id") if keep_rejected else IS_CUSTOMER_SALE
+    return _dated_purchases(lines.where(wanted), keep, date_formats, **LINE_MONEY, keep_rejected=keep_rejected)
 
 
 def purchases(lines: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -152,8 +157,18 @@ def cleaning_counts(lines: DataFrame) -> DataFrame:
 
 
 def _dated_purchases(
-    sales: DataFrame, keep: Sequence[str], date_formats: Sequence[str], amount: str, excess: str
+    lines: DataFrame,
+    keep: Sequence[str],
+    date_formats: Sequence[str],
+    amount: str,
+    excess: str,
+    keep_rejected: bool = False,
 ) -> DataFrame:
-    dated = with_invoice_time(sales, date_formats).where("invoice_ts IS NOT NULL")
+    dated = with_invoice_time(lines, date_formats)
+    values = {"invoice_no": "invoice_no", "invoice_ts": "invoice_ts", "amount": amount, "excess": excess}
+    if keep_rejected:
+        values = {name: f"if(quantity > 0 AND invoice_ts IS NOT NULL, {sql}, NULL)" for name, sql in values.items()}
+    else:
+        dated = dated.where("invoice_ts IS NOT NULL")
     customer = [f"{integer_text('customer_id')} AS customer_id", "customer_id - customer_id % 1 AS customer_no"]
-    return dated.selectExpr(*keep, *customer, "invoice_no", "invoice_ts", f"{amount} AS amount", f"{excess} AS excess")
+    return dated.selectExpr(*keep, *customer, *[f"{sql} AS {name}" for name, sql in values.items()])

@@ -34,14 +34,19 @@ def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], larg
     return (_positions_by_window if largest <= WINDOW_ROW_LIMIT else _positions_by_slices)(rows, by, order)
 
 
-def quantiles(values: DataFrame, by: Sequence[str], tie_break: str, shares: Sequence[Fraction]) -> DataFrame:
+def quantiles(
+    values: DataFrame, by: Sequence[str], tie_break: str, shares: Sequence[Fraction], count: int | None = None
+) -> DataFrame:
     """Per group: its ``group_size`` and an array of ``quantiles`` of the column ``value``, one for each share.
 
     The quantile for share p lies at position p(n-1) of the values sorted with ``tie_break``. Each is a struct of
-    its linearly interpolated ``value`` and the rows ``lower`` and ``upper`` that enclose it.
+    its linearly interpolated ``value`` and the rows ``lower`` and ``upper`` that enclose it. ``count`` is the
+    number of values in all groups together, if the caller knows it.
     """
     order = ["value", tie_break]
-    if values.count() <= WINDOW_ROW_LIMIT:
+    if count is None:
+        count = values.count()
+    if count <= WINDOW_ROW_LIMIT:
         placed = _positions_by_window(values, by, order)
     else:
         placed = _positions_near_shares(values, by, order, shares)

@@ -44,13 +44,15 @@ class Quintiles:
     medians: Mapping[str, Row]
 
     @classmethod
-    def fit(cls, customers: DataFrame, *, strict: bool = False) -> Quintiles:
-        """Measure a stored customer table.
+    def fit(cls, customers: DataFrame, *, strict: bool = False, count: int | None = None) -> Quintiles:
+        """Measure a stored customer table. Its ``count`` of rows, if the caller knows it, spares a scan.
 
         With ``strict``, repeated edges of recency or monetary value raise :class:`RepeatedEdgesError`. Otherwise
         each of the equal edges counts, which leaves bins empty.
         """
-        measured = quantiles(feature_values(customers), ["feature"], "customer_id", [*EDGE_SHARES, Fraction(1, 2)])
+        shares = [*EDGE_SHARES, Fraction(1, 2)]
+        value_count = None if count is None else count * len(FEATURES)
+        measured = quantiles(feature_values(customers), ["feature"], "customer_id", shares, value_count)
         found = {row.feature: row.quantiles for row in measured.collect()}
         edges = {feature: found.get(feature, [])[:-1] for feature in FEATURES}
         for feature in BINNED_BY_VALUE:
@@ -82,9 +84,9 @@ class Quintiles:
         return _frequency_bin(cuts)
 
 
-def score_customers(customers: DataFrame, *, strict: bool = False) -> DataFrame:
+def score_customers(customers: DataFrame, *, strict: bool = False, count: int | None = None) -> DataFrame:
     """Score a stored customer table by its own :class:`Quintiles`."""
-    return Quintiles.fit(customers, strict=strict).score(customers)
+    return Quintiles.fit(customers, strict=strict, count=count).score(customers)
 
 
 def score_within(customers: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronscope.functions.dates import DATE_FORMATS
 from patronscope.functions.geometry import FEATURES
+from patronscope.functions.numbers import is_finite
 from patronscope.operators import cleaning
 from patronscope.operators.data_quality import KNOWN_CUSTOMER, SUMMARY_TYPES, line_figures
-from patronscope.operators.rfm import invoice_totals, totals_of_invoices, with_features
+from patronscope.operators.rfm import invoice_totals, keyed_by_id, totals_of_invoices, with_features
 from patronscope.operators.scoring import score_customers
 from patronscope.runtime import UNSORTED_WRITES, concurrently, default_settings, observed, small_frame
 from patronscope.sources.csv_exports import read_export_folder
@@ -22,22 +23,37 @@ from patronscope.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
+# The summary counts 7.2, 7.9 and infinity as three customers. Cleaning makes one of the first two and drops the third.
+_IS_ODD_ID = f"customer_id != rint(customer_id) OR NOT {is_finite('customer_id')}"
 
-def store_raw_lines(parsed: DataFrame, output: str, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+
+def store_raw_lines(
+    parsed: DataFrame,
+    output: str,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    group_customers: Callable[[DataFrame], int] | None = None,
+) -> DataFrame:
     """Store parsed lines by outcome under ``lines``, and return the good records with all their columns.
 
     The storing pass also measures the ``data_summary``, but for its one distinct count, and puts the sales whose date
     cannot be read in a partition of their own, from which they are copied to ``unreadable_dates``.
+
+    A job that groups the good records by customer anyway passes that step as ``group_customers``. The number of groups
+    that it returns spares the distinct count its scan, provided that all customer ids are whole numbers.
     """
     spark = parsed.sparkSession
-    dated, figures = observed(cleaning.with_invoice_time(parsed, date_formats), **line_figures("outcome = 'loaded'"))
+    measures = line_figures("outcome = 'loaded'") | ({"odd_ids": f"count_if({_IS_ODD_ID})"} if group_customers else {})
+    dated, figures = observed(cleaning.with_invoice_time(parsed, date_formats), **measures)
     date_check = f"if({cleaning.IS_CUSTOMER_SALE} AND invoice_ts IS NULL, 'failed', 'passed') AS date_check"
     checked = dated.selectExpr("*", date_check).drop("invoice_ts")
     stored = save_table(checked, f"{output}/lines", ["outcome", "date_check"])
     records = stored.where("outcome = 'loaded'").drop("line", "origin", "outcome")
 
     def summarise() -> None:
-        summary = figures.get | {"unique_customers": records.selectExpr(f"count(DISTINCT {KNOWN_CUSTOMER})").first()[0]}
+        customers = group_customers(records.drop("date_check")) if group_customers else None
+        if customers is None or figures.get["odd_ids"]:
+            customers = records.selectExpr(f"count(DISTINCT {KNOWN_CUSTOMER})").first()[0]
+        summary = figures.get | {"unique_customers": customers}
         columns = [F.lit(summary[name]).cast(kind).alias(name) for name, kind in SUMMARY_TYPES.items()]
         save_table(spark.range(1, numPartitions=1).select(*columns), f"{output}/data_summary")
 
@@ -58,17 +74,15 @@ def score_exports(
     Each customer also gets its number of ``purchases`` and, for each name in ``tallies``, the number of those in which
     a further column of the exports has a given value.
     """
-    records = store_raw_lines(read_export_folder(spark, folder, keep_further_columns=True), output, date_formats)
-    counted = {"purchases": F.lit(True)} | {
-        name: records[column] == value if column in records.columns else F.lit(False)
-        for name, (column, value) in (tallies or {}).items()
-    }
-    marked = records.withColumns(counted).select(*RECORD_COLUMNS, *counted)
-    lines = cleaning.purchase_lines(marked, list(counted), date_formats)
-    invoices = invoice_totals(lines, **{name: f"count_if({name})" for name in counted})
-    totals = totals_of_invoices(invoices, **{name: f"sum({name})" for name in counted})
-    customers = with_features(totals).select("customer_id", *counted, "last_purchase", *FEATURES)
-    return save_table(score_customers(customers, strict=True), f"{output}/scored")
+    buyers = counts = None
+
+    def group_customers(records: DataFrame) -> int:
+        nonlocal buyers, counts
+        buyers, counts = _tally_buyers(records, date_formats, tallies or {})
+        return counts["customers"]
+
+    store_raw_lines(read_export_folder(spark, folder, keep_further_columns=True), output, date_formats, group_customers)
+    return save_table(score_customers(buyers, strict=True, count=counts["buyers"]), f"{output}/scored")
 
 
 def store_purchases(lines: DataFrame, output: str) -> DataFrame:
@@ -93,3 +107,22 @@ def store_reports(files: DataFrame, output: str) -> DataFrame:
     parsed = save_table(parse_reports(files.drop("file_name")), f"{output}/parsed_reports")
     save_table(files.join(parsed.where("NOT readable"), "report_id", "left_semi"), f"{output}/unreadable_reports")
     return parsed
+
+
+def _tally_buyers(
+    records: DataFrame, date_formats: Sequence[str], tallies: Mapping[str, tuple[str, str]]
+) -> tuple[DataFrame, dict[str, int]]:
+    """From one scan: the features and tallies of all who bought, and the numbers of ``buyers`` and ``customers``."""
+    counted = {"purchases": F.lit(True)} | {
+        name: records[column] == value if column in records.columns else F.lit(False)
+        for name, (column, value) in tallies.items()
+    }
+    marked = records.withColumns(counted).select(*RECORD_COLUMNS, *counted)
+    lines = cleaning.purchase_lines(marked, list(counted), date_formats, keep_rejected=True)
+    # A group takes less memory under the customer's number than under its text.
+    numbered = lines.withColumn("customer_id", lines.customer_no)
+    invoices = invoice_totals(numbered, **{name: f"count_if({name} AND invoice_ts IS NOT NULL)" for name in counted})
+    totals = totals_of_invoices(invoices, **{name: f"sum({name})" for name in counted})
+    everyone, counts = observed(totals, customers="count(*)", buyers="count(last_purchase)")
+    buyers = keyed_by_id(everyone.where("last_purchase IS NOT NULL").withColumnRenamed("customer_id", "customer_no"))
+    return with_features(buyers).select("customer_id", *counted, "last_purchase", *FEATURES), counts.get

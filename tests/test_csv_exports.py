@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from patronscope.functions.dates import USUAL_FORMAT, DateFormatError, invoice_time
+from patronscope.operators.scoring import RepeatedEdgesError
 from patronscope.plans.loading import score_exports
 from patronscope.runtime import small_frame
 from patronscope.sources import text_lines
@@ -16,6 +17,14 @@ from tests.support import assert_same_rows, rows
 FORMATS = (USUAL_FORMAT, "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "d.M.yyyy")
 
 
+def score_records(spark, folder, records):
+    """Score one export of the given records into ``out``, with a tally of web purchases."""
+    header = "CustomerID,InvoiceNo,Quantity,UnitPrice,InvoiceDate,Channel"
+    (folder / "in").mkdir()
+    (folder / "in" / "shop.csv").write_text("\n".join([header, *records]))
+    return score_exports(spark, f"{folder}/in", f"{folder}/out", FORMATS, {"web_purchases": ("Channel", "web")})
+
+
 def test_dates_are_read_only_in_the_exact_shapes_given(spark):
     expected = {
         "2024-03-10 02:30:59": datetime(2024, 3, 10, 2, 30, 59),
@@ -95,3 +104,41 @@ def test_exports_of_different_layouts_give_one_raw_table_and_scores(spark, tmp_p
         ("D", None, "phone", None, "loaded"),
     ]
     assert rows(spark.read.parquet(f"{tmp_path}/out/unreadable_dates").select("invoice_date")) == [("soon",)]
+
+
+def test_summary_and_scores_share_one_scan_of_the_stored_lines(spark, tmp_path, task_metrics):
+    lines, customers = 1000, 20
+    ids = [number % customers + 1 for number in range(lines)]
+    score_records(spark, tmp_path, [f"{no},A,1,{no},1/{no}/2024,web" for no in ids])
+    # The small file counts as one row. The customers are read for their quintiles and for their scores.
+    assert lines <= sum(task["Input Metrics"]["Records Read"] for task in task_metrics()) < lines + 3 * customers
+
+
+@pytest.mark.parametrize(
+    ("last_buyer", "last_returner", "distinct_ids"),
+    [("2", "2", 6), ("2.5", "2", 7), ("2", "2.5", 7), ("2", "9" * 400, 7)],
+    ids=["whole", "fraction buys", "fraction returns", "infinite"],
+)
+def test_rejected_lines_count_only_in_the_summary(spark, tmp_path, last_buyer, last_returner, distinct_ids):
+    bought = ["1,A,2,1.5,1/1/2024,web", "1,A,2,1.5,1/1/2024,web", "1,,1,,1/2/2024,", "2,B,1,4,1/5/2024,phone"]
+    rejected = ["1,C,-1,50,2/1/2024,web", "1,,0,50,2/1/2024,web", "2,D,1,50,soon,web", ",E,1,50,2/1/2024,web", ",,,,,"]
+    never_bought = ["3,F,-1,50,2/1/2024,web", "4,G,1,50,,web", "5,H,,50,2/1/2024,web", "0,,,,,", "-0.0,,,,,"]
+    last = [f"{last_buyer},B,1,5,1/5/2024,web", f"{last_returner},I,-1,5,1/6/2024,web"]
+    assert rows(score_records(spark, tmp_path, [*bought, *rejected, *never_bought, *last])) == [
+        ("1", 3, 2, datetime(2024, 1, 2), 4, 1, 6.0, 1, 1, 1, "111", 3),
+        ("2", 2, 1, datetime(2024, 1, 5), 1, 1, 9.0, 5, 5, 5, "555", 15),
+    ]
+    summary = rows(spark.read.parquet(f"{tmp_path}/out/data_summary"))
+    assert summary == [(16, 2, 3, distinct_ids, datetime(2024, 1, 1), datetime(2024, 2, 1))]
+
+
+@pytest.mark.parametrize("records", [[], ["1,A,-1,1,1/1/2024,web"]], ids=["no records", "one return"])
+def test_exports_without_a_purchase_give_a_summary_and_no_scores(spark, tmp_path, records):
+    assert score_records(spark, tmp_path, records).isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/out/data_summary").first().unique_customers == len(records)
+
+
+def test_the_summary_is_stored_even_if_scoring_fails(spark, tmp_path):
+    with pytest.raises(RepeatedEdgesError):
+        score_records(spark, tmp_path, ["1,A,1,1,1/1/2024,web", "2,B,1,1,1/1/2024,web"])
+    assert spark.read.parquet(f"{tmp_path}/out/data_summary").first().unique_customers == 2
