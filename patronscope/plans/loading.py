@@ -46,7 +46,8 @@ def store_raw_lines(
     dated, figures = observed(cleaning.with_invoice_time(parsed, date_formats), **measures)
     date_check = f"if({cleaning.IS_CUSTOMER_SALE} AND invoice_ts IS NULL, 'failed', 'passed') AS date_check"
     checked = dated.selectExpr("*", date_check).drop("invoice_ts")
-    stored = save_table(checked, f"{output}/lines", ["outcome", "date_check"])
+    with default_settings(spark, UNSORTED_WRITES):
+        stored = save_table(checked, f"{output}/lines", ["outcome", "date_check"])
     records = stored.where("outcome = 'loaded'").drop("line", "origin", "outcome")
 
     def summarise() -> None:

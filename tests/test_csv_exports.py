@@ -142,3 +142,12 @@ def test_the_summary_is_stored_even_if_scoring_fails(spark, tmp_path):
     with pytest.raises(RepeatedEdgesError):
         score_records(spark, tmp_path, ["1,A,1,1,1/1/2024,web", "2,B,1,1,1/1/2024,web"])
     assert spark.read.parquet(f"{tmp_path}/out/data_summary").first().unique_customers == 2
+
+
+def test_raw_lines_are_stored_without_being_held_in_a_task(untuned, tmp_path, task_metrics):
+    records = ["1,A,1,1,1/1/2024,web", "broken", "1,A,1,1,,web", ",,,,,", "2,,1,2,1/5/2024,"] * 7
+    score_records(untuned, tmp_path, records)
+    (storing,) = [task for task in task_metrics() if task["Output Metrics"]["Records Written"] == len(records)]
+    assert storing["Peak Execution Memory"] == 0
+    stored = untuned.read.parquet(f"{tmp_path}/out/lines").groupBy("outcome", "date_check").count()
+    assert rows(stored) == [("bad_record", "passed", 7), ("loaded", "failed", 7), ("loaded", "passed", 21)]
